@@ -22,6 +22,11 @@ def is_usable() -> Column:
     return has_both_ids() & F.col("rating").isNotNull() & is_finite("rating")
 
 
+def is_liked() -> Column:
+    """Whether the rating says that the user liked the movie: four to five stars."""
+    return F.col("rating").between(4.0, FAVORITE_RATING)
+
+
 def pair_draw(purpose: str, seed: int) -> Column:
     """A uniform number in [0, 1) that depends only on the purpose, the seed and the (user, movie) pair.
 

@@ -44,6 +44,11 @@ def vector_sum(vector: str, size: int) -> Column:
     return F.expr(f"array({', '.join(f'sum({vector}[{i}])' for i in range(size))})")
 
 
+def vector_mean(vector: str, size: int) -> Column:
+    """An aggregate that averages an array column element by element; all zero if every array is null."""
+    return F.expr(f"array({', '.join(f'coalesce(avg({vector}[{i}]), 0)' for i in range(size))})")
+
+
 def score_key(score: Column | str) -> Column:
     """The value by which a score is compared with others."""
     column = F.col(score) if isinstance(score, str) else score

@@ -7,7 +7,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.functions.ratings import PAIR, has_both_ids
+from reelrank.functions.ratings import PAIR, has_both_ids, is_liked
 from reelrank.functions.text import genre_set
 from reelrank.operators.accuracy import rmse_of
 from reelrank.operators.als import TrainingSet
@@ -24,7 +24,6 @@ from reelrank.plans.staging import stage
 from reelrank.sources.tables import Tables
 
 ACTIVITY_BANDS = (1, 10, 100, 1000)
-LIKED_RATINGS = (4.0, 5.0)
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def ranking_metrics(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K)
     """
     tables = Tables(spark, data_dir)
     model, catalog = FactorModel.in_service(tables), tables["movies"]
-    liked = tables["new_ratings"].where(has_both_ids() & F.col("rating").between(*LIKED_RATINGS)).select(*PAIR)
+    liked = tables["new_ratings"].where(has_both_ids() & is_liked()).select(*PAIR)
     liked = lookup(liked.distinct(), model.users.select("user_id"), "user_id", "left_semi")
     liked = stage(lookup(liked, model.candidates(catalog).select("movie_id"), "movie_id", "left_semi"))
     judges = stage(liked.select("user_id").distinct())
