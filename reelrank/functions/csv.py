@@ -23,8 +23,11 @@ def _is_only(value: Column, pattern: str) -> Column:
 
 def raw_fields(record: Column, n_fields: int) -> Column:
     """A record's fields with their quotes still on; null unless it has exactly ``n_fields`` well-formed ones."""
+    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    pieces = F.split(record, ",")
     well_formed = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}\z")
-    return F.when(well_formed, F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1))
+    quoted_pieces = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(is_plain, F.when(F.size(pieces) == n_fields, pieces)).when(well_formed, quoted_pieces)
 
 
 def field_value(raw_field: Column) -> Column:

@@ -16,7 +16,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import SCORE_SCALE, cosine, norm, unit_length
+from reelrank.functions.vectors import cosine, norm, unit_length
+from reelrank.operators.leaders import TIE_MARGIN
 from reelrank.plans.arrow import list_column, matrix, values, vector_column
 from reelrank.plans.limits import limits, n_parts
 from reelrank.plans.staging import stage
@@ -107,7 +108,7 @@ def other_cells_above_floor(queries: DataFrame, cones: Cones) -> DataFrame:
     """Replace each query's ``cells`` by all others that could hold a score that ties with or beats its ``floor``."""
 
     def choose(batch: pa.RecordBatch) -> pa.Array:
-        open_cells = cones.score_bounds(matrix(batch["vector"])) >= values(batch["floor"])[:, None] - 2 / SCORE_SCALE
+        open_cells = cones.score_bounds(matrix(batch["vector"])) >= values(batch["floor"])[:, None] - TIE_MARGIN
         np.put_along_axis(open_cells, np.searchsorted(cones.cells, matrix(batch["cells"])), False, axis=1)
         return list_column(cones.cells[np.nonzero(open_cells)[1]], open_cells.sum(axis=1))
 
@@ -121,6 +122,6 @@ def _route(queries: DataFrame, cones: Cones, choose: Callable[[pa.RecordBatch],
         for batch in batches:
             for start in range(0, len(batch), step):
                 part = batch.slice(start, step)
-                yield part.select(["query_id", "vector", "k"]).append_column("cells", choose(part))
+                yield part.select(["query_id", "vector", "k", "floor"]).append_column("cells", choose(part))
 
-    return queries.mapInArrow(route, "query_id bigint, vector array<double>, k int, cells array<int>")
+    return queries.mapInArrow(route, "query_id bigint, vector array<double>, k int, floor double, cells array<int>")

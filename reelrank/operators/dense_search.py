@@ -38,7 +38,8 @@ def best_by_dot_product(
         recall: None for exact lists, or the share of the truly best items that is enough. Lists are full either way.
     """
     vector = F.col("vector").cast("array<double>")
-    asking = queries.where(F.col("k") >= 1).select("query_id", vector, F.col("k").cast("int"))
+    no_floor = F.lit(-np.inf).alias("floor")
+    asking = queries.where(F.col("k") >= 1).select("query_id", vector, F.col("k").cast("int"), no_floor)
     (queries, [n_queries, largest_k]), (items, n_items) = concurrently(
         queries.sparkSession,
         lambda: stage_and_measure(asking, F.count("*"), F.coalesce(F.max("k"), F.lit(1))),
@@ -46,7 +47,7 @@ def best_by_dot_product(
     )
     tile_vectors = limits(items).tile_vectors
     if min(n_queries, n_items) > tile_vectors:
-        items, n_items = stage_and_count(_without_surplus_copies(items, largest_k, excluded))
+        items, n_items = _without_surplus_copies(items, n_items, largest_k, excluded)
     if min(n_queries, n_items) > tile_vectors:
         scores = _search_cones(queries, n_queries, largest_k, items, n_items, size, excluded, recall)
     else:
@@ -67,14 +68,19 @@ def _rank(scores: DataFrame, largest_k: int) -> DataFrame:
     return top_k(scores, ["query_id"], best_first("score", "item_id"), largest_k).where("rank <= k")
 
 
-def _without_surplus_copies(items: DataFrame, k: int, excluded: DataFrame | None) -> DataFrame:
-    """Among equal vectors, keep only as many of the lowest ids as any query could get to."""
+def _without_surplus_copies(items: DataFrame, n_items: int, k: int, excluded: DataFrame | None) -> tuple[DataFrame, int]:
+    """Among equal vectors, keep only as many of the lowest ids as any query could get to. Ties go to those."""
+    fingerprint = F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high"))
+    marked = items.withColumn("fingerprint", fingerprint)
+    repeated, n_repeated = stage_and_count(marked.groupBy("fingerprint").count().where(F.col("count") > k))
+    if n_repeated == 0:
+        return items, n_items
+    copies = stage(lookup(marked.drop("vector"), repeated, "fingerprint", "left_semi"))
     if excluded is not None:
-        repeated = stage(items.groupBy("vector").count().where(F.col("count") > k).select("vector"))
-        copies = stage(lookup(items, repeated, "vector").select("item_id", F.xxhash64("vector").alias("original")))
-        per_query = lookup(excluded, copies, "item_id").groupBy("query_id", "original").count()
+        per_query = lookup(excluded, copies, "item_id").distinct().groupBy("query_id", "fingerprint").count()
         k += per_query.agg(F.max("count")).first()[0] or 0
-    return top_k(items, ["vector"], ["item_id"], k).drop("rank")
+    surplus = copies.join(top_k(copies, ["fingerprint"], ["item_id"], k), "item_id", "left_anti")
+    return stage_and_count(items.join(surplus, "item_id", "left_anti"))
 
 
 def _scan(queries: DataFrame, n_queries: int, items: DataFrame, n_items: int, excluded: DataFrame | None) -> DataFrame:
@@ -87,7 +93,7 @@ def _rows_per_cell(frame: DataFrame) -> dict[int, int]:
 
 
 def _visit(blocks: ItemBlocks, routed: DataFrame) -> DataFrame:
-    visits = routed.select("query_id", "vector", "k", F.explode("cells").alias("cell"))
+    visits = routed.select("query_id", "vector", "k", "floor", F.explode("cells").alias("cell"))
     return blocks.score(visits, _rows_per_cell(visits))
 
 
@@ -117,7 +123,7 @@ def _search_cones(
     routed = stage(most_promising_cells(queries.repartition(shuffle_partitions(queries), "query_id"), cones, n_first))
     first = stage(_rank(_visit(blocks, routed), largest_k))
     floors = first.where("rank = k").select("query_id", F.col("score").alias("floor"))
-    unfinished = routed.join(floors, "query_id", "left")
+    unfinished = routed.drop("floor").join(floors, "query_id", "left")
     if recall is not None:
         unfinished = unfinished.where(F.isnull("floor"))
     rerouted = stage(other_cells_above_floor(unfinished.fillna({"floor": -np.inf}), cones))

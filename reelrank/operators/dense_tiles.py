@@ -1,22 +1,27 @@
 """Scoring queries against the cells of items that they are sent to, one bounded matrix product per tile."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import SCORE_SCALE
-from reelrank.plans.arrow import flattened, list_lengths, matrix, values
+from reelrank.operators.leaders import TIE_MARGIN, leaders
+from reelrank.plans.arrow import matrix, values
 from reelrank.plans.joins import bucket, lookup
-from reelrank.plans.limits import limits, n_parts, task_slots
-from reelrank.plans.tiles import place_tiles
+from reelrank.plans.limits import limits, n_parts
+from reelrank.plans.tiles import count_tiles, place_tiles
 
 SCORES = "query_id bigint, k int, item_id bigint, score double"
-SCORES_PER_STEP = 2**19
+SMALLEST_PARTY = 256
+FIRST_BAND, LARGEST_BAND = 2048, 8192
+STRETCH = 16
+SCORES_PER_STEP = 2**20
 
 
 def _of_cell(numbers: list[int]) -> Column:
@@ -35,8 +40,7 @@ class ItemBlocks:
     Attributes:
         items: ``(item_id, vector, cell, block)``.
         n_blocks: the number of blocks of each cell.
-        excluded: ``(query_id, cell, block, excluded)``, the item ids that a query must not get, or None. Kept per
-            block, the arrays stay bounded even for a query that excludes nearly everything.
+        excluded: ``(query_id, item_id, cell, block)`` for the items that a query must not get, or None.
     """
 
     items: DataFrame
@@ -50,77 +54,105 @@ class ItemBlocks:
         n_blocks = [n_parts(cell_sizes.get(cell, 0), block_size) for cell in range(max(cell_sizes) + 1)]
         items = items.withColumn("block", bucket(_of_cell(n_blocks), "item_id"))
         if excluded is not None:
-            excluded = (
-                lookup(excluded, items.drop("vector"), "item_id")
-                .groupBy("query_id", "cell", "block")
-                .agg(F.collect_set("item_id").alias("excluded"))
-            )
+            excluded = lookup(excluded, items.drop("vector"), "item_id")
         return cls(items, n_blocks, excluded)
 
     def score(self, visits: DataFrame, visits_per_cell: dict[int, int]) -> DataFrame:
-        """For visits ``(query_id, vector, k, cell)``, the ``k`` best ``SCORES`` in each block of the cell.
+        """For visits ``(query_id, vector, k, floor, cell)``, each block's ``k`` best ``SCORES`` that reach the floor.
 
-        A cell's visitors are divided into as many parties as its popularity calls for, so a cell that every
-        query visits occupies the whole cluster instead of one task.
+        A cell's visitors are divided into as many parties as its popularity calls for, so a cell that every query
+        visits occupies the whole cluster instead of one task. An excluded pair travels as a row of its own, to the
+        one tile where it applies, so nobody's history is ever gathered in one place.
         """
         loads = [visits_per_cell.get(cell, 0) for cell in range(len(self.n_blocks))]
         total_load = sum(load * n_blocks for load, n_blocks in zip(loads, self.n_blocks))
-        party_size = min(limits(visits).tile_vectors, n_parts(total_load, task_slots(visits)))
+        largest_party = n_parts(limits(visits).tile_vectors, 4)
+        fair_share = n_parts(total_load, count_tiles(visits, total_load, largest_party))
+        party_size = max(fair_share, min(SMALLEST_PARTY, largest_party))
         n_parties = [n_parts(load, party_size) if load else 0 for load in loads]
         *first_tiles, n_tiles = accumulate((a * b for a, b in zip(n_parties, self.n_blocks)), initial=0)
         tile = (_of_cell(first_tiles) + F.col("block") * _of_cell(n_parties) + F.col("party")).alias("tile")
 
-        visits = visits.withColumn("block", _each_below(_of_cell(self.n_blocks)))
-        if self.excluded is None:
-            visits = visits.withColumn("excluded", F.lit(None).cast("array<bigint>"))
-        else:
-            visits = visits.join(self.excluded.hint("merge"), ["query_id", "cell", "block"], "left")
-        visits = visits.withColumn("party", bucket(_of_cell(n_parties), "query_id"))
+        queries = visits.withColumn("block", _each_below(_of_cell(self.n_blocks)))
+        queries = queries.withColumn("excluded_id", F.lit(None).cast("long"))
+        if self.excluded is not None:
+            applicable = lookup(self.excluded, visits.select("query_id", "cell"), ["query_id", "cell"], "left_semi")
+            bans = applicable.withColumnRenamed("item_id", "excluded_id").distinct()
+            # Empty rather than null: Spark converts long runs of null arrays to Arrow in quadratic time.
+            queries = queries.unionByName(bans.withColumn("vector", F.array()), allowMissingColumns=True)
+        queries = queries.withColumn("party", bucket(_of_cell(n_parties), "query_id"))
         items = self.items.where(_of_cell(n_parties) > 0).withColumn("party", _each_below(_of_cell(n_parties)))
-        query_tiles = place_tiles(visits.select(tile, "query_id", "vector", "k", "excluded"), n_tiles)
+        query_tiles = place_tiles(queries.select(tile, "query_id", "vector", "k", "floor", "excluded_id"), n_tiles)
         item_tiles = place_tiles(items.select(tile, "item_id", F.col("vector").alias("item_vector")), n_tiles)
         return query_tiles.groupBy("tile").cogroup(item_tiles.groupBy("tile")).applyInArrow(_multiply_tile, SCORES)
 
 
-def _multiply_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0))]
-    if len(items):
-        items = items.sort_by("item_id")
-        item_ids, item_vectors = values(items["item_id"]), matrix(items["item_vector"])
-        for batch in queries.sort_by("k").to_batches(n_parts(SCORES_PER_STEP, len(items))):
-            found.append(_best_items(batch, item_ids, item_vectors))
-    return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "k", "item_id", "score"])
-
-
-def _best_items(queries: pa.RecordBatch, item_ids: np.ndarray, item_vectors: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Select in two steps: a query's k best items lie within the k stretches of items that have the highest peaks."""
-    wanted = values(queries["k"])
-    k = min(int(wanted.max()), len(item_ids))
-    stretch = isqrt(len(item_ids) // k)
-    scores = np.empty((n_parts(len(item_ids), stretch) * stretch, len(queries)))
-    np.matmul(item_vectors, matrix(queries["vector"]).T, out=scores[: len(item_ids)])
-    scores[len(item_ids) :] = -np.inf
-    query_numbers = np.arange(len(queries))
-    excluded = np.searchsorted(item_ids, flattened(queries["excluded"]))
-    scores[excluded, np.repeat(query_numbers, list_lengths(queries["excluded"]))] = -np.inf
-
-    stretches = _leftmost_best(scores.reshape(-1, stretch, len(queries)).max(axis=1).T, k)
-    finalists = (stretches[:, :, None] * stretch + np.arange(stretch)).reshape(len(queries), -1)
-    best = np.take_along_axis(finalists, _leftmost_best(scores[finalists, query_numbers[:, None]], k), axis=1)
-    order = np.argsort(-np.rint(scores[best, query_numbers[:, None]] * SCORE_SCALE), axis=1, kind="stable")
-    best = np.take_along_axis(best, order, axis=1)
-    best_scores = scores[best, query_numbers[:, None]]
-    listed = (np.arange(k) < wanted[:, None]) & (best_scores > -np.inf)
-    owners = np.nonzero(listed)[0]
-    return values(queries["query_id"])[owners], wanted[owners], item_ids[best[listed]], best_scores[listed]
-
-
-def _leftmost_best(scores: np.ndarray, k: int) -> np.ndarray:
-    """The columns, in ascending order, of each row's ``k`` highest scores; ties go to the left."""
-    keys = np.rint(scores * SCORE_SCALE, order="C")
-    kth = np.partition(keys, -k, axis=1)[:, [-k]]
-    chosen = keys >= kth
-    crowded = np.flatnonzero(chosen.sum(axis=1) > k)
-    above, level = keys[crowded] > kth[crowded], keys[crowded] == kth[crowded]
+def _multiply_tile(rows: pa.Table, items: pa.Table) -> pa.Table:
+    """Take the items in bands from the longest to the shortest. A query drops out once none can reach its floor."""
+    is_ban = rows["excluded_id"].is_valid()
+    queries, bans = rows.filter(pc.invert(is_ban)), rows.filter(is_ban)
+    item_ids, wanted, floors = values(items["item_id"]), values(queries["k"]), values(queries["floor"]) - TIE_MARGIN
+    held = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    if len(queries) and len(items):
+        query_vectors, item_vectors = matrix(queries["vector"]), matrix(items["item_vector"])
+        query_lengths, item_lengths = np.linalg.norm(query_vectors, axis=1), np.linalg.norm(item_vectors, axis=1)
+        ban_queries = values(pc.index_in(bans["query_id"], queries["query_id"]))
+        by_query = np.argsort(ban_queries)
+        banned = ban_queries[by_query], values(pc.index_in(bans["excluded_id"], items["item_id"]))[by_query]
+        remaining, band_size = np.argsort(-item_lengths), FIRST_BAND
+        while len(remaining) and len(asking := np.flatnonzero(query_lengths * item_lengths[remaining[0]] >= floors)):
+            band, remaining = remaining[:band_size], remaining[band_size:]
+            band, band_size = band[np.argsort(item_ids[band])], min(4 * band_size, LARGEST_BAND)
+            found = [held, *_scan_band(query_vectors, asking, item_vectors, band, banned, wanted, floors)]
+            owners, listed, scores = (np.concatenate(part) for part in zip(*found))
+            best, reached = leaders(owners, item_ids[listed], scores, wanted)
+            held, floors = (owners[best], listed[best], scores[best]), np.maximum(floors, reached)
+    owners, listed, scores = held
+    query_ids = values(queries["query_id"])[owners]
+    return pa.table({"query_id": query_ids, "k": wanted[owners], "item_id": item_ids[listed], "score": scores})
+
+
+def _scan_band(
+    query_vectors: np.ndarray,
+    asking: np.ndarray,
+    item_vectors: np.ndarray,
+    band: np.ndarray,
+    banned: tuple[np.ndarray, np.ndarray],
+    wanted: np.ndarray,
+    floors: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(queries, items, scores)`` that include the best of each asking query within a band, which is in id order.
+
+    A query's k best items lie within the k stretches of items with the highest peaks, so only those are examined.
+    """
+    query_places, item_places = np.full(len(query_vectors), -1), np.full(len(item_vectors), -1)
+    query_places[asking], item_places[band] = np.arange(len(asking)), np.arange(len(band))
+    ban_queries, ban_items = query_places[banned[0]], item_places[banned[1]]
+    applies = (ban_queries >= 0) & (ban_items >= 0)
+    ban_queries, ban_items = ban_queries[applies], ban_items[applies]
+
+    vectors = np.pad(item_vectors[band], [(0, -len(band) % STRETCH), (0, 0)])
+    step = SCORES_PER_STEP // len(vectors)
+    for start in range(0, len(asking), step):
+        queries = asking[start : start + step]
+        scores = vectors @ query_vectors[queries].T
+        bans = slice(*np.searchsorted(ban_queries, [start, start + step]))
+        scores[len(band) :] = scores[ban_items[bans], ban_queries[bans] - start] = -np.inf
+        stretches = scores.reshape(-1, STRETCH, len(queries))
+        chosen, bars = _best_stretches(stretches.max(axis=1).T, wanted[queries], floors[queries])
+        owners, numbers = np.nonzero(chosen)
+        examined = stretches[numbers, :, owners]
+        hits, offsets = np.nonzero((examined >= bars[owners, None]) & (examined > -np.inf))
+        yield queries[owners[hits]], band[numbers[hits] * STRETCH + offsets], examined[hits, offsets]
+
+
+def _best_stretches(peaks: np.ndarray, wanted: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark up to ``wanted`` peaks per row that reach its floor, ties to the left, and raise the floors to match."""
+    chosen = peaks >= floors[:, None]
+    crowded = np.flatnonzero(chosen.sum(axis=1) > wanted)
+    keys, k = np.rint(peaks[crowded] * SCORE_SCALE), wanted[crowded, None]
+    kth = np.take_along_axis(np.sort(keys, axis=1), peaks.shape[1] - k, axis=1)
+    above, level = keys > kth, keys == kth
     chosen[crowded] = above | (level & (level.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
-    return np.nonzero(chosen)[1].reshape(-1, k)
+    floors[crowded] = kth[:, 0] / SCORE_SCALE - TIE_MARGIN
+    return chosen, floors

@@ -4,13 +4,10 @@ Queries are ``(query_id, term, weight)`` and items ``(item_id, term, weight)``.
 vectors: a word of a plot, or a user who rated the movie.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import SCORE_SCALE
-from reelrank.plans.arrow import flattened, list_lengths, run_indices, run_starts
+from reelrank.operators.sparse_tiles import multiply_tile
 from reelrank.plans.concurrency import concurrently
 from reelrank.plans.joins import bucket, join_many_to_many, lookup
 from reelrank.plans.limits import limits, n_parts, task_slots
@@ -19,8 +16,6 @@ from reelrank.plans.staging import stage, stage_and_count
 from reelrank.plans.tiles import place_tiles
 
 SCORES = "query_id bigint, item_id bigint, score double, n_shared bigint"
-PRODUCTS_PER_STEP = 2**17
-CELLS_PER_STEP = 2**21
 
 
 def as_queries(weights: DataFrame, id_col: str = "movie_id") -> DataFrame:
@@ -92,7 +87,7 @@ def leading_scores(queries: DataFrame, items: DataFrame) -> DataFrame:
         .withColumn("tile", F.col("query_block") * n_item_blocks + F.col("item_block"))
         .drop(*keys, "query_block", "item_block")
     )
-    return place_tiles(tiles, n_query_blocks * n_item_blocks).groupBy("tile").applyInArrow(_multiply_tile, SCORES)
+    return place_tiles(tiles, n_query_blocks * n_item_blocks).groupBy("tile").applyInArrow(multiply_tile, SCORES)
 
 
 def _pack(vectors: DataFrame, side: str, n_blocks: int, fields: list[str]) -> DataFrame:
@@ -113,57 +108,3 @@ def _one_row_per_tile(lists: DataFrame, common: DataFrame, side: str, other: str
         F.when(is_common, F.col(f"{side}_block")).otherwise(-1).alias(f"{side}_lane"),
         F.explode(other_blocks).alias(f"{other}_lane"),
     )
-
-
-def _multiply_tile(lists: pa.Table) -> pa.Table:
-    """Multiply a tile a few queries at a time, adding up products in a reused query-by-item scratch matrix."""
-    list_sizes = list_lengths(lists["item_ids"])
-    list_starts = run_starts(list_sizes)
-    item_ids, columns = np.unique(flattened(lists["item_ids"]), return_inverse=True)
-    item_weights = flattened(lists["item_weights"])
-
-    owners = flattened(lists["query_ids"])
-    by_query = np.argsort(owners, kind="stable")
-    query_ids, firsts, rows = np.unique(owners[by_query], return_index=True, return_inverse=True)
-    terms = np.repeat(np.arange(len(lists)), list_lengths(lists["query_ids"]))[by_query]
-    query_weights = flattened(lists["query_weights"])[by_query]
-    wanted = flattened(lists["query_ks"])[by_query][firsts]
-
-    width = 1 << (len(item_ids) - 1).bit_length()
-    effort = np.maximum(np.add.reduceat(list_sizes[terms], firsts) / PRODUCTS_PER_STEP, width / CELLS_PER_STEP)
-    step_starts = np.unique(np.cumsum(effort).astype(np.int64), return_index=True)[1]
-    step_ends = np.append(step_starts[1:], len(query_ids))
-    bounds = np.append(firsts, len(rows))
-    scratch = np.zeros((step_ends - step_starts).max() * width)
-
-    found = []
-    for start, end in zip(step_starts, step_ends):
-        step = slice(bounds[start], bounds[end])
-        sizes = list_sizes[terms[step]]
-        entries = run_indices(list_starts[terms[step]], sizes)
-        cells = np.repeat((rows[step] - start) * width, sizes) + columns[entries]
-        np.add.at(scratch, cells, np.repeat(query_weights[step], sizes) * item_weights[entries])
-        best, n_shared = _best_cells(scratch, cells, width, wanted[start:end])
-        found.append((query_ids[start + best // width], item_ids[best % width], scratch[best], n_shared))
-        scratch[cells] = 0
-    return pa.table([np.concatenate(part) for part in zip(*found)], ["query_id", "item_id", "score", "n_shared"])
-
-
-def _best_cells(scores: np.ndarray, cells: np.ndarray, width: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Among ``cells``, which repeat once per shared term, the ``wanted`` best of each row and their repeats.
-
-    The k-th highest peak among a row's stretches is a floor for its k-th best score, so little is left to sort.
-    """
-    row_bits = width.bit_length() - 1
-    stretch_bits = max(0, row_bits - (8 * int(wanted.max())).bit_length())
-    touched = scores[cells]
-    peaks = np.full((len(wanted), width >> stretch_bits), -np.inf)
-    np.maximum.at(peaks.reshape(-1), cells >> stretch_bits, touched)
-    peaks.sort(axis=1)
-    floors = peaks[np.arange(len(wanted)), -np.minimum(wanted, peaks.shape[1])] - 2 / SCORE_SCALE
-
-    cells, n_shared = np.unique(cells[touched >= floors[cells >> row_bits]], return_counts=True)
-    rows = cells >> row_bits
-    order = np.lexsort((-np.rint(scores[cells] * SCORE_SCALE), rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < wanted[rows]]
-    return cells[best], n_shared[best]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.plans.joins import join_many_to_many, lookup
-from reelrank.plans.limits import limits
+from reelrank.plans.limits import limits, shuffle_partitions
 from reelrank.plans.ranking import number_within
 from reelrank.plans.staging import stage, stage_and_count
 
@@ -23,43 +23,47 @@ def find_titles(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     few = limits(texts).few_queries
     first_texts = [row.text for row in texts.take(few + 1)]
     if len(first_texts) <= few:
-        candidates = titles.withColumn("text", F.explode(F.lit(first_texts).cast("array<string>")))
+        each_text = F.explode(F.lit(first_texts).cast("array<string>"))
+        matches = titles.withColumn("text", each_text).where(F.contains("title", "text"))
     else:
-        candidates = _candidates_by_rarest_gram(titles, stage(texts))
-    return candidates.where(F.contains("title", "text")).select("text", "movie_id")
+        matches = _match_by_rarest_gram(titles, stage(texts))
+    return matches.select("text", "movie_id")
 
 
-def _grams(text: str, width: Column) -> Column:
-    """Hashes of the distinct substrings of one width, which must not exceed the text's length."""
-    starts = F.sequence(F.lit(1), F.length(text) - width + 1)
-    return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.substring(text, start, width))))
+def _with_grams(frame: DataFrame, text: str) -> DataFrame:
+    """One row per substring of the row's ``width``, with its ``start`` and its hash as ``gram``."""
+    last_start = F.length(text) - F.col("width") + 1
+    return (
+        frame.where(last_start >= 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn("gram", F.xxhash64(F.substring(text, F.col("start"), F.col("width"))))
+        .drop("width")
+    )
 
 
-def _candidates_by_rarest_gram(titles: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pair many texts with the titles that may contain them, by an equi-join.
+def _match_by_rarest_gram(titles: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pair many texts with the titles that contain them, by an equi-join.
 
-    A title that contains a text contains each of its pieces, so it is enough to look under the piece that the
-    fewest titles have. A text with a piece that no title has is not looked up at all.
+    A title that contains a text contains each of its pieces, so it is enough to look under the piece that is
+    rarest in titles. A text with a piece that no title has is not looked up at all.
     """
-    width = F.col("width")
-    title_grams = (
-        titles.withColumn("width", F.explode(F.lit(list(GRAM_WIDTHS))))
-        .where(width <= F.length("title"))
-        .select("movie_id", "title", F.explode(_grams("title", width)).alias("gram"))
-    )
-    widest = F.greatest(*(F.when(F.length("text") >= size, size) for size in GRAM_WIDTHS))
-    text_grams = texts.withColumn("width", widest).select("text", F.explode(_grams("text", width)).alias("gram"))
+    titles = titles.repartition(shuffle_partitions(titles), "movie_id")
+    title_grams = _with_grams(titles.withColumn("width", F.explode(F.lit(list(GRAM_WIDTHS)))), "title")
+    widest = F.greatest(*(F.when(F.length("text") >= width, width) for width in GRAM_WIDTHS))
+    text_grams = _with_grams(texts.withColumn("width", widest), "text").withColumnRenamed("start", "anchor_start")
 
-    wanted = stage(text_grams.select("gram").distinct())
+    wanted = text_grams.select("gram").distinct()
     frequencies = stage(lookup(title_grams.select("gram", "movie_id"), wanted, "gram").groupBy("gram").count())
     anchors = stage(
         lookup(text_grams, frequencies, "gram", "left")
         .groupBy("text")
-        .agg(F.min_by("gram", "count").alias("gram"), F.every(F.col("count").isNotNull()).alias("possible"))
-        .where("possible")
-        .select("text", "gram")
+        .agg(F.min(F.struct("count", "gram", "anchor_start")).alias("rarest"))
+        .where(F.isnotnull("rarest.count"))
+        .select("text", "rarest.gram", "rarest.anchor_start")
     )
-    return join_many_to_many(title_grams, anchors, "gram")
+    # A title may hold the piece several times; only the one within the text's first occurrence counts.
+    at_first_occurrence = F.position("text", "title") == F.col("start") - F.col("anchor_start") + 1
+    return join_many_to_many(title_grams, anchors, "gram").where(at_first_occurrence)
 
 
 def _numbered_matches(catalog: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -16,13 +16,13 @@ class Limits:
     Attributes:
         broadcast_bytes: the largest measured table that is copied to every executor.
         group_rows: the most rows of one key that a single task is given.
-        tile_vectors: the most dense vectors on each side of one matrix product.
+        tile_vectors: the most dense vectors that one task searches.
         few_queries: the most search texts or seeds that are answered by a plain scan, without an index.
     """
 
     broadcast_bytes: int = 64 * 2**20
     group_rows: int = 500_000
-    tile_vectors: int = 16_384
+    tile_vectors: int = 131_072
     few_queries: int = 256
 
 

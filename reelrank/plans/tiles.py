@@ -1,10 +1,18 @@
 """Tiles: numbered groups of bounded size, each of which a task turns into one matrix operation."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelrank.plans.limits import task_slots
+from reelrank.plans.limits import n_parts, task_slots
 
 TASKS_PER_SLOT = 32
+ROWS_PER_PARCEL = 65_536
+
+
+def count_tiles(frame: DataFrame, n_rows: int, rows_per_tile: int) -> int:
+    """Enough tiles for the rows, in a number that keeps every task slot equally busy."""
+    slots = task_slots(frame)
+    return slots * n_parts(n_rows, rows_per_tile * slots)
 
 
 def place_tiles(frame: DataFrame, n_tiles: int) -> DataFrame:
@@ -14,3 +22,30 @@ def place_tiles(frame: DataFrame, n_tiles: int) -> DataFrame:
     and adaptive execution would merge partitions that are small in bytes but heavy in arithmetic.
     """
     return frame.repartitionById(max(1, min(n_tiles, TASKS_PER_SLOT * task_slots(frame))), "tile")
+
+
+def pack_tiles(frame: DataFrame, n_tiles: int, order: list[str]) -> DataFrame:
+    """Sort each tile's rows and turn them into a few Arrow parcels, for tiles that tasks read again and again.
+
+    Spark then hands a tile over as a handful of byte strings instead of converting it row by row each time.
+    """
+
+    def pack(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        ordered = rows.drop_columns("tile").sort_by([(name, "ascending") for name in order])
+        parcels = [_serialize(batch) for batch in ordered.to_batches(ROWS_PER_PARCEL)]
+        return pa.table({"tile": pa.repeat(key[0], len(parcels)), "number": range(len(parcels)), "parcel": parcels})
+
+    packed = place_tiles(frame, n_tiles).groupBy("tile").applyInArrow(pack, "tile int, number bigint, parcel binary")
+    return place_tiles(packed, n_tiles)
+
+
+def unpack_tile(parcels: pa.Table) -> pa.Table:
+    """The rows, in order, of one non-empty tile of ``pack_tiles``."""
+    return pa.concat_tables(pa.ipc.open_stream(part.as_buffer()).read_all() for part in parcels.sort_by("number")["parcel"])
+
+
+def _serialize(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
