@@ -1,21 +1,48 @@
 """Helpers shared by the tests: running the SQL statements, and comparing tables regardless of row order."""
 
 import os
+from collections import defaultdict
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from reelrank.sources.tables import SCHEMAS
 
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<float>": pa.list_(pa.float32()),
+}
+
 
 def data_dir(scale: str) -> str:
     """The folder of sample tables at one scale, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def write_rows(path: Path, name: str, rows: list[tuple]) -> None:
+    """Write rows of one of the known tables as a Parquet file."""
+    columns = dict(column.split() for column in SCHEMAS[name].split(", "))
+    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema), path)
+
+
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
+    """Write a data folder and return its path."""
+    for name, rows in tables.items():
+        write_rows(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -26,6 +53,33 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_rows(statement: str, folder: str) -> list[tuple]:
+    """The result of ``run_sql`` as tuples."""
+    return [tuple(row.values()) for row in run_sql(statement, folder).to_pylist()]
+
+
+def grouped(rows: Iterable[tuple]) -> dict[object, list[tuple]]:
+    """The rest of each row, by its first value."""
+    groups = defaultdict(list)
+    for key, *rest in rows:
+        groups[key].append(tuple(rest))
+    return dict(groups)
+
+
+def ridge(vectors: Iterable, ratings: Iterable[float], reg_param: float = 0.05) -> np.ndarray:
+    """The vector that best predicts the ratings from the vectors, with a penalty per rating."""
+    rated = np.array(list(vectors), dtype=float)
+    penalty = reg_param * len(rated) * np.eye(rated.shape[1])
+    return np.linalg.solve(rated.T @ rated + penalty, rated.T @ np.array(list(ratings)))
+
+
+def assert_ranked(lists: DataFrame, owner: str, entry: str) -> None:
+    """Each owner's ranks count from 1, by score at six places and then by id, and no entry repeats."""
+    for rows in grouped(lists.select(owner, "rank", entry, "score").collect()).values():
+        ordered = sorted(rows, key=lambda row: (-round(row[2], 6), row[1]))
+        assert [rank for rank, _, _ in ordered] == list(range(1, len({row[1] for row in rows}) + 1))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Both tables have the same columns, types and rows. Floating-point values may differ by ``tolerance``."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
