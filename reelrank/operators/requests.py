@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ def request_table(spark: SparkSession, requests: DataFrame | str) -> DataFrame:
         return requests
     if not requests:
         raise ValueError("The movie name is empty.")
-    return spark.range(1, 2, numPartitions=1).select(F.col("id").alias("request_id"), F.lit(requests).alias("movie_name"))
+    return spark.createDataFrame(pa.table({"request_id": [1], "movie_name": [requests]}))
 
 
 def as_requests(requests: DataFrame, top_k: int = DEFAULT_TOP_K, id_col: str = "request_id") -> DataFrame:

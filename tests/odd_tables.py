@@ -39,6 +39,7 @@ TYPED = [
     ("aaa", None, 2),
     ("ДОЗОР 🎬", None, 3),
     ("e", 17, 4),
+    ("m", 37, 4),
     (" ", None, 70),
     ("film 33", None, 30),
     (".*", None, None),
