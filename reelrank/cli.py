@@ -17,12 +17,12 @@ from reelrank.streaming.runs import StreamRun
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in ``jobs`` and ``streaming`` that takes a session and a data folder, by name."""
+    """Every function in ``jobs`` and ``streaming`` that takes a session and a data folder, by name."""
     found = {}
     for package in (jobs, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return dict(sorted(found.items()))
 
@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--output-dir", help="where the job keeps the tables that it stores")
         if "run" in parameters:
             options.add_argument("--files-per-batch", type=int)
-            options.add_argument("--poll-interval", help='keep running, and look for input this often, as in "1 minute"')
+            options.add_argument("--poll-interval", help='keep running and poll this often, as in "1 minute"')
     return parser
 
 

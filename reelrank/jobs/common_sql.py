@@ -43,7 +43,7 @@ def rank(group: str, tie_break: str, score: str = "score") -> str:
 def occurrences(docs: str) -> str:
     """A query for ``(movie_id, term)`` per occurrence in a table of ``(movie_id, body)``, without stop words."""
     return rf"""
-    SELECT * FROM (SELECT movie_id, unnest(regexp_extract_all(lower(body), '[\p{{L}}\p{{N}}_]{{2,}}')) AS term FROM {docs})
+    FROM (SELECT movie_id, unnest(regexp_extract_all(lower(body), '[\p{{L}}\p{{N}}_]{{2,}}')) AS term FROM {docs})
     WHERE term NOT IN (SELECT word FROM stop_words)"""
 
 
@@ -69,7 +69,9 @@ matches AS (
            count(*) OVER (PARTITION BY request_id) AS n_matches
     FROM {requests} JOIN {catalog} ON movie_name <> '' AND contains(lower(title), lower(movie_name))
 ),
-seeds AS (SELECT request_id, movie_id AS seed_id FROM matches WHERE n_matches = 1 OR match_number = coalesce(choice, 1))"""
+seeds AS (
+    SELECT request_id, movie_id AS seed_id FROM matches WHERE n_matches = 1 OR match_number = coalesce(choice, 1)
+)"""
 
 
 SEARCHES = "distinct_searches AS (SELECT DISTINCT search_id AS request_id, movie_name, choice FROM searches)"

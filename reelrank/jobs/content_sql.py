@@ -5,7 +5,8 @@ from reelrank.jobs.common_sql import GENRES, MOVIE_RECORDS, PLOTS, WEIGHTS, matc
 SEED_LISTS = f"""
 {text_scores("SELECT DISTINCT seed_id FROM seeds")},
 seed_lists AS (
-    SELECT query_id AS seed_id, movie_id, score, {rank("query_id", "movie_id")} FROM text_scores WHERE query_id <> movie_id
+    SELECT query_id AS seed_id, movie_id, score, {rank("query_id", "movie_id")}
+    FROM text_scores WHERE query_id <> movie_id
 )"""
 
 _ANSWERS = f"""{SEED_LISTS},

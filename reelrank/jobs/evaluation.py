@@ -19,10 +19,11 @@ from reelrank.operators.ratings import seen_pairs, split_name, usable, usable_ev
 from reelrank.operators.requests import DEFAULT_TOP_K
 from reelrank.operators.tfidf import TextIndex
 from reelrank.plans.concurrency import concurrently
-from reelrank.plans.joins import lookup, side_by_side
+from reelrank.plans.joins import lookup, lookup_all, side_by_side
 from reelrank.plans.staging import stage
 from reelrank.sources.tables import Tables
 
+SIDES = ("user", "movie")
 ACTIVITY_BANDS = (1, 10, 100, 1000)
 
 
@@ -43,27 +44,25 @@ def rmse_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     A band is the largest of 0, 1, 10, 100 and 1000 that the number of usable ratings in the history reaches.
     """
     tables = Tables(spark, data_dir)
-    history, events = usable(tables["ratings"]), usable_events(tables["new_ratings"])
+    history = usable(tables["ratings"])
     band = F.greatest(*(F.when(F.count("*") >= floor, floor) for floor in ACTIVITY_BANDS))
-    for side in ("user", "movie"):
-        bands = stage(history.groupBy(f"{side}_id").agg(band.alias(f"{side}_band")))
-        events = lookup(events, bands, f"{side}_id", "left").fillna({f"{side}_band": 0})
-    return (
-        FactorModel.in_service(tables)
-        .predict(events, keep_unknown=True)
-        .groupBy("user_band", "movie_band")
-        .agg(F.count("*").alias("n_events"), F.count("prediction").alias("n_scored"), rmse_of().alias("rmse"))
+    bands = [(stage(history.groupBy(f"{side}_id").agg(band.alias(f"{side}_band"))), f"{side}_id") for side in SIDES]
+    events = FactorModel.in_service(tables).predict(usable_events(tables["new_ratings"]), keep_unknown=True)
+    events = lookup_all(events, bands, "left", costly=True).fillna({"user_band": 0, "movie_band": 0})
+    return events.groupBy("user_band", "movie_band").agg(
+        F.count("*").alias("n_events"), F.count("prediction").alias("n_scored"), rmse_of().alias("rmse")
     )
 
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the held-out ratings that evaluation drops because their user or movie never occurs in training."""
     pairs = stage(usable(Tables(spark, data_dir)["ratings"]).groupBy(*PAIR).count().withColumn("split", split_name()))
-    is_train = F.col("split") == "train"
-    held_out = pairs.where(~is_train)
-    for side in ("user", "movie"):
-        known = stage(pairs.where(is_train).select(f"{side}_id", F.lit(True).alias(f"{side}_known")).distinct())
-        held_out = lookup(held_out, known, f"{side}_id", "left").fillna({f"{side}_known": False})
+    train, held_out = pairs.where("split = 'train'"), pairs.where("split <> 'train'")
+    known = [
+        (stage(train.select(f"{side}_id", F.lit(True).alias(f"{side}_known")).distinct()), f"{side}_id")
+        for side in SIDES
+    ]
+    held_out = lookup_all(held_out, known, "left").fillna(False)
     return held_out.groupBy("split", "user_known", "movie_known").agg(
         F.sum("count").alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
@@ -72,7 +71,7 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
-    """Judge the stored model's top-``k`` lists by the movies that users went on to like.
+    """Rate the stored model's top-``k`` lists by the movies that users went on to like.
 
     A movie is relevant to a user if it could have been listed for them and they rated it 4 to 5 in the feed.
     Lists are made only for the users who have such a movie, and the metrics are means over those users.
@@ -82,9 +81,9 @@ def ranking_metrics(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K)
     liked = tables["new_ratings"].where(has_both_ids() & is_liked()).select(*PAIR)
     liked = lookup(liked.distinct(), model.users.select("user_id"), "user_id", "left_semi")
     liked = stage(lookup(liked, model.candidates(catalog).select("movie_id"), "movie_id", "left_semi"))
-    judges = stage(liked.select("user_id").distinct())
-    seen = stage(lookup(seen_pairs(tables["ratings"]), judges, "user_id", "left_semi").distinct())
-    lists = replace(model, users=model.users.join(judges, "user_id", "left_semi")).recommend(catalog, seen, k)
+    likers = stage(liked.select("user_id").distinct())
+    seen = stage(lookup(seen_pairs(tables["ratings"]), likers, "user_id", "left_semi").distinct())
+    lists = replace(model, users=model.users.join(likers, "user_id", "left_semi")).recommend(catalog, seen, k)
 
     ideal_gains = F.lit(list(accumulate(1 / log2(rank + 1) for rank in range(1, k + 1))))
     per_user = (
@@ -151,7 +150,7 @@ def compare_recommenders(spark: SparkSession, data_dir: str, settings: AlsSettin
 
     model, content = concurrently(spark, lambda: train.fit(settings), by_content)
     mean = F.lit(train.mean_rating).cast("double")
-    return lookup(model.predict(test), content, PAIR, "left").agg(
+    return lookup(model.predict(test), content, PAIR, "left", costly=True).agg(
         F.count("*").alias("n_scored"),
         rmse_of(mean).alias("mean_rmse"),
         rmse_of(F.coalesce("by_content", mean)).alias("content_rmse"),

@@ -33,7 +33,8 @@ GROUP BY ALL
 COLD_START_COUNTS = f"""
 WITH {SPLITS}, train AS (FROM splits WHERE split = 'train'),
 held_out AS (
-    SELECT *, user_id IN (SELECT user_id FROM train) AS user_known, movie_id IN (SELECT movie_id FROM train) AS movie_known
+    SELECT *, user_id IN (SELECT user_id FROM train) AS user_known,
+           movie_id IN (SELECT movie_id FROM train) AS movie_known
     FROM splits WHERE split <> 'train'
 )
 SELECT split, user_known, movie_known,
@@ -63,7 +64,9 @@ per_user AS (
     SELECT len(list_distinct(flatten(list({GENRE_SET})))) AS n_genres
     FROM top_tens JOIN movies USING (movie_id) GROUP BY user_id
 ),
-totals AS (SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies, avg(score) AS mean FROM top_tens)
+totals AS (
+    SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies, avg(score) AS mean FROM top_tens
+)
 SELECT n_users, n_movies, nullif(n_movies, 0) / (SELECT count(*) FROM movies) AS coverage,
        (SELECT max(n) FROM (SELECT count(*) AS n FROM top_tens GROUP BY movie_id)) / n_users AS top_movie_share,
        mean AS mean_score, (SELECT avg(n_genres) FROM per_user) AS mean_genres

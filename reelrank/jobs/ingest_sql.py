@@ -5,7 +5,8 @@ from reelrank.jobs.common_sql import DECIMAL, MOVIE_RECORDS, USABLE, integer, re
 RATING_VERDICTS = f"""
 WITH typed AS (
     SELECT line_id, fields, {integer("fields[1]")} AS user_id, {integer("fields[2]")} AS movie_id,
-           CASE WHEN regexp_full_match(fields[3], ' *{DECIMAL} *') THEN try_cast(trim(fields[3]) AS DOUBLE) END AS rating
+           CASE WHEN regexp_full_match(fields[3], ' *{DECIMAL} *')
+                THEN try_cast(trim(fields[3]) AS DOUBLE) END AS rating
     FROM ({records("rating_csv")})
 ),
 judged AS (

@@ -16,7 +16,7 @@ counts AS (
            count(*) FILTER (NOT isfinite(rating)) AS not_finite,
            count(*) FILTER (isfinite(rating) AND rating * 2 NOT IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10)) AS off_scale,
            count(movie_id) FILTER (movie_id NOT IN (SELECT movie_id FROM movies)) AS unknown_movie,
-           count(*) FILTER (least(user_id, movie_id) < -2147483648 OR greatest(user_id, movie_id) > 2147483647) AS wide_id,
+           count(*) FILTER (least(user_id, movie_id) < -(2 ^ 31) OR greatest(user_id, movie_id) >= 2 ^ 31) AS wide_id,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings)) AS repeated_row,
            (SELECT count(*) - count(DISTINCT (user_id, movie_id)) FROM paired) AS repeated_pair
     FROM ratings

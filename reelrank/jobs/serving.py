@@ -7,12 +7,10 @@ from reelrank.operators.catalog import attach_titles
 from reelrank.operators.dense_search import most_alike
 from reelrank.operators.diversity import diversify
 from reelrank.operators.factor_model import FactorModel, vector_size
-from reelrank.operators.requests import DEFAULT_TOP_K
+from reelrank.operators.requests import DEFAULT_RECALL, DEFAULT_TOP_K
 from reelrank.sources.store import Store
 from reelrank.sources.tables import Tables
 
-DEFAULT_RECALL = 0.95
-
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every row of the history with the stored model, dropping those whose user or movie it does not know."""

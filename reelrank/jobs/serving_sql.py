@@ -11,7 +11,8 @@ WITH {UNSEEN_SCORES} SELECT user_id, rank, movie_id, title, score FROM top_tens
 """
 
 BEST_AUDIENCES = f"""
-WITH {UNSEEN_SCORES} SELECT movie_id, {rank("movie_id", "user_id")}, user_id, score FROM unseen_scores QUALIFY rank <= 10
+WITH {UNSEEN_SCORES}
+SELECT movie_id, {rank("movie_id", "user_id")}, user_id, score FROM unseen_scores QUALIFY rank <= 10
 """
 
 
@@ -19,7 +20,8 @@ def _most_alike(vectors: str, key: str) -> str:
     return f"""
 WITH vectors AS ({vectors}),
 pairs AS (
-    SELECT a.{key}, b.{key} AS similar_id, {cosine("a", "b")} AS score FROM vectors a JOIN vectors b ON a.{key} <> b.{key}
+    SELECT a.{key}, b.{key} AS similar_id, {cosine("a", "b")} AS score
+    FROM vectors a JOIN vectors b ON a.{key} <> b.{key}
 )
 SELECT {key}, {rank(key, "similar_id")}, similar_id, score FROM pairs QUALIFY rank <= 10
 """

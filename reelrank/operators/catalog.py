@@ -34,4 +34,4 @@ def as_catalog(
 
 def attach_titles(lists: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each listed movie's ``title``. One movie may be on nearly every list."""
-    return lookup(lists, catalog.select("movie_id", "title"), "movie_id")
+    return lookup(lists, catalog.select("movie_id", "title"), "movie_id", costly=True)

@@ -1,6 +1,7 @@
 """Each query's best items by the dot product of dense vectors, exactly or to a chosen recall."""
 
 import logging
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,16 +13,29 @@ from reelrank.operators.dense_tiles import ItemBlocks
 from reelrank.plans.arrow import flattened, list_lengths, matrix
 from reelrank.plans.concurrency import concurrently
 from reelrank.plans.joins import lookup
-from reelrank.plans.limits import limits, shuffle_partitions
+from reelrank.plans.limits import limits, n_parts, shuffle_partitions
 from reelrank.plans.ranking import top_k
 from reelrank.plans.staging import stage, stage_and_count, stage_and_measure
 
 log = logging.getLogger(__name__)
 
 FIRST_VISITS = 2
+SPARE_COPIES = 500
 CALIBRATION_QUERIES = 1000
 
 
+@dataclass(frozen=True)
+class _Vectors:
+    """A staged table of queries or items, and its length."""
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def staged(cls, rows: DataFrame) -> "_Vectors":
+        return cls(*stage_and_count(rows))
+
+
 def best_by_dot_product(
     queries: DataFrame, items: DataFrame, size: int, excluded: DataFrame | None = None, recall: float | None = None
 ) -> DataFrame:
@@ -40,19 +54,14 @@ def best_by_dot_product(
     vector = F.col("vector").cast("array<double>")
     no_floor = F.lit(-np.inf).alias("floor")
     asking = queries.where(F.col("k") >= 1).select("query_id", vector, F.col("k").cast("int"), no_floor)
-    (queries, [n_queries, largest_k]), (items, n_items) = concurrently(
+    (asking, [n_queries, largest_k]), offered = concurrently(
         queries.sparkSession,
         lambda: stage_and_measure(asking, F.count("*"), F.coalesce(F.max("k"), F.lit(1))),
-        lambda: stage_and_count(items.select("item_id", vector)),
+        lambda: _Vectors.staged(items.select("item_id", vector)),
     )
-    tile_vectors = limits(items).tile_vectors
-    if min(n_queries, n_items) > tile_vectors:
-        items, n_items = _without_surplus_copies(items, n_items, largest_k, excluded)
-    if min(n_queries, n_items) > tile_vectors:
-        scores = _search_cones(queries, n_queries, largest_k, items, n_items, size, excluded, recall)
-    else:
-        scores = _scan(queries, n_queries, items, n_items, excluded)
-    return _rank(scores, largest_k).select("query_id", "rank", "item_id", "score")
+    search = _Search(size, min(largest_k, max(1, offered.count)), excluded, recall, limits(items).tile_vectors)
+    scores = search.scores(_Vectors(asking, n_queries), offered)
+    return search.rank(scores).select("query_id", "rank", "item_id", "score")
 
 
 def most_alike(vectors: DataFrame, size: int, k: int, recall: float | None = None) -> DataFrame:
@@ -64,72 +73,86 @@ def most_alike(vectors: DataFrame, size: int, k: int, recall: float | None = Non
     return top_k(others, ["query_id"], best_first("score", "item_id"), k).select(*found.columns)
 
 
-def _rank(scores: DataFrame, largest_k: int) -> DataFrame:
-    return top_k(scores, ["query_id"], best_first("score", "item_id"), largest_k).where("rank <= k")
-
-
-def _without_surplus_copies(items: DataFrame, n_items: int, k: int, excluded: DataFrame | None) -> tuple[DataFrame, int]:
-    """Among equal vectors, keep only as many of the lowest ids as any query could get to. Ties go to those."""
-    fingerprint = F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high"))
-    marked = items.withColumn("fingerprint", fingerprint)
-    repeated, n_repeated = stage_and_count(marked.groupBy("fingerprint").count().where(F.col("count") > k))
-    if n_repeated == 0:
-        return items, n_items
-    copies = stage(lookup(marked.drop("vector"), repeated, "fingerprint", "left_semi"))
-    if excluded is not None:
-        per_query = lookup(excluded, copies, "item_id").distinct().groupBy("query_id", "fingerprint").count()
-        k += per_query.agg(F.max("count")).first()[0] or 0
-    surplus = copies.join(top_k(copies, ["fingerprint"], ["item_id"], k), "item_id", "left_anti")
-    return stage_and_count(items.join(surplus, "item_id", "left_anti"))
-
-
-def _scan(queries: DataFrame, n_queries: int, items: DataFrame, n_items: int, excluded: DataFrame | None) -> DataFrame:
-    blocks = ItemBlocks.cut(items.withColumn("cell", F.lit(0)), {0: n_items}, excluded)
-    return blocks.score(queries.withColumn("cell", F.lit(0)), {0: n_queries})
+@dataclass(frozen=True)
+class _Search:
+    """The ways to find ``dense_tiles.SCORES`` that include each query's best."""
+
+    size: int
+    largest_k: int
+    excluded: DataFrame | None
+    recall: float | None
+    tile_vectors: int
+
+    def rank(self, scores: DataFrame) -> DataFrame:
+        return top_k(scores, ["query_id"], best_first("score", "item_id"), self.largest_k).where("rank <= k")
+
+    def scores(self, queries: _Vectors, items: _Vectors) -> DataFrame:
+        """No index can tell equal vectors apart, so large groups of them are thinned out first.
+
+        Ties go to the lower id, so a query gets past the first members of a group only by excluding them. The few
+        queries that exclude that many search the remaining members separately.
+        """
+        if min(queries.count, items.count) <= self.tile_vectors:
+            return self._scan(queries, items)
+        n_spare = min(SPARE_COPIES, n_parts(self.tile_vectors, 16))
+        copies = _copies(items.rows, more_than=self.largest_k + n_spare)
+        if copies.count == 0:
+            return self._search_cones(queries, items)
+        first_members = top_k(copies.rows, ["fingerprint"], ["item_id"], self.largest_k + n_spare)
+        surplus = stage(copies.rows.join(first_members, "item_id", "left_anti"))
+        scores = self._search_cones(queries, _Vectors.staged(items.rows.join(surplus, "item_id", "left_anti")))
+        if self.excluded is None:
+            return scores
+        exclusions = lookup(self.excluded, copies.rows, "item_id").distinct().groupBy("query_id", "fingerprint").count()
+        thorough = queries.rows.join(exclusions.where(F.col("count") > n_spare), "query_id", "left_semi")
+        remaining = items.rows.join(surplus, "item_id", "left_semi")
+        return scores.unionByName(self._scan(_Vectors.staged(thorough), _Vectors.staged(remaining)))
+
+    def _scan(self, queries: _Vectors, items: _Vectors) -> DataFrame:
+        blocks = ItemBlocks.cut(items.rows.withColumn("cell", F.lit(0)), {0: items.count}, self.excluded)
+        return blocks.score(queries.rows.withColumn("cell", F.lit(0)), {0: queries.count}, self.largest_k)
+
+    def _search_cones(self, queries: _Vectors, items: _Vectors) -> DataFrame:
+        """Visit the most promising cells, then every other cell whose bound reaches the k-th best score so far.
+
+        With a ``recall``, the first visits are made wide enough to reach it, and only short lists get a second look.
+        """
+        placed, cones = place_in_cones(items.rows, items.count, self.size)
+        blocks = ItemBlocks.cut(placed, _rows_per_cell(placed), self.excluded)
+        n_first = FIRST_VISITS
+        if self.recall is not None:
+            sample = _Vectors.staged(queries.rows.sample(min(1.0, CALIBRATION_QUERIES / queries.count), seed=0))
+            truth = lookup(self.rank(self._scan(sample, items)), placed.drop("vector"), "item_id", costly=True)
+            n_first = _cells_for_recall(sample.rows, truth, cones, self.recall)
+            log.info("Visiting %d of %d cells per query for a recall of %.2f", n_first, len(cones.cells), self.recall)
+
+        def visit(routed: DataFrame) -> DataFrame:
+            visits = routed.select("query_id", "vector", "k", "floor", F.explode("cells").alias("cell"))
+            return blocks.score(visits, _rows_per_cell(visits), self.largest_k)
+
+        spread = queries.rows.repartition(shuffle_partitions(placed), "query_id")
+        routed = stage(most_promising_cells(spread, cones, n_first))
+        first = stage(self.rank(visit(routed)))
+        floors = first.where("rank = k").select("query_id", F.col("score").alias("floor"))
+        unfinished = routed.drop("floor").join(floors, "query_id", "left")
+        if self.recall is not None:
+            unfinished = unfinished.where(F.isnull("floor"))
+        rerouted = stage(other_cells_above_floor(unfinished.fillna({"floor": -np.inf}), cones))
+        return first.drop("rank").unionByName(visit(rerouted))
+
+
+def _copies(items: DataFrame, more_than: int) -> _Vectors:
+    """``(item_id, fingerprint)`` of the items whose vector occurs more than so many times."""
+    fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).alias("fingerprint")
+    marked = items.select("item_id", fingerprint)
+    repeated = stage(marked.groupBy("fingerprint").count().where(F.col("count") > more_than))
+    return _Vectors.staged(lookup(marked, repeated, "fingerprint", "left_semi"))
 
 
 def _rows_per_cell(frame: DataFrame) -> dict[int, int]:
     return dict(frame.groupBy("cell").count().collect())
 
 
-def _visit(blocks: ItemBlocks, routed: DataFrame) -> DataFrame:
-    visits = routed.select("query_id", "vector", "k", "floor", F.explode("cells").alias("cell"))
-    return blocks.score(visits, _rows_per_cell(visits))
-
-
-def _search_cones(
-    queries: DataFrame,
-    n_queries: int,
-    largest_k: int,
-    items: DataFrame,
-    n_items: int,
-    size: int,
-    excluded: DataFrame | None,
-    recall: float | None,
-) -> DataFrame:
-    """Visit the most promising cells, then every other cell whose bound reaches the k-th best score so far.
-
-    With a ``recall``, the first visits are made wide enough to reach it, and only short lists get a second look.
-    """
-    items, cones = place_in_cones(items, n_items, size)
-    blocks = ItemBlocks.cut(items, _rows_per_cell(items), excluded)
-    n_first = FIRST_VISITS
-    if recall is not None:
-        sample, n_sampled = stage_and_count(queries.sample(min(1.0, CALIBRATION_QUERIES / n_queries), seed=0))
-        truth = _rank(_scan(sample, n_sampled, items, n_items, excluded), largest_k)
-        n_first = _cells_for_recall(sample, truth.join(items.drop("vector"), "item_id"), cones, recall)
-        log.info("Visiting %d of %d cells per query for a recall of %.2f", n_first, len(cones.cells), recall)
-
-    routed = stage(most_promising_cells(queries.repartition(shuffle_partitions(queries), "query_id"), cones, n_first))
-    first = stage(_rank(_visit(blocks, routed), largest_k))
-    floors = first.where("rank = k").select("query_id", F.col("score").alias("floor"))
-    unfinished = routed.drop("floor").join(floors, "query_id", "left")
-    if recall is not None:
-        unfinished = unfinished.where(F.isnull("floor"))
-    rerouted = stage(other_cells_above_floor(unfinished.fillna({"floor": -np.inf}), cones))
-    return first.drop("rank").unionByName(_visit(blocks, rerouted))
-
-
 def _cells_for_recall(sample: DataFrame, truth: DataFrame, cones: Cones, recall: float) -> int:
     """How many cells, in order of promise, hold the share ``recall`` of the sampled queries' true lists."""
     hits = truth.groupBy("query_id", "cell").count()

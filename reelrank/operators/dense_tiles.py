@@ -19,6 +19,7 @@ from reelrank.plans.tiles import count_tiles, place_tiles
 
 SCORES = "query_id bigint, k int, item_id bigint, score double"
 SMALLEST_PARTY = 256
+RESULTS_PER_TILE = 2**21
 FIRST_BAND, LARGEST_BAND = 2048, 8192
 STRETCH = 16
 SCORES_PER_STEP = 2**20
@@ -57,7 +58,7 @@ class ItemBlocks:
             excluded = lookup(excluded, items.drop("vector"), "item_id")
         return cls(items, n_blocks, excluded)
 
-    def score(self, visits: DataFrame, visits_per_cell: dict[int, int]) -> DataFrame:
+    def score(self, visits: DataFrame, visits_per_cell: dict[int, int], largest_k: int) -> DataFrame:
         """For visits ``(query_id, vector, k, floor, cell)``, each block's ``k`` best ``SCORES`` that reach the floor.
 
         A cell's visitors are divided into as many parties as its popularity calls for, so a cell that every query
@@ -66,7 +67,8 @@ class ItemBlocks:
         """
         loads = [visits_per_cell.get(cell, 0) for cell in range(len(self.n_blocks))]
         total_load = sum(load * n_blocks for load, n_blocks in zip(loads, self.n_blocks))
-        largest_party = n_parts(limits(visits).tile_vectors, 4)
+        tile_vectors = limits(visits).tile_vectors
+        largest_party = min(n_parts(tile_vectors, 4), n_parts(RESULTS_PER_TILE, min(largest_k, tile_vectors)))
         fair_share = n_parts(total_load, count_tiles(visits, total_load, largest_party))
         party_size = max(fair_share, min(SMALLEST_PARTY, largest_party))
         n_parties = [n_parts(load, party_size) if load else 0 for load in loads]
@@ -76,7 +78,8 @@ class ItemBlocks:
         queries = visits.withColumn("block", _each_below(_of_cell(self.n_blocks)))
         queries = queries.withColumn("excluded_id", F.lit(None).cast("long"))
         if self.excluded is not None:
-            applicable = lookup(self.excluded, visits.select("query_id", "cell"), ["query_id", "cell"], "left_semi")
+            visit = ["query_id", "cell"]
+            applicable = lookup(self.excluded, visits.select(*visit), visit, "left_semi", costly=True)
             bans = applicable.withColumnRenamed("item_id", "excluded_id").distinct()
             # Empty rather than null: Spark converts long runs of null arrays to Arrow in quadratic time.
             queries = queries.unionByName(bans.withColumn("vector", F.array()), allowMissingColumns=True)

@@ -20,7 +20,7 @@ def diversify(pools: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     Each pick has the highest ``gain``: its score less its largest genre overlap (Jaccard index) with an earlier
     pick. Ties go to the lower id. Returns ``(user_id, rank, movie_id, score, gain)``.
     """
-    entries = lookup(pools, movies.select("movie_id", genre_set("genres").alias("genres")), "movie_id")
+    entries = lookup(pools, movies.select("movie_id", genre_set("genres").alias("genres")), "movie_id", costly=True)
     by_id = F.sort_array(F.collect_list(F.struct("movie_id", "score", "genres")))
 
     def pick_from_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +43,8 @@ def _picks(users: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
     # A tag is one genre of one entry, and a slot is one genre of one user.
     tag_entries = np.repeat(np.arange(len(scores)), n_genres)
     names = pc.list_flatten(genres).dictionary_encode()
-    slots, tag_slots = np.unique(owners[tag_entries] * len(names.dictionary) + values(names.indices), return_inverse=True)
+    tags = owners[tag_entries] * len(names.dictionary) + values(names.indices)
+    slots, tag_slots = np.unique(tags, return_inverse=True)
 
     penalties = np.zeros(len(scores))
     for rank in range(1, min(k, pool_sizes.max()) + 1):

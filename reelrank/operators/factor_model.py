@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import dot
 from reelrank.operators.dense_search import best_by_dot_product
 from reelrank.operators.ratings import seen_pairs
-from reelrank.plans.joins import lookup
+from reelrank.plans.joins import lookup_all
 from reelrank.sources.store import Store
 from reelrank.sources.tables import Tables
 
@@ -74,7 +74,7 @@ class FactorModel:
         how = "left" if keep_unknown else "inner"
         users = self.users.select("user_id", F.col("features").alias("user_vector"))
         movies = self.movies.select("movie_id", F.col("features").alias("movie_vector"))
-        return lookup(lookup(pairs, users, "user_id", how), movies, "movie_id", how)
+        return lookup_all(pairs, [(users, "user_id"), (movies, "movie_id")], how)
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add a ``prediction``. Rows with an unknown user or movie are dropped, or get null with ``keep_unknown``."""

@@ -4,7 +4,7 @@ import numpy as np
 
 from reelrank.functions.vectors import SCORE_SCALE
 
-# A score this far below another may still round to the same value and win the tie.
+# A score this far below another may still equal it at six places, and win the tie.
 TIE_MARGIN = 2 / SCORE_SCALE
 
 

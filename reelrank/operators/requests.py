@@ -13,6 +13,8 @@ from reelrank.operators.catalog import require_columns
 log = logging.getLogger(__name__)
 
 DEFAULT_TOP_K = 10
+# Approximate searches aim at this share of the exact lists.
+DEFAULT_RECALL = 0.95
 
 
 def request_table(spark: SparkSession, requests: DataFrame | str) -> DataFrame:

@@ -103,7 +103,7 @@ def _one_row_per_tile(lists: DataFrame, common: DataFrame, side: str, other: str
     """Give each tile of a common term its own join key, so that no single task fans the term out to all tiles."""
     is_common = F.col("count").isNotNull()
     other_blocks = F.when(is_common, F.sequence(F.lit(0), F.lit(n_other_blocks - 1))).otherwise(F.lit([-1]))
-    return lookup(lists, common, "term", "left").select(
+    return lookup(lists, common, "term", "left", costly=True).select(
         *lists.columns,
         F.when(is_common, F.col(f"{side}_block")).otherwise(-1).alias(f"{side}_lane"),
         F.explode(other_blocks).alias(f"{other}_lane"),

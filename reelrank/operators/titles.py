@@ -76,7 +76,7 @@ def _numbered_matches(catalog: DataFrame, requests: DataFrame) -> tuple[DataFram
 def title_menus(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's matches as a menu: ``(request_id, movie_id, match_number, title)``, numbered from 1."""
     numbered, _ = _numbered_matches(catalog, requests)
-    menus = lookup(numbered, catalog.select("movie_id", "title"), "movie_id")
+    menus = lookup(numbered, catalog.select("movie_id", "title"), "movie_id", costly=True)
     return join_many_to_many(menus, requests.select("request_id", "text"), "text").select(
         "request_id", "movie_id", F.col("match_number").cast("int"), "title"
     )

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from reelrank.plans.limits import limits, n_parts, task_slots
 from reelrank.plans.staging import stage, stage_and_count
@@ -45,16 +45,15 @@ def bucket(n_buckets: Column | int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")
 
 
-def _salt(spread: DataFrame, copied: DataFrame, keys: list[str], lane: str) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Deal the rows of each hot key of ``spread`` over several lanes, and repeat its ``copied`` rows in each.
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The hashes of the keys that are too large for one task, each with the lanes it needs; None without any.
 
-    A sample finds the hot keys; it affects only the balance of the join. Rows that are equal in every column
-    share a lane, which adaptive execution splits further if need be. Returns both sides and their join keys.
+    They are estimated from a sample, which affects only the balance of a join and never its result.
     """
-    group_rows = limits(spread).group_rows
+    group_rows = limits(rows).group_rows
     fraction = min(1.0, SAMPLED_ROWS_PER_LANE / group_rows)
     hot, n_hot = stage_and_count(
-        spread.select(*keys)
+        rows.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(F.xxhash64(*keys).alias("_key"))
         .agg(F.ceil(F.count("*") / (fraction * group_rows)).cast("int").alias("_n_lanes"))
@@ -62,7 +61,19 @@ def _salt(spread: DataFrame, copied: DataFrame, keys: list[str], lane: str) -> t
         .orderBy(F.desc("_n_lanes"))
         .limit(MAX_SALTED_KEYS)
     )
-    if n_hot == 0:
+    return hot if n_hot else None
+
+
+def _salt(
+    spread: DataFrame, copied: DataFrame, keys: list[str], hot: DataFrame | None, lane: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Deal the ``spread`` rows of each hot key over its lanes, and repeat its ``copied`` rows in each.
+
+    A row's lane follows from its ids and texts, never from chance or from a floating-point sum, so a retried task
+    chooses the same. Copies of a row therefore share a lane, which adaptive execution splits further. Returns both
+    sides and their join keys.
+    """
+    if hot is None:
         return spread, copied, keys
 
     def with_lane(frame: DataFrame, value: Column) -> DataFrame:
@@ -71,29 +82,53 @@ def _salt(spread: DataFrame, copied: DataFrame, keys: list[str], lane: str) -> t
 
     n_lanes = F.coalesce("_n_lanes", F.lit(1))
     every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
-    return with_lane(spread, bucket(n_lanes, *spread.columns)), with_lane(copied, every_lane), [*keys, lane]
+    ids = [field.name for field in spread.schema if isinstance(field.dataType, IntegralType | StringType)]
+    return with_lane(spread, bucket(n_lanes, *keys, *ids)), with_lane(copied, every_lane), [*keys, lane]
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", costly: bool = False
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
-    The table is measured, so it should be stored or staged. If it is small it is broadcast; otherwise both
-    sides are shuffled with the hot keys salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A small table is broadcast. Otherwise both sides are shuffled with the hot keys salted, and if the rows are few,
+    the table is first cut down to their keys.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        costly: set it when ``rows`` takes more than a scan to compute. They are then staged before they are
+            examined. ``table`` is always examined, so it should be cheap to read.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    rows, table, keys = _salt(rows, table, keys, "_lane")
-    return rows.join(table, keys, how).drop("_lane")
+    return lookup_all(rows, [(table, on)], how, costly)
+
+
+def lookup_all(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, str | Sequence[str]]], how: str = "inner", costly: bool = False
+) -> DataFrame:
+    """``lookup`` in several ``(table, keys)`` in turn. Only ``rows`` is examined, so no join is computed twice."""
+    is_small = [fits_broadcast(table) for table, _ in tables]
+    if costly and not all(is_small):
+        rows = stage(rows)
+    joined = rows
+    for (table, on), small in zip(tables, is_small):
+        keys = [on] if isinstance(on, str) else list(on)
+        if small:
+            joined = joined.join(F.broadcast(table), keys, how)
+            continue
+        if fits_broadcast(rows.select(*keys)):
+            table = table.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
+        joined, table, keys = _salt(joined, table, keys, _hot_keys(rows, keys), "_lane")
+        joined = joined.join(table.hint("merge"), keys, how).drop("_lane")
+    return joined
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """An inner join in which a key may be hot on either side. Both sides should be stored or staged."""
+    """An inner join in which a key may be hot on either side. Both sides should be cheap to read."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), on)
-    left, right, keys = _salt(left, right, [on], "_left_lane")
-    right, left, keys = _salt(right, left, keys, "_right_lane")
-    return left.join(right, keys).drop("_left_lane", "_right_lane")
+    left, right, keys = _salt(left, right, [on], _hot_keys(left, [on]), "_left_lane")
+    right, left, keys = _salt(right, left, keys, _hot_keys(right, keys), "_right_lane")
+    return left.join(right.hint("merge"), keys).drop("_left_lane", "_right_lane")
 
 
 def repeat_for_each(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -10,10 +10,8 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from reelrank.sources.filesystem import ScratchFolder
 
@@ -67,19 +65,16 @@ def stage(frame: DataFrame) -> DataFrame:
     return write_table(frame, scratch_path(frame.sparkSession))
 
 
-def stage_and_measure(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
-    """Like ``stage``, and also return the aggregates over all rows, computed while they are written."""
-    written = Observation()
-    names = [f"aggregate_{index}" for index in range(len(aggregates))]
-    staged = stage(frame.observe(written, *(aggregate.alias(name) for aggregate, name in zip(aggregates, names))))
-    measured = written.get
-    return staged, [measured[name] for name in names]
+def stage_and_measure(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
+    """Like ``stage``, and also return aggregates over all rows."""
+    staged = stage(frame)
+    return staged, staged.agg(*aggregates).first()
 
 
 def stage_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like ``stage``, and also return the number of rows."""
-    staged, [n_rows] = stage_and_measure(frame, F.count("*"))
-    return staged, n_rows
+    staged = stage(frame)
+    return staged, staged.count()
 
 
 @contextmanager

@@ -41,11 +41,12 @@ def pack_tiles(frame: DataFrame, n_tiles: int, order: list[str]) -> DataFrame:
 
 def unpack_tile(parcels: pa.Table) -> pa.Table:
     """The rows, in order, of one non-empty tile of ``pack_tiles``."""
-    return pa.concat_tables(pa.ipc.open_stream(part.as_buffer()).read_all() for part in parcels.sort_by("number")["parcel"])
+    in_order = parcels.sort_by("number")["parcel"]
+    return pa.concat_tables(pa.ipc.open_stream(parcel.as_buffer()).read_all() for parcel in in_order)
 
 
 def _serialize(batch: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)) as writer:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()

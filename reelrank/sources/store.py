@@ -2,7 +2,8 @@
 
 Every change is written to a new folder, ``v<number>-<id>/<table>/``, and counts only once that folder holds a
 ``_COMMITTED`` file. Nothing is overwritten, renamed or removed, so a run that stops halfway leaves readers with
-the previous version, on object stores too. A store has one writer at a time.
+the previous version, on object stores too. A store has one writer at a time. Its owner may remove versions that
+lie before the last multiple of ``SNAPSHOT_INTERVAL``, unless they hold appended tables.
 """
 
 import uuid
@@ -32,21 +33,23 @@ class Store:
         self.spark = spark
         self.path = path or scratch_path(spark)
 
-    def _folders(self) -> list[str]:
+    def _folders(self) -> dict[int, str]:
+        """The committed folders by version, oldest first."""
         markers = filesystem.find(self.spark, f"{self.path}/v[0-9]*/{MARKER}")
-        return [marker.removesuffix(f"/{MARKER}") for marker in markers]
+        folders = (marker.removesuffix(f"/{MARKER}") for marker in markers)
+        return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
 
-    def _required_folders(self) -> list[str]:
+    def _required_folders(self) -> dict[int, str]:
         if folders := self._folders():
             return folders
         raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
 
-    def _table_versions(self, name: str) -> list[str]:
-        return [f"{folder}/{name}" for folder in self._required_folders()]
+    def _latest_folder(self) -> str:
+        return self._required_folders().popitem()[1]
 
     def n_versions(self) -> int:
-        """How many versions are committed, which is also the number of the next one."""
-        return len(self._folders())
+        """How many versions have been committed, which is also the number of the next one."""
+        return max(self._folders(), default=-1) + 1
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -63,7 +66,7 @@ class Store:
 
     def location(self, name: str) -> str:
         """The Parquet folder of a table's latest version."""
-        return self._table_versions(name)[-1]
+        return f"{self._latest_folder()}/{name}"
 
     def read(self, name: str) -> DataFrame:
         """A table that each version replaces."""
@@ -71,25 +74,27 @@ class Store:
 
     def read_together(self, *names: str) -> list[DataFrame]:
         """Several tables of one and the same version, even if a writer commits meanwhile."""
-        folder = self._required_folders()[-1]
+        folder = self._latest_folder()
         return [self.spark.read.parquet(f"{folder}/{name}") for name in names]
 
     def read_appended(self, name: str) -> DataFrame:
         """A table that each version adds rows to."""
-        return self.spark.read.parquet(*self._table_versions(name))
+        return self.spark.read.parquet(*(f"{folder}/{name}" for folder in self._required_folders().values()))
 
     def read_keyed(self, name: str, keys: Sequence[str]) -> DataFrame:
         """A table maintained with ``Commit.upsert``: its last snapshot with the later changes applied."""
-        paths = self._table_versions(name)
-        last_snapshot = (len(paths) - 1) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        snapshot = self.spark.read.parquet(paths[last_snapshot])
+        folders = self._required_folders()
+        last = max(folders)
+        first = last - last % SNAPSHOT_INTERVAL
+        snapshot = self.spark.read.parquet(f"{folders[first]}/{name}")
+        reader = self.spark.read.schema(snapshot.schema)
         changes = [
-            self.spark.read.schema(snapshot.schema).parquet(path).withColumn("_age", F.lit(age))
-            for age, path in enumerate(reversed(paths[last_snapshot + 1 :]))
+            reader.parquet(f"{folders[version]}/{name}").withColumn("_version", F.lit(version))
+            for version in range(first + 1, last + 1)
         ]
         if not changes:
             return snapshot
-        newest = F.min_by(F.struct(*snapshot.columns), "_age").alias("_row")
+        newest = F.max_by(F.struct(*snapshot.columns), "_version").alias("_row")
         latest = reduce(DataFrame.unionByName, changes).groupBy(*keys).agg(newest).select("_row.*")
         return _overlay(snapshot, latest, keys)
 

@@ -85,8 +85,9 @@ def stream_daily_rmse(spark: SparkSession, data_dir: str, run: StreamRun = Strea
                 F.sum(squared_error()).alias("squared_error"),
             )
         )
-        days = add_to_totals(commit, "daily_rmse", "rated_day", increments)
-        commit.upsert("daily_rmse", days.withColumn("rmse", F.sqrt(F.try_divide("squared_error", "n_scored"))), ["rated_day"])
+        rmse = F.sqrt(F.try_divide("squared_error", "n_scored"))
+        days = add_to_totals(commit, "daily_rmse", "rated_day", increments).withColumn("rmse", rmse)
+        commit.upsert("daily_rmse", days, ["rated_day"])
 
     store = run.commit_batches(_usable_events(tables, run).dropna(subset="rated_at"), update)
     return store.read_keyed("daily_rmse", ["rated_day"]).drop("squared_error")

@@ -2,7 +2,9 @@
 
 from reelrank.jobs.common_sql import EVENTS, RMSE, predictions
 
-LANDED_EVENTS = f"WITH {EVENTS} SELECT event_id, user_id, movie_id, rating, received_at::DATE AS received_day FROM events"
+LANDED_EVENTS = f"""
+WITH {EVENTS} SELECT event_id, user_id, movie_id, rating, received_at::DATE AS received_day FROM events
+"""
 
 MOVIE_STATS = f"""
 WITH {EVENTS},

@@ -1,7 +1,9 @@
 """Running a stream so that a stop at any moment neither loses nor repeats input."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,23 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_settings_lock = Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for as long as it takes a query to copy them."""
+    with _settings_lock:
+        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 @dataclass(frozen=True)
@@ -37,14 +55,8 @@ class StreamRun:
     def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         """Start a query with its state in RocksDB, unless the session chooses otherwise."""
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
-        try:
+        with _state_on_disk(spark):
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
 
     def commit_batches(
         self, stream: DataFrame, apply: Callable[[DataFrame, Commit], None], output_mode: str = "append"

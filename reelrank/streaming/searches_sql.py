@@ -5,7 +5,8 @@ from reelrank.jobs.content_sql import SEED_LISTS
 
 SEARCH_ANSWERS = f"""
 WITH {PLOTS}, {WEIGHTS}, {SEARCHES}, {matches("distinct_searches")}, {SEED_LISTS}
-SELECT request_id AS search_id, rank, seed_id, movie_id, score FROM seeds JOIN seed_lists USING (seed_id) WHERE rank <= 10
+SELECT request_id AS search_id, rank, seed_id, movie_id, score
+FROM seeds JOIN seed_lists USING (seed_id) WHERE rank <= 10
 """
 
 UNMATCHED_TALLIES = """

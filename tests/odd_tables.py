@@ -109,7 +109,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     movie_ids = [*range(1, 58), -5, WIDE, WIDE + 1]
     user_ids = [*range(1, 48), -WIDE, WIDE]
     plots = [" ".join(random.choices(WORDS, k=random.randint(1, 9))) + f" only{i}" for i in range(38)]
-    plots += ["Storm-night, it's a THIEF!"] * 16 + [None, "", " - ", "It of the", "solitary", "orchard " * 5000 + "night"]
+    plots += ["Storm-night, it's a THIEF!"] * 16
+    plots += [None, "", " - ", "It of the", "solitary", "orchard " * 5000 + "night"]
     genres = ["|".join(random.choices(GENRES, k=random.randint(1, 3))) for _ in range(35)]
     genres += ["Drama"] * 20 + [None, "", "|", "Comedy||Comedy", "(no genre given)"]
     random.shuffle(plots)
@@ -123,7 +124,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         value = random.choice([5.0, 5.0, 4.5, 4.0, 3.0, 1.5, random.choice([None, NAN, INFINITY, -1.0, 0.0, 3.7])])
         return user, movie, value, random.choice([None, *(JANUARY - timedelta(days) for days in (0, 1, 3, 9, 40, 900))])
 
-    ratings = [rating() for _ in range(700)] + [(8, 778, 0.0, JANUARY), (8, 779, -1.0, JANUARY), (WIDE + 9, 1, None, None)]
+    ratings = [rating() for _ in range(700)]
+    ratings += [(8, 778, 0.0, JANUARY), (8, 779, -1.0, JANUARY), (WIDE + 9, 1, None, None)]
     events = [(i, *rating(), JANUARY + timedelta(hours=i)) for i in range(200)] + [(200, 99, 2, 4.0, JANUARY, JANUARY)]
     searches = [(i, name, choice, JANUARY + timedelta(hours=5 * i)) for i, (name, choice, _) in enumerate(TYPED * 2)]
 
@@ -132,7 +134,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         vectors[3:17], vectors[20], vectors[21] = [vectors[2]] * 14, [0.0] * 8, [0.0] * 8
         return list(zip(ids, vectors))
 
-    clean_ratings = [f"{i % 7},{(900, 903, 912, 1, 14, 555)[i % 6]},{i % 5 + 1}.0,{2**31 + i}" for i in range(30)]
+    clean = [f"{i % 7},{(900, 903, 912, 1, 14, 555)[i % 6]},{i % 5 + 1}.0,{2**31 + i}" for i in range(30)]
     return {
         "movies": list(zip(movie_ids, titles, genres, credits, plots)),
         "ratings": ratings + ratings[:30],
@@ -140,7 +142,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "requests": [(50 - 2 * i, *typed, JANUARY) for i, typed in enumerate(TYPED)],
         "searches": searches + searches[:12],
         "movie_csv": _delivery("movieId,title,genres,overview", MOVIE_RECORDS[:5], [], MOVIE_RECORDS[5:]),
-        "rating_csv": _delivery("userId,movieId,rating,timestamp", clean_ratings, RATING_RECORDS[:5], RATING_RECORDS[5:]),
+        "rating_csv": _delivery("userId,movieId,rating,timestamp", clean, RATING_RECORDS[:5], RATING_RECORDS[5:]),
         "user_factors": factors([*user_ids[1:40], WIDE, 500]),
         "movie_factors": factors([*movie_ids[1:45], -5, WIDE, 777]),
         "stop_words": [("the",), ("of",), ("it",), ("no",)],

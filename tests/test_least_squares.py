@@ -18,7 +18,10 @@ FEED = f"WITH {EVENTS} SELECT user_id, movie_id, rating FROM events"
 
 def best_vectors(ratings: list[tuple], fixed: dict) -> dict:
     """A vector for each first id of ``(id, other id, rating)``."""
-    return {key: ridge([fixed[other] for other, _ in rows], [r for _, r in rows]) for key, rows in grouped(ratings).items()}
+    return {
+        key: ridge([fixed[other] for other, _ in rows], [rating for _, rating in rows])
+        for key, rows in grouped(ratings).items()
+    }
 
 
 def warm_start_by_hand(folder: str, n_iterations: int) -> pa.Table:
@@ -86,7 +89,8 @@ def test_streamed_user_vectors_cover_history_and_feed(either_spark, odd_dir):
 
 
 def test_newcomers_are_folded_into_the_stored_model(either_spark, odd_dir):
-    vectors, titles = dict(sql_rows("FROM movie_factors", odd_dir)), dict(sql_rows("SELECT movie_id, title FROM movies", odd_dir))
+    vectors = dict(sql_rows("FROM movie_factors", odd_dir))
+    titles = dict(sql_rows("SELECT movie_id, title FROM movies", odd_dir))
     wanted = dict(sql_rows("SELECT request_id, greatest(coalesce(top_k, 10), 0) FROM requests", odd_dir))
     expected = []
     for request, menu in grouped(sql_rows(titles_sql.MENUS, odd_dir)).items():
@@ -95,8 +99,7 @@ def test_newcomers_are_folded_into_the_stored_model(either_spark, odd_dir):
             taste = ridge(known, [5.0] * len(known))
             scores = {movie: taste @ vectors[movie] for movie in (titles.keys() & vectors.keys()) - matched}
             best = sorted(scores, key=lambda movie: (-round(scores[movie], 6), movie))[: wanted[request]]
-            expected += [
-                {"request_id": request, "rank": np.int32(rank), "movie_id": movie, "title": titles[movie], "score": scores[movie]}
-                for rank, movie in enumerate(best, start=1)
-            ]
+            for rank, movie in enumerate(best, start=1):
+                row = request, np.int32(rank), movie, titles[movie], scores[movie]
+                expected.append(dict(zip(["request_id", "rank", "movie_id", "title", "score"], row)))
     assert_same_rows(favorites.recommend_without_refit(either_spark, odd_dir), pa.Table.from_pylist(expected))

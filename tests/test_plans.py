@@ -35,8 +35,8 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
     joined = lookup(skewed(session), session.range(200).toDF("key"), "key")
-    hot_rows = joined.groupBy("key", F.spark_partition_id()).count().where("key = 0").agg(F.sum("count"), F.max("count"))
-    total, in_busiest_task = hot_rows.first()
+    hot_rows = joined.groupBy("key", F.spark_partition_id()).count().where("key = 0")
+    total, in_busiest_task = hot_rows.agg(F.sum("count"), F.max("count")).first()
     assert total > 1000 > 3 * in_busiest_task
 
 

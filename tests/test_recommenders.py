@@ -1,13 +1,11 @@
 """Recommenders whose lists SQL cannot state: their rules are checked exactly, and their worth on held-out data."""
 
-import logging
-
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reelrank.functions.ratings import PAIR
-from reelrank.jobs import behavior, content, favorites, hybrid, model_selection, serving, titles_sql, training
+from reelrank.jobs import behavior, content, favorites, hybrid, model_selection_sql, serving, titles_sql, training
 from reelrank.jobs.common_sql import GENRE_SET, UNSEEN_SCORES, USABLE, rank
 from reelrank.operators import towers
 from reelrank.operators.als import TrainingSet
@@ -15,6 +13,7 @@ from reelrank.operators.als_settings import AlsSettings
 from reelrank.operators.ratings import seen_pairs
 from reelrank.operators.tuning import Grid
 from reelrank.plans.staging import stage
+from reelrank.sources.store import Store
 from reelrank.sources.tables import Tables
 from tests.support import assert_ranked, assert_same_rows, grouped, run_sql, sql_rows
 
@@ -69,12 +68,11 @@ def test_requests_without_a_seed_are_reported(spark, odd_dir, caplog):
     assert len(counts) == 3 and ", ".join(f"{count} {status}" for count, status in counts) in caplog.text
 
 
-def test_tuning_sees_no_newcomers_and_its_choice_serves_the_requests(spark, odd_dir, caplog):
-    grid = Grid([2], [30, 0.2], n_iterations=3)
-    with caplog.at_level(logging.INFO, "reelrank"):
-        lists = favorites.tune_then_recommend(spark, odd_dir, grid)
-    logged, trials = caplog.text, model_selection.tune_and_test(spark, odd_dir, grid=grid).collect()
-    assert all(f"validation RMSE {trial.validation_rmse:.6f}"[:-2] in logged for trial in trials) and "test RMSE" in logged
+def test_tuning_sees_no_newcomers_and_its_choice_serves_the_requests(spark, odd_dir, tmp_path):
+    lists = favorites.tune_then_recommend(spark, odd_dir, str(tmp_path), Grid([2], [30, 0.2], n_iterations=3))
+    loser, winner = Store(spark, str(tmp_path)).read("trials").orderBy("trial").collect()
+    assert winner.validation_rmse < loser.validation_rmse and winner.test_rmse and not loser.test_rmse
+    assert winner.n_train == sql_rows(model_selection_sql.SPLIT_SIZES, odd_dir)[0][0]
     [(n_training,)] = sql_rows(titles_sql.TRAINING_SIZE, odd_dir)
     assert lists.select("n_factors", "reg_param", "n_training").distinct().collect() == [(2, 0.2, n_training)]
 
@@ -95,8 +93,10 @@ def test_diversified_lists_follow_the_greedy_rule(either_spark, odd_dir):
             best = min(gains, key=lambda movie: (-round(gains[movie], 6), movie))
             score, genres = left.pop(best)
             picked.append(genres)
-            expected.append({"user_id": user, "rank": np.int32(len(picked)), "movie_id": best, "score": score, "gain": gains[best]})
-    assert_same_rows(serving.diversify_recommendations(either_spark, odd_dir, pool_size=20), pa.Table.from_pylist(expected))
+            row = user, np.int32(len(picked)), best, score, gains[best]
+            expected.append(dict(zip(["user_id", "rank", "movie_id", "score", "gain"], row)))
+    found = serving.diversify_recommendations(either_spark, odd_dir, pool_size=20)
+    assert_same_rows(found, pa.Table.from_pylist(expected))
 
 
 @pytest.mark.parametrize("job", [behavior.recommend_implicit, hybrid.two_tower_recommend])

@@ -34,7 +34,9 @@ def test_keyed_table_holds_the_latest_row_per_key_across_snapshots(spark, tmp_pa
         assert sorted(map(tuple, store.read_keyed("rows", ["id"]).collect())) == sorted(expected.items())
 
 
-@pytest.mark.parametrize(("job", "table"), [(ingest.ingest_ratings_csv, "ratings"), (ingest.ingest_movies_csv, "catalog")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(ingest.ingest_ratings_csv, "ratings"), (ingest.ingest_movies_csv, "catalog")]
+)
 def test_ingestion_stores_good_and_bad_records_and_can_be_repeated(spark, odd_dir, tmp_path, job, table):
     store = Store(spark, str(tmp_path))
     verdicts = job(spark, odd_dir, store.path)
@@ -65,8 +67,9 @@ def test_a_merge_that_stops_leaves_the_stored_ratings_as_they_were(spark, odd_di
         raise InterruptedError
 
     monkeypatch.setattr(store_module.filesystem, "touch", stop)
+    new_users = Tables(spark, odd_dir)["new_ratings"].withColumn("user_id", F.col("event_id") + 1000)
     with pytest.raises(InterruptedError):
-        merges.merge_ratings(store, Tables(spark, odd_dir)["new_ratings"].withColumn("user_id", F.col("event_id") + 1000))
+        merges.merge_ratings(store, new_users)
     assert_same_rows(store.read_keyed("ratings", PAIR), before)
 
 

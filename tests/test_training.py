@@ -129,7 +129,8 @@ def test_traced_figures_are_those_of_the_vectors(spark, odd_dir):
         model = solver.run(solver.start_at_random(), Store(spark))
     vectors = {(row.side, row.id): np.array(row.features) for row in model.stacked().collect()}
     squares, penalty = {"train": [], "validation": [], "test": []}, 0
-    for user, movie, rating, split in sql_rows(f"WITH {SPLITS} SELECT user_id, movie_id, rating, split FROM splits", odd_dir):
+    splits = sql_rows(f"WITH {SPLITS} SELECT user_id, movie_id, rating, split FROM splits", odd_dir)
+    for user, movie, rating, split in splits:
         x, y = vectors.get(("user", user)), vectors.get(("movie", movie))
         if x is not None and y is not None:
             squares[split].append((x @ y - rating) ** 2)
@@ -152,7 +153,8 @@ def test_only_a_better_model_is_promoted(spark, small_dir, tmp_path):
     store = Store(spark, str(tmp_path))
     crippled = training.retrain_and_promote(spark, small_dir, store.path, replace(QUICK, reg_param=50)).first()
     assert not crippled.promoted and crippled.new_rmse > crippled.stored_rmse
-    assert sorted(FactorModel.load(store).movies.collect()) == sorted(Tables(spark, small_dir)["movie_factors"].collect())
+    in_service = Tables(spark, small_dir)["movie_factors"]
+    assert sorted(FactorModel.load(store).movies.collect()) == sorted(in_service.collect())
 
     sound = training.retrain_and_promote(spark, small_dir, store.path).first()
     assert sound.promoted and sound.stored_rmse == pytest.approx(crippled.stored_rmse)

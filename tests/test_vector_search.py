@@ -10,7 +10,7 @@ from reelrank.operators.cones import place_in_cones
 from reelrank.operators.dense_search import best_by_dot_product
 from reelrank.plans.arrow import matrix, vector_column
 from reelrank.plans.limits import SETTING_PREFIX
-from tests.support import assert_ranked, assert_same_rows, grouped, run_sql
+from tests.support import assert_ranked, assert_same_rows, grouped, sql_rows
 
 
 def brute_force(scores: np.ndarray, allowed: np.ndarray, item_ids: np.ndarray, wanted: np.ndarray) -> list[tuple]:
@@ -48,8 +48,8 @@ def test_dense_search_is_exact(spark, tile_vectors, n_items):
         excluded=session.createDataFrame(pa.table({"query_id": ban_queries, "item_id": item_ids[ban_items]})),
     )
     query, rank, item = np.array(brute_force(scores, ~banned, item_ids, wanted)).T
-    expected = {"query_id": query, "rank": rank.astype(np.int32), "item_id": item_ids[item], "score": scores[query, item]}
-    assert_same_rows(found, pa.table(expected))
+    expected = [query, rank.astype(np.int32), item_ids[item], scores[query, item]]
+    assert_same_rows(found, pa.table(expected, ["query_id", "rank", "item_id", "score"]))
 
 
 def test_cone_bounds_hold_for_every_item_and_rule_most_cells_out(spark):
@@ -90,8 +90,9 @@ def test_sparse_tile_is_exact_however_many_terms_are_pruned(monkeypatch, seed, s
     ]
     scores, n_shared = weights[:60] @ weights[60:].T, present[:60].astype(np.int64) @ present[60:].T
     query, _, item = np.array(brute_force(scores, n_shared > 0, item_ids, wanted)).T
-    expected = {"query_id": query, "item_id": item_ids[item], "score": scores[query, item], "n_shared": n_shared[query, item]}
-    assert_same_rows(sparse_tiles.multiply_tile(pa.Table.from_pylist(lists)), pa.table(expected))
+    expected = [query, item_ids[item], scores[query, item], n_shared[query, item]]
+    found = sparse_tiles.multiply_tile(pa.Table.from_pylist(lists))
+    assert_same_rows(found, pa.table(expected, ["query_id", "item_id", "score", "n_shared"]))
 
 
 @pytest.mark.parametrize(
@@ -111,7 +112,7 @@ def test_approximate_lists_have_true_scores_and_reach_their_recall(spark, medium
     lists = spark.createDataFrame(lists.toArrow())
     assert_ranked(lists, owner, entry)
 
-    exact = [tuple(row.values()) for row in run_sql(exact_statement, medium_dir).select([owner, entry, "score"]).to_pylist()]
+    exact = sql_rows(f"SELECT {owner}, {entry}, score FROM ({exact_statement})", medium_dir)
     true_scores = {key: dict(rows) for key, rows in grouped(exact).items()}
     found = lists.select(owner, entry, "score").collect()
     assert len(found) == len(exact)
