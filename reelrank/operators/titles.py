@@ -63,7 +63,7 @@ def _match_by_rarest_gram(titles: DataFrame, texts: DataFrame) -> DataFrame:
     )
     # A title may hold the piece several times; only the one within the text's first occurrence counts.
     at_first_occurrence = F.position("text", "title") == F.col("start") - F.col("anchor_start") + 1
-    return join_many_to_many(title_grams, anchors, "gram").where(at_first_occurrence)
+    return join_many_to_many(title_grams, anchors, "gram").where(F.contains("title", "text") & at_first_occurrence)
 
 
 def _numbered_matches(catalog: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
