@@ -15,7 +15,7 @@ from reelrank.operators.als_settings import AlsSettings
 from reelrank.operators.catalog import as_catalog
 from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.profiles import predict_by_content
-from reelrank.operators.ratings import seen_pairs, split_name, usable, usable_events
+from reelrank.operators.ratings import mean_rating, seen_pairs, split_name, usable, usable_events
 from reelrank.operators.requests import DEFAULT_TOP_K
 from reelrank.operators.tfidf import TextIndex
 from reelrank.plans.concurrency import concurrently
@@ -142,14 +142,14 @@ def compare_recommenders(spark: SparkSession, data_dir: str, settings: AlsSettin
     """Compare rating prediction by genre similarity and by ALS with the plain average, on the same test ratings."""
     tables = Tables(spark, data_dir)
     ratings = stage(usable(tables["ratings"]).withColumn("is_test", split_name() == "test"))
-    train, test = TrainingSet.of(ratings.where(~F.col("is_test"))), ratings.where("is_test")
+    train, test = ratings.where(~F.col("is_test")), ratings.where("is_test")
 
     def by_content() -> DataFrame:
         index = TextIndex.build(as_catalog(tables["movies"], feature_cols=["genres"]), tables["stop_words"])
-        return stage(predict_by_content(index, train.ratings, test).withColumnRenamed("prediction", "by_content"))
+        return stage(predict_by_content(index, train, test).withColumnRenamed("prediction", "by_content"))
 
-    model, content = concurrently(spark, lambda: train.fit(settings), by_content)
-    mean = F.lit(train.mean_rating).cast("double")
+    model, content = concurrently(spark, lambda: TrainingSet.of(train).fit(settings), by_content)
+    mean = F.lit(mean_rating(train)).cast("double")
     return lookup(model.predict(test), content, PAIR, "left", costly=True).agg(
         F.count("*").alias("n_scored"),
         rmse_of(mean).alias("mean_rmse"),

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import dot
 from reelrank.operators.dense_search import best_by_dot_product
 from reelrank.operators.ratings import seen_pairs
+from reelrank.plans.concurrency import concurrently
 from reelrank.plans.joins import lookup_all
 from reelrank.sources.store import Store
 from reelrank.sources.tables import Tables
 
 
-def vector_size(*tables: DataFrame) -> int:
-    """The length of the ``features`` arrays in the first table that has rows; 1 if none has."""
+def vector_size(*tables: DataFrame, if_empty: int = 8) -> int:
+    """The length of the ``features`` arrays in the first table that has rows."""
     for table in tables:
         if first := table.select(F.size("features")).first():
             return first[0]
-    return 1
+    return if_empty
 
 
 def elements(vectors: DataFrame) -> DataFrame:
@@ -59,8 +60,11 @@ class FactorModel:
     def save(self, store: Store) -> "FactorModel":
         """Publish both tables as one version, so that no reader mixes two models. Returns the stored model."""
         with store.commit() as commit:
-            users = commit.write("user_factors", self.users)
-            movies = commit.write("movie_factors", self.movies)
+            users, movies = concurrently(
+                store.spark,
+                lambda: commit.write("user_factors", self.users),
+                lambda: commit.write("movie_factors", self.movies),
+            )
         return FactorModel(users, movies, self.n_factors)
 
     def stacked(self) -> DataFrame:

@@ -46,6 +46,11 @@ def append(ratings: DataFrame, extra: DataFrame) -> DataFrame:
     return usable(ratings).unionByName(usable(extra))
 
 
+def mean_rating(ratings: DataFrame) -> float | None:
+    """The mean of usable ratings, which is the baseline that any model must beat; None without any."""
+    return ratings.agg(F.avg("rating")).first()[0]
+
+
 def in_sample(fraction: float, seed: int = DEFAULT_SEED) -> Column:
     """Whether a rating is in the repeatable sample. A larger fraction gives a superset."""
     if not 0 <= fraction <= 1:

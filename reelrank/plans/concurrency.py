@@ -1,6 +1,6 @@
 """Independent Spark jobs, submitted side by side so that one's short stages fill the gaps of another's."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
@@ -12,7 +12,12 @@ MAX_CONCURRENT_JOBS = 6
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run the steps at the same time and return their results in order.
+    """Run the steps at the same time and return their results in order."""
+    return as_they_come(spark, steps)
+
+
+def as_they_come(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Start each step as soon as ``steps`` yields it, and return all results in order.
 
     Each inherits the caller's job group, so cancelling the caller cancels them, and its scratch scope.
     """

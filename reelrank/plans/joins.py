@@ -45,6 +45,10 @@ def bucket(n_buckets: Column | int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")
 
 
+def _key_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The hashes of the keys that are too large for one task, each with the lanes it needs; None without any.
 
@@ -111,7 +115,7 @@ def lookup_all(
         rows = stage(rows)
     joined = rows
     for (table, on), small in zip(tables, is_small):
-        keys = [on] if isinstance(on, str) else list(on)
+        keys = _key_list(on)
         if small:
             joined = joined.join(F.broadcast(table), keys, how)
             continue
@@ -122,11 +126,12 @@ def lookup_all(
     return joined
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+def join_many_to_many(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side. Both sides should be cheap to read."""
+    keys = _key_list(on)
     if fits_broadcast(right):
-        return left.join(F.broadcast(right), on)
-    left, right, keys = _salt(left, right, [on], _hot_keys(left, [on]), "_left_lane")
+        return left.join(F.broadcast(right), keys)
+    left, right, keys = _salt(left, right, keys, _hot_keys(left, keys), "_left_lane")
     right, left, keys = _salt(right, left, keys, _hot_keys(right, keys), "_right_lane")
     return left.join(right.hint("merge"), keys).drop("_left_lane", "_right_lane")
 

@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from reelrank.plans.limits import n_parts, task_slots
+from reelrank.plans.limits import n_parts, shuffle_partitions, task_slots
 
 TASKS_PER_SLOT = 32
 ROWS_PER_PARCEL = 65_536
@@ -21,7 +21,8 @@ def place_tiles(frame: DataFrame, n_tiles: int) -> DataFrame:
     Tiles are dealt to tasks in turn. Hashing would leave some tasks with several tiles and others with none,
     and adaptive execution would merge partitions that are small in bytes but heavy in arithmetic.
     """
-    return frame.repartitionById(max(1, min(n_tiles, TASKS_PER_SLOT * task_slots(frame))), "tile")
+    most_tasks = max(TASKS_PER_SLOT * task_slots(frame), shuffle_partitions(frame))
+    return frame.repartitionById(max(2, min(n_tiles, most_tasks)), "tile")
 
 
 def pack_tiles(frame: DataFrame, n_tiles: int, order: list[str]) -> DataFrame:

@@ -22,6 +22,7 @@ from reelrank.functions.csv import (
     to_finite_double,
 )
 from reelrank.plans.joins import lookup
+from reelrank.plans.limits import limits, task_slots
 from reelrank.plans.staging import stage, stage_and_measure
 
 log = logging.getLogger(__name__)
@@ -45,6 +46,9 @@ def _by_header(records: DataFrame) -> list[tuple[str, str, DataFrame]]:
     layouts = headers.groupBy("header").agg(F.min("file_name")).take(MAX_HEADER_LAYOUTS + 1)
     if len(layouts) > MAX_HEADER_LAYOUTS:
         raise ValueError(f"The files begin in over {MAX_HEADER_LAYOUTS} different ways; they seem to lack headers.")
+    if records.count() <= limits(records).group_rows:
+        # So few records arrive in one or two tasks, and checking them costs far more than moving them.
+        records = records.repartition(task_slots(records), "line_id")
     if len(layouts) == 1:
         return [(*layouts[0], records)]
     return [

@@ -15,7 +15,7 @@ from reelrank.operators.als import TrainingSet
 from reelrank.operators.als_settings import AlsSettings
 from reelrank.operators.alternating import AlternatingSolver
 from reelrank.operators.factor_model import FactorModel
-from reelrank.operators.ratings import split_name, usable
+from reelrank.operators.ratings import mean_rating, split_name, usable
 from reelrank.operators.tuning import Grid, tune
 from reelrank.sources.store import Store
 from reelrank.sources.tables import Tables
@@ -54,9 +54,17 @@ def test_reloaded_model_predicts_what_the_fitted_vectors_do_and_fits_well(spark,
     assert np.sqrt(np.mean((predictions - ratings) ** 2)) < 0.6 * ratings.std()
 
 
-def test_ratings_too_skewed_for_blocks_are_fitted_as_well_by_the_tile_solver(splitting_spark, planted_dir, monkeypatch):
+def test_ratings_too_skewed_for_blocks_go_to_the_tile_solver(splitting_spark, odd_dir, monkeypatch):
     monkeypatch.delattr(TrainingSet, "_fit_in_blocks")
-    ratings = usable(Tables(splitting_spark, planted_dir)["ratings"])
+    ratings = usable(Tables(splitting_spark, odd_dir)["ratings"])
+    accuracy = evaluate(TrainingSet.of(ratings).fit(replace(QUICK, n_iterations=3)), ratings, mean_rating(ratings))
+    assert accuracy.n_dropped == 0 and accuracy.rmse < accuracy.baseline_rmse
+
+
+def test_more_ids_than_blocks_can_number_are_fitted_as_well_by_the_tile_solver(spark, planted_dir, monkeypatch):
+    monkeypatch.delattr(TrainingSet, "_fit_in_blocks")
+    monkeypatch.setattr("reelrank.operators.als.LARGEST_INDEX", 100)
+    ratings = usable(Tables(spark, planted_dir)["ratings"])
     model = TrainingSet.of(ratings.where(split_name() != "test")).fit(replace(QUICK, reg_param=0.01))
     assert evaluate(model, ratings.where(split_name() == "test")).rmse < 0.1
 
