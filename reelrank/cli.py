@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelrank import jobs, streaming
 from reelrank.jobs.content import answer_by_text_from_csv
 from reelrank.jobs.favorites import answer_by_ratings_from_csv
-from reelrank.operators.requests import DEFAULT_TOP_K
+from reelrank.operators.requests import DEFAULT_TOP_K, one_request
 from reelrank.streaming.runs import StreamRun
 
 
@@ -42,13 +42,14 @@ def _parser() -> argparse.ArgumentParser:
     similar.add_argument("path", help="a CSV file of movies, or a folder of them")
     similar.add_argument("--title-col", default="title")
     similar.add_argument("--feature-cols", nargs="+", default=["genres"])
+    similar.add_argument("--choice", type=int, default=1, help="which of several matching titles is meant")
     favorite = command("favorite", "Recommend what the fans of a title also like, from CSV files.", _favorite)
     favorite.add_argument("base_folder", help="the folder that holds the movie and rating files")
     favorite.add_argument("--movie-file", default="movies.csv")
     favorite.add_argument("--rating-file", default="ratings.csv")
     favorite.add_argument("--sample-fraction", type=float, help="train on this share of the ratings only")
     for options in (similar, favorite):
-        options.add_argument("requests", metavar="title", help="a title, or a piece of one")
+        options.add_argument("title", help="a title, or a piece of one")
         options.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
 
     for name, job in available_jobs().items():
@@ -63,12 +64,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _similar(spark: SparkSession, **options: object) -> DataFrame:
-    return answer_by_text_from_csv(spark, **options).recommendations.orderBy("rank")
+def _similar(spark: SparkSession, title: str, choice: int, **options: object) -> DataFrame:
+    answers = answer_by_text_from_csv(spark, requests=one_request(spark, title, choice), **options)
+    return answers.recommendations.orderBy("rank")
 
 
-def _favorite(spark: SparkSession, **options: object) -> DataFrame:
-    return answer_by_ratings_from_csv(spark, **options).recommendations.orderBy("rank")
+def _favorite(spark: SparkSession, title: str, **options: object) -> DataFrame:
+    return answer_by_ratings_from_csv(spark, requests=title, **options).recommendations.orderBy("rank")
 
 
 def _as_stream(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

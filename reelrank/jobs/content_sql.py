@@ -9,25 +9,17 @@ seed_lists AS (
     FROM text_scores WHERE query_id <> movie_id
 )"""
 
-_ANSWERS = f"""{SEED_LISTS},
+ANSWERS = f"""{SEED_LISTS},
 answers AS (
     SELECT request_id, rank, seed_id, movie_id, score
     FROM requests JOIN seeds USING (request_id) JOIN seed_lists USING (seed_id) WHERE rank <= coalesce(top_k, 10)
 )"""
 
 CLOSEST_BY_PLOT = f"""
-WITH {PLOTS}, {WEIGHTS}, {matches()}, {_ANSWERS}
+WITH {PLOTS}, {WEIGHTS}, {matches()}, {ANSWERS}
 SELECT request_id, rank, seed_id, movie_id, title, score FROM answers JOIN movies USING (movie_id)
 """
 
-CLOSEST_RECORDS_BY_GENRES = f"""
-WITH {MOVIE_RECORDS},
-docs AS (SELECT line_id AS movie_id, title, genres AS body FROM movie_records WHERE well_formed),
-{WEIGHTS}, {matches(catalog="docs")}, {_ANSWERS}
-SELECT request_id, rank, seed_id AS seed_line_id, movie_id AS line_id, title, score
-FROM answers JOIN docs USING (movie_id)
-"""
-
 SEED_SCORES = f"""
 WITH {PLOTS}, {WEIGHTS}, {matches()}, {SEED_LISTS} SELECT query_id AS seed_id, movie_id, score FROM text_scores
 """
@@ -35,7 +27,7 @@ WITH {PLOTS}, {WEIGHTS}, {matches()}, {SEED_LISTS} SELECT query_id AS seed_id, m
 SEED_SCORES_OF_OTHERS = f"{SEED_SCORES} WHERE query_id <> movie_id"
 
 SHARED_TERMS = f"""
-WITH {PLOTS}, {WEIGHTS}, {matches()}, {_ANSWERS}
+WITH {PLOTS}, {WEIGHTS}, {matches()}, {ANSWERS}
 SELECT request_id, answers.movie_id, own.term, own.weight * seed.weight AS contribution
 FROM answers
 JOIN weights own ON own.movie_id = answers.movie_id

@@ -17,13 +17,16 @@ DEFAULT_TOP_K = 10
 DEFAULT_RECALL = 0.95
 
 
-def request_table(spark: SparkSession, requests: DataFrame | str) -> DataFrame:
-    """The given table of requests, or one with a single request for the given title."""
-    if isinstance(requests, DataFrame):
-        return requests
-    if not requests:
+def one_request(spark: SparkSession, movie_name: str, choice: int = 1) -> DataFrame:
+    """A request table for one typed title. ``choice`` says which of several matching titles is meant."""
+    if not movie_name:
         raise ValueError("The movie name is empty.")
-    return spark.createDataFrame(pa.table({"request_id": [1], "movie_name": [requests]}))
+    return spark.createDataFrame(pa.table({"request_id": [1], "movie_name": [movie_name], "choice": [choice]}))
+
+
+def request_table(spark: SparkSession, requests: DataFrame | str) -> DataFrame:
+    """The given table of requests, or one for the given title."""
+    return requests if isinstance(requests, DataFrame) else one_request(spark, requests)
 
 
 def as_requests(requests: DataFrame, top_k: int = DEFAULT_TOP_K, id_col: str = "request_id") -> DataFrame:

@@ -13,9 +13,11 @@ from reelrank.plans.joins import bucket, join_many_to_many, lookup
 from reelrank.plans.limits import limits, n_parts, task_slots
 from reelrank.plans.ranking import top_k
 from reelrank.plans.staging import stage, stage_and_count
-from reelrank.plans.tiles import place_tiles
+from reelrank.plans.tiles import most_tile_tasks, place_tiles
 
 SCORES = "query_id bigint, item_id bigint, score double, n_shared bigint"
+GROUPS_PER_BLOCK = 4
+JOINED_BLOCKS_PER_TASK = 8
 
 
 def as_queries(weights: DataFrame, id_col: str = "movie_id") -> DataFrame:
@@ -61,33 +63,34 @@ def leading_scores(queries: DataFrame, items: DataFrame) -> DataFrame:
 
     ``queries`` carries ``k`` as a further column. Both sides are cut into blocks, and a term's weights within a
     block are packed into one row. Joining those rows on the term sends each pair of blocks, a tile, exactly the
-    terms that it shares. A task multiplies a tile out and returns only ``k`` rows per query, so the pairs under a
-    common term are never materialized or shuffled. The caller ranks the rows of all tiles.
+    terms that it shares. A task searches a tile, skipping the pairs under a common term that an exact bound rules
+    out (see ``sparse_tiles``), and returns only ``k`` rows per query. The caller ranks the rows of all tiles.
     """
     n_query_rows, n_item_rows = concurrently(items.sparkSession, queries.count, items.count)
-    block_rows = 4 * limits(items).group_rows
+    block_rows = GROUPS_PER_BLOCK * limits(items).group_rows
     n_item_blocks = n_parts(n_item_rows, block_rows)
     n_query_blocks = max(n_parts(n_query_rows, block_rows), n_parts(task_slots(items), n_item_blocks))
 
     query_lists = _pack(queries, "query", n_query_blocks, ["weight", "k"])
     item_lists = _pack(items, "item", n_item_blocks, ["weight"])
     keys = ["term"]
-    widest_fan_out = max(n_query_blocks, n_item_blocks)
-    rows_per_task = max(widest_fan_out, 8 * block_rows // widest_fan_out)
-    if n_query_rows + n_item_rows > rows_per_task:
+    # The task that joins a term copies its rows once for each block of the other side.
+    fan_out = max(n_query_blocks, n_item_blocks)
+    most_rows = max(fan_out, JOINED_BLOCKS_PER_TASK * block_rows // fan_out)
+    if n_query_rows + n_item_rows > most_rows:
         frequencies = queries.select("term").unionAll(items.select("term")).groupBy("term").count()
-        common, n_common = stage_and_count(frequencies.where(F.col("count") > rows_per_task))
+        common, n_common = stage_and_count(frequencies.where(F.col("count") > most_rows))
         if n_common:
             query_lists = _one_row_per_tile(query_lists, common, "query", "item", n_item_blocks)
             item_lists = _one_row_per_tile(item_lists, common, "item", "query", n_query_blocks)
             keys += ["query_lane", "item_lane"]
 
-    tiles = (
-        query_lists.join(item_lists.hint("merge"), keys)
-        .withColumn("tile", F.col("query_block") * n_item_blocks + F.col("item_block"))
-        .drop(*keys, "query_block", "item_block")
-    )
-    return place_tiles(tiles, n_query_blocks * n_item_blocks).groupBy("tile").applyInArrow(multiply_tile, SCORES)
+    # Where a task must take several tiles, it gets those of one query block, so it can merge their lists itself.
+    tasks_per_block = min(n_item_blocks, n_parts(most_tile_tasks(items), n_query_blocks))
+    tile = F.col("query_block") * tasks_per_block + F.col("item_block") % tasks_per_block
+    lists = query_lists.join(item_lists.hint("merge"), keys).withColumn("tile", tile).drop(*keys, "query_block")
+    tiles = place_tiles(lists, n_query_blocks * tasks_per_block).groupBy("tile", "item_block")
+    return tiles.applyInArrow(multiply_tile, SCORES)
 
 
 def _pack(vectors: DataFrame, side: str, n_blocks: int, fields: list[str]) -> DataFrame:

@@ -35,25 +35,21 @@ def closest(
     wanted, [n_queries, largest_k] = stage_and_measure(
         wanted.where(F.col("k") >= 1), F.count("*"), F.coalesce(F.max("k"), F.lit(1))
     )
-    depth = F.col("k").cast("long") + int(skip_self)
-    queries = lookup(queries, wanted, "query_id")
+    # A query that must skip itself asks for one more.
+    asked, deepest = wanted.withColumn("k", F.col("k").cast("long") + int(skip_self)), largest_k + int(skip_self)
+    queries = lookup(queries, asked, "query_id")
     if n_queries <= limits(items).few_queries:
-        scores = all_scores(queries, items)
+        scores = all_scores(queries, items).drop("n_shared")
     else:
-        items = without_surplus_copies(items, largest_k + int(skip_self))
-        scores = leading_scores(queries.withColumn("k", depth), items)
-    scores = scores.drop("n_shared")
+        scores = leading_scores(queries, without_surplus_copies(items, deepest)).drop("n_shared")
 
+    order = best_first("score", "item_id")
     if fill_from is not None:
-        fillers = _lowest_ids(wanted.withColumn("k", depth), fill_from.toDF("item_id"), largest_k + int(skip_self))
-        scores = (
-            scores.unionByName(fillers.withColumn("score", F.lit(0.0)))
-            .groupBy("query_id", "item_id")
-            .agg(F.max("score").alias("score"))
-        )
-    if skip_self:
-        scores = exclude_self(scores)
-    ranked = top_k(scores, ["query_id"], best_first("score", "item_id"), largest_k)
+        zeros = _lowest_ids(asked, fill_from.toDF("item_id"), deepest).withColumn("score", F.lit(0.0))
+        # An item may now occur twice, with its true score and as a zero.
+        leading = top_k(scores.unionByName(zeros), ["query_id"], order, 2 * deepest)
+        scores = leading.groupBy("query_id", "item_id").agg(F.max("score").alias("score"))
+    ranked = top_k(exclude_self(scores) if skip_self else scores, ["query_id"], order, largest_k)
     return ranked.join(wanted, "query_id").where("rank <= k").select("query_id", "rank", "item_id", "score")
 
 

@@ -15,14 +15,18 @@ def count_tiles(frame: DataFrame, n_rows: int, rows_per_tile: int) -> int:
     return slots * n_parts(n_rows, rows_per_tile * slots)
 
 
+def most_tile_tasks(frame: DataFrame) -> int:
+    """The number of tasks beyond which tiles share them."""
+    return max(TASKS_PER_SLOT * task_slots(frame), shuffle_partitions(frame))
+
+
 def place_tiles(frame: DataFrame, n_tiles: int) -> DataFrame:
     """Partition by the integer column ``tile``, which counts from 0.
 
     Tiles are dealt to tasks in turn. Hashing would leave some tasks with several tiles and others with none,
     and adaptive execution would merge partitions that are small in bytes but heavy in arithmetic.
     """
-    most_tasks = max(TASKS_PER_SLOT * task_slots(frame), shuffle_partitions(frame))
-    return frame.repartitionById(max(2, min(n_tiles, most_tasks)), "tile")
+    return frame.repartitionById(max(2, min(n_tiles, most_tile_tasks(frame))), "tile")
 
 
 def pack_tiles(frame: DataFrame, n_tiles: int, order: list[str]) -> DataFrame:
