@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ratings import PAIR
 from reelrank.operators.latest_ratings import latest_per_pair, rating_changes
 from reelrank.operators.ratings import append
-from reelrank.plans.joins import lookup
+from reelrank.plans.staging import stage
 from reelrank.sources.deliveries import delivered_movies
 from reelrank.sources.store import Store
 from reelrank.sources.tables import Tables
@@ -41,14 +41,15 @@ def _action(is_new: Column) -> Column:
 
 def merge_ratings(store: Store, feed: DataFrame) -> DataFrame:
     """Merge rating events into the store's table ``ratings``. A late, older event never replaces a newer rating."""
-    changes = rating_changes(store.read_keyed("ratings", PAIR), feed)
+    arrived = stage(latest_per_pair(feed))
+    changes = rating_changes(arrived, store.read_matching("ratings", PAIR, arrived.select(*PAIR)))
     changes = changes.select("*", _action(F.isnull("previous_rating"))).drop("previous_rating")
     return _apply(store, "ratings", PAIR, changes).select(*PAIR, "rating", "rated_at", "action")
 
 
 def merge_movies(store: Store, delivered: DataFrame) -> DataFrame:
     """Merge ``movie_id`` and the ``DELIVERED_FIELDS`` into the store's table ``movies``. Credits stay as stored."""
-    previous = lookup(store.read_keyed("movies", ["movie_id"]), delivered.select("movie_id"), "movie_id", "left_semi")
+    previous = store.read_matching("movies", ["movie_id"], delivered.select("movie_id"))
     previous = previous.select("movie_id", "credits", F.struct(*DELIVERED_FIELDS).alias("previous"))
     changes = (
         delivered.join(previous, "movie_id", "left")

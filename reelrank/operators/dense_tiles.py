@@ -55,7 +55,7 @@ class ItemBlocks:
         n_blocks = [n_parts(cell_sizes.get(cell, 0), block_size) for cell in range(max(cell_sizes) + 1)]
         items = items.withColumn("block", bucket(_of_cell(n_blocks), "item_id"))
         if excluded is not None:
-            excluded = lookup(excluded, items.drop("vector"), "item_id")
+            excluded = lookup(excluded, items.drop("vector"), "item_id", reused=True)
         return cls(items, n_blocks, excluded)
 
     def score(self, visits: DataFrame, visits_per_cell: dict[int, int], largest_k: int) -> DataFrame:
@@ -79,7 +79,7 @@ class ItemBlocks:
         queries = queries.withColumn("excluded_id", F.lit(None).cast("long"))
         if self.excluded is not None:
             visit = ["query_id", "cell"]
-            applicable = lookup(self.excluded, visits.select(*visit), visit, "left_semi", costly=True)
+            applicable = lookup(self.excluded, visits.select(*visit), visit, "left_semi")
             bans = applicable.withColumnRenamed("item_id", "excluded_id").distinct()
             # Empty rather than null: Spark converts long runs of null arrays to Arrow in quadratic time.
             queries = queries.unionByName(bans.withColumn("vector", F.array()), allowMissingColumns=True)

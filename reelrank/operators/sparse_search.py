@@ -34,7 +34,7 @@ def to_unit_length(weights: DataFrame, id_col: str) -> DataFrame:
     """Scale each vector of a staged table to length 1, however long it is. An all-zero vector stays zero."""
     lengths = stage(weights.groupBy(id_col).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")))
     scaled = F.coalesce(F.try_divide("weight", "length"), F.lit(0.0))
-    return lookup(weights, lengths, id_col).select(id_col, "term", scaled.alias("weight"))
+    return lookup(weights, lengths, id_col, reused=True).select(id_col, "term", scaled.alias("weight"))
 
 
 def all_scores(queries: DataFrame, items: DataFrame) -> DataFrame:
@@ -55,16 +55,19 @@ def fingerprint() -> Column:
 def without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
     """Keep the ``k`` lowest ids among equal vectors. Ties go to the lower id, so no top ``k`` holds the others."""
     vectors = items.groupBy("item_id").agg(fingerprint().alias("fingerprint"))
-    return lookup(items, stage(top_k(vectors, ["fingerprint"], ["item_id"], k).select("item_id")), "item_id")
+    kept = stage(top_k(vectors, ["fingerprint"], ["item_id"], k).select("item_id"))
+    return lookup(items, kept, "item_id", reused=True)
 
 
 def leading_scores(queries: DataFrame, items: DataFrame) -> DataFrame:
     """``SCORES`` that include each query's ``k`` best among the items that share a term with it.
 
-    ``queries`` carries ``k`` as a further column. Both sides are cut into blocks, and a term's weights within a
-    block are packed into one row. Joining those rows on the term sends each pair of blocks, a tile, exactly the
-    terms that it shares. A task searches a tile, skipping the pairs under a common term that an exact bound rules
-    out (see ``sparse_tiles``), and returns only ``k`` rows per query. The caller ranks the rows of all tiles.
+    ``queries`` carries ``k`` as a further column, and both sides should be cheap to read.
+
+    Both are cut into blocks, and a term's weights within a block are packed into one row. Joining those rows on the
+    term sends each pair of blocks, a tile, exactly the terms that it shares. A task searches a tile, skipping the
+    pairs under a common term that an exact bound rules out (see ``sparse_tiles``), and returns only ``k`` rows per
+    query. The caller ranks the rows of all tiles.
     """
     n_query_rows, n_item_rows = concurrently(items.sparkSession, queries.count, items.count)
     block_rows = GROUPS_PER_BLOCK * limits(items).group_rows

@@ -37,7 +37,7 @@ def closest(
     )
     # A query that must skip itself asks for one more.
     asked, deepest = wanted.withColumn("k", F.col("k").cast("long") + int(skip_self)), largest_k + int(skip_self)
-    queries = lookup(queries, asked, "query_id")
+    queries = lookup(queries, asked, "query_id", reused=True)
     if n_queries <= limits(items).few_queries:
         scores = all_scores(queries, items).drop("n_shared")
     else:

@@ -15,6 +15,8 @@ MAX_SALTED_KEYS = 10_000
 SAMPLED_ROWS_PER_LANE = 100
 KEYS_PER_BUNDLE = 1024
 
+Keys = str | Sequence[str]
+
 
 def _extra_bytes(value: str, data_type: DataType) -> str:
     """SQL for the bytes that a value takes beyond its fixed slot."""
@@ -45,7 +47,7 @@ def bucket(n_buckets: Column | int, *columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n_buckets)).cast("int")
 
 
-def _key_list(on: str | Sequence[str]) -> list[str]:
+def _key_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
@@ -91,23 +93,28 @@ def _salt(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", costly: bool = False
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", *, costly: bool = False, reused: bool = False
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
+    """Join ``rows``, whose keys may be skewed, to a ``table`` that has few rows per key and is cheap to read.
 
     A small table is broadcast. Otherwise both sides are shuffled with the hot keys salted, and if the rows are few,
-    the table is first cut down to their keys.
+    the table is first cut down to their keys. Two hints keep that larger plan from doing anything twice.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        costly: set it when ``rows`` takes more than a scan to compute. They are then staged before they are
-            examined. ``table`` is always examined, so it should be cheap to read.
+        costly: ``rows`` takes more than a scan to compute, so stage them before looking for hot keys.
+        reused: the result will be read several times, so stage it rather than shuffle again each time.
     """
-    return lookup_all(rows, [(table, on)], how, costly)
+    return lookup_all(rows, [(table, on)], how, costly=costly, reused=reused)
 
 
 def lookup_all(
-    rows: DataFrame, tables: Sequence[tuple[DataFrame, str | Sequence[str]]], how: str = "inner", costly: bool = False
+    rows: DataFrame,
+    tables: Sequence[tuple[DataFrame, Keys]],
+    how: str = "inner",
+    *,
+    costly: bool = False,
+    reused: bool = False,
 ) -> DataFrame:
     """``lookup`` in several ``(table, keys)`` in turn. Only ``rows`` is examined, so no join is computed twice."""
     is_small = [fits_broadcast(table) for table, _ in tables]
@@ -123,10 +130,10 @@ def lookup_all(
             table = table.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
         joined, table, keys = _salt(joined, table, keys, _hot_keys(rows, keys), "_lane")
         joined = joined.join(table.hint("merge"), keys, how).drop("_lane")
-    return joined
+    return stage(joined) if reused and not all(is_small) else joined
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def join_many_to_many(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """An inner join in which a key may be hot on either side. Both sides should be cheap to read."""
     keys = _key_list(on)
     if fits_broadcast(right):

@@ -7,7 +7,7 @@ lie before the last multiple of ``SNAPSHOT_INTERVAL``, unless they hold appended
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.plans.staging import scratch_path, write_table
+from reelrank.plans.joins import lookup
+from reelrank.plans.staging import scratch_path, stage, write_table
 from reelrank.sources import filesystem
 
 MARKER = "_COMMITTED"
@@ -81,22 +82,26 @@ class Store:
         """A table that each version adds rows to."""
         return self.spark.read.parquet(*(f"{folder}/{name}" for folder in self._required_folders().values()))
 
-    def read_keyed(self, name: str, keys: Sequence[str]) -> DataFrame:
-        """A table maintained with ``Commit.upsert``: its last snapshot with the later changes applied."""
+    def _since_snapshot(self, name: str) -> list[DataFrame]:
+        """A keyed table's last snapshot, followed by each later version's changes."""
         folders = self._required_folders()
         last = max(folders)
-        first = last - last % SNAPSHOT_INTERVAL
-        snapshot = self.spark.read.parquet(f"{folders[first]}/{name}")
-        reader = self.spark.read.schema(snapshot.schema)
-        changes = [
-            reader.parquet(f"{folders[version]}/{name}").withColumn("_version", F.lit(version))
-            for version in range(first + 1, last + 1)
-        ]
-        if not changes:
-            return snapshot
-        newest = F.max_by(F.struct(*snapshot.columns), "_version").alias("_row")
-        latest = reduce(DataFrame.unionByName, changes).groupBy(*keys).agg(newest).select("_row.*")
-        return _overlay(snapshot, latest, keys)
+        paths = [f"{folders[version]}/{name}" for version in range(last - last % SNAPSHOT_INTERVAL, last + 1)]
+        schema = self.spark.read.parquet(paths[0]).schema
+        return [self.spark.read.schema(schema).parquet(path) for path in paths]
+
+    def read_keyed(self, name: str, keys: Sequence[str]) -> DataFrame:
+        """A table maintained with ``Commit.upsert``: its last snapshot with the later changes applied."""
+        snapshot, *changes = self._since_snapshot(name)
+        return _overlay(snapshot, _newest(changes, keys), keys) if changes else snapshot
+
+    def read_matching(self, name: str, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+        """The rows of a keyed table that agree with a row of ``wanted``, which has some or all of the key columns.
+
+        The table is only scanned, not shuffled, as long as ``wanted`` is small.
+        """
+        versions = self._since_snapshot(name)
+        return _newest(versions, keys, lambda rows: lookup(rows, wanted, wanted.columns, "left_semi"))
 
 
 @dataclass(frozen=True)
@@ -114,10 +119,21 @@ class Commit:
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows of a keyed table. Keys must be unique and not null."""
         if self.version > 0 and self.version % SNAPSHOT_INTERVAL == 0:
-            rows = _overlay(self.store.read_keyed(name, keys), rows, keys)
+            rows = _overlay(self.store.read_keyed(name, keys), stage(rows), keys)
         self.write(name, rows)
 
 
+def _newest(
+    versions: list[DataFrame], keys: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Each key's row in the last of the versions that has one, among the rows that ``narrow`` keeps."""
+    if len(versions) == 1:
+        return narrow(versions[0])
+    numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions))
+    newest = F.max_by(F.struct(*versions[0].columns), "_version").alias("_row")
+    return narrow(reduce(DataFrame.unionByName, numbered)).groupBy(*keys).agg(newest).select("_row.*")
+
+
 def _overlay(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    unchanged = base.join(changes.select(*keys), list(keys), "left_anti")
+    unchanged = lookup(base, changes.select(*keys), keys, "left_anti")
     return unchanged.unionByName(changes).select(*base.columns)

@@ -7,7 +7,7 @@ from reelrank.functions.ratings import PAIR, is_usable
 from reelrank.operators.accuracy import squared_error
 from reelrank.operators.als_settings import AlsSettings
 from reelrank.operators.factor_model import FactorModel, elements, vector_size
-from reelrank.operators.latest_ratings import rating_changes
+from reelrank.operators.latest_ratings import latest_per_pair, rating_changes
 from reelrank.operators.least_squares import add_moments, solve, user_moments
 from reelrank.operators.ratings import RATING, append, usable
 from reelrank.operators.requests import DEFAULT_TOP_K
@@ -50,8 +50,11 @@ def stream_movie_stats(spark: SparkSession, data_dir: str, run: StreamRun = Stre
     """
 
     def update(events: DataFrame, commit: Commit) -> None:
-        current = commit.store.read_keyed("current_ratings", PAIR) if commit.version else None
-        changes = stage(rating_changes(current, events))
+        arrived = stage(latest_per_pair(events))
+        previous = arrived.limit(0)
+        if commit.version:
+            previous = commit.store.read_matching("current_ratings", PAIR, arrived.select(*PAIR))
+        changes = stage(rating_changes(arrived, previous))
         commit.upsert("current_ratings", changes.drop("previous_rating"), PAIR)
         effects = changes.groupBy("movie_id").agg(
             F.count_if(F.isnull("previous_rating")).alias("n_users"),
@@ -108,8 +111,8 @@ def stream_user_factors(
     def update(events: DataFrame, commit: Commit) -> None:
         first_timers = lookup(events, movie_factors.select("movie_id"), "movie_id").select("user_id").distinct()
         if commit.version:
-            known = commit.store.read_keyed("user_factors", ["user_id"]).select("user_id")
-            first_timers = first_timers.join(lookup(known, first_timers, "user_id"), "user_id", "left_anti")
+            known = commit.store.read_matching("user_factors", ["user_id"], first_timers)
+            first_timers = first_timers.join(known, "user_id", "left_anti")
         history = lookup(usable(tables["ratings"]), stage(first_timers), "user_id", "left_semi")
         added = user_moments(append(history, events), movie_factors)
         moments = stage(add_moments(with_stored_rows(commit, "moments", ["id"], added, "id"), size))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reelrank.plans.joins import lookup
 from reelrank.plans.staging import scratch_path, scratch_scope, stage
 from reelrank.sources.store import Commit, Store
 
@@ -99,7 +98,7 @@ def with_stored_rows(commit: Commit, name: str, keys: Sequence[str], rows: DataF
     if commit.version == 0:
         return rows
     rows = stage(rows)
-    stored = lookup(commit.store.read_keyed(name, keys), rows.select(on).distinct(), on, "left_semi")
+    stored = commit.store.read_matching(name, keys, rows.select(on).distinct())
     return rows.unionByName(stored.select(*rows.columns))
 
 

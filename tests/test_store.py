@@ -32,6 +32,8 @@ def test_keyed_table_holds_the_latest_row_per_key_across_snapshots(spark, tmp_pa
             commit.upsert("rows", spark.range(keys.start, keys.stop).withColumn("version", F.lit(version)), ["id"])
         expected |= dict.fromkeys(keys, version)
         assert sorted(map(tuple, store.read_keyed("rows", ["id"]).collect())) == sorted(expected.items())
+        some = store.read_matching("rows", ["id"], spark.range(2, 5))
+        assert sorted(map(tuple, some.collect())) == [(key, expected[key]) for key in (2, 3, 4)]
 
 
 @pytest.mark.parametrize(
