@@ -27,11 +27,11 @@ WITH {PLOTS}, {WEIGHTS}, {matches()}, {SEED_LISTS} SELECT query_id AS seed_id, m
 SEED_SCORES_OF_OTHERS = f"{SEED_SCORES} WHERE query_id <> movie_id"
 
 SHARED_TERMS = f"""
-WITH {PLOTS}, {WEIGHTS}, {matches()}, {ANSWERS}
-SELECT request_id, answers.movie_id, own.term, own.weight * seed.weight AS contribution
-FROM answers
-JOIN weights own ON own.movie_id = answers.movie_id
-JOIN weights seed ON seed.movie_id = seed_id AND seed.term = own.term
+WITH {PLOTS}, {WEIGHTS}, {matches()}, {ANSWERS},
+listed AS MATERIALIZED (FROM answers),
+listed_terms AS MATERIALIZED (FROM listed JOIN weights USING (movie_id))
+SELECT request_id, own.movie_id, own.term, own.weight * seed.weight AS contribution
+FROM listed_terms own JOIN weights seed ON seed.movie_id = seed_id AND seed.term = own.term
 """
 
 _NEIGHBORS = f"""

@@ -48,6 +48,8 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
+        connection.execute("SET memory_limit = '3GB'")
+        connection.execute("SET temp_directory = ''")
         for name in SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
