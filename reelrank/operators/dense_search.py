@@ -13,9 +13,10 @@ from reelrank.operators.dense_tiles import ItemBlocks
 from reelrank.plans.arrow import flattened, list_lengths, matrix
 from reelrank.plans.concurrency import concurrently
 from reelrank.plans.joins import lookup
-from reelrank.plans.limits import limits, n_parts, shuffle_partitions
+from reelrank.plans.limits import limits, n_parts
 from reelrank.plans.ranking import top_k
 from reelrank.plans.staging import stage, stage_and_count, stage_and_measure
+from reelrank.plans.tiles import spread
 
 log = logging.getLogger(__name__)
 
@@ -130,8 +131,8 @@ class _Search:
             visits = routed.select("query_id", "vector", "k", "floor", F.explode("cells").alias("cell"))
             return blocks.score(visits, _rows_per_cell(visits), self.largest_k)
 
-        spread = queries.rows.repartition(shuffle_partitions(placed), "query_id")
-        routed = stage(most_promising_cells(spread, cones, n_first))
+        waiting = spread(queries.rows, "query_id", queries.count, growth=len(cones.cells))
+        routed = stage(most_promising_cells(waiting, cones, n_first))
         first = stage(self.rank(visit(routed)))
         floors = first.where("rank = k").select("query_id", F.col("score").alias("floor"))
         unfinished = routed.drop("floor").join(floors, "query_id", "left")

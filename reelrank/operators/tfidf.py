@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import terms
 from reelrank.plans.joins import lookup
-from reelrank.plans.limits import shuffle_partitions
 from reelrank.plans.staging import cached, stage
+from reelrank.plans.tiles import spread
+
+TERMS_PER_TEXT = 100
 
 # A table with the column ``word``, the words themselves, or None for Spark's English list. All in lower case.
 StopWords = DataFrame | Iterable[str] | None
@@ -39,7 +41,7 @@ def count_terms(catalog: DataFrame, stop_words: StopWords) -> DataFrame:
     The texts are shuffled rather than their terms: they are smaller, and the one shuffle serves both this count
     and any later step that works movie by movie.
     """
-    by_movie = catalog.select("movie_id", "features").repartition(shuffle_partitions(catalog), "movie_id")
+    by_movie = spread(catalog.select("movie_id", "features"), "movie_id", catalog.count(), TERMS_PER_TEXT)
     tokens = remove_stop_words(tokenize(by_movie), stop_words)
     return tokens.groupBy("movie_id", "term").agg(F.count("*").alias("n_occurrences"))
 

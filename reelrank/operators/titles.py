@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.plans.joins import join_many_to_many, lookup
-from reelrank.plans.limits import limits, shuffle_partitions
+from reelrank.plans.limits import limits
 from reelrank.plans.ranking import number_within
 from reelrank.plans.staging import stage, stage_and_count
+from reelrank.plans.tiles import spread
 
 # The lengths of the pieces by which titles are indexed. A text uses the longest that it can fill.
 GRAM_WIDTHS = (1, 2, 3, 5, 8, 16)
+GRAMS_PER_TITLE = 150
 
 
 def find_titles(catalog: DataFrame, requests: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def _match_by_rarest_gram(titles: DataFrame, texts: DataFrame) -> DataFrame:
     A title that contains a text contains each of its pieces, so it is enough to look under the piece that is
     rarest in titles. A text with a piece that no title has is not looked up at all.
     """
-    titles = titles.repartition(shuffle_partitions(titles), "movie_id")
+    titles = spread(titles, "movie_id", titles.count(), GRAMS_PER_TITLE)
     title_grams = _with_grams(titles.withColumn("width", F.explode(F.lit(list(GRAM_WIDTHS)))), "title")
     widest = F.greatest(*(F.when(F.length("text") >= width, width) for width in GRAM_WIDTHS))
     text_grams = _with_grams(texts.withColumn("width", widest), "text").withColumnRenamed("start", "anchor_start")

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
-from reelrank.plans.limits import limits, n_parts, task_slots
+from reelrank.plans.limits import limits, n_parts
 from reelrank.plans.staging import stage, stage_and_count
+from reelrank.plans.tiles import spread
 
 # Keys beyond the heaviest 10,000 hold under 0.01% of the rows each, which adaptive execution evens out.
 MAX_SALTED_KEYS = 10_000
@@ -146,17 +147,16 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
 def repeat_for_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """One copy of ``rows`` per row of ``keys``, for results that by definition cover a whole table per request.
 
-    The keys travel in bundles of bounded size, and the copies are made where the rows are, after any shuffle.
+    The first column of ``rows`` is their id. The keys travel in bundles of bounded size, and the copies are made
+    where the rows are, after any shuffle.
     """
     n_keys = keys.count()
     n_bundles = n_parts(n_keys, KEYS_PER_BUNDLE)
     bundles = keys.groupBy(bucket(n_bundles, *keys.columns).alias("_bundle")).agg(
         F.collect_list(F.struct(*keys.columns)).alias("_keys")
     )
-    n_tasks = max(task_slots(rows), n_parts(rows.count() * n_keys, 64 * limits(rows).group_rows))
-    addressed = rows.repartition(n_tasks, *rows.columns).withColumn(
-        "_bundle", F.explode(F.sequence(F.lit(0), F.lit(n_bundles - 1)))
-    )
+    every_bundle = F.explode(F.sequence(F.lit(0), F.lit(n_bundles - 1)))
+    addressed = spread(rows, rows.columns[0], rows.count(), growth=n_keys).withColumn("_bundle", every_bundle)
     return lookup(addressed, bundles, "_bundle").select(F.inline("_keys"), *rows.columns)
 
 

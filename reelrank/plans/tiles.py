@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from reelrank.plans.limits import n_parts, shuffle_partitions, task_slots
 
 TASKS_PER_SLOT = 32
+ROWS_PER_TASK = 4_000_000
 ROWS_PER_PARCEL = 65_536
 
 
@@ -20,6 +21,15 @@ def most_tile_tasks(frame: DataFrame) -> int:
     return max(TASKS_PER_SLOT * task_slots(frame), shuffle_partitions(frame))
 
 
+def spread(frame: DataFrame, key: str, n_rows: int, growth: int) -> DataFrame:
+    """Partition ``n_rows`` rows by a unique key ahead of work that turns each into about ``growth`` rows.
+
+    Spark sizes tasks by the bytes that they read, which would leave such work to far too few.
+    """
+    n_tasks = count_tiles(frame, n_rows * growth, ROWS_PER_TASK)
+    return frame.repartition(min(n_tasks, most_tile_tasks(frame)), key)
+
+
 def place_tiles(frame: DataFrame, n_tiles: int) -> DataFrame:
     """Partition by the integer column ``tile``, which counts from 0.
 
