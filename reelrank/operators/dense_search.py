@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import best_first, unit_length
 from reelrank.operators.cones import Cones, most_promising_cells, other_cells_above_floor, place_in_cones
-from reelrank.operators.dense_tiles import ItemBlocks
+from reelrank.operators.item_blocks import ItemBlocks
 from reelrank.plans.arrow import flattened, list_lengths, matrix
 from reelrank.plans.concurrency import concurrently
 from reelrank.plans.joins import lookup
@@ -76,7 +76,7 @@ def most_alike(vectors: DataFrame, size: int, k: int, recall: float | None = Non
 
 @dataclass(frozen=True)
 class _Search:
-    """The ways to find ``dense_tiles.SCORES`` that include each query's best."""
+    """The ways to find ``item_blocks.SCORES`` that include each query's best."""
 
     size: int
     largest_k: int
@@ -131,7 +131,7 @@ class _Search:
             visits = routed.select("query_id", "vector", "k", "floor", F.explode("cells").alias("cell"))
             return blocks.score(visits, _rows_per_cell(visits), self.largest_k)
 
-        waiting = spread(queries.rows, "query_id", queries.count, growth=len(cones.cells))
+        waiting = spread(queries.rows, ["query_id"], queries.count * len(cones.cells))
         routed = stage(most_promising_cells(waiting, cones, n_first))
         first = stage(self.rank(visit(routed)))
         floors = first.where("rank = k").select("query_id", F.col("score").alias("floor"))

@@ -1,152 +1,84 @@
-"""Scoring queries against the cells of items that they are sent to, one bounded matrix product per tile."""
+"""The work of one task of ``item_blocks.ItemBlocks.score``: each query's exact best items within one tile.
+
+Items are taken in bands from the longest to the shortest. No score exceeds the product of the two lengths, so a
+query drops out as soon as no remaining item can reach its floor, the k-th best score so far.
+"""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import SCORE_SCALE
 from reelrank.operators.leaders import TIE_MARGIN, leaders
 from reelrank.plans.arrow import matrix, values
-from reelrank.plans.joins import bucket, lookup
-from reelrank.plans.limits import limits, n_parts
-from reelrank.plans.tiles import count_tiles, place_tiles
 
-SCORES = "query_id bigint, k int, item_id bigint, score double"
-SMALLEST_PARTY = 256
-RESULTS_PER_TILE = 2**21
-FIRST_BAND, LARGEST_BAND = 2048, 8192
+FIRST_BAND, LATER_BANDS = 2048, 8192
 STRETCH = 16
 SCORES_PER_STEP = 2**20
 
 
-def _of_cell(numbers: list[int]) -> Column:
-    """The entry for a row's ``cell``, in a list with one entry per cell."""
-    return F.expr(f"array({', '.join(map(str, numbers))})[cell]")
-
-
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
-
-
-@dataclass(frozen=True)
-class ItemBlocks:
-    """Items in numbered cells, with large cells cut into blocks that fit a task.
-
-    Attributes:
-        items: ``(item_id, vector, cell, block)``.
-        n_blocks: the number of blocks of each cell.
-        excluded: ``(query_id, item_id, cell, block)`` for the items that a query must not get, or None.
-    """
-
-    items: DataFrame
-    n_blocks: list[int]
-    excluded: DataFrame | None
-
-    @classmethod
-    def cut(cls, items: DataFrame, cell_sizes: dict[int, int], excluded: DataFrame | None) -> "ItemBlocks":
-        """Cut ``(item_id, vector, cell)`` into blocks. ``excluded`` holds ``(query_id, item_id)`` pairs."""
-        block_size = limits(items).tile_vectors
-        n_blocks = [n_parts(cell_sizes.get(cell, 0), block_size) for cell in range(max(cell_sizes) + 1)]
-        items = items.withColumn("block", bucket(_of_cell(n_blocks), "item_id"))
-        if excluded is not None:
-            excluded = lookup(excluded, items.drop("vector"), "item_id", reused=True)
-        return cls(items, n_blocks, excluded)
-
-    def score(self, visits: DataFrame, visits_per_cell: dict[int, int], largest_k: int) -> DataFrame:
-        """For visits ``(query_id, vector, k, floor, cell)``, each block's ``k`` best ``SCORES`` that reach the floor.
-
-        A cell's visitors are divided into as many parties as its popularity calls for, so a cell that every query
-        visits occupies the whole cluster instead of one task. An excluded pair travels as a row of its own, to the
-        one tile where it applies, so nobody's history is ever gathered in one place.
+def search_tile(rows: pa.Table, items: pa.Table) -> pa.Table:
+    """``(query_id, k, item_id, score)``. ``rows`` holds the queries and, with an ``excluded_id``, their exclusions."""
+    if len(rows) == 0 or len(items) == 0:
+        return pa.table({})
+    tile = _Tile(rows, items)
+    query_lengths, item_lengths = np.linalg.norm(tile.queries, axis=1), np.linalg.norm(tile.items, axis=1)
+    owners, listed, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    for band in np.split(np.argsort(-item_lengths), range(FIRST_BAND, len(items), LATER_BANDS)):
+        asking = np.flatnonzero(query_lengths * item_lengths[band[0]] >= tile.floors)
+        if len(asking) == 0:
+            break
+        found = [(owners, listed, scores), *tile.scan(asking, band[np.argsort(tile.item_ids[band])])]
+        owners, listed, scores = (np.concatenate(part) for part in zip(*found))
+        best, reached = leaders(owners, tile.item_ids[listed], scores, tile.wanted)
+        owners, listed, scores = owners[best], listed[best], scores[best]
+        tile.floors = np.maximum(tile.floors, reached)
+    columns = [tile.query_ids[owners], tile.wanted[owners], tile.item_ids[listed], scores]
+    return pa.table(columns, ["query_id", "k", "item_id", "score"])
+
+
+class _Tile:
+    """A tile as arrays, in which queries and items are known by their positions."""
+
+    def __init__(self, rows: pa.Table, items: pa.Table):
+        queries, exclusions = rows.filter(rows["excluded_id"].is_null()), rows.filter(rows["excluded_id"].is_valid())
+        self.query_ids, self.queries = values(queries["query_id"]), matrix(queries["vector"])
+        self.item_ids, self.items = values(items["item_id"]), matrix(items["item_vector"])
+        self.wanted, self.floors = values(queries["k"]), values(queries["floor"]) - TIE_MARGIN
+        excluding = values(pc.index_in(exclusions["query_id"], queries["query_id"]))
+        excluded = values(pc.index_in(exclusions["excluded_id"], items["item_id"]))
+        by_query = np.argsort(excluding)
+        self.excluding, self.excluded = excluding[by_query], excluded[by_query]
+
+    def scan(self, asking: np.ndarray, band: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``(queries, items, scores)`` that include the best of each asking query in a band, which is in id order.
+
+        A query's k best items lie within the k stretches of items with the highest peaks; only those are examined.
         """
-        loads = [visits_per_cell.get(cell, 0) for cell in range(len(self.n_blocks))]
-        total_load = sum(load * n_blocks for load, n_blocks in zip(loads, self.n_blocks))
-        tile_vectors = limits(visits).tile_vectors
-        largest_party = min(n_parts(tile_vectors, 4), n_parts(RESULTS_PER_TILE, min(largest_k, tile_vectors)))
-        fair_share = n_parts(total_load, count_tiles(visits, total_load, largest_party))
-        party_size = max(fair_share, min(SMALLEST_PARTY, largest_party))
-        n_parties = [n_parts(load, party_size) if load else 0 for load in loads]
-        *first_tiles, n_tiles = accumulate((a * b for a, b in zip(n_parties, self.n_blocks)), initial=0)
-        tile = (_of_cell(first_tiles) + F.col("block") * _of_cell(n_parties) + F.col("party")).alias("tile")
-
-        queries = visits.withColumn("block", _each_below(_of_cell(self.n_blocks)))
-        queries = queries.withColumn("excluded_id", F.lit(None).cast("long"))
-        if self.excluded is not None:
-            visit = ["query_id", "cell"]
-            applicable = lookup(self.excluded, visits.select(*visit), visit, "left_semi")
-            bans = applicable.withColumnRenamed("item_id", "excluded_id").distinct()
-            # Empty rather than null: Spark converts long runs of null arrays to Arrow in quadratic time.
-            queries = queries.unionByName(bans.withColumn("vector", F.array()), allowMissingColumns=True)
-        queries = queries.withColumn("party", bucket(_of_cell(n_parties), "query_id"))
-        items = self.items.where(_of_cell(n_parties) > 0).withColumn("party", _each_below(_of_cell(n_parties)))
-        query_tiles = place_tiles(queries.select(tile, "query_id", "vector", "k", "floor", "excluded_id"), n_tiles)
-        item_tiles = place_tiles(items.select(tile, "item_id", F.col("vector").alias("item_vector")), n_tiles)
-        return query_tiles.groupBy("tile").cogroup(item_tiles.groupBy("tile")).applyInArrow(_multiply_tile, SCORES)
-
-
-def _multiply_tile(rows: pa.Table, items: pa.Table) -> pa.Table:
-    """Take the items in bands from the longest to the shortest. A query drops out once none can reach its floor."""
-    is_ban = rows["excluded_id"].is_valid()
-    queries, bans = rows.filter(pc.invert(is_ban)), rows.filter(is_ban)
-    item_ids, wanted, floors = values(items["item_id"]), values(queries["k"]), values(queries["floor"]) - TIE_MARGIN
-    held = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    if len(queries) and len(items):
-        query_vectors, item_vectors = matrix(queries["vector"]), matrix(items["item_vector"])
-        query_lengths, item_lengths = np.linalg.norm(query_vectors, axis=1), np.linalg.norm(item_vectors, axis=1)
-        ban_queries = values(pc.index_in(bans["query_id"], queries["query_id"]))
-        by_query = np.argsort(ban_queries)
-        banned = ban_queries[by_query], values(pc.index_in(bans["excluded_id"], items["item_id"]))[by_query]
-        remaining, band_size = np.argsort(-item_lengths), FIRST_BAND
-        while len(remaining) and len(asking := np.flatnonzero(query_lengths * item_lengths[remaining[0]] >= floors)):
-            band, remaining = remaining[:band_size], remaining[band_size:]
-            band, band_size = band[np.argsort(item_ids[band])], min(4 * band_size, LARGEST_BAND)
-            found = [held, *_scan_band(query_vectors, asking, item_vectors, band, banned, wanted, floors)]
-            owners, listed, scores = (np.concatenate(part) for part in zip(*found))
-            best, reached = leaders(owners, item_ids[listed], scores, wanted)
-            held, floors = (owners[best], listed[best], scores[best]), np.maximum(floors, reached)
-    owners, listed, scores = held
-    query_ids = values(queries["query_id"])[owners]
-    return pa.table({"query_id": query_ids, "k": wanted[owners], "item_id": item_ids[listed], "score": scores})
-
-
-def _scan_band(
-    query_vectors: np.ndarray,
-    asking: np.ndarray,
-    item_vectors: np.ndarray,
-    band: np.ndarray,
-    banned: tuple[np.ndarray, np.ndarray],
-    wanted: np.ndarray,
-    floors: np.ndarray,
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(queries, items, scores)`` that include the best of each asking query within a band, which is in id order.
-
-    A query's k best items lie within the k stretches of items with the highest peaks, so only those are examined.
-    """
-    query_places, item_places = np.full(len(query_vectors), -1), np.full(len(item_vectors), -1)
-    query_places[asking], item_places[band] = np.arange(len(asking)), np.arange(len(band))
-    ban_queries, ban_items = query_places[banned[0]], item_places[banned[1]]
-    applies = (ban_queries >= 0) & (ban_items >= 0)
-    ban_queries, ban_items = ban_queries[applies], ban_items[applies]
-
-    vectors = np.pad(item_vectors[band], [(0, -len(band) % STRETCH), (0, 0)])
-    step = SCORES_PER_STEP // len(vectors)
-    for start in range(0, len(asking), step):
-        queries = asking[start : start + step]
-        scores = vectors @ query_vectors[queries].T
-        bans = slice(*np.searchsorted(ban_queries, [start, start + step]))
-        scores[len(band) :] = scores[ban_items[bans], ban_queries[bans] - start] = -np.inf
-        stretches = scores.reshape(-1, STRETCH, len(queries))
-        chosen, bars = _best_stretches(stretches.max(axis=1).T, wanted[queries], floors[queries])
-        owners, numbers = np.nonzero(chosen)
-        examined = stretches[numbers, :, owners]
-        hits, offsets = np.nonzero((examined >= bars[owners, None]) & (examined > -np.inf))
-        yield queries[owners[hits]], band[numbers[hits] * STRETCH + offsets], examined[hits, offsets]
+        excluded, excluding = self._exclusions_within(band, asking)
+        vectors = np.pad(self.items[band], [(0, -len(band) % STRETCH), (0, 0)])
+        step = SCORES_PER_STEP // len(vectors)
+        for start in range(0, len(asking), step):
+            queries = asking[start : start + step]
+            scores = vectors @ self.queries[queries].T
+            of_step = slice(*np.searchsorted(excluding, [start, start + step]))
+            scores[len(band) :] = scores[excluded[of_step], excluding[of_step] - start] = -np.inf
+            stretches = scores.reshape(-1, STRETCH, len(queries))
+            chosen, floors = _best_stretches(stretches.max(axis=1).T, self.wanted[queries], self.floors[queries])
+            owners, numbers = np.nonzero(chosen)
+            examined = stretches[numbers, :, owners]
+            hits, offsets = np.nonzero((examined >= floors[owners, None]) & (examined > -np.inf))
+            yield queries[owners[hits]], band[numbers[hits] * STRETCH + offsets], examined[hits, offsets]
+
+    def _exclusions_within(self, band: np.ndarray, asking: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The excluded pairs as positions in ``band`` and in ``asking``, ordered by the latter."""
+        in_band, in_asking = np.full(len(self.items), -1), np.full(len(self.queries), -1)
+        in_band[band], in_asking[asking] = np.arange(len(band)), np.arange(len(asking))
+        excluded, excluding = in_band[self.excluded], in_asking[self.excluding]
+        applies = (excluded >= 0) & (excluding >= 0)
+        return excluded[applies], excluding[applies]
 
 
 def _best_stretches(peaks: np.ndarray, wanted: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

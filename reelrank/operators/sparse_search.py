@@ -7,13 +7,13 @@ vectors: a word of a plot, or a user who rated the movie.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.sparse_tiles import multiply_tile
+from reelrank.operators.sparse_tiles import search_tile
 from reelrank.plans.concurrency import concurrently
 from reelrank.plans.joins import bucket, join_many_to_many, lookup
 from reelrank.plans.limits import limits, n_parts, task_slots
 from reelrank.plans.ranking import top_k
 from reelrank.plans.staging import stage, stage_and_count
-from reelrank.plans.tiles import most_tile_tasks, place_tiles
+from reelrank.plans.tiles import most_tile_tasks, place_tiles, spread
 
 SCORES = "query_id bigint, item_id bigint, score double, n_shared bigint"
 GROUPS_PER_BLOCK = 4
@@ -87,13 +87,15 @@ def leading_scores(queries: DataFrame, items: DataFrame) -> DataFrame:
             query_lists = _one_row_per_tile(query_lists, common, "query", "item", n_item_blocks)
             item_lists = _one_row_per_tile(item_lists, common, "item", "query", n_query_blocks)
             keys += ["query_lane", "item_lane"]
+    n_copies = n_query_rows * n_item_blocks + n_item_rows * n_query_blocks
+    lists = spread(query_lists, keys, n_copies).join(spread(item_lists, keys, n_copies).hint("merge"), keys)
 
     # Where a task must take several tiles, it gets those of one query block, so it can merge their lists itself.
     tasks_per_block = min(n_item_blocks, n_parts(most_tile_tasks(items), n_query_blocks))
     tile = F.col("query_block") * tasks_per_block + F.col("item_block") % tasks_per_block
-    lists = query_lists.join(item_lists.hint("merge"), keys).withColumn("tile", tile).drop(*keys, "query_block")
+    lists = lists.withColumn("tile", tile).drop(*keys, "query_block")
     tiles = place_tiles(lists, n_query_blocks * tasks_per_block).groupBy("tile", "item_block")
-    return tiles.applyInArrow(multiply_tile, SCORES)
+    return tiles.applyInArrow(search_tile, SCORES)
 
 
 def _pack(vectors: DataFrame, side: str, n_blocks: int, fields: list[str]) -> DataFrame:

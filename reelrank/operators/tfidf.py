@@ -41,7 +41,7 @@ def count_terms(catalog: DataFrame, stop_words: StopWords) -> DataFrame:
     The texts are shuffled rather than their terms: they are smaller, and the one shuffle serves both this count
     and any later step that works movie by movie.
     """
-    by_movie = spread(catalog.select("movie_id", "features"), "movie_id", catalog.count(), TERMS_PER_TEXT)
+    by_movie = spread(catalog.select("movie_id", "features"), ["movie_id"], catalog.count() * TERMS_PER_TEXT)
     tokens = remove_stop_words(tokenize(by_movie), stop_words)
     return tokens.groupBy("movie_id", "term").agg(F.count("*").alias("n_occurrences"))
 

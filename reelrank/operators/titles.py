@@ -49,7 +49,7 @@ def _match_by_rarest_gram(titles: DataFrame, texts: DataFrame) -> DataFrame:
     A title that contains a text contains each of its pieces, so it is enough to look under the piece that is
     rarest in titles. A text with a piece that no title has is not looked up at all.
     """
-    titles = spread(titles, "movie_id", titles.count(), GRAMS_PER_TITLE)
+    titles = spread(titles, ["movie_id"], titles.count() * GRAMS_PER_TITLE)
     title_grams = _with_grams(titles.withColumn("width", F.explode(F.lit(list(GRAM_WIDTHS)))), "title")
     widest = F.greatest(*(F.when(F.length("text") >= width, width) for width in GRAM_WIDTHS))
     text_grams = _with_grams(texts.withColumn("width", widest), "text").withColumnRenamed("start", "anchor_start")

@@ -147,8 +147,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
 def repeat_for_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """One copy of ``rows`` per row of ``keys``, for results that by definition cover a whole table per request.
 
-    The first column of ``rows`` is their id. The keys travel in bundles of bounded size, and the copies are made
-    where the rows are, after any shuffle.
+    The keys travel in bundles of bounded size, and the copies are made where the rows are, after any shuffle.
     """
     n_keys = keys.count()
     n_bundles = n_parts(n_keys, KEYS_PER_BUNDLE)
@@ -156,7 +155,7 @@ def repeat_for_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
         F.collect_list(F.struct(*keys.columns)).alias("_keys")
     )
     every_bundle = F.explode(F.sequence(F.lit(0), F.lit(n_bundles - 1)))
-    addressed = spread(rows, rows.columns[0], rows.count(), growth=n_keys).withColumn("_bundle", every_bundle)
+    addressed = spread(rows, rows.columns, rows.count() * n_keys).withColumn("_bundle", every_bundle)
     return lookup(addressed, bundles, "_bundle").select(F.inline("_keys"), *rows.columns)
 
 

@@ -21,13 +21,12 @@ def most_tile_tasks(frame: DataFrame) -> int:
     return max(TASKS_PER_SLOT * task_slots(frame), shuffle_partitions(frame))
 
 
-def spread(frame: DataFrame, key: str, n_rows: int, growth: int) -> DataFrame:
-    """Partition ``n_rows`` rows by a unique key ahead of work that turns each into about ``growth`` rows.
+def spread(frame: DataFrame, keys: list[str], n_results: int) -> DataFrame:
+    """Partition by keys without skew, ahead of work that turns the rows into about ``n_results`` rows.
 
     Spark sizes tasks by the bytes that they read, which would leave such work to far too few.
     """
-    n_tasks = count_tiles(frame, n_rows * growth, ROWS_PER_TASK)
-    return frame.repartition(min(n_tasks, most_tile_tasks(frame)), key)
+    return frame.repartition(min(count_tiles(frame, n_results, ROWS_PER_TASK), most_tile_tasks(frame)), *keys)
 
 
 def place_tiles(frame: DataFrame, n_tiles: int) -> DataFrame:

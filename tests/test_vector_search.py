@@ -30,7 +30,8 @@ def awkward_vectors(random: np.random.Generator, count: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize(("tile_vectors", "n_items"), [(100_000, 12_000), (150, 1500), (64, 1500)])
-def test_dense_search_is_exact(spark, tile_vectors, n_items):
+def test_dense_search_is_exact(spark, monkeypatch, tile_vectors, n_items):
+    monkeypatch.setattr("reelrank.operators.item_blocks.ROWS_PER_TASK", 100)
     session = spark.newSession()
     session.conf.set(SETTING_PREFIX + "tile_vectors", tile_vectors)
     random = np.random.default_rng(1)
@@ -91,7 +92,7 @@ def test_sparse_tile_is_exact_however_many_terms_are_pruned(monkeypatch, seed, s
     scores, n_shared = weights[:60] @ weights[60:].T, present[:60].astype(np.int64) @ present[60:].T
     query, _, item = np.array(brute_force(scores, n_shared > 0, item_ids, wanted)).T
     expected = [query, item_ids[item], scores[query, item], n_shared[query, item]]
-    found = sparse_tiles.multiply_tile(pa.Table.from_pylist(lists))
+    found = sparse_tiles.search_tile(pa.Table.from_pylist(lists))
     assert_same_rows(found, pa.table(expected, ["query_id", "item_id", "score", "n_shared"]))
 
 
