@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import cosine, norm, unit_length
-from reelrank.operators.leaders import TIE_MARGIN
+from reelrank.operators.leaders import floor_below
 from reelrank.plans.arrow import list_column, matrix, values, vector_column
 from reelrank.plans.limits import limits, n_parts
 from reelrank.plans.staging import stage
@@ -108,7 +108,7 @@ def other_cells_above_floor(queries: DataFrame, cones: Cones) -> DataFrame:
     """Replace each query's ``cells`` by all others that could hold a score that ties with or beats its ``floor``."""
 
     def choose(batch: pa.RecordBatch) -> pa.Array:
-        open_cells = cones.score_bounds(matrix(batch["vector"])) >= values(batch["floor"])[:, None] - TIE_MARGIN
+        open_cells = cones.score_bounds(matrix(batch["vector"])) >= floor_below(values(batch["floor"]))[:, None]
         np.put_along_axis(open_cells, np.searchsorted(cones.cells, matrix(batch["cells"])), False, axis=1)
         return list_column(cones.cells[np.nonzero(open_cells)[1]], open_cells.sum(axis=1))
 

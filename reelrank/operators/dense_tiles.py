@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelrank.functions.vectors import SCORE_SCALE
-from reelrank.operators.leaders import TIE_MARGIN, leaders
+from reelrank.operators.leaders import floor_below, leaders
 from reelrank.plans.arrow import matrix, values
 
 FIRST_BAND, LATER_BANDS = 2048, 8192
@@ -46,7 +46,7 @@ class _Tile:
         queries, exclusions = rows.filter(rows["excluded_id"].is_null()), rows.filter(rows["excluded_id"].is_valid())
         self.query_ids, self.queries = values(queries["query_id"]), matrix(queries["vector"])
         self.item_ids, self.items = values(items["item_id"]), matrix(items["item_vector"])
-        self.wanted, self.floors = values(queries["k"]), values(queries["floor"]) - TIE_MARGIN
+        self.wanted, self.floors = values(queries["k"]), floor_below(values(queries["floor"]))
         excluding = values(pc.index_in(exclusions["query_id"], queries["query_id"]))
         excluded = values(pc.index_in(exclusions["excluded_id"], items["item_id"]))
         by_query = np.argsort(excluding)
@@ -89,5 +89,5 @@ def _best_stretches(peaks: np.ndarray, wanted: np.ndarray, floors: np.ndarray) -
     kth = np.take_along_axis(np.sort(keys, axis=1), peaks.shape[1] - k, axis=1)
     above, level = keys > kth, keys == kth
     chosen[crowded] = above | (level & (level.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
-    floors[crowded] = kth[:, 0] / SCORE_SCALE - TIE_MARGIN
+    floors[crowded] = floor_below(kth[:, 0] / SCORE_SCALE)
     return chosen, floors

@@ -4,8 +4,10 @@ import numpy as np
 
 from reelrank.functions.vectors import SCORE_SCALE
 
-# A score this far below another may still equal it at six places, and win the tie.
-TIE_MARGIN = 2 / SCORE_SCALE
+
+def floor_below(scores: np.ndarray) -> np.ndarray:
+    """Just under each score: by enough that whatever ties with it at six places, or by float error, lies above."""
+    return scores - 2 / SCORE_SCALE - 1e-12 * np.abs(scores)
 
 
 def leaders(
@@ -20,5 +22,5 @@ def leaders(
     owners = queries[order]
     places_left = wanted[owners] - (np.arange(len(order)) - np.searchsorted(owners, owners))
     floors = np.full(len(wanted), -np.inf)
-    floors[owners[places_left == 1]] = scores[order[places_left == 1]] - TIE_MARGIN
+    floors[owners[places_left == 1]] = floor_below(scores[order[places_left == 1]])
     return order[places_left > 0], floors

@@ -59,6 +59,13 @@ def test_sampling_spares_the_newcomers_and_unmatched_requests_are_reported(spark
     assert_same_rows(answers.skipped, run_sql(unmatched, odd_dir))
 
 
+def test_a_title_that_matches_nothing_costs_no_fit(spark, odd_dir, monkeypatch):
+    monkeypatch.delattr(TrainingSet, "_fit_in_blocks")
+    tables = Tables(spark, odd_dir)
+    answers = favorites.answer_by_ratings(spark, tables.path("movies"), tables.path("ratings"), "no such film")
+    assert answers.recommendations.count() == 0 and answers.skipped.collect() == [(1, "no_match")]
+
+
 def test_requests_without_a_seed_are_reported(spark, odd_dir, caplog):
     tables = Tables(spark, odd_dir)
     answers = content.answer_by_text(spark, tables.path("movies"), tables["requests"])

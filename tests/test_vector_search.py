@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from reelrank.jobs import content, content_sql, serving, serving_sql
-from reelrank.operators import sparse_tiles
+from reelrank.operators import dense_tiles, sparse_tiles
 from reelrank.operators.cones import place_in_cones
 from reelrank.operators.dense_search import best_by_dot_product
 from reelrank.plans.arrow import matrix, vector_column
@@ -53,6 +53,20 @@ def test_dense_search_is_exact(spark, monkeypatch, tile_vectors, n_items):
     assert_same_rows(found, pa.table(expected, ["query_id", "rank", "item_id", "score"]))
 
 
+@pytest.mark.parametrize("magnitude", [1e-4, 1.0, 1e15])
+def test_dense_tile_fills_every_list_whatever_the_size_of_the_scores(magnitude):
+    random = np.random.default_rng(4)
+    queries, items = magnitude * random.normal(size=(200, 3)), magnitude * random.normal(size=(2500, 3))
+    item_ids, wanted = random.permutation(2500), np.full(200, 10, np.int32)
+    rows = {"query_id": range(200), "vector": vector_column(queries), "k": wanted, "floor": np.full(200, -np.inf)}
+    found = dense_tiles.search_tile(
+        pa.table(rows | {"excluded_id": pa.nulls(200, pa.int64())}),
+        pa.table({"item_id": item_ids, "item_vector": vector_column(items)}),
+    )
+    query, _, item = np.array(brute_force(queries @ items.T, np.ones((200, 2500), bool), item_ids, wanted)).T
+    assert_same_rows(found.select(["query_id", "item_id"]), pa.table({"query_id": query, "item_id": item_ids[item]}))
+
+
 def test_cone_bounds_hold_for_every_item_and_rule_most_cells_out(spark):
     session = spark.newSession()
     session.conf.set(SETTING_PREFIX + "tile_vectors", 640)
