@@ -40,6 +40,18 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark):
     assert total > 1000 > 3 * in_busiest_task
 
 
+def test_copies_of_one_row_are_split_by_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set(SETTING_PREFIX + "broadcast_bytes", 0)
+    session.conf.set(SETTING_PREFIX + "group_rows", 1000)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    copies = session.range(400_000, numPartitions=8).select(F.greatest(100 - F.col("id"), F.lit(0)).alias("key"))
+    joined = lookup(copies, session.range(200).toDF("key"), "key", "left")
+    total, in_busiest_task = joined.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert total == 400_000 > 3 * in_busiest_task
+
+
 def test_many_to_many_join_with_a_key_that_is_hot_on_both_sides(either_spark):
     left, right = skewed(either_spark, 600), skewed(either_spark, 300).withColumnRenamed("id", "other")
     assert_same_rows(join_many_to_many(left, right, "key"), left.join(right, "key"))
