@@ -11,7 +11,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.sources.tables import SCHEMAS
 
@@ -27,15 +28,26 @@ ARROW_TYPES = {
 
 def data_dir(scale: str) -> str:
     """The folder of sample tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def _arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    columns = dict(column.split() for column in schema.split(", "))
+    types = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
+    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], types)
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame that needs no Python workers to be read."""
+    return spark.createDataFrame(_arrow_table(rows, schema))
+
+
 def write_rows(path: Path, name: str, rows: list[tuple]) -> None:
     """Write rows of one of the known tables as a Parquet file."""
-    columns = dict(column.split() for column in SCHEMAS[name].split(", "))
-    schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in columns.items()})
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema), path)
+    pq.write_table(_arrow_table(rows, SCHEMAS[name]), path)
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
@@ -45,15 +57,15 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def run_sql(statement: str, folder: str) -> pa.Table:
+def run_sql(statement: str, folder: str, **further_tables: pa.Table) -> pa.Table:
     """Run a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
+        for name, table in further_tables.items():
+            connection.register(name, table)
         connection.execute("SET memory_limit = '3GB'")
         connection.execute("SET temp_directory = ''")
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(statement))
 
 
@@ -108,3 +120,10 @@ def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run ``frame``, in a session without adaptive execution, and count the rows that its scans deliver."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size()))
