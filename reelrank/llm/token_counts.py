@@ -6,6 +6,8 @@ no pair has a rank. The count is the number of bytes less the number of merges,
 
 import json
 import os
+import sys
+from functools import cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -14,6 +16,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from reelrank.llm.corpus import text_or_empty
 from reelrank.llm.text_arrays import map_texts
@@ -32,7 +36,8 @@ class TokenCounter(dict):
     As a mapping, it gives the count of a piece, and remembers a bounded number of them.
     """
 
-    def __init__(self, merges: list[tuple[bytes, bytes]], whole_tokens: list[str], add_prefix_space: bool):
+    def __init__(self, merges: list[tuple[bytes, bytes]], whole_tokens: list[str], add_prefix_space: bool, too_new: str):
+        self._too_new, self._as_symbols = frozenset(too_new), dict.fromkeys(map(ord, too_new), "#")
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
         longest_first = sorted(whole_tokens, key=len, reverse=True)
         self._whole_token = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
@@ -46,9 +51,14 @@ class TokenCounter(dict):
         for part in filter(None, parts):
             if self._add_prefix_space and not part.startswith(" "):
                 part = " " + part
-            total += sum(map(self.__getitem__, self._piece.findall(part)))
+            total += sum(map(self.__getitem__, self._pieces(part)))
         return total
 
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or self._too_new.isdisjoint(text):
+            return self._piece.findall(text)
+        return [text[found.start() : found.end()] for found in self._piece.finditer(text.translate(self._as_symbols))]
+
     def __missing__(self, piece: str) -> int:
         data = piece.encode()
         count = len(data) - self._count_merges(data)
@@ -84,6 +94,13 @@ class TokenCounter(dict):
         return n_merges
 
 
+@cache
+def _too_new_characters() -> str:
+    """The letters and digits that are newer than the Unicode tables of ``tokenizers``, which takes them for symbols."""
+    known_here = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(sys.maxunicode + 1)))))
+    return Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known_here)
+
+
 def read_tokenizer(path: str | os.PathLike) -> dict:
     """The arguments of ``TokenCounter``, from a ``tokenizer.json`` on this machine. Other kinds of file are refused."""
     file = json.loads(Path(path).read_text(encoding="utf-8"))
@@ -103,6 +120,7 @@ def read_tokenizer(path: str | os.PathLike) -> dict:
         "merges": [tuple(symbol.translate(as_latin1).encode("latin-1") for symbol in pair) for pair in pairs],
         "whole_tokens": [token["content"] for token in added],
         "add_prefix_space": splitter.get("add_prefix_space", False),
+        "too_new": _too_new_characters(),
     }
 
 
