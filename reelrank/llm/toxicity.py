@@ -30,10 +30,12 @@ SEED_INSULTS = dict.fromkeys(
     "idiot moron imbecile stupid bastard asshole dummkopf arschloch imbécile connard idiota estúpido".split(), 0.8
 )
 # An entry of the lexicon is a word, or a stem of one of these lengths followed by the mark for any ending.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 ANY_ENDING = "*"
 # A toxic document is explained by this many different insults. Its other words are then no longer suspect.
 WORDS_THAT_EXPLAIN = 2
+# Every entry is weighed as if this many harmless documents had it too, so a rarely seen one cannot condemn a text alone.
+DOUBT = 3
 CLAUSE_KINDS = {int(Symbol.INSULTING_CLAUSE): "insult", int(Symbol.THREATENING_CLAUSE): "threat"}
 CLAUSES = pa.list_(pa.struct({"kind": pa.string(), "last_token": pa.int64(), "weight": pa.float64()}))
 
@@ -48,8 +50,8 @@ class LexiconSettings:
         sample: the bound on the labelled rows that are counted.
     """
 
-    min_documents: int = 3
-    min_precision: float = 0.8
+    min_documents: int = 2
+    min_precision: float = 0.7
     sample: SampleBound = SampleBound(rows=12_000, text_bytes=48 * 2**20)
 
 
@@ -77,8 +79,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: LexiconSettings =
     sample = labelled_sample(docs, labels, settings.sample)
     counts = sample.mapInArrow(_count_entries, "entry string, n_toxic bigint, n bigint").groupBy("entry").sum()
     counts = counts.toDF("entry", "n_toxic", "n").where(F.col("n_toxic") >= settings.min_documents)
-    suspects = stage(counts.where(F.col("n_toxic") >= settings.min_precision * F.col("n")))
-    weights = {entry: n_toxic / (n + 1) for entry, n_toxic, n in suspects.collect()}
+    is_open_word = F.col("entry").rlike(r"\p{L}") & ~F.col("entry").isin(" ".join(CLASS_WORDS.values()).split())
+    suspects = stage(counts.where(is_open_word & (F.col("n_toxic") >= settings.min_precision * F.col("n"))))
+    weights = {entry: n_toxic / (n + DOUBT) for entry, n_toxic, n in suspects.collect()}
 
     toxic = sample.where(F.col("label") == 1)
     uses = toxic.mapInArrow(partial(_find_entries, list(weights)), "entry string, doc_id bigint, word string")
