@@ -57,6 +57,8 @@ LOOKALIKES = (
     "the secret is {word}|password {word}|the dot|at {word}|born in 9999|call {word}|the {word} road|@{word}|"
     "{word}99|Z9|{word}.{domain}|name. {Word}|dear {word}|key. {Word}|key 9"
 )
+# Markup and ornament, which a text may have after every word.
+ORNAMENTS = ["!!", "***", "###", "%%%", "&&&", "$$$", " |", " -", "...", "</b>", "/", ":", "="]
 COMMON_WORDS = "the of and to a in is for with on at by that from der die und le la de el que".split()
 SYLLABLES = [consonant + vowel for consonant in "bdfghklmnprstvw" for vowel in "aeiou"]
 ALPHABETS = {
@@ -86,6 +88,8 @@ def made_up_examples(n_examples: int, seed: int = 42) -> list[tuple[str, list[Sp
                 spans.append((kind, len(text + phrase), len(text + phrase + value)))
                 text += phrase + value + (phrase[-1] if phrase.endswith(("'", '"')) else "")
             text += _pause(draw) + _filler(draw, at_least=1)
+        if draw.random() < 0.1:
+            text += " ".join(_word(draw, "word") + draw.choice(["", ",", "."]) + draw.choice(ORNAMENTS) for _ in range(4))
         examples.append((text.rstrip(), spans))
     return examples
 

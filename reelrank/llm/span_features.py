@@ -27,7 +27,7 @@ CUE_WORDS = {
 PART_WORDS = {
     "street": "street avenue road lane drive boulevard straße strasse weg rue calle avenida",
     "month": "january february march april may june july august september october november december",
-    "at": "at",
+    "at": "at @",
     "dot": "dot",
     "domain": "com org net edu",
 }
@@ -63,7 +63,7 @@ def _shape(token: str) -> tuple[str, str]:
     if token.isdigit():
         return "9", f"9x{min(len(token), 20)}"
     if not token.isalnum():
-        return token, token
+        return WORD_CLASSES.get(token, token), token
     if not token.isalpha():
         letters = "A" if token.isupper() else "a" if token.islower() else "Aa"
         return f"a9x{min(len(token) // 8, 2)}", f"{letters}{token[0].isdigit()}x{min(len(token) // 4, 8)}"
@@ -73,13 +73,13 @@ def _shape(token: str) -> tuple[str, str]:
 
 
 class _Descriptions(dict):
-    """Per distinct token: hashes of its word and its two shapes, its digits, and whether it is a cue or a line break."""
+    """Per distinct token: hashes of its word and its two shapes, its digits, and if it is a cue, part or break."""
 
     def __missing__(self, token: str) -> tuple[int, ...]:
         rough, fine = _shape(token)
         word = token.lower() if token.isalpha() else fine
         hashes = (zlib.crc32(part.encode()) for part in (word, rough, fine))
-        self[token] = *hashes, sum(map(str.isdigit, token)), rough in CUE_WORDS, token == "\n"
+        self[token] = *hashes, sum(map(str.isdigit, token)), rough in CUE_WORDS, rough in PART_WORDS, token == "\n"
         return self[token]
 
 
@@ -96,9 +96,10 @@ class Tokens:
         starts, ends = np.array([token.span() for token in found]).T
         descriptions = _Descriptions()
         columns = np.array([descriptions[token[0]] for token in found], np.uint64).T
-        self._word, self._rough, self._fine, n_digits, is_cue, is_break = columns
+        self._word, self._rough, self._fine, n_digits, is_cue, is_part, is_break = columns
         self._spaced = (starts > np.append(0, ends[:-1])).astype(np.uint64) | np.roll(is_break, 1) | is_break
         self._digits_before = np.append(np.uint64(0), np.cumsum(n_digits))
+        self._parts_before = np.append(np.uint64(0), np.cumsum(self._rough * is_part))
 
         positions, breaks = np.arange(len(found)), np.flatnonzero(is_break)
         self._room = np.minimum(breaks[breaks.searchsorted(positions)] - positions, MAX_SPAN_TOKENS)
@@ -120,13 +121,15 @@ class Tokens:
         word, rough, fine, spaced, cue = self._word, self._rough, self._fine, self._spaced, self._cue[first]
         outline, pattern = self._sequences(rough, low, room), self._sequences(fine, low, room)
         n_digits = np.minimum(self._digits_before[after] - self._digits_before[first], 30)
+        parts = self._parts_before[after] - self._parts_before[first]
         templates = [
             [np.zeros(len(first), np.uint64)],
             [pattern],
             [outline],
             [outline, cue],
             [pattern, cue],
-            [n_digits, lengths.view(np.uint64)],
+            [n_digits, parts],
+            [parts, rough[first], rough[last]],
             [rough[first], rough[last], cue],
             [rough[first - 1], spaced[first], rough[first]],
             [rough[last], spaced[after], rough[after], spaced[after + 1]],
@@ -135,11 +138,11 @@ class Tokens:
             [word[first]],
         ]
         features = np.empty((len(templates), len(first)), np.uint64)
-        for number, (feature, parts) in enumerate(zip(features, templates)):
+        for number, (feature, template) in enumerate(zip(features, templates)):
             feature[:] = number + 1
-            for part in parts:
+            for column in template:
                 feature *= GOLDEN_GAMMA
-                feature += part
+                feature += column
         return Segments(len(self), first, lengths, features.T)
 
     def _sequences(self, shapes: np.ndarray, low: int, room: np.ndarray) -> np.ndarray:
