@@ -58,10 +58,10 @@ class LeakSettings:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word)`` for each item of ``benchmark`` that a row of ``docs`` holds.
 
-    Words are runs of letters and digits, compared without case. ``first_word`` counts from 0 and places the best
-    window, the earliest among equals. Null and empty texts match nothing, on either side. Null ids are passed through,
-    repeated documents each get their rows, and items that share an id are reported once. Texts of any length are read
-    whole, other columns are ignored, and an empty table on either side gives no rows.
+    Words are runs of letters and digits, compared without case. ``first_word`` counts from 0 and is where the shared
+    text begins in the best window, the earliest among equals. Null and empty texts match nothing, on either side. Null
+    ids are passed through, repeated documents each get their rows, and items that share an id are reported once. Texts
+    of any length are read whole, other columns are ignored, and an empty table on either side gives no rows.
     """
     return _leaks(docs, benchmark, settings).select("key.doc_id", F.inline("leaks"))
 
@@ -133,11 +133,11 @@ class _Shard:
     def __call__(self, texts: pa.Array) -> dict:
         words, n_words = _word_hashes(texts)
         starts, best = run_starts(n_words), [{} for _ in n_words]
-        for text, first_word, item in sorted(set(self._candidates(words, n_words))):
-            similarity = self._similarity(words[starts[text] : starts[text] + n_words[text]], first_word, item)
+        for text, begin, item in sorted(set(self._candidates(words, n_words))):
+            similarity, first_word = self._verify(words[starts[text] : starts[text] + n_words[text]], begin, item)
             item_id = self.ids[item]
             if similarity >= self.settings.min_similarity and similarity > best[text].get(item_id, (None, 0))[1]:
-                best[text][item_id] = (item_id, similarity, max(first_word, 0))
+                best[text][item_id] = (item_id, similarity, first_word)
         return {"leaks": pa.array([list(found.values()) for found in best], LEAKS)}
 
     def _build_indexes(self) -> None:
@@ -167,15 +167,19 @@ class _Shard:
                     if first + size < n_words[text]:
                         yield text, first - offset, item
 
-    def _similarity(self, text: np.ndarray, first_word: int, item: int) -> float:
-        """The share of the item's shingle weight in the window, which is widened by an eighth for inserted words."""
+    def _verify(self, text: np.ndarray, begin: int, item: int) -> tuple[float, int | None]:
+        """The share of the item's shingle weight in a window, and the word at which the first shared shingle starts.
+
+        The window is widened by an eighth on each side, to allow for inserted words.
+        """
         length = len(self.words[item])
-        window = text[max(first_word - length // 8, 0) : first_word + length + length // 8]
-        wanted, found = self._shingles(self.words[item]), self._shingles(window)
-        return round(self._weight(wanted & found) / self._weight(wanted), 12)
+        low, high = max(begin - length // 8, 0), begin + length + length // 8
+        wanted, found = set(self._shingles(self.words[item])), self._shingles(text[low:high])
+        first_word = next((word for word, shingle in enumerate(found, low) if shingle in wanted), None)
+        return round(self._weight(wanted.intersection(found)) / self._weight(wanted), 12), first_word
 
-    def _shingles(self, words: np.ndarray) -> set[int]:
-        return set(gram_hashes(words, self.settings.shingle_words).view(np.int64).tolist())
+    def _shingles(self, words: np.ndarray) -> list[int]:
+        return gram_hashes(words, self.settings.shingle_words).view(np.int64).tolist()
 
     def _weight(self, shingles: set[int]) -> float:
         return math.fsum(math.log1p(self.n_items / self.common_shingles.get(shingle, 1)) for shingle in shingles)
