@@ -45,7 +45,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
     archive = Archive(spark, output_dir or scratch_path(spark))
     records = archive.read_records(archive.write(read_table(spark, data_dir, "pages")))
     payload_bytes = F.coalesce(F.length("payload"), "payload_bytes").alias("payload_bytes")
-    return records.select("page_id", payload_bytes, "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", payload_bytes, "payload_digest", "record_type", "refers_to")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
