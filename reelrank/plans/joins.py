@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, StringType, StructType
 
 from reelrank.plans.limits import limits, n_parts
-from reelrank.plans.staging import stage, stage_and_count
+from reelrank.plans.staging import stage
 from reelrank.plans.tiles import spread
 
 # Keys beyond the heaviest 10,000 hold under 0.01% of the rows each, which adaptive execution evens out.
 MAX_SALTED_KEYS = 10_000
 SAMPLED_ROWS_PER_LANE = 100
 KEYS_PER_BUNDLE = 1024
+MAX_PUSHED_KEYS = 256
 
 Keys = str | Sequence[str]
 
@@ -33,14 +35,17 @@ def _extra_bytes(value: str, data_type: DataType) -> str:
     return "0"
 
 
+def _row_bytes(frame: DataFrame) -> Column:
+    return F.expr(" + ".join(f"16L + {_extra_bytes(f'`{field.name}`', field.dataType)}" for field in frame.schema))
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure ``frame`` and say whether it is small enough to copy to every executor.
 
     The optimizer's own estimate comes from compressed file sizes and ignores ``explode``, so it proves nothing.
     """
-    row_bytes = " + ".join(f"16L + {_extra_bytes(f'`{field.name}`', field.dataType)}" for field in frame.schema)
-    [(total,)] = frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return total <= limits(frame).broadcast_bytes
+    [(total,)] = frame.select(F.sum(_row_bytes(frame))).collect()
+    return (total or 0) <= limits(frame).broadcast_bytes
 
 
 def bucket(n_buckets: Column | int, *columns: Column | str) -> Column:
@@ -52,23 +57,56 @@ def _key_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hashes of the keys that are too large for one task, each with the lanes it needs; None without any.
+@dataclass(frozen=True)
+class _KeyProfile:
+    """What a join needs to know about the keys of its larger side.
+
+    Attributes:
+        fits_broadcast: whether the keys of all rows together are small enough to copy to every executor.
+        hot: the hashes of the keys that are too large for one task, each with the lanes it needs; None without any.
+    """
+
+    fits_broadcast: bool
+    hot: DataFrame | None
+
+
+def _profile_keys(rows: DataFrame, *key_lists: list[str]) -> list[_KeyProfile]:
+    """Profile the keys of several joins in one scan.
 
-    They are estimated from a sample, which affects only the balance of a join and never its result.
+    Sizes cover all rows. Hot keys are estimated from a sample, which affects the balance of a join but not its result.
     """
-    group_rows = limits(rows).group_rows
-    fraction = min(1.0, SAMPLED_ROWS_PER_LANE / group_rows)
-    hot, n_hot = stage_and_count(
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / (fraction * group_rows)).cast("int").alias("_n_lanes"))
-        .where(F.col("_n_lanes") > 1)
-        .orderBy(F.desc("_n_lanes"))
-        .limit(MAX_SALTED_KEYS)
+    bounds = limits(rows)
+    fraction = min(1.0, SAMPLED_ROWS_PER_LANE / bounds.group_rows)
+
+    def entry(keys: list[str]) -> Column:
+        sampled_key = F.when(F.col("_sampled"), F.xxhash64(*keys))
+        return F.struct(sampled_key.alias("_key"), _row_bytes(rows.select(*keys)).alias("size"))
+
+    n_lanes = F.ceil(F.count("_key") / (fraction * bounds.group_rows)).cast("int")
+    counts = stage(
+        rows.withColumn("_sampled", F.rand(0) < fraction)
+        .select(F.posexplode(F.array(*map(entry, key_lists))).alias("number", "entry"))
+        .select("number", "entry.*")
+        .groupBy("number", "_key")
+        .agg(n_lanes.alias("_n_lanes"), F.sum("size").alias("size"))
     )
-    return hot if n_hot else None
+    per_join = counts.groupBy("number").agg(F.sum("size"), F.max("_n_lanes"))
+    totals = {number: figures for number, *figures in per_join.collect()}
+
+    def profile(number: int) -> _KeyProfile:
+        size, most_lanes = totals.get(number, (0, 0))
+        hot = counts.where((F.col("number") == number) & (F.col("_n_lanes") > 1)).select("_key", "_n_lanes")
+        heaviest = stage(hot.orderBy(F.desc("_n_lanes")).limit(MAX_SALTED_KEYS)) if most_lanes > 1 else None
+        return _KeyProfile(size <= bounds.broadcast_bytes, heaviest)
+
+    return [profile(number) for number in range(len(key_lists))]
+
+
+def _is_exact(data_type: DataType) -> bool:
+    """Whether values are made of ids and texts only."""
+    if isinstance(data_type, StructType):
+        return all(_is_exact(part.dataType) for part in data_type)
+    return isinstance(data_type, IntegralType | StringType)
 
 
 def _salt(
@@ -89,7 +127,7 @@ def _salt(
 
     n_lanes = F.coalesce("_n_lanes", F.lit(1))
     every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
-    ids = [field.name for field in spread.schema if isinstance(field.dataType, IntegralType | StringType)]
+    ids = [field.name for field in spread.schema if _is_exact(field.dataType)]
     return with_lane(spread, bucket(n_lanes, *keys, *ids)), with_lane(copied, every_lane), [*keys, lane]
 
 
@@ -117,30 +155,52 @@ def lookup_all(
     costly: bool = False,
     reused: bool = False,
 ) -> DataFrame:
-    """``lookup`` in several ``(table, keys)`` in turn. Only ``rows`` is examined, so no join is computed twice."""
+    """``lookup`` in several ``(table, keys)`` in turn. One scan of ``rows`` at most plans all the joins."""
     is_small = [fits_broadcast(table) for table, _ in tables]
     if costly and not all(is_small):
         rows = stage(rows)
-    joined = rows
+    shuffled_keys = [_key_list(on) for (_, on), small in zip(tables, is_small) if not small]
+    joined, profiles = rows, iter(_profile_keys(rows, *shuffled_keys) if shuffled_keys else [])
     for (table, on), small in zip(tables, is_small):
         keys = _key_list(on)
         if small:
             joined = joined.join(F.broadcast(table), keys, how)
             continue
-        if fits_broadcast(rows.select(*keys)):
+        profile = next(profiles)
+        if profile.fits_broadcast:
             table = table.join(F.broadcast(rows.select(*keys)), keys, "left_semi")
-        joined, table, keys = _salt(joined, table, keys, _hot_keys(rows, keys), "_lane")
+        joined, table, keys = _salt(joined, table, keys, profile.hot, "_lane")
         joined = joined.join(table.hint("merge"), keys, how).drop("_lane")
     return stage(joined) if reused and not all(is_small) else joined
 
 
+def clustered(frame: DataFrame, key: str) -> DataFrame:
+    """Stage ``frame`` in the order of ``key``, so that ``narrowed`` can skip all but a few of its files and pages."""
+    return stage(frame.repartitionByRange(key).sortWithinPartitions(key))
+
+
+def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows of ``table`` whose ``key`` occurs in ``wanted``, which is cheap to read.
+
+    If ``wanted`` has few rows, its keys are pushed into the scan. A Parquet table that is sorted by the key is then
+    read only where they lie.
+    """
+    values = [value for (value,) in wanted.select(key).take(MAX_PUSHED_KEYS + 1)]
+    return table.where(F.col(key).isin(set(values))) if len(values) <= MAX_PUSHED_KEYS else table
+
+
+def matching(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``table`` that agree with a row of ``wanted``, ``narrowed`` by the first of its columns."""
+    return lookup(narrowed(table, wanted, wanted.columns[0]), wanted, wanted.columns, "left_semi")
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """An inner join in which a key may be hot on either side. Both sides should be cheap to read."""
     keys = _key_list(on)
     if fits_broadcast(right):
         return left.join(F.broadcast(right), keys)
-    left, right, keys = _salt(left, right, keys, _hot_keys(left, keys), "_left_lane")
-    right, left, keys = _salt(right, left, keys, _hot_keys(right, keys), "_right_lane")
+    left, right, keys = _salt(left, right, keys, _profile_keys(left, keys)[0].hot, "_left_lane")
+    right, left, keys = _salt(right, left, keys, _profile_keys(right, keys)[0].hot, "_right_lane")
     return left.join(right.hint("merge"), keys).drop("_left_lane", "_right_lane")
 
 
@@ -149,14 +209,19 @@ def repeat_for_each(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     The keys travel in bundles of bounded size, and the copies are made where the rows are, after any shuffle.
     """
+    addressed, bundles, _ = address_to_bundles(rows, keys)
+    return lookup(addressed, bundles, "_bundle").select(F.inline("_keys"), *rows.columns)
+
+
+def address_to_bundles(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+    """``rows`` once per ``_bundle``, the bundles as ``(_bundle, _keys)``, and the expression for a key's bundle."""
     n_keys = keys.count()
     n_bundles = n_parts(n_keys, KEYS_PER_BUNDLE)
-    bundles = keys.groupBy(bucket(n_bundles, *keys.columns).alias("_bundle")).agg(
-        F.collect_list(F.struct(*keys.columns)).alias("_keys")
-    )
+    bundle_of_key = bucket(n_bundles, *keys.columns).alias("_bundle")
+    bundles = keys.groupBy(bundle_of_key).agg(F.collect_list(F.struct(*keys.columns)).alias("_keys"))
     every_bundle = F.explode(F.sequence(F.lit(0), F.lit(n_bundles - 1)))
-    addressed = spread(rows, rows.columns, rows.count() * n_keys).withColumn("_bundle", every_bundle)
-    return lookup(addressed, bundles, "_bundle").select(F.inline("_keys"), *rows.columns)
+    addressed = spread(rows.withColumn("_bundle", every_bundle), [*rows.columns, "_bundle"], rows.count() * n_keys)
+    return addressed, bundles, bundle_of_key
 
 
 def side_by_side(*summaries: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ SETTING_PREFIX = "spark.reelrank."
 class Limits:
     """Size thresholds, each overridden by the Spark setting ``spark.reelrank.<name>``.
 
-    They choose between plans and never cut results short.
+    They choose between plans that give the same exact results. For an approximate search, ``tile_vectors`` also
+    shapes the index, and so which entries are missed.
 
     Attributes:
         broadcast_bytes: the largest measured table that is copied to every executor.
@@ -20,7 +21,7 @@ class Limits:
         few_queries: the most search texts or seeds that are answered by a plain scan, without an index.
     """
 
-    broadcast_bytes: int = 64 * 2**20
+    broadcast_bytes: int = 32 * 2**20
     group_rows: int = 500_000
     tile_vectors: int = 131_072
     few_queries: int = 256

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.plans.joins import lookup
+from reelrank.plans.joins import lookup, matching
 from reelrank.plans.staging import scratch_path, stage, write_table
 from reelrank.sources import filesystem
 
@@ -98,10 +98,11 @@ class Store:
     def read_matching(self, name: str, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
         """The rows of a keyed table that agree with a row of ``wanted``, which has some or all of the key columns.
 
-        The table is only scanned, not shuffled, as long as ``wanted`` is small.
+        The table is not shuffled as long as ``wanted`` is small. For a few keys, only the pages that hold them are
+        read.
         """
         versions = self._since_snapshot(name)
-        return _newest(versions, keys, lambda rows: lookup(rows, wanted, wanted.columns, "left_semi"))
+        return _newest(versions, keys, lambda rows: matching(rows, wanted))
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ class Commit:
         """Insert or replace rows of a keyed table. Keys must be unique and not null."""
         if self.version > 0 and self.version % SNAPSHOT_INTERVAL == 0:
             rows = _overlay(self.store.read_keyed(name, keys), stage(rows), keys)
-        self.write(name, rows)
+        self.write(name, rows.sortWithinPartitions(*keys))
 
 
 def _newest(
