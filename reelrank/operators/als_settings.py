@@ -15,6 +15,8 @@ class AlsSettings:
         confidence: None to fit the ratings themselves. A number to fit who watched what instead, as in Hu et al.,
             "Collaborative Filtering for Implicit Feedback Datasets" (2008): a pair with a positive rating then
             weighs ``1 + confidence * rating`` times as much as an absent one.
+        n_blocks: the number of tasks among which Spark ML divides the users, and the movies. Allow one per four million
+            ratings. It also seeds the starting vectors, so it is never derived from the data or the cluster.
     """
 
     n_factors: int = 20
@@ -22,7 +24,8 @@ class AlsSettings:
     reg_param: float = 0.05
     seed: int = 42
     confidence: float | None = None
+    n_blocks: int = 4
 
     def __post_init__(self) -> None:
-        if self.n_factors < 1 or self.n_iterations < 1 or self.reg_param <= 0:
-            raise ValueError(f"Factors, iterations and regularization must all be positive: {self}.")
+        if min(self.n_factors, self.n_iterations, self.n_blocks) < 1 or self.reg_param <= 0:
+            raise ValueError(f"Factors, iterations, blocks and regularization must all be positive: {self}.")

@@ -6,22 +6,32 @@ from math import cos, sin
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.jobs import evaluation, evaluation_sql, model_selection, model_selection_sql, training
-from reelrank.jobs.common_sql import SPLITS, USABLE
+from reelrank.jobs.common_sql import EVENTS, SPLITS, USABLE
 from reelrank.operators.accuracy import evaluate
 from reelrank.operators.als import TrainingSet
 from reelrank.operators.als_settings import AlsSettings
 from reelrank.operators.alternating import AlternatingSolver
-from reelrank.operators.factor_model import FactorModel
-from reelrank.operators.ratings import mean_rating, split_name, usable
+from reelrank.operators.factor_model import FactorModel, elements
+from reelrank.operators.ratings import split_name, usable
 from reelrank.operators.tuning import Grid, tune
 from reelrank.sources.store import Store
 from reelrank.sources.tables import Tables
 from tests.support import assert_same_rows, run_sql, sql_rows, write_tables
 
 QUICK = AlsSettings(n_factors=4, n_iterations=4)
+TEST_BASELINE = f"""
+    WITH {SPLITS}, train AS (FROM splits WHERE split = 'train')
+    SELECT sqrt(avg((rating - (SELECT avg(rating) FROM train)) ^ 2)) FROM splits
+    WHERE split = 'test' AND user_id IN (SELECT user_id FROM train) AND movie_id IN (SELECT movie_id FROM train)"""
+BASELINE_WHERE_BOTH_MODELS_SCORE = f"""
+    WITH {USABLE}, {EVENTS}
+    SELECT count(*), sqrt(avg((rating - (SELECT avg(rating) FROM usable)) ^ 2)) FROM events
+    WHERE user_id IN (SELECT user_id FROM usable SEMI JOIN user_factors USING (user_id))
+      AND movie_id IN (SELECT movie_id FROM usable SEMI JOIN movie_factors USING (movie_id))"""
 
 
 @pytest.fixture(scope="module")
@@ -54,21 +64,33 @@ def test_reloaded_model_predicts_what_the_fitted_vectors_do_and_fits_well(spark,
     assert np.sqrt(np.mean((predictions - ratings) ** 2)) < 0.6 * ratings.std()
 
 
-def test_ratings_too_skewed_for_blocks_go_to_the_tile_solver(splitting_spark, odd_dir, monkeypatch):
-    monkeypatch.delattr(TrainingSet, "_fit_in_blocks")
-    ratings = usable(Tables(splitting_spark, odd_dir)["ratings"])
-    accuracy = evaluate(TrainingSet.of(ratings).fit(replace(QUICK, n_iterations=3)), ratings, mean_rating(ratings))
-    assert accuracy.n_dropped == 0 and accuracy.rmse < accuracy.baseline_rmse
+def test_the_model_does_not_depend_on_the_cluster_or_its_limits(spark, splitting_spark, odd_dir, monkeypatch, caplog):
+    def fit(session, n_slots: int) -> DataFrame:
+        monkeypatch.setattr(type(session.sparkContext), "defaultParallelism", n_slots)
+        ratings = usable(Tables(session, odd_dir)["ratings"]).repartition(n_slots)
+        return elements(TrainingSet.of(ratings).fit(QUICK).stacked())
 
+    on_few_slots = fit(spark, 2)
+    assert not caplog.text
+    assert_same_rows(fit(splitting_spark, 5), on_few_slots, tolerance=1e-5)
+    assert "One movie has" in caplog.text and "call for n_blocks" in caplog.text
 
-def test_more_ids_than_blocks_can_number_are_fitted_as_well_by_the_tile_solver(spark, planted_dir, monkeypatch):
-    monkeypatch.delattr(TrainingSet, "_fit_in_blocks")
+
+def test_more_ids_than_blocks_can_number_are_refused_but_suit_the_step_solver(spark, planted_dir, monkeypatch):
     monkeypatch.setattr("reelrank.operators.als.LARGEST_INDEX", 100)
     ratings = usable(Tables(spark, planted_dir)["ratings"])
-    model = TrainingSet.of(ratings.where(split_name() != "test")).fit(replace(QUICK, reg_param=0.01))
+    with pytest.raises(ValueError, match="AlternatingSolver"):
+        TrainingSet.of(ratings)
+    with AlternatingSolver(ratings.where(split_name() != "test"), replace(QUICK, reg_param=0.01)) as solver:
+        model = solver.run(solver.start_at_random(), Store(spark))
     assert evaluate(model, ratings.where(split_name() == "test")).rmse < 0.1
 
 
+def test_the_tuned_model_beats_the_mean_by_a_tenth(spark, small_dir):
+    [winner] = model_selection.tune_and_test(spark, small_dir).where("is_best").collect()
+    assert winner.test_rmse < 0.9 * sql_rows(TEST_BASELINE, small_dir)[0][0]
+
+
 def test_tuning_finds_the_planted_rank_and_hands_back_the_winner(spark, planted_dir, tmp_path):
     grid = Grid(factor_counts=[1, 4], reg_params=[0.01, 0.5])
     trials = model_selection.tune_and_test(spark, planted_dir, str(tmp_path), grid, weights=[3, 1, 1]).collect()
@@ -114,6 +136,7 @@ def test_larger_samples_reach_more_and_err_less(spark, small_dir):
     assert_same_rows(curve.drop("rmse"), run_sql(model_selection_sql.SAMPLE_REACH, small_dir))
     errors = dict(curve.select("fraction", "rmse").collect())
     assert errors[1.0] < errors[0.5] < errors[0.1]
+    assert errors[1.0] < sql_rows(TEST_BASELINE, small_dir)[0][0]
 
 
 def test_an_empty_sample_scores_nothing(spark, odd_dir):
@@ -122,9 +145,9 @@ def test_an_empty_sample_scores_nothing(spark, odd_dir):
 
 
 def test_loss_never_rises_and_validation_ends_below_the_mean(spark, small_dir):
-    trace = model_selection.als_convergence(spark, small_dir, AlsSettings(n_iterations=8)).collect()
+    trace = model_selection.als_convergence(spark, small_dir).collect()
     [(n_train, n_validation, _, baseline)] = sql_rows(model_selection_sql.SPLIT_SIZES, small_dir)
-    assert [row[:3] for row in trace] == [(iteration, n_train, n_validation) for iteration in range(1, 9)]
+    assert [row[:3] for row in trace] == [(iteration, n_train, n_validation) for iteration in range(1, 21)]
     assert all(later.loss <= earlier.loss for earlier, later in pairwise(trace))
     assert trace[-1].validation_rmse < baseline
 
@@ -166,4 +189,6 @@ def test_only_a_better_model_is_promoted(spark, small_dir, tmp_path):
 
     sound = training.retrain_and_promote(spark, small_dir, store.path).first()
     assert sound.promoted and sound.stored_rmse == pytest.approx(crippled.stored_rmse)
+    [(n_scored, baseline)] = sql_rows(BASELINE_WHERE_BOTH_MODELS_SCORE, small_dir)
+    assert sound.n_scored == n_scored and sound.new_rmse < baseline
     assert FactorModel.load(store).stacked().select(F.size("features")).distinct().collect() == [(20,)]
