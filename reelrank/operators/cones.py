@@ -59,7 +59,7 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 def place_in_cones(items: DataFrame, n_items: int, size: int) -> tuple[DataFrame, Cones]:
     """Add a ``cell`` to ``(item_id, vector)``. A sample chooses the cells; their shapes cover every item."""
-    n_cells = min(MAX_CELLS, n_parts(n_items * CELLS_PER_TILE, limits(items).tile_vectors))
+    n_cells = min(MAX_CELLS, max(isqrt(n_items) // 2, n_parts(n_items * CELLS_PER_TILE, limits(items).tile_vectors)))
     described = items.withColumns(
         {"length": norm("vector", size), "features": array_to_vector(unit_length("vector", size))}
     )

@@ -42,8 +42,8 @@ def best_by_dot_product(
 ) -> DataFrame:
     """``(query_id, rank, item_id, score)``: higher scores first, ties to the lower id. Scores are always true.
 
-    While one side fits a tile, it is copied to the blocks of the other, and the work is linear. Beyond that,
-    items are indexed by cones and a query visits only the cells that can matter to it.
+    Items are indexed by cones, and a query visits only the cells that can matter to it. Exact lists do without the
+    index while one side fits a tile: that side is copied to the blocks of the other, with the same result.
 
     Args:
         queries: ``(query_id, vector, k)``.
@@ -93,7 +93,8 @@ class _Search:
         Ties go to the lower id, so a query gets past the first members of a group only by excluding them. The few
         queries that exclude that many search the remaining members separately.
         """
-        if min(queries.count, items.count) <= self.tile_vectors:
+        smaller_side = min(queries.count, items.count)
+        if smaller_side == 0 or (self.recall is None and smaller_side <= self.tile_vectors):
             return self._scan(queries, items)
         n_spare = min(SPARE_COPIES, n_parts(self.tile_vectors, 16))
         copies = _copies(items.rows, more_than=self.largest_k + n_spare)

@@ -4,6 +4,8 @@ Queries are ``(query_id, term, weight)`` and items ``(item_id, term, weight)``.
 vectors: a word of a plot, or a user who rated the movie.
 """
 
+from math import prod
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +61,7 @@ def without_surplus_copies(items: DataFrame, k: int) -> DataFrame:
     return lookup(items, kept, "item_id", reused=True)
 
 
-def leading_scores(queries: DataFrame, items: DataFrame) -> DataFrame:
+def leading_scores(queries: DataFrame, items: DataFrame, longest_list: int | None = None) -> DataFrame:
     """``SCORES`` that include each query's ``k`` best among the items that share a term with it.
 
     ``queries`` carries ``k`` as a further column, and both sides should be cheap to read.
@@ -68,11 +70,14 @@ def leading_scores(queries: DataFrame, items: DataFrame) -> DataFrame:
     term sends each pair of blocks, a tile, exactly the terms that it shares. A task searches a tile, skipping the
     pairs under a common term that an exact bound rules out (see ``sparse_tiles``), and returns only ``k`` rows per
     query. The caller ranks the rows of all tiles.
+
+    The number of tiles grows with the product of both sides. If no term has more than ``longest_list`` items, a block
+    of queries can instead take the whole lists of its terms, and then all work grows only with the queries.
     """
     n_query_rows, n_item_rows = concurrently(items.sparkSession, queries.count, items.count)
     block_rows = GROUPS_PER_BLOCK * limits(items).group_rows
-    n_item_blocks = n_parts(n_item_rows, block_rows)
-    n_query_blocks = max(n_parts(n_query_rows, block_rows), n_parts(task_slots(items), n_item_blocks))
+    n_query_blocks, n_item_blocks = count_blocks(n_query_rows, n_item_rows, block_rows, longest_list)
+    n_query_blocks = max(n_query_blocks, n_parts(task_slots(items), n_item_blocks))
 
     query_lists = _pack(queries, "query", n_query_blocks, ["weight", "k"])
     item_lists = _pack(items, "item", n_item_blocks, ["weight"])
@@ -98,6 +103,14 @@ def leading_scores(queries: DataFrame, items: DataFrame) -> DataFrame:
     return tiles.applyInArrow(search_tile, SCORES)
 
 
+def count_blocks(n_query_rows: int, n_item_rows: int, block_rows: int, longest_list: int | None) -> tuple[int, int]:
+    """The numbers of query and item blocks that make the fewest tiles with at most ``block_rows`` rows of each side."""
+    grid = n_parts(n_query_rows, block_rows), n_parts(n_item_rows, block_rows)
+    if longest_list is None or longest_list > block_rows:
+        return grid
+    return min(grid, (n_parts(n_query_rows * longest_list, block_rows), 1), key=prod)
+
+
 def _pack(vectors: DataFrame, side: str, n_blocks: int, fields: list[str]) -> DataFrame:
     """One row per term and block, with the block's ids and fields for that term as parallel arrays."""
     return (

@@ -3,14 +3,17 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelrank.jobs import content, content_sql, serving, serving_sql
+from reelrank.jobs.common_sql import PLOTS, WEIGHTS, cosine, dot
 from reelrank.operators import dense_tiles, sparse_tiles
 from reelrank.operators.cones import place_in_cones
 from reelrank.operators.dense_search import best_by_dot_product
+from reelrank.operators.sparse_search import all_scores, as_items, as_queries, count_blocks, leading_scores
 from reelrank.plans.arrow import matrix, vector_column
 from reelrank.plans.limits import SETTING_PREFIX
-from tests.support import assert_ranked, assert_same_rows, grouped, sql_rows
+from tests.support import assert_ranked, assert_same_rows, grouped, run_sql, sql_rows
 
 
 def brute_force(scores: np.ndarray, allowed: np.ndarray, item_ids: np.ndarray, wanted: np.ndarray) -> list[tuple]:
@@ -110,27 +113,54 @@ def test_sparse_tile_is_exact_however_many_terms_are_pruned(monkeypatch, seed, s
     assert_same_rows(found, pa.table(expected, ["query_id", "item_id", "score", "n_shared"]))
 
 
+USERS_AND_MOVIES = "found JOIN user_factors a USING (user_id) JOIN movie_factors b USING (movie_id)"
+USERS_AND_USERS = "found JOIN user_factors a USING (user_id) JOIN user_factors b ON b.user_id = similar_id"
+PLOT_SCORES = f"""
+    WITH {PLOTS}, {WEIGHTS} SELECT any_value(score), sum(a.weight * b.weight)
+    FROM found JOIN weights a USING (movie_id) JOIN weights b ON b.movie_id = similar_id AND b.term = a.term
+    GROUP BY a.movie_id, b.movie_id"""
+
+
 @pytest.mark.parametrize(
-    ("job", "exact_statement"),
+    ("job", "exact_statement", "listed_and_true_scores"),
     [
-        (serving.approx_recommend_all_users, serving_sql.BEST_UNSEEN_MOVIES),
-        (serving.approx_similar_users, serving_sql.MOST_ALIKE_USERS),
-        (content.approx_similar_movies, f"FROM ({content_sql.PLOT_NEIGHBORS}) WHERE score > 0"),
+        (
+            serving.approx_recommend_all_users,
+            serving_sql.BEST_UNSEEN_MOVIES,
+            f"SELECT score, {dot('a', 'b')} FROM {USERS_AND_MOVIES}",
+        ),
+        (
+            serving.approx_similar_users,
+            serving_sql.MOST_ALIKE_USERS,
+            f"SELECT score, {cosine('a', 'b')} FROM {USERS_AND_USERS}",
+        ),
+        (content.approx_similar_movies, f"FROM ({content_sql.PLOT_NEIGHBORS}) WHERE score > 0", PLOT_SCORES),
     ],
     ids=["movies_for_users", "users", "plots"],
 )
-def test_approximate_lists_have_true_scores_and_reach_their_recall(spark, medium_dir, job, exact_statement):
-    session = spark.newSession()
-    session.conf.set(SETTING_PREFIX + "tile_vectors", 512)
-    lists = job(session, medium_dir)
-    owner, entry = lists.columns[:2]
-    lists = spark.createDataFrame(lists.toArrow())
-    assert_ranked(lists, owner, entry)
-
-    exact = sql_rows(f"SELECT {owner}, {entry}, score FROM ({exact_statement})", medium_dir)
-    true_scores = {key: dict(rows) for key, rows in grouped(exact).items()}
-    found = lists.select(owner, entry, "score").collect()
-    assert len(found) == len(exact)
-    assert all(score == pytest.approx(true_scores[key].get(listed, score)) for key, listed, score in found)
-    n_good = sum(score >= min(true_scores[key].values()) - 1e-6 for key, _, score in found)
+def test_approximate_lists_have_true_scores_and_reach_their_recall(
+    spark, medium_dir, job, exact_statement, listed_and_true_scores
+):
+    lists = job(spark, medium_dir).toArrow()
+    owner, entry = lists.column_names[:2]
+    assert_ranked(spark.createDataFrame(lists), owner, entry)
+    scores = run_sql(listed_and_true_scores, medium_dir, found=lists)
+    np.testing.assert_allclose(*scores.columns, atol=1e-9)
+
+    exact = sql_rows(f"SELECT {owner}, score FROM ({exact_statement})", medium_dir)
+    lowest = {key: min(rows)[0] for key, rows in grouped(exact).items()}
+    assert len(scores) == len(lists) == len(exact)
+    n_good = sum(row["score"] >= lowest[row[owner]] - 1e-6 for row in lists.to_pylist())
     assert 0.9 * len(exact) <= n_good < len(exact)
+
+
+def test_bounded_lists_need_tiles_in_proportion_to_the_queries_and_give_the_same_scores(spark):
+    assert [count_blocks(n, n, 1000, None) for n in (10**5, 2 * 10**5)] == [(100, 100), (200, 200)]
+    assert [count_blocks(n, n, 1000, 16) for n in (10**5, 2 * 10**5)] == [(1600, 1), (3200, 1)]
+
+    session = spark.newSession()
+    session.conf.set(SETTING_PREFIX + "group_rows", 20)
+    columns = "id div 3 AS movie_id", "id * 7 % 200 AS term", "1 / (2 + id % 11) AS weight"
+    weights = session.range(600).selectExpr(*columns)
+    queries, items = as_queries(weights).withColumn("k", F.lit(100)), as_items(weights)
+    assert_same_rows(leading_scores(queries, items, longest_list=3), all_scores(queries, items))
