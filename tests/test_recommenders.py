@@ -122,17 +122,38 @@ def test_every_viewer_gets_a_ranked_list_of_unseen_catalog_movies(spark, odd_dir
 
 
 @pytest.mark.parametrize("job", [behavior.recommend_implicit, hybrid.two_tower_recommend])
-def test_lists_foresee_later_viewings_far_better_than_chance(spark, medium_dir, job):
+def test_lists_foresee_later_viewings_better_than_chance_and_popularity(spark, medium_dir, job):
     tables = Tables(spark, medium_dir)
     history = seen_pairs(tables["ratings"])
     later = seen_pairs(tables["new_ratings"]).subtract(history).join(history, "user_id", "left_semi")
     by_chance = later.count() * 10 / tables["movies"].count()
-    assert job(spark, medium_dir).join(later, PAIR).count() > 5 * by_chance
+    most_popular_unseen = f"""
+        WITH audiences AS (
+            SELECT movie_id, count(DISTINCT user_id) AS score
+            FROM ratings SEMI JOIN movies USING (movie_id) GROUP BY ALL
+        ),
+        pairs AS (FROM (SELECT DISTINCT user_id FROM ratings), audiences)
+        SELECT user_id, movie_id, {rank("user_id", "movie_id")}
+        FROM pairs ANTI JOIN ratings USING (user_id, movie_id) QUALIFY rank <= 10"""
+    popular = {row[:2] for row in sql_rows(most_popular_unseen, medium_dir)}
+    by_popularity = len(popular & set(later.select(PAIR).collect()))
+    assert job(spark, medium_dir).join(later, PAIR).count() > max(5 * by_chance, by_popularity)
+
+
+def test_long_tower_lists_are_full_and_do_not_depend_on_the_cluster(spark, splitting_spark, odd_dir, monkeypatch):
+    def recommend(session, n_slots: int) -> pa.Table:
+        monkeypatch.setattr(type(session.sparkContext), "defaultParallelism", n_slots)
+        settings = towers.TowerSettings(n_factors=4, n_epochs=2, tile_viewings=150)
+        return hybrid.two_tower_recommend(session, odd_dir, k=50, settings=settings).toArrow()
+
+    lists = recommend(spark, 2)
+    assert max(lists["rank"].to_pylist()) == 50
+    assert_same_rows(recommend(splitting_spark, 5), lists, tolerance=1e-5)
 
 
 def test_tower_gradients_agree_with_finite_differences():
     random = np.random.default_rng(0)
-    parameters = random.normal(size=(towers.N_SLOTS + 8, 3))
+    parameters = random.normal(size=(15, 3))
     bags = {"slots": [[0, 5], [1], [2, 5, 6], [0, 5], [3]], "weights": [[1, 0.5], [1], [1, 0.6, 0.8], [1, 0.5], [1]]}
     viewed, sessions = pa.table(bags | {"n_viewers": [9, 1, 4, 9, 2]}), [[0, 1, 2], [3], [4]]
 
@@ -146,7 +167,7 @@ def test_tower_gradients_agree_with_finite_differences():
         logits = tower(users, values[-8:-4]) @ tower(movies, values[-4:]).T - np.log([9, 1, 4, 9, 2])
         return (np.log(np.exp(logits).sum(axis=1)) - logits.diagonal()).sum()
 
-    rows, gradients = towers.batch_gradients(parameters, viewed, np.array([3, 1, 1]))
+    rows, gradients = towers.batch_gradients(parameters, np.arange(7, 15), viewed, np.array([3, 1, 1]))
     direction = 1e-6 * random.normal(size=parameters.shape)
     measured = (loss(parameters + direction) - loss(parameters - direction)) / 2
     assert (gradients * direction[rows]).sum() == pytest.approx(measured, rel=1e-5)
