@@ -12,7 +12,6 @@ from reelrank.functions.ratings import is_finite
 
 _OPEN_QUOTED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTED}"|[^",\r\n]*+)'
-_ANY_FIELD = rf'(?:{_OPEN_QUOTED}"[^,]*+|(?!")[^,]*+)'
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -21,13 +20,16 @@ def _is_only(value: Column, pattern: str) -> Column:
     return value.rlike(rf"\A *+(?:{pattern}) *+\z")
 
 
-def raw_fields(record: Column, n_fields: int) -> Column:
-    """A record's fields with their quotes still on; null unless it has exactly ``n_fields`` well-formed ones."""
+def is_well_formed(record: Column) -> Column:
+    """Whether every field of a record is quoted properly or needs no quotes."""
+    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
+def raw_fields(record: Column) -> Column:
+    """A record's fields with their quotes still on; null unless all are well-formed."""
     is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
-    pieces = F.split(record, ",")
-    well_formed = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}\z")
     quoted_pieces = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(is_plain, F.when(F.size(pieces) == n_fields, pieces)).when(well_formed, quoted_pieces)
+    return F.when(is_plain, F.split(record, ",")).when(is_well_formed(record), quoted_pieces)
 
 
 def field_value(raw_field: Column) -> Column:
@@ -41,12 +43,14 @@ def field_value(raw_field: Column) -> Column:
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a physical line ends within a quoted field, so that its record continues on the next line.
-
-    Only a quote at the start of a field opens one. A stray quote spoils its own record and no other.
-    """
+    """Whether a physical line is well-formed up to its end, which lies within a quoted field."""
     text = F.concat(F.lit('"'), line) if starts_inside else line
-    return text.rlike(rf"\A(?:{_ANY_FIELD},)*+{_OPEN_QUOTED}\z")
+    return text.contains('"') & text.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_QUOTED}\z")
+
+
+def completes_record(line: Column) -> Column:
+    """Whether a physical line that starts within a quoted field brings its record to a well-formed end."""
+    return F.concat(F.lit('"'), line).rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z")
 
 
 def to_bigint(value: Column) -> Column:

@@ -5,10 +5,8 @@ its header. ``csv_files.read_records`` makes one from files. A bad record never
 that says what is wrong with it.
 """
 
-import csv
 import logging
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,33 +26,30 @@ from reelrank.plans.staging import stage, stage_and_measure
 log = logging.getLogger(__name__)
 
 RECORD = ["line_id", "file_name", "line"]
-MAX_HEADER_LAYOUTS = 64
-
-
-def _column_names(header: str) -> list[str]:
-    return next(csv.reader([header.removeprefix("\ufeff")]), [])
 
 
 def _file_headers(records: DataFrame) -> DataFrame:
+    """``(file_name, header, names)``. A header with broken quoting is simply cut at its commas."""
     first_records = stage(records.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id"))
-    return lookup(records, first_records, "line_id", "left_semi").select("file_name", F.col("line").alias("header"))
+    header = F.regexp_replace("line", r"\A\uFEFF", "")
+    names = F.transform(F.coalesce(raw_fields(header), F.split(header, ",")), field_value)
+    return stage(
+        lookup(records, first_records, "line_id", "left_semi").select(
+            "file_name",
+            F.col("line").alias("header"),
+            F.transform(names, lambda name: F.coalesce(name, F.lit(""))).alias("names"),
+        )
+    )
 
 
-def _by_header(records: DataFrame) -> list[tuple[str, str, DataFrame]]:
-    """For each distinct header: its text, one file that has it, and the records of all files that have it."""
-    headers = _file_headers(records)
-    layouts = headers.groupBy("header").agg(F.min("file_name")).take(MAX_HEADER_LAYOUTS + 1)
-    if len(layouts) > MAX_HEADER_LAYOUTS:
-        raise ValueError(f"The files begin in over {MAX_HEADER_LAYOUTS} different ways; they seem to lack headers.")
+def _with_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each record with its file's header, and its ``fields`` if it is a data record with one for each name."""
     if records.count() <= limits(records).group_rows:
         # So few records arrive in one or two tasks, and checking them costs far more than moving them.
         records = records.repartition(task_slots(records), "line_id")
-    if len(layouts) == 1:
-        return [(*layouts[0], records)]
-    return [
-        (header, file_name, lookup(records, headers.where(F.col("header") == header), "file_name", "left_semi"))
-        for header, file_name in layouts
-    ]
+    split = lookup(records.select(*RECORD), headers, "file_name").withColumn("fields", raw_fields(F.col("line")))
+    is_data = (F.col("line") != F.col("header")) & (F.array_size("fields") == F.array_size("names"))
+    return split.withColumn("fields", F.when(is_data, F.col("fields")))
 
 
 def select_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -66,22 +61,16 @@ def select_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Raises:
         ValueError: if a file's header lacks one of the names.
     """
-    parts = []
-    for header, file_name, rows in _by_header(records) or [(",".join(columns.values()), "", records)]:
-        names = _column_names(header)
-        if missing := [name for name in columns.values() if name not in names]:
-            raise ValueError(f"{file_name} has no column {', '.join(missing)}; its header is {header!r}.")
-        fields = F.col("fields")
-        parts.append(
-            rows.where(~F.col("line").isin("", header))
-            .withColumn("fields", raw_fields(F.col("line"), len(names)))
-            .select(
-                *RECORD,
-                fields.isNotNull().alias("well_formed"),
-                *(field_value(fields[names.index(name)]).alias(column) for column, name in columns.items()),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    headers, wanted = _file_headers(records), F.lit(list(columns.values()))
+    lacking = headers.withColumn("missing", F.array_except(wanted, "names")).where(F.size("missing") > 0)
+    if file := lacking.orderBy("file_name").first():
+        raise ValueError(f"{file.file_name} has no column {', '.join(file.missing)}; its header is {file.header!r}.")
+    places = F.transform(wanted, lambda name: F.array_position("names", name) - 1)
+    rows = _with_fields(records, headers.withColumn("places", places))
+    picked = (field_value(F.col("fields")[F.col("places")[n]]).alias(column) for n, column in enumerate(columns))
+    return rows.where(~F.col("line").isin("", F.col("header"))).select(
+        *RECORD, F.col("fields").isNotNull().alias("well_formed"), *picked
+    )
 
 
 def parse_ratings(
@@ -162,23 +151,15 @@ def profile_columns(records: DataFrame) -> DataFrame:
     Returns ``(file_name, position, column_name, inferred_type, n_values, n_null)``. A column without values,
     as in a file that holds only a header, is a ``string``.
     """
-    parts = []
-    for header, _, rows in _by_header(records) or [("none", "", records)]:
-        names = _column_names(header)
-        # Headers stay in, without fields, so that every file has rows.
-        fields = F.when(F.col("line") != header, raw_fields(F.col("line"), len(names)))
-        parts.append(
-            rows.select("file_name", fields.alias("fields"))
-            .select("*", F.posexplode(F.lit(names)).alias("index", "column_name"))
-            .withColumn("value", field_value(F.col("fields")[F.col("index")]))
-        )
+    # Headers stay in, without fields, so that every file has rows.
+    values = (
+        _with_fields(records, _file_headers(records))
+        .select("file_name", "fields", F.posexplode("names").alias("index", "column_name"))
+        .withColumn("value", field_value(F.col("fields")[F.col("index")]))
+    )
     widest = F.coalesce(F.max(narrowest_type(F.col("value"))), F.lit(INFERRED_TYPES.index("string")))
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy("file_name", (F.col("index") + 1).alias("position"), "column_name")
-        .agg(
-            F.lit(list(INFERRED_TYPES))[widest].alias("inferred_type"),
-            F.count("value").alias("n_values"),
-            (F.count("fields") - F.count("value")).alias("n_null"),
-        )
+    return values.groupBy("file_name", (F.col("index") + 1).alias("position"), "column_name").agg(
+        F.lit(list(INFERRED_TYPES))[widest].alias("inferred_type"),
+        F.count("value").alias("n_values"),
+        (F.count("fields") - F.count("value")).alias("n_null"),
     )
