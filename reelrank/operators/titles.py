@@ -4,10 +4,12 @@ A text matches every title that literally contains it, both lower-cased. No char
 else is normalized. Requests come as ``requests.as_requests`` returns them, and equal texts are looked up once.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.plans.joins import join_many_to_many, lookup
+from reelrank.plans.joins import clustered, join_many_to_many, lookup, matching, narrowed
 from reelrank.plans.limits import limits
 from reelrank.plans.ranking import number_within
 from reelrank.plans.staging import stage, stage_and_count
@@ -18,18 +20,45 @@ GRAM_WIDTHS = (1, 2, 3, 5, 8, 16)
 GRAMS_PER_TITLE = 150
 
 
-def find_titles(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TitleIndex:
+    """A catalog prepared for many searches, each of which reads only the pieces and the titles that it needs.
+
+    Attributes:
+        titles: ``(movie_id, title)``, lower-cased and ordered by id.
+        grams: ``(gram, movie_id, start)`` for every piece of every title, ordered by the piece's hash.
+    """
+
+    titles: DataFrame
+    grams: DataFrame
+
+    @classmethod
+    def build(cls, catalog: DataFrame) -> "TitleIndex":
+        """Index the titles of a catalog."""
+        titles = clustered(_lower_titles(catalog), "movie_id")
+        return cls(titles, clustered(_title_grams(titles), "gram"))
+
+
+def find_titles(catalog: DataFrame | TitleIndex, requests: DataFrame) -> DataFrame:
     """``(text, movie_id)`` for each distinct ``text`` of the requests and each title that contains it."""
-    titles = catalog.where(F.col("title") != "").select("movie_id", F.lower("title").alias("title"))
     texts = requests.select("text").dropna().distinct()
-    few = limits(texts).few_queries
+    if isinstance(catalog, TitleIndex):
+        return _match_by_rarest_gram(catalog.titles, catalog.grams, stage(texts))
+    titles, few = _lower_titles(catalog), limits(texts).few_queries
     first_texts = [row.text for row in texts.take(few + 1)]
-    if len(first_texts) <= few:
-        each_text = F.explode(F.lit(first_texts).cast("array<string>"))
-        matches = titles.withColumn("text", each_text).where(F.contains("title", "text"))
-    else:
-        matches = _match_by_rarest_gram(titles, stage(texts))
-    return matches.select("text", "movie_id")
+    if len(first_texts) > few:
+        return _match_by_rarest_gram(titles, _title_grams(titles), stage(texts))
+    each_text = F.explode(F.lit(first_texts).cast("array<string>"))
+    return titles.withColumn("text", each_text).where(F.contains("title", "text")).select("text", "movie_id")
+
+
+def _lower_titles(catalog: DataFrame) -> DataFrame:
+    return catalog.where(F.col("title") != "").select("movie_id", F.lower("title").alias("title"))
+
+
+def _title_grams(titles: DataFrame) -> DataFrame:
+    titles = spread(titles, ["movie_id"], titles.count() * GRAMS_PER_TITLE)
+    return _with_grams(titles.withColumn("width", F.explode(F.lit(list(GRAM_WIDTHS)))), "title").drop("title")
 
 
 def _with_grams(frame: DataFrame, text: str) -> DataFrame:
@@ -43,19 +72,18 @@ def _with_grams(frame: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _match_by_rarest_gram(titles: DataFrame, texts: DataFrame) -> DataFrame:
+def _match_by_rarest_gram(titles: DataFrame, title_grams: DataFrame, texts: DataFrame) -> DataFrame:
     """Pair many texts with the titles that contain them, by an equi-join.
 
     A title that contains a text contains each of its pieces, so it is enough to look under the piece that is
-    rarest in titles. A text with a piece that no title has is not looked up at all.
+    rarest in titles. A text with a piece that no title has is not looked up at all. Pieces that no text has are
+    dropped first, and a title's text is fetched only once one of its pieces has matched.
     """
-    titles = spread(titles, ["movie_id"], titles.count() * GRAMS_PER_TITLE)
-    title_grams = _with_grams(titles.withColumn("width", F.explode(F.lit(list(GRAM_WIDTHS)))), "title")
     widest = F.greatest(*(F.when(F.length("text") >= width, width) for width in GRAM_WIDTHS))
     text_grams = _with_grams(texts.withColumn("width", widest), "text").withColumnRenamed("start", "anchor_start")
 
-    wanted = text_grams.select("gram").distinct()
-    frequencies = stage(lookup(title_grams.select("gram", "movie_id"), wanted, "gram").groupBy("gram").count())
+    hits = stage(matching(title_grams, stage(text_grams.select("gram").distinct())))
+    frequencies = stage(hits.groupBy("gram").count())
     anchors = stage(
         lookup(text_grams, frequencies, "gram", "left")
         .groupBy("text")
@@ -65,10 +93,12 @@ def _match_by_rarest_gram(titles: DataFrame, texts: DataFrame) -> DataFrame:
     )
     # A title may hold the piece several times; only the one within the text's first occurrence counts.
     at_first_occurrence = F.position("text", "title") == F.col("start") - F.col("anchor_start") + 1
-    return join_many_to_many(title_grams, anchors, "gram").where(F.contains("title", "text") & at_first_occurrence)
+    candidates = stage(join_many_to_many(hits, anchors, "gram").where(F.col("start") >= F.col("anchor_start")))
+    titled = lookup(candidates, narrowed(titles, candidates, "movie_id"), "movie_id")
+    return titled.where(at_first_occurrence).select("text", "movie_id")
 
 
-def _numbered_matches(catalog: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _numbered_matches(catalog: DataFrame | TitleIndex, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The matches of each text numbered by ``movie_id``, and their count per text."""
     matches, n_matches = stage_and_count(find_titles(catalog, requests))
     numbered = number_within(matches, ["text"], ["movie_id"], "match_number", largest_group=n_matches)
@@ -89,7 +119,7 @@ def match_status() -> Column:
     return F.when(F.isnull("text"), "invalid").when(F.col("n_matches") == 0, "no_match")
 
 
-def resolve_seeds(catalog: DataFrame, requests: DataFrame) -> DataFrame:
+def resolve_seeds(catalog: DataFrame | TitleIndex, requests: DataFrame) -> DataFrame:
     """Settle each request on one movie, adding ``n_matches``, ``seed_id`` and ``status``.
 
     The seed is the sole match whatever ``choice`` says, or else match number ``choice``. ``status`` is ``resolved``

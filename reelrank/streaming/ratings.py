@@ -1,8 +1,9 @@
 """Streams over the feed of new ratings. Each ``event_id`` counts once, and arrival order does not matter."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.exact_sums import as_scaled_integer, divided_sum, gather_scales
 from reelrank.functions.ratings import PAIR, is_usable
 from reelrank.operators.accuracy import squared_error
 from reelrank.operators.als_settings import AlsSettings
@@ -11,13 +12,15 @@ from reelrank.operators.latest_ratings import latest_per_pair, rating_changes
 from reelrank.operators.least_squares import add_moments, solve, user_moments
 from reelrank.operators.ratings import RATING, append, usable
 from reelrank.operators.requests import DEFAULT_TOP_K
-from reelrank.plans.joins import lookup
+from reelrank.plans.joins import clustered, lookup, matching
 from reelrank.plans.ranking import top_k
 from reelrank.plans.staging import scratch_path, stage
 from reelrank.sources.store import Commit
 from reelrank.sources.tables import Tables
 from reelrank.streaming.runs import StreamRun, add_to_totals, await_all, with_stored_rows
 
+SUM_KEYS = ["movie_id", "scale"]
+
 
 def _usable_events(tables: Tables, run: StreamRun) -> DataFrame:
     return tables.stream("new_ratings", run.files_per_batch).where(is_usable()).dropDuplicates(["event_id"])
@@ -46,7 +49,8 @@ def stream_ingest_ratings(spark: SparkSession, data_dir: str, run: StreamRun = S
 def stream_movie_stats(spark: SparkSession, data_dir: str, run: StreamRun = StreamRun()) -> DataFrame:
     """Keep each movie's rater count and mean rating current in ``movie_stats``, as users rate and rate again.
 
-    A newer rating takes the user's previous one back out of the totals, so a movie's raters are never re-read.
+    A newer rating takes the user's previous one back out of the totals, so a movie's raters are never re-read. The
+    totals are integers, in ``rating_sums``, so that even a huge rating leaves no trace once it is corrected.
     """
 
     def update(events: DataFrame, commit: Commit) -> None:
@@ -56,21 +60,32 @@ def stream_movie_stats(spark: SparkSession, data_dir: str, run: StreamRun = Stre
             previous = commit.store.read_matching("current_ratings", PAIR, arrived.select(*PAIR))
         changes = stage(rating_changes(arrived, previous))
         commit.upsert("current_ratings", changes.drop("previous_rating"), PAIR)
-        effects = changes.groupBy("movie_id").agg(
-            F.count_if(F.isnull("previous_rating")).alias("n_users"),
-            F.sum(F.col("rating") - F.coalesce("previous_rating", F.lit(0.0))).alias("total_rating"),
-        )
-        increments = events.groupBy("movie_id").agg(F.count("*").alias("n_events")).join(effects, "movie_id", "left")
-        stats = add_to_totals(commit, "movie_stats", "movie_id", increments).withColumns(
-            {
-                "mean_rating": F.col("total_rating") / F.col("n_users"),
-                "n_replaced": F.col("n_events") - F.col("n_users"),
-            }
+        rows = with_stored_rows(commit, "rating_sums", SUM_KEYS, _effects_on_sums(events, changes), "movie_id")
+        counts = F.sum("n_users").alias("n_users"), F.sum("n_events").alias("n_events")
+        sums = stage(rows.groupBy(*SUM_KEYS).agg(F.sum("units").alias("units"), *counts))
+        commit.upsert("rating_sums", sums, SUM_KEYS)
+        totals = sums.groupBy("movie_id").agg(gather_scales().alias("parts"), *counts)
+        stats = totals.select(
+            "movie_id",
+            "n_users",
+            divided_sum(F.col("parts"), F.col("n_users")).alias("mean_rating"),
+            (F.col("n_events") - F.col("n_users")).alias("n_replaced"),
         )
         commit.upsert("movie_stats", stats, ["movie_id"])
 
     store = run.commit_batches(_usable_events(Tables(spark, data_dir), run), update)
-    return store.read_keyed("movie_stats", ["movie_id"]).select("movie_id", "n_users", "mean_rating", "n_replaced")
+    return store.read_keyed("movie_stats", ["movie_id"])
+
+
+def _effects_on_sums(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows to add to ``rating_sums``: each event counts, each new rating comes in, and each replaced one goes out."""
+
+    def effect(rows: DataFrame, rating: Column, n_users: int, n_events: int) -> DataFrame:
+        counts = F.lit(n_users).cast("long").alias("n_users"), F.lit(n_events).cast("long").alias("n_events")
+        return rows.where(rating.isNotNull()).select("movie_id", *as_scaled_integer(rating), *counts)
+
+    replacements = effect(changes, F.col("rating"), 1, 0).union(effect(changes, -F.col("previous_rating"), -1, 0))
+    return effect(events, F.lit(0.0), 0, 1).union(replacements)
 
 
 def stream_daily_rmse(spark: SparkSession, data_dir: str, run: StreamRun = StreamRun()) -> DataFrame:
@@ -101,20 +116,20 @@ def stream_user_factors(
 ) -> DataFrame:
     """Refresh a user's vector in ``user_factors`` whenever they rate a movie, leaving the movie vectors fixed.
 
-    A user's history is read when they first appear. From then on their stored moments stand in for it, so an
-    update costs the same however much they have rated. Returns one row per element of each vector.
+    The history is ordered by user once per run, and a user's part is read when they first appear. From then on their
+    stored moments stand in for it, so an update costs the same however much they have rated. Returns one row per
+    element of each vector.
     """
     tables = Tables(spark, data_dir)
     movie_factors = tables["movie_factors"]
-    size = vector_size(movie_factors)
+    size, histories = vector_size(movie_factors), clustered(usable(tables["ratings"]), "user_id")
 
     def update(events: DataFrame, commit: Commit) -> None:
         first_timers = lookup(events, movie_factors.select("movie_id"), "movie_id").select("user_id").distinct()
         if commit.version:
             known = commit.store.read_matching("user_factors", ["user_id"], first_timers)
             first_timers = first_timers.join(known, "user_id", "left_anti")
-        history = lookup(usable(tables["ratings"]), stage(first_timers), "user_id", "left_semi")
-        added = user_moments(append(history, events), movie_factors)
+        added = user_moments(append(matching(histories, stage(first_timers)), events), movie_factors)
         moments = stage(add_moments(with_stored_rows(commit, "moments", ["id"], added, "id"), size))
         commit.upsert("moments", moments, ["id"])
         commit.upsert("user_factors", solve(moments, size, reg_param).withColumnRenamed("id", "user_id"), ["user_id"])

@@ -7,7 +7,8 @@ from reelrank.functions.text import search_text
 from reelrank.jobs.content import plot_index
 from reelrank.operators.recommenders import closest_to_seeds
 from reelrank.operators.requests import DEFAULT_TOP_K, as_requests
-from reelrank.operators.titles import find_titles, resolve_seeds
+from reelrank.operators.titles import TitleIndex, find_titles, resolve_seeds
+from reelrank.plans.concurrency import concurrently
 from reelrank.plans.staging import stage
 from reelrank.sources.store import Commit
 from reelrank.sources.tables import Tables
@@ -23,13 +24,13 @@ def stream_recommend_similar(
 ) -> DataFrame:
     """Append the ``k`` movies closest in plot to ``answers`` for each search that names a movie.
 
-    The catalog's text is indexed once per run and serves all its batches.
+    The catalog's titles and plots are indexed once per run and serve all its batches.
     """
     tables = Tables(spark, data_dir)
-    index = plot_index(tables)
+    index, titles = concurrently(spark, lambda: plot_index(tables), lambda: TitleIndex.build(tables["movies"]))
 
     def answer(searches: DataFrame, commit: Commit) -> None:
-        resolved = stage(resolve_seeds(tables["movies"], as_requests(searches, k, id_col="search_id")))
+        resolved = stage(resolve_seeds(titles, as_requests(searches, k, id_col="search_id")))
         commit.write("answers", closest_to_seeds(index, resolved).withColumnRenamed("request_id", "search_id"))
 
     return run.commit_batches(_searches(tables, run), answer).read_appended("answers")
@@ -38,7 +39,7 @@ def stream_recommend_similar(
 def stream_unmatched_searches(spark: SparkSession, data_dir: str, run: StreamRun = StreamRun()) -> DataFrame:
     """Keep a tally, in ``unmatched``, of the searched texts that no title contains, to show gaps in the catalog."""
     tables = Tables(spark, data_dir)
-    day = F.col("searched_at").cast("date")
+    titles, day = TitleIndex.build(tables["movies"]), F.col("searched_at").cast("date")
     tallies = (
         _searches(tables, run)
         .where(F.col("movie_name") != "")
@@ -47,7 +48,7 @@ def stream_unmatched_searches(spark: SparkSession, data_dir: str, run: StreamRun
     )
 
     def update(changed: DataFrame, commit: Commit) -> None:
-        found = find_titles(tables["movies"], changed).select("text").distinct()
+        found = find_titles(titles, changed).select("text").distinct()
         unmatched = changed.join(found, "text", "left_anti").withColumnRenamed("text", "search_text")
         commit.upsert("unmatched", unmatched, ["search_text"])
 
