@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from reelrank.functions.vectors import best_first
 from reelrank.operators.sparse_search import all_scores, as_items, as_queries, leading_scores, without_surplus_copies
 from reelrank.operators.tfidf import TextIndex
-from reelrank.plans.joins import join_many_to_many, lookup, repeat_for_each
+from reelrank.plans.joins import address_to_bundles, join_many_to_many, lookup, repeat_for_each
 from reelrank.plans.limits import limits
 from reelrank.plans.ranking import MAP_SIDE_RANK_LIMIT, top_k
 from reelrank.plans.staging import stage_and_measure
 
+# Twice this depth, with the query itself, is still cut down before the shuffle.
+DEEPEST_ORDINARY_LIST = MAP_SIDE_RANK_LIMIT // 2 - 1
+
 
 def exclude_self(scores: DataFrame) -> DataFrame:
     """Drop each query's score with itself. Other movies with the same text stay."""
@@ -32,9 +35,27 @@ def closest(
         fill_from: the ids of all items, if those that share no term are to fill short lists with a score of 0.
         skip_self: whether a query may not list the item that has its own id.
     """
-    wanted, [n_queries, largest_k] = stage_and_measure(
-        wanted.where(F.col("k") >= 1), F.count("*"), F.coalesce(F.max("k"), F.lit(1))
+    k = F.col("k")
+    is_deep = k > DEEPEST_ORDINARY_LIST
+    wanted, [n_deep, deep_k, n_ordinary, ordinary_k] = stage_and_measure(
+        wanted.where(k >= 1), F.count_if(is_deep), F.max(k), F.count_if(~is_deep), F.max(F.when(~is_deep, k))
     )
+    lists = _closest(wanted.where(~is_deep), n_ordinary, ordinary_k or 1, queries, items, fill_from, skip_self)
+    if n_deep:
+        # Ranked apart, so that one very long list does not make every other query sort all its scores.
+        lists = lists.union(_closest(wanted.where(is_deep), n_deep, deep_k, queries, items, fill_from, skip_self))
+    return lists
+
+
+def _closest(
+    wanted: DataFrame,
+    n_queries: int,
+    largest_k: int,
+    queries: DataFrame,
+    items: DataFrame,
+    fill_from: DataFrame | None,
+    skip_self: bool,
+) -> DataFrame:
     # A query that must skip itself asks for one more.
     asked, deepest = wanted.withColumn("k", F.col("k").cast("long") + int(skip_self)), largest_k + int(skip_self)
     queries = lookup(queries, asked, "query_id", reused=True)
@@ -76,14 +97,20 @@ def each_wants(movies: DataFrame, k: int) -> DataFrame:
 
 
 def catalog_scores(index: TextIndex, seeds: DataFrame) -> DataFrame:
-    """``(query_id, item_id, score)`` for each distinct seed id and every movie, the seed and zeros included."""
+    """``(query_id, item_id, score)`` for each distinct seed id and every movie, the seed and zeros included.
+
+    Only the non-zero scores are shuffled, gathered per movie and bundle of seeds. The zeros are filled in last.
+    """
     seeds = seeds.toDF("query_id")
     scores = all_scores(lookup(as_queries(index.weights), seeds, "query_id"), as_items(index.weights))
-    return (
-        repeat_for_each(index.movies.toDF("item_id"), seeds)
-        .join(scores.hint("merge"), ["query_id", "item_id"], "left")
-        .select("query_id", "item_id", F.coalesce("score", F.lit(0.0)).alias("score"))
-    )
+    movies, bundles, bundle_of_seed = address_to_bundles(index.movies.toDF("item_id"), seeds)
+    entries = F.collect_list(F.struct("query_id", "score")).alias("found")
+    gathered = scores.groupBy("item_id", bundle_of_seed).agg(entries)
+    rows = lookup(movies.join(gathered.hint("merge"), ["item_id", "_bundle"], "left"), bundles, "_bundle", costly=True)
+    found = F.coalesce("found", F.array())
+    unscored = F.array_except("_keys.query_id", found["query_id"])
+    zeros = F.transform(unscored, lambda seed: F.struct(seed.alias("query_id"), F.lit(0.0).alias("score")))
+    return rows.select(F.inline(F.concat(found, zeros)), "item_id").select("query_id", "item_id", "score")
 
 
 def shared_terms(index: TextIndex, pairs: DataFrame) -> DataFrame:
