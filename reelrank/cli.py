@@ -5,16 +5,26 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank import jobs, streaming
 from reelrank.jobs.content import answer_by_text_from_csv
 from reelrank.jobs.favorites import answer_by_ratings_from_csv
-from reelrank.operators.requests import DEFAULT_TOP_K, one_request
+from reelrank.operators.als_settings import AlsSettings
+from reelrank.operators.requests import DEFAULT_TOP_K, Answers, as_requests, one_request
+from reelrank.operators.titles import title_menus
+from reelrank.plans.staging import stage_and_count
 from reelrank.streaming.runs import StreamRun
 
+MENU_ROWS = 100
+BLOCKS_HELP = "the tasks that share a fit; allow one per four million ratings"
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function in ``jobs`` and ``streaming`` that takes a session and a data folder, by name."""
@@ -43,11 +53,16 @@ def _parser() -> argparse.ArgumentParser:
     similar.add_argument("--title-col", default="title")
     similar.add_argument("--feature-cols", nargs="+", default=["genres"])
     similar.add_argument("--choice", type=int, default=1, help="which of several matching titles is meant")
+    similar.add_argument("--stop-words", type=_read_words, metavar="FILE", help="the words to ignore, one per line")
     favorite = command("favorite", "Recommend what the fans of a title also like, from CSV files.", _favorite)
     favorite.add_argument("base_folder", help="the folder that holds the movie and rating files")
     favorite.add_argument("--movie-file", default="movies.csv")
     favorite.add_argument("--rating-file", default="ratings.csv")
     favorite.add_argument("--sample-fraction", type=float, help="train on this share of the ratings only")
+    favorite.add_argument("--rank", type=int, default=AlsSettings.n_factors, help="the length of the learned vectors")
+    favorite.add_argument("--iterations", type=int, default=AlsSettings.n_iterations)
+    favorite.add_argument("--reg-param", type=float, default=AlsSettings.reg_param)
+    favorite.add_argument("--blocks", type=int, default=AlsSettings.n_blocks, help=BLOCKS_HELP)
     for options in (similar, favorite):
         options.add_argument("title", help="a title, or a piece of one")
         options.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
@@ -57,20 +72,47 @@ def _parser() -> argparse.ArgumentParser:
         options = command(name, job.__doc__.splitlines()[0], _as_stream(job) if "run" in parameters else job)
         options.add_argument("data_dir", help="the folder of Parquet tables")
         if parameters.keys() & {"output_dir", "run"}:
-            options.add_argument("--output-dir", help="where the job keeps the tables that it stores")
+            options.add_argument("--output-dir", required=True, help="where the job keeps the tables that it stores")
+        for option in parameters.keys() & {"settings", "grid"}:
+            if hasattr(default := parameters[option].default, "n_blocks"):
+                with_blocks = partial(_with_blocks, default)
+                options.add_argument("--blocks", dest=option, type=with_blocks, default=default, help=BLOCKS_HELP)
         if "run" in parameters:
             options.add_argument("--files-per-batch", type=int)
             options.add_argument("--poll-interval", help='keep running and poll this often, as in "1 minute"')
     return parser
 
 
+def _read_words(path: str) -> list[str]:
+    return Path(path).read_text(encoding="utf-8").lower().split()
+
+
+def _with_blocks[Settings](settings: Settings, n_blocks: str) -> Settings:
+    return replace(settings, n_blocks=int(n_blocks))
+
+
+def _show_matches(answers: Answers, request: DataFrame, choice: int | None = None) -> None:
+    """Print the numbered titles that the request matches, and which of them were used: all, or the chosen one."""
+    menu, n_matches = stage_and_count(title_menus(answers.catalog, as_requests(request)))
+    is_used = F.lit(True) if choice is None or n_matches == 1 else F.col("match_number") == choice
+    shown = menu.select("match_number", "title", is_used.alias("used")).orderBy("match_number")
+    shown.show(max(MENU_ROWS, choice or 0), truncate=False)
+
+
 def _similar(spark: SparkSession, title: str, choice: int, **options: object) -> DataFrame:
-    answers = answer_by_text_from_csv(spark, requests=one_request(spark, title, choice), **options)
+    request = one_request(spark, title, choice)
+    answers = answer_by_text_from_csv(spark, requests=request, **options)
+    _show_matches(answers, request, choice)
     return answers.recommendations.orderBy("rank")
 
 
-def _favorite(spark: SparkSession, title: str, **options: object) -> DataFrame:
-    return answer_by_ratings_from_csv(spark, requests=title, **options).recommendations.orderBy("rank")
+def _favorite(
+    spark: SparkSession, title: str, rank: int, iterations: int, reg_param: float, blocks: int, **options: object
+) -> DataFrame:
+    request, settings = one_request(spark, title), AlsSettings(rank, iterations, reg_param, n_blocks=blocks)
+    answers = answer_by_ratings_from_csv(spark, requests=request, settings=settings, **options)
+    _show_matches(answers, request)
+    return answers.recommendations.orderBy("rank")
 
 
 def _as_stream(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

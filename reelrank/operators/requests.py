@@ -55,10 +55,12 @@ class Answers:
     Attributes:
         recommendations: the ranked movies of the requests that could be served.
         skipped: ``(request_id, status)`` for the others: ``invalid``, ``no_match`` or ``bad_choice``.
+        catalog: the movies that were searched, as ``titles.title_menus`` takes them.
     """
 
     recommendations: DataFrame
     skipped: DataFrame
+    catalog: DataFrame
 
 
 def report_skipped(requests: DataFrame) -> DataFrame:

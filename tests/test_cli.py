@@ -1,5 +1,7 @@
 """The command line reaches batch jobs, streams and the CSV recommenders."""
 
+import pytest
+
 from reelrank.cli import main
 from reelrank.jobs import vocabulary_sql
 from reelrank.sources.store import Store
@@ -18,10 +20,31 @@ def test_a_stream_catches_up_and_writes_its_result(spark, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), run_sql(ratings_sql.DAILY_ERROR, odd_dir))
 
 
-def test_one_title_is_answered_from_csv_files(spark, tmp_path, capsys):
-    (tmp_path / "movies.csv").write_text("movieId,title,genres\n1,Harbor,Drama\n2,Orbit,Comedy\n3,Quay,Drama\n")
+def test_a_job_that_stores_something_needs_a_folder(odd_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["fit_als", odd_dir, "--blocks", "2"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
+@pytest.fixture
+def csv_folder(tmp_path):
+    movies = ["movieId,title,genres", "1,Harbor,Drama", "2,Orbit,Comedy", "3,Quay,Drama", "4,Harbor 2,Drama|Comedy"]
+    (tmp_path / "movies.csv").write_text("\n".join(movies))
     (tmp_path / "ratings.csv").write_text("userId,movieId,rating\n1,1,5\n1,2,5\n")
-    main(["similar", str(tmp_path / "movies.csv"), "harb", "--top-k", "1"])
-    main(["favorite", str(tmp_path), "harb"])
-    printed = capsys.readouterr().out
-    assert "Harbor" not in printed and printed.index("Quay") < printed.index("Orbit")
+    (tmp_path / "ignored.txt").write_text("Comedy\n")
+    return tmp_path
+
+
+def test_similar_shows_the_numbered_matches_and_takes_stop_words(spark, csv_folder, capsys):
+    options = ["--choice", "2", "--top-k", "2", "--stop-words", str(csv_folder / "ignored.txt")]
+    main(["similar", str(csv_folder / "movies.csv"), "harb", *options])
+    menu, recommendations = capsys.readouterr().out.replace(" ", "").split("request_id")
+    assert "|1|Harbor|false|" in menu and "|2|Harbor2|true|" in menu
+    assert "Quay" in recommendations and "Orbit" not in recommendations and "Harbor2" not in recommendations
+
+
+def test_favorite_shows_its_matches_and_takes_model_settings(spark, csv_folder, capsys, caplog):
+    main(["favorite", str(csv_folder), "harb", "--rank", "3", "--iterations", "2", "--reg-param", "0.5"])
+    menu, recommendations = capsys.readouterr().out.split("request_id")
+    assert menu.count("true") == 2 and "Orbit" in recommendations and "Harbor" not in recommendations
+    assert "n_factors=3, n_iterations=2, reg_param=0.5" in caplog.text
