@@ -9,7 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from reelrank.llm.corpus import document_key, without
 from reelrank.llm.simhash import HammingIndex, SlidingFingerprints
 from reelrank.llm.text_arrays import gram_hashes, map_texts, padded_runs, split_words, string_hashes
 from reelrank.plans.arrow import list_column, run_starts, values
-from reelrank.plans.joins import bucket, lookup
+from reelrank.plans.joins import bucket
 from reelrank.plans.limits import n_parts
 from reelrank.plans.staging import stage, stage_and_measure
 

@@ -41,7 +41,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive every page, and describe each record as it is read back. Without ``output_dir`` the archive is scratch."""
+    """Archive every page, in ``output_dir`` or a scratch folder, and describe each record as it is read back."""
     archive = Archive(spark, output_dir or scratch_path(spark))
     records = archive.read_records(archive.write(read_table(spark, data_dir, "pages")))
     payload_bytes = F.coalesce(F.length("payload"), "payload_bytes").alias("payload_bytes")

@@ -30,7 +30,8 @@ triples AS (
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS n_repeated
-    FROM (FROM triples WHERE triple IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1), range(3) t(step)
+    FROM (FROM triples WHERE triple IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1),
+         range(3) t(step)
     GROUP BY doc_id
 ),
 lines AS (

@@ -10,6 +10,7 @@ that differ in up to three fields always share a branch. So a leaf can hold any
 line, and the order of the rows does not matter. Only lines in branches that recur are ever shuffled as text.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -58,18 +59,21 @@ class Boilerplate:
 def drop_recurring_lines(docs: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """Every row of ``docs`` without the lines of recurring templates, which ``n_dropped_lines`` counts.
 
-    Lines end at a line feed; the remaining ones keep their order and spelling. Lines without a token always stay, a null
-    text stays null, and a text that loses all its lines becomes empty. A line of nothing but masked tokens has no
+    Lines end at a line feed; the remaining ones keep their order and spelling. Lines without a token always stay, a
+    null text stays null, and a text that loses all its lines becomes empty. A line of nothing but masked tokens has no
     constant to be recognised by, so it only matches lines that are equal to it.
 
     Repeated rows count as one document and are treated alike. A null id is the smallest. Equally frequent lines are
-    ordered by their hash. Texts of any length are read whole, and an empty table gives no rows. Other columns are passed
-    through, except that an existing ``n_dropped_lines`` is replaced.
+    ordered by their hash. Texts of any length are read whole, and an empty table gives no rows. Other columns are
+    passed through, except that an existing ``n_dropped_lines`` is replaced.
     """
+
+    def staying(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "numbers")
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+
     rows = lookup(boxed(docs, key=document_key()), find_boilerplate(docs, settings).dropped, "key", "left")
-    rows = rows.withColumn("lines", F.when(F.col("numbers").isNotNull(), F.split("row.text", "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "numbers")
-    remainder = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
+    remainder = F.when(F.col("numbers").isNotNull(), _from_lines("row.text", staying))
     cleaned = F.col("row").withField("text", F.coalesce(remainder, "row.text"))
     counted = cleaned.withField("n_dropped_lines", F.coalesce(F.array_size("numbers"), F.lit(0)).cast("long"))
     return rows.select(counted.alias("row")).select("row.*")
@@ -85,7 +89,7 @@ def find_boilerplate(docs: DataFrame, settings: TreeSettings = TreeSettings()) -
     support = claimed.groupBy("template_id").agg(F.count("*").alias("n_documents"), F.min("key").alias("first"))
     recurring = stage(support.where(F.col("n_documents") >= settings.min_documents))
 
-    doomed = lookup(claimed.withColumn("doc_id", F.col("key.doc_id")), recurring, "template_id")
+    doomed = lookup(claimed, recurring, "template_id")
     if settings.keep_first:
         doomed = doomed.where(F.col("key") != F.col("first"))
     dropped = stage(doomed.groupBy("key").agg(F.flatten(F.collect_list("numbers")).alias("numbers")))
@@ -93,6 +97,11 @@ def find_boilerplate(docs: DataFrame, settings: TreeSettings = TreeSettings()) -
     return Boilerplate(templates.withColumn("first_doc_id", F.col("first.doc_id")).drop("first"), dropped)
 
 
+def _from_lines(text: str, use: Callable[[Column], Column]) -> Column:
+    """Apply ``use`` to the lines of a text. Passing them through an array makes Spark split it once, not per line."""
+    return F.transform(F.array(F.split(text, "\n")), use)[0]
+
+
 def _tokens(line: Column) -> Column:
     """A line's tokens, with those that hold a digit masked as long as one with a letter and no digit remains."""
     is_maskable = line.rlike("[0-9]") & line.rlike(r"(?<!\S)[^\s0-9\p{L}]*+\p{L}[^\s0-9]*+(?!\S)")
@@ -119,10 +128,11 @@ def _assign_templates(texts: DataFrame, lines: DataFrame, settings: TreeSettings
 
     A template is named after its main line, and ``differences`` lists the positions at which a line departs from it.
     """
-    in_branches = lines.select("line_id", F.struct("key", "number").alias("place"), F.explode("branches").alias("branch"))
+    place = F.struct("key", "number").alias("place")
+    in_branches = lines.select("line_id", place, F.explode("branches").alias("branch"))
     busy = in_branches.groupBy("branch").count().where(F.col("count") >= settings.min_documents).select("branch")
     members = stage(
-        lookup(in_branches.withColumn("doc_id", F.col("place.key.doc_id")), stage(busy), "branch", "left_semi")
+        lookup(in_branches, stage(busy), "branch", "left_semi")
         .groupBy("branch", "line_id")
         .agg(F.count("*").alias("frequency"), F.min("place").alias("place"))
     )
@@ -152,9 +162,8 @@ def _fetch_tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
     def pick(lines: Column) -> Column:
         return F.transform("wanted", lambda place: F.struct(place["line_id"], lines[place["number"]]))
 
-    # Passing the lines through a one-element array splits each text once, not once per wanted line.
-    picked = F.transform(F.array(F.split("text", "\n")), pick)[0]
-    found = lookup(texts, wanted, "key").select(F.inline(picked).alias("line_id", "line")).distinct()
+    picked = F.inline(_from_lines("text", pick)).alias("line_id", "line")
+    found = lookup(texts, wanted, "key").select(picked).distinct()
     return found.select("line_id", _tokens(F.col("line")).alias("tokens"))
 
 

@@ -204,7 +204,8 @@ def _screen_tiles(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iter
     schema = pa.schema({"tile": pa.int64(), "doc_id": pa.int64(), "sides": pa.int32()})
     for batch in batches:
         sides: dict[tuple[int, int], int] = {}
-        tiles = zip(batch["tile"].to_pylist(), batch["band"].to_pylist(), _blocks(batch["left"]), _blocks(batch["right"]))
+        names, bands = batch["tile"].to_pylist(), batch["band"].to_pylist()
+        tiles = zip(names, bands, _blocks(batch["left"]), _blocks(batch["right"]))
         for tile, band, (left_ids, left_groups, left), (right_ids, right_groups, right) in tiles:
             agree = left[:, None] == right
             i, j = np.nonzero((agree.sum(axis=2, dtype=np.uint16) >= enough) & (left_groups[:, None] != right_groups))

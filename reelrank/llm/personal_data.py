@@ -40,7 +40,8 @@ def fit_span_model(annotated: DataFrame, max_rows: int = 2_000, seed: int = 42)
 
     A span is learned if it covers whole tokens of one line, near a digit, an at sign or a word that announces it.
     """
-    sample = annotated.select(readable_text(), "spans").orderBy(F.xxhash64(F.lit(seed), "text", "spans")).limit(max_rows)
+    rows = annotated.select(readable_text(), "spans")
+    sample = rows.orderBy(F.xxhash64(F.lit(seed), "text", "spans")).limit(max_rows)
     return _fit([(text, [tuple(span) for span in spans or []]) for text, spans in sample.collect()], seed)
 
 

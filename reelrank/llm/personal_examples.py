@@ -89,7 +89,8 @@ def made_up_examples(n_examples: int, seed: int = 42) -> list[tuple[str, list[Sp
                 text += phrase + value + (phrase[-1] if phrase.endswith(("'", '"')) else "")
             text += _pause(draw) + _filler(draw, at_least=1)
         if draw.random() < 0.1:
-            text += " ".join(_word(draw, "word") + draw.choice(["", ",", "."]) + draw.choice(ORNAMENTS) for _ in range(4))
+            words = (_word(draw, "word") + draw.choice(["", ",", "."]) for _ in range(4))
+            text += " ".join(word + draw.choice(ORNAMENTS) for word in words)
         examples.append((text.rstrip(), spans))
     return examples
 

@@ -89,7 +89,7 @@ def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
         F.when(~_ratio(signal).between(F.col("fences")[name]["low"], F.col("fences")[name]["high"]), name)
         for name, signal in SIGNALS.items()
     )
-    judged = lookup(counted.withColumn("doc_id", F.col("key.doc_id")), fences, "group", "left")
+    judged = lookup(counted, fences, "group", "left")
     judged = judged.withColumn("outlying", F.array_compact(F.array(*outside)))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outlying") == 0))
 
@@ -159,5 +159,5 @@ def _fences(counted: DataFrame, rules: Rules) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("signal", own_fence))).alias("fences"))
         .select("scope", F.struct(*(F.col("fences")[name].alias(name) for name in SIGNALS)).alias("fences"))
     )
-    choices = lookup(scoped.select("group", "scope", F.xxhash64("group").alias("lane")).distinct(), by_scope, "scope")
+    choices = lookup(scoped.select("group", "scope").distinct(), by_scope, "scope")
     return choices.groupBy("group").agg(F.max_by("fences", F.size("scope")).alias("fences"))

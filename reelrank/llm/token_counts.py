@@ -36,7 +36,9 @@ class TokenCounter(dict):
     As a mapping, it gives the count of a piece, and remembers a bounded number of them.
     """
 
-    def __init__(self, merges: list[tuple[bytes, bytes]], whole_tokens: list[str], add_prefix_space: bool, too_new: str):
+    def __init__(
+        self, merges: list[tuple[bytes, bytes]], whole_tokens: list[str], add_prefix_space: bool, too_new: str
+    ):
         self._too_new, self._as_symbols = frozenset(too_new), dict.fromkeys(map(ord, too_new), "#")
         self._ranks = {pair: rank for rank, pair in enumerate(merges)}
         longest_first = sorted(whole_tokens, key=len, reverse=True)

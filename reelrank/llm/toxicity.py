@@ -34,7 +34,7 @@ STEM_LENGTHS = range(3, 9)
 ANY_ENDING = "*"
 # A toxic document is explained by this many different insults. Its other words are then no longer suspect.
 WORDS_THAT_EXPLAIN = 2
-# Every entry is weighed as if this many harmless documents had it too, so a rarely seen one cannot condemn a text alone.
+# Every entry is weighed as if this many harmless documents had it too, so a rare one cannot condemn a text alone.
 DOUBT = 3
 CLAUSE_KINDS = {int(Symbol.INSULTING_CLAUSE): "insult", int(Symbol.THREATENING_CLAUSE): "threat"}
 CLAUSES = pa.list_(pa.struct({"kind": pa.string(), "last_token": pa.int64(), "weight": pa.float64()}))
@@ -65,10 +65,10 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, score, clauses)`` for every row of ``docs``, from the text alone.
 
-        ``clauses`` lists the ``kind``, ``last_token`` and ``weight`` of each match, and ``score`` is the chance that one
-        of them, or the base rate, makes the text toxic. A null or empty text gets the base rate. A null id is passed
-        through, and repeated rows each get their row. Texts of any length are read whole, other columns are ignored, and
-        an empty table gives no rows.
+        ``clauses`` lists the ``kind``, ``last_token`` and ``weight`` of each match, and ``score`` is the chance that
+        one of them, or the base rate, makes the text toxic. A null or empty text gets the base rate. A null id is
+        passed through, and repeated rows each get their row. Texts of any length are read whole, other columns are
+        ignored, and an empty table gives no rows.
         """
         schema = "score double, clauses array<struct<kind: string, last_token: bigint, weight: double>>"
         return map_texts(docs, partial(_score_texts, self, abuse_grammar()), schema)
@@ -122,7 +122,8 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             encoded = entries.dictionary_encode("encode")
             text, entry = _distinct_pairs(texts, values(encoded.indices)[tokens])
             n_toxic = np.bincount(entry, values(chunk["label"])[text]).astype(np.int64)
-            yield pa.record_batch({"entry": encoded.dictionary, "n_toxic": n_toxic, "n": np.bincount(entry)}).drop_null()
+            counts = {"entry": encoded.dictionary, "n_toxic": n_toxic, "n": np.bincount(entry)}
+            yield pa.record_batch(counts).drop_null()
 
 
 def _find_entries(wanted: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

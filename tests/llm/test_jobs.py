@@ -45,7 +45,8 @@ def test_quality_counts_agree_with_their_sql_and_verdicts_with_the_labels(spark,
 
 def test_every_verbatim_benchmark_item_is_found_and_little_else(spark, medium_dir):
     pairs = "SELECT doc_id, item_id FROM documents d, benchmark b WHERE contains(d.text, b.text)"
-    verbatim, found = set(sql_rows(pairs, medium_dir)), {row[:2] for row in jobs.benchmark_leaks(spark, medium_dir).collect()}
+    verbatim = set(sql_rows(pairs, medium_dir))
+    found = {row[:2] for row in jobs.benchmark_leaks(spark, medium_dir).collect()}
     assert verbatim <= found and len(found) < 1.2 * len(verbatim)
 
 
@@ -76,7 +77,8 @@ def test_personal_data_digests_agree_with_plain_patterns(spark, medium_dir, text
         spans = sorted(plain_spans(texts[doc_id]), key=lambda span: (span[1], PATTERN_KINDS.index(span[0])))
         entries = [f"{kind}:{start}:{end}" for kind, start, end in spans]
         assert counts == [sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS]
-        assert digest == hashlib.sha256(",".join(entries).encode()).hexdigest() and set(entries) <= set(listed.split(","))
+        assert digest == hashlib.sha256(",".join(entries).encode()).hexdigest()
+        assert set(entries) <= set(listed.split(","))
         assert not listed or any(map(str.isdigit, texts[doc_id]))
 
 

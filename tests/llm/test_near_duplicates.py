@@ -84,6 +84,7 @@ def test_intersections_of_sets_wider_than_one_product():
 
 
 def test_string_hashes_tell_apart_what_differs_only_late_or_in_order():
-    strings = ["", "\0", "a", "a\0", "a" * 8, "a" * 9, "a" * 8 + "b" * 8, "b" * 8 + "a" * 8, "a" * 999 + "b", "a" * 1000]
+    strings = ["", "\0", "a", "a\0", "a" * 8, "a" * 9, "a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
+    strings += ["a" * 999 + "b", "a" * 1000]
     hashes = string_hashes(pa.array(strings))
     assert len(set(hashes)) == len(strings) and (string_hashes(pa.array(strings[::-1])[2:]) == hashes[::-1][2:]).all()

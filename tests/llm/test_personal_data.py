@@ -46,7 +46,8 @@ def test_patterns_agree_with_plain_regular_expressions(text):
 
 
 def test_patterns_do_not_backtrack_over_long_runs():
-    assert pattern_spans(" x ".join(["a" * 10**6, "1" * 10**6, "1 " * 10**6, "a@" * 10**5, "9" * 9000 + ".1.1.1"])) == []
+    runs = ["a" * 10**6, "1" * 10**6, "1 " * 10**6, "a@" * 10**5, "9" * 9000 + ".1.1.1"]
+    assert pattern_spans(" x ".join(runs)) == []
 
 
 def test_decoding_and_marginals_agree_with_enumerating_all_segmentations():
@@ -84,7 +85,7 @@ def test_context_decides_what_is_masked(spark):
     cases = {
         "Write to jo@mail.example.com or +1 (535) 555-5412.": "Write to [EMAIL] or [PHONE].",
         "Yesterday Dr. Ilse Marwood left 42 Quince Street for good.": "Yesterday Dr. [PERSON] left [ADDRESS] for good.",
-        "I was born on 1984-03-12 and it opened on 2001-05-06.": "I was born on [BIRTHDATE] and it opened on 2001-05-06.",
+        "I was born on 1984-03-12, it opened on 2001-05-06.": "I was born on [BIRTHDATE], it opened on 2001-05-06.",
         "Please call 555-013-2277, or try jo [at] example [dot] org": "Please call [TELEPHONE], or try [MAILBOX]",
         f'Set token = "{"3fa9" * 10}" after commit {"77c0" * 10}': f'Set token = "[SECRET]" after commit {"77c0" * 10}',
         "Licensed under the Apache License, Version 2.0": "Licensed under the Apache License, Version 2.0",

@@ -28,7 +28,7 @@ def test_counts_worked_out_by_hand(spark):
 
 def test_merged_sketches_give_quantiles_within_the_relative_error(spark):
     numbers = np.append(np.random.default_rng(0).lognormal(0, 3, 4000), np.zeros(1000))
-    rows = frame(spark, [(n % 7, "all", number) for n, number in enumerate(numbers)], "part int, whole string, x double")
+    rows = frame(spark, [(n % 7, "all", x) for n, x in enumerate(numbers)], "part int, whole string, x double")
     shares = {"q1": 0.1, "q5": 0.5, "q9": 0.99}
     found = quantiles(merge(sketch(rows, ["whole", "part"], F.col("x")), ["whole"]), ["whole"], shares).first()
     expected = np.quantile(numbers, list(shares.values()), method="inverted_cdf")
