@@ -1,7 +1,8 @@
 """From raw documents to a training mix: quality rules, line dedup, near dedup, decontamination and mixing.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage before
-it kept. Its result is written to the shared folder and read again, so a lost executor costs only part of one stage.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
+before it kept. Its result is written to the shared folder and read again, so a lost executor costs only part of one
+stage.
 
 Every stage returns the columns of ``documents`` and leaves out any others; the last adds ``copy``. An empty table stays
 empty, texts of any length are read whole, and a null ``lang``, ``source``, ``n_chars`` or ``doc_id`` is no reason to
