@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.ratings import PAIR
+from reelrank.operators.als_settings import AlsSettings
 from reelrank.operators.catalog import attach_titles
 from reelrank.operators.dense_search import most_alike
 from reelrank.operators.diversity import diversify
+from reelrank.operators.explanations import recommend_with_reasons
 from reelrank.operators.factor_model import FactorModel, vector_size
 from reelrank.operators.requests import DEFAULT_RECALL, DEFAULT_TOP_K
 from reelrank.sources.store import Store
@@ -37,6 +39,14 @@ def approx_recommend_all_users(
     return lists.select("user_id", "movie_id", "rank", "score")
 
 
+def because_you_rated(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K, reg_param: float = AlsSettings.reg_param
+) -> DataFrame:
+    """Recommend to every user from their ratings, naming the rated movie that adds most to each prediction."""
+    tables = Tables(spark, data_dir)
+    return recommend_with_reasons(tables["movies"], tables["ratings"], tables["movie_factors"], k, reg_param)
+
+
 def audience_per_movie(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     """For every movie, find the ``k`` users most likely to enjoy it who have not rated it."""
     tables = Tables(spark, data_dir)

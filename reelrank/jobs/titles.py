@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import newcomers
+from reelrank.operators.catalog import attach_titles
 from reelrank.operators.ratings import append
-from reelrank.operators.requests import as_requests
+from reelrank.operators.requests import DEFAULT_TOP_K, as_requests
+from reelrank.operators.spelling import near_matches
 from reelrank.operators.titles import find_titles, resolve_seeds, title_menus
 from reelrank.plans.joins import lookup, repeat_for_each
+from reelrank.plans.ranking import top_k
 from reelrank.plans.staging import stage
 from reelrank.sources.tables import Tables
 
@@ -34,6 +37,20 @@ def resolve_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suggest_titles(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """For each searched text that no title contains, offer the ``k`` titles that need the fewest corrections.
+
+    ``n_searches`` counts the distinct searches for the text. See ``spelling.near_matches`` for which titles qualify.
+    """
+    tables = Tables(spark, data_dir)
+    movies, searches = tables["movies"], as_requests(tables["searches"], id_col="search_id").dropna(subset="text")
+    texts = stage(searches.groupBy("text").agg(F.count_distinct("request_id").alias("n_searches")))
+    unmatched = texts.join(find_titles(movies, texts).select("text").distinct(), "text", "left_anti")
+    offers = top_k(near_matches(movies, unmatched), ["text"], ["distance", "movie_id"], k).join(texts, "text")
+    columns = F.col("text").alias("search_text"), "rank", "movie_id", "title", "distance", "n_searches"
+    return attach_titles(offers, movies).select(*columns)
+
+
 def allocate_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each request a user id that the rating history has never used."""
     tables = Tables(spark, data_dir)

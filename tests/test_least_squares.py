@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelrank.jobs import favorites, titles_sql, training
+from reelrank.jobs import favorites, serving, titles_sql, training
 from reelrank.jobs.common_sql import EVENTS, USABLE
 from reelrank.operators.als_settings import AlsSettings
 from reelrank.operators.alternating import AlternatingSolver
@@ -103,3 +103,24 @@ def test_newcomers_are_folded_into_the_stored_model(either_spark, odd_dir):
                 row = request, np.int32(rank), movie, titles[movie], scores[movie]
                 expected.append(dict(zip(["request_id", "rank", "movie_id", "title", "score"], row)))
     assert_same_rows(favorites.recommend_without_refit(either_spark, odd_dir), pa.Table.from_pylist(expected))
+
+
+def test_reasons_are_the_largest_shares_of_refitted_scores(either_spark, odd_dir):
+    def best_first(values: dict) -> list:
+        return sorted(values, key=lambda movie: (-round(values[movie], 6), movie))
+
+    vectors = dict(sql_rows("FROM movie_factors", odd_dir))
+    catalog = {movie for (movie,) in sql_rows("SELECT movie_id FROM movies", odd_dir)} & vectors.keys()
+    seen = set(sql_rows("SELECT user_id, movie_id FROM ratings", odd_dir))
+    found, expected = serving.because_you_rated(either_spark, odd_dir), []
+    for user, history in grouped(row for row in sql_rows(HISTORY, odd_dir) if row[1] in vectors).items():
+        rated = [vectors[movie] for movie, _ in history]
+        taste = ridge(rated, [rating for _, rating in history])
+        parts = {only: ridge(rated, [rating * (movie == only) for movie, rating in history]) for only, _ in history}
+        scores = {movie: taste @ vectors[movie] for movie in catalog if (user, movie) not in seen}
+        for rank, movie in enumerate(best_first(scores)[:10], start=1):
+            shares = {only: part @ vectors[movie] for only, part in parts.items()}
+            reason = best_first(shares)[0]
+            row = user, np.int32(rank), movie, scores[movie], reason, shares[reason]
+            expected.append(dict(zip(found.columns, row)))
+    assert_same_rows(found, pa.Table.from_pylist(expected))

@@ -2,8 +2,10 @@
 
 from random import Random
 
+from reelrank.jobs.titles import suggest_titles
 from reelrank.operators.requests import as_requests
-from reelrank.operators.titles import find_titles
+from reelrank.operators.titles import TitleIndex, find_titles
+from tests.support import write_tables
 
 
 def test_every_containing_title_is_found_once_and_no_other(either_spark):
@@ -19,3 +21,34 @@ def test_every_containing_title_is_found_once_and_no_other(either_spark):
         texts = {row.movie_name.lower() for row in asked.collect()} - {""}
         expected = [(text, movie) for text in texts for movie, title in enumerate(titles) if text in title.lower()]
         assert sorted(find_titles(catalog, as_requests(asked)).collect()) == sorted(expected)
+    assert sorted(find_titles(TitleIndex.build(catalog), as_requests(asked)).collect()) == sorted(expected)
+
+
+def substring_distance(text: str, title: str) -> int:
+    """The textbook table of edit distances, in which a match may start and end anywhere in the title."""
+    row = [0] * (len(title) + 1)
+    for typed in text:
+        above, row = row, [row[0] + 1]
+        for column, character in enumerate(title):
+            row.append(min(above[column] + (typed != character), above[column + 1] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_suggestions_agree_with_the_edit_distance_to_every_title(either_spark, tmp_path):
+    random, alphabet = Random(6), "abcB éè%🎬"
+    titles = ["".join(random.choices(alphabet, k=random.randint(0, 30))) for _ in range(150)] + ["abcabcabcabc"] * 12
+    typed = ["abcabxabcabc", "abcabcabcabcxx", "xxx"]
+    for title in titles:
+        letters = list(title[random.randint(0, 5) :][: random.randint(3, 30)])
+        for at in random.choices(range(len(letters) + 1), k=random.randint(1, 3)):
+            letters[at : at + random.randint(0, 1)] = random.choices(alphabet, k=random.randint(0, 1))
+        typed.append("".join(letters))
+    searches = list(enumerate([*typed, typed[0].upper(), None]))
+    folder = write_tables(tmp_path, movies=list(enumerate([*titles, None])), searches=searches * 2)
+
+    texts, expected = [text.lower() for text in [*typed, typed[0]]], []
+    for text in set(texts):
+        distances = sorted((substring_distance(text, title.lower()), movie) for movie, title in enumerate(titles))
+        near = [pair for pair in distances if distances[0][0] and pair[0] <= min(2, len(text) / 4)][:10]
+        expected += [(text, n, movie, titles[movie], d, texts.count(text)) for n, (d, movie) in enumerate(near, 1)]
+    assert len(expected) > 100 and sorted(suggest_titles(either_spark, folder).collect()) == sorted(expected)
