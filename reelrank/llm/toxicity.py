@@ -23,7 +23,7 @@ from reelrank.llm.labelled import SampleBound, labelled_sample
 from reelrank.llm.text_arrays import map_texts, owners, split_words, text_chunks
 from reelrank.llm.transducers import Transducer
 from reelrank.plans.arrow import run_starts, values
-from reelrank.plans.staging import stage
+from reelrank.plans.staging import stage_and_measure
 
 # Common insults in English, German, French and Spanish, with the weight that they have unless labels give another.
 SEED_INSULTS = dict.fromkeys(
@@ -32,8 +32,10 @@ SEED_INSULTS = dict.fromkeys(
 # An entry of the lexicon is a word, or a stem of one of these lengths followed by the mark for any ending.
 STEM_LENGTHS = range(3, 9)
 ANY_ENDING = "*"
-# A toxic document is explained by this many different insults. Its other words are then no longer suspect.
+# A toxic document is explained by this many different insults, and its other words are then no longer suspect. For an
+# entry of at least the sure weight, it takes twice as many.
 WORDS_THAT_EXPLAIN = 2
+SURE_WEIGHT = 0.7
 # Every entry is weighed as if this many harmless documents had it too, so a rare one cannot condemn a text alone.
 DOUBT = 3
 CLAUSE_KINDS = {int(Symbol.INSULTING_CLAUSE): "insult", int(Symbol.THREATENING_CLAUSE): "threat"}
@@ -45,13 +47,15 @@ class LexiconSettings:
     """What it takes for a word or stem to be learned as an insult.
 
     Attributes:
-        min_documents: the toxic documents that it must help to explain, beyond what better entries explain.
-        min_precision: the share of the documents with it that must be toxic.
+        min_documents: the different toxic texts that must have it.
+        min_effect: how far it must raise the share of toxic texts, from their share overall at 0 to all of them at 1.
+        min_words: the words of toxic texts that it must explain, beyond those that better entries explain.
         sample: the bound on the labelled rows that are counted.
     """
 
     min_documents: int = 2
-    min_precision: float = 0.7
+    min_effect: float = 0.3
+    min_words: int = 3
     sample: SampleBound = SampleBound(rows=12_000, text_bytes=48 * 2**20)
 
 
@@ -76,21 +80,30 @@ class ToxicityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: LexiconSettings = LexiconSettings()) -> ToxicityModel:
     """Learn insults from a ``labelled_sample``. Without any labelled row, the model has only the ``SEED_INSULTS``."""
-    sample = labelled_sample(docs, labels, settings.sample)
-    counts = sample.mapInArrow(_count_entries, "entry string, n_toxic bigint, n bigint").groupBy("entry").sum()
-    counts = counts.toDF("entry", "n_toxic", "n").where(F.col("n_toxic") >= settings.min_documents)
-    is_open_word = F.col("entry").rlike(r"\p{L}") & ~F.col("entry").isin(" ".join(CLASS_WORDS.values()).split())
-    suspects = stage(counts.where(is_open_word & (F.col("n_toxic") >= settings.min_precision * F.col("n"))))
-    weights = {entry: n_toxic / (n + DOUBT) for entry, n_toxic, n in suspects.collect()}
-
+    distinct = labelled_sample(docs, labels, settings.sample).groupBy("text")
+    sample, (n_labelled, n_toxic) = stage_and_measure(
+        distinct.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")),
+        F.count("*"),
+        F.count_if(F.col("label") == 1),
+    )
+    weights = _suspects(sample, n_toxic / (n_labelled + 1), settings)
     toxic = sample.where(F.col("label") == 1)
     uses = toxic.mapInArrow(partial(_find_entries, list(weights)), "entry string, doc_id bigint, word string")
-    chosen, n_explained = _explain(uses.toArrow(), weights, settings.min_documents)
-    n_labelled, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    chosen, n_explained = _explain(uses.toArrow(), weights, settings.min_words)
     base_rate = (n_toxic - n_explained + 1) / (n_labelled - n_explained + 100)
     return ToxicityModel(SEED_INSULTS | {entry: weights[entry] for entry in chosen}, base_rate)
 
 
+def _suspects(sample: DataFrame, toxic_share: float, settings: LexiconSettings) -> dict[str, float]:
+    """The entries that go with the toxic label, each with its weight."""
+    counts = sample.mapInArrow(_count_entries, "entry string, n_toxic bigint, n bigint").groupBy("entry").sum()
+    entry, n_toxic, n = F.col("entry"), F.col("sum(n_toxic)"), F.col("sum(n)")
+    is_open_word = entry.rlike(r"\p{L}") & ~entry.isin(" ".join(CLASS_WORDS.values()).split())
+    excess = (n_toxic - toxic_share * n) / (1 - toxic_share)
+    suspects = counts.where(is_open_word & (n_toxic >= settings.min_documents) & (excess >= settings.min_effect * n))
+    return dict(suspects.select(entry, excess / (n + DOUBT)).collect())
+
+
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, each token as a number among them, and the tokens per text. Punctuation is kept."""
     lower = pc.replace_substring(pc.utf8_lower(texts), "’", "'")
@@ -137,8 +150,8 @@ def _find_entries(wanted: list[str], batches: Iterator[pa.RecordBatch]) -> Itera
             yield pa.record_batch({"entry": entries.take(token), "doc_id": ids, "word": distinct.take(token)})
 
 
-def _explain(uses: pa.Table, weights: dict[str, float], min_documents: int) -> tuple[list[str], int]:
-    """Greedily pick the entries that explain the most toxic documents; also return how many they touch.
+def _explain(uses: pa.Table, weights: dict[str, float], min_words: int) -> tuple[list[str], int]:
+    """Greedily pick the entries that explain the most; also return how many toxic documents they touch.
 
     Every rare word of a much-copied toxic document looks like an insult. The real ones occur elsewhere too, so they are
     picked first and leave the others nothing to explain.
@@ -150,15 +163,17 @@ def _explain(uses: pa.Table, weights: dict[str, float], min_documents: int) -> t
     n_found: Counter[int] = Counter()
 
     def priority(entry: str) -> tuple:
-        helped = {use[0] for use in matches[entry] if use not in found and n_found[use[0]] < WORDS_THAT_EXPLAIN}
-        return -len(helped) * weights[entry] ** 4, entry.endswith(ANY_ENDING), -len(entry), entry, len(helped)
+        new_words = Counter(use[0] for use in matches[entry] if use not in found)
+        enough = WORDS_THAT_EXPLAIN * (2 if weights[entry] >= SURE_WEIGHT else 1)
+        gain = sum(min(n, max(enough - n_found[doc_id], 0)) for doc_id, n in new_words.items())
+        return -gain * weights[entry] ** 2, ANY_ENDING in entry, -len(entry), entry, gain
 
     heap, chosen = list(map(priority, matches)), []
     heapify(heap)
     while heap:
         stale = heappop(heap)
-        *_, entry, n_helped = current = priority(stale[-2])
-        if n_helped < min_documents:
+        *_, entry, gain = current = priority(stale[-2])
+        if gain < min_words:
             continue
         if current != stale:
             heappush(heap, current)
