@@ -60,8 +60,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
 
     Words are runs of letters and digits, compared without case. ``first_word`` counts from 0 and is where the shared
     text begins in the best window, the earliest among equals. Null and empty texts match nothing, on either side. Null
-    ids are passed through, repeated documents each get their rows, and items that share an id are reported once. Texts
-    of any length are read whole, other columns are ignored, and an empty table on either side gives no rows.
+    ids are passed through, repeated documents each get their rows, and a repeated item counts once. Texts of any
+    length are read whole, other columns are ignored, and an empty table on either side gives no rows.
     """
     return _leaks(docs, benchmark, settings).select("key.doc_id", F.inline("leaks"))
 
@@ -100,8 +100,8 @@ def _shards(benchmark: DataFrame, settings: LeakSettings) -> Iterator["_Shard"]:
         parsed.where(F.size("shingles") > 0), F.count("*"), F.coalesce(F.sum(F.size("words")), F.lit(0))
     )
     n_shards = n_parts(n_words, settings.shard_words)
-    items = items.withColumn("shard", bucket(n_shards, "item_id"))
-    uses = items.select("shard", "item_id", F.explode("shingles").alias("shingle"))
+    items = items.withColumn("shard", bucket(n_shards, "item_id", "words"))
+    uses = items.select("shard", F.explode("shingles").alias("shingle"))
     common = stage(uses.groupBy("shingle").count().where(F.col("count") > 1))
     for number in range(n_shards):
         own = F.col("shard") == number
@@ -135,9 +135,8 @@ class _Shard:
         starts, best = run_starts(n_words), [{} for _ in n_words]
         for text, begin, item in sorted(set(self._candidates(words, n_words))):
             similarity, first_word = self._verify(words[starts[text] : starts[text] + n_words[text]], begin, item)
-            item_id = self.ids[item]
-            if similarity >= self.settings.min_similarity and similarity > best[text].get(item_id, (None, 0))[1]:
-                best[text][item_id] = (item_id, similarity, first_word)
+            if similarity >= self.settings.min_similarity and similarity > best[text].get(item, (None, 0))[1]:
+                best[text][item] = (self.ids[item], similarity, first_word)
         return {"leaks": pa.array([list(found.values()) for found in best], LEAKS)}
 
     def _build_indexes(self) -> None:

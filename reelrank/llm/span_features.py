@@ -92,16 +92,15 @@ class Tokens:
 
     def __init__(self, passages: list[str]):
         gap = "\n" * 2
-        found = list(TOKEN.finditer(gap.join(["", *passages, ""])))
-        starts, ends = np.array([token.span() for token in found]).T
-        descriptions = _Descriptions()
-        columns = np.array([descriptions[token[0]] for token in found], np.uint64).T
-        self._word, self._rough, self._fine, n_digits, is_cue, is_part, is_break = columns
+        found, descriptions = TOKEN.finditer(gap.join(["", *passages, ""])), _Descriptions()
+        columns = np.fromiter((token.span() + descriptions[token[0]] for token in found), (np.uint64, 9)).T
+        starts, ends = columns[:2].astype(np.int64)
+        self._word, self._rough, self._fine, n_digits, is_cue, is_part, is_break = columns[2:]
         self._spaced = (starts > np.append(0, ends[:-1])).astype(np.uint64) | np.roll(is_break, 1) | is_break
         self._digits_before = np.append(np.uint64(0), np.cumsum(n_digits))
         self._parts_before = np.append(np.uint64(0), np.cumsum(self._rough * is_part))
 
-        positions, breaks = np.arange(len(found)), np.flatnonzero(is_break)
+        positions, breaks = np.arange(len(starts)), np.flatnonzero(is_break)
         self._room = np.minimum(breaks[breaks.searchsorted(positions)] - positions, MAX_SPAN_TOKENS)
         last_cue = np.append(0, np.maximum.accumulate(np.where(is_cue | is_break, positions, 0))[:-1])
         self._cue = self._rough[last_cue] * is_cue[last_cue] * (positions - last_cue <= CUE_REACH)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelrank.llm import jobs, jobs_sql
+from reelrank.llm.__main__ import main
 from reelrank.llm.corpus import read_table
 from reelrank.llm.personal_patterns import PATTERN_KINDS
 from reelrank.plans.staging import stage
-from tests.llm.support import rows_of
+from tests.llm.support import documents, rows_of
 from tests.llm.test_near_duplicates import brute_force_groups
 from tests.llm.test_personal_data import plain_spans
 from tests.support import assert_same_rows, run_sql, sql_rows
@@ -23,6 +24,15 @@ def texts(medium_dir) -> dict[int, str]:
     return dict(sql_rows("SELECT doc_id, text FROM documents ORDER BY doc_id", medium_dir))
 
 
+@pytest.fixture(scope="module")
+def wordless_dir(spark, tmp_path_factory) -> str:
+    folder, docs = tmp_path_factory.mktemp("wordless"), documents(spark, [None, "", " \n"])
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.selectExpr("doc_id AS item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
+    docs.selectExpr("doc_id", "0 AS quality", "1 AS toxic").write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
 def test_the_mix_shares_all_words_and_each_source_lands_near_its_target(spark, medium_dir):
     plan = stage(jobs.source_mix(spark, medium_dir))
     sizes = run_sql(jobs_sql.DOCUMENT_AND_SOURCE_SIZES, medium_dir)
@@ -95,3 +105,23 @@ def test_no_line_is_left_in_five_documents_and_texts_only_lose_lines(spark, medi
         original = iter(texts[doc_id].splitlines())
         assert all(line in original for line in text.splitlines())
         assert len(text.splitlines()) + n_dropped == len(texts[doc_id].splitlines())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.source_mix,
+        jobs.benchmark_leaks,
+        jobs.quality_scores,
+        jobs.token_counts,
+        jobs.personal_data_report,
+        jobs.toxicity_scores,
+        jobs.near_duplicate_groups,
+        jobs.texts_without_boilerplate,
+        jobs.quality_verdicts,
+    ],
+)
+def test_a_corpus_without_a_single_word_from_the_command_line(spark, wordless_dir, tmp_path, job):
+    main([job.__name__, wordless_dir, str(tmp_path / "result")])
+    ids = [row.doc_id for row in spark.read.parquet(str(tmp_path / "result")).collect()]
+    assert sorted(ids) == ([] if job is jobs.benchmark_leaks else [0, 1, 2])
