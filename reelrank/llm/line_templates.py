@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import boxed, document_key
-from reelrank.plans.joins import lookup, lookup_all
+from reelrank.plans.joins import lookup
 from reelrank.plans.staging import stage
 
 WILDCARD = "<*>"
@@ -140,12 +140,14 @@ def _assign_templates(texts: DataFrame, lines: DataFrame, settings: TreeSettings
     mains = stage(members.groupBy("branch").agg(F.max(F.struct("frequency", "line_id")).alias("main")))
     offers = lookup(members.select("branch", "line_id"), mains, "branch")
     offers = offers.select("line_id", "main", F.col("main.line_id").alias("template_id"))
-    offers = offers.where(F.col("line_id") != F.col("template_id")).distinct()
-    both_sides = [(tokens, "line_id"), (tokens.toDF("template_id", "main_tokens"), "template_id")]
+    offers = stage(offers.where(F.col("line_id") != F.col("template_id")).distinct())
+    offered = offers.select("template_id").distinct()
+    main_tokens = stage(tokens.toDF("template_id", "main_tokens").join(offered, "template_id"))
     agreement = F.zip_with("tokens", "main_tokens", lambda own, main: own == main)
     differences = F.array_compact(F.transform(agreement, lambda same, position: F.when(~same, position)))
     accepted = (
-        lookup_all(offers, both_sides, costly=True)
+        lookup(offers, main_tokens, "template_id")
+        .join(tokens.hint("merge"), "line_id")
         .withColumn("differences", differences)
         .where((F.size("tokens") - F.size("differences")) / F.size("tokens") >= settings.min_similarity)
         .groupBy("line_id")
