@@ -24,7 +24,7 @@ class AlsSettings:
     reg_param: float = 0.05
     seed: int = 42
     confidence: float | None = None
-    n_blocks: int = 4
+    n_blocks: int = 8
 
     def __post_init__(self) -> None:
         if min(self.n_factors, self.n_iterations, self.n_blocks) < 1 or self.reg_param <= 0:

@@ -68,7 +68,7 @@ def test_the_model_does_not_depend_on_the_cluster_or_its_limits(spark, splitting
     def fit(session, n_slots: int) -> DataFrame:
         monkeypatch.setattr(type(session.sparkContext), "defaultParallelism", n_slots)
         ratings = usable(Tables(session, odd_dir)["ratings"]).repartition(n_slots)
-        return elements(TrainingSet.of(ratings).fit(QUICK).stacked())
+        return elements(TrainingSet.of(ratings).fit(replace(QUICK, n_blocks=4)).stacked())
 
     on_few_slots = fit(spark, 2)
     assert not caplog.text
