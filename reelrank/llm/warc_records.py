@@ -24,6 +24,7 @@ class Record:
     payload_digest: str
     refers_to: int | None
     payload: bytes | None
+    refers_to_url: str | None = None
 
 
 def encode(record: Record, date: str, serial: str, compression: int) -> bytes:
@@ -32,13 +33,18 @@ def encode(record: Record, date: str, serial: str, compression: int) -> bytes:
         "WARC-Type": record.record_type,
         "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{serial} {date} {record.payload_digest}').urn}>",
         "WARC-Date": date,
-        "WARC-Target-URI": quote(record.url or "about:blank", URI_PUNCTUATION),
+        "WARC-Target-URI": _as_uri(record.url),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(record.payload_digest)).decode(),
-        "WARC-Profile": IDENTICAL_PAYLOAD if record.record_type == "revisit" else None,
         "Page-ID": record.page_id,
-        "Refers-To-Page-ID": record.refers_to,
         "Content-Type": "application/http; msgtype=response",
     }
+    if record.record_type == "revisit":
+        fields |= {
+            "WARC-Profile": IDENTICAL_PAYLOAD,
+            "WARC-Refers-To-Target-URI": _as_uri(record.refers_to_url),
+            "WARC-Refers-To-Date": date,
+            "Refers-To-Page-ID": record.refers_to,
+        }
     http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": record.payload_bytes}
     block = _head("HTTP/1.1 200 OK", http_fields) + (record.payload or b"")
     whole = _head("WARC/1.1", fields | {"Content-Length": len(block)}) + block + BLANK_LINE
@@ -59,9 +65,14 @@ def decode(member: bytes | memoryview) -> Record:
         payload_digest=base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
         refers_to=refers_to,
         payload=None if is_revisit else payload,
+        refers_to_url=fields.get("WARC-Refers-To-Target-URI"),
     )
 
 
+def _as_uri(url: str | None) -> str:
+    return quote(url or "about:blank", URI_PUNCTUATION)
+
+
 def _head(first_line: str, fields: dict[str, object]) -> bytes:
     lines = [first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
     return "\r\n".join(lines).encode() + BLANK_LINE

@@ -6,6 +6,7 @@ of the archives is touched. The folder may be on any file system that both Spark
 """
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -25,6 +26,7 @@ from reelrank.llm.warc_records import Record, decode, encode
 from reelrank.plans.joins import lookup
 from reelrank.plans.limits import shuffle_partitions
 from reelrank.plans.staging import stage
+from reelrank.sources.filesystem import full_uri
 
 DESCRIPTION = {
     "page_id": pa.int64(),
@@ -35,7 +37,7 @@ DESCRIPTION = {
     "refers_to": pa.int64(),
 }
 INDEX = pa.schema(DESCRIPTION | {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
-RECORDS = pa.schema(DESCRIPTION | {"payload": pa.binary()})
+RECORDS = pa.schema(DESCRIPTION | {"payload": pa.binary(), "refers_to_url": pa.string()})
 INDEX_ROWS_PER_BATCH = 4096
 PAYLOAD_BYTES_PER_BATCH = 8 * 2**20
 
@@ -46,7 +48,7 @@ class ArchiveSettings:
 
     Attributes:
         min_revisit_bytes: the least payload that is stored once for all the pages that have it.
-        file_bytes: the size at which a task starts another file.
+        file_bytes, file_records: a task starts another file at either size. It holds one file's index in memory.
         compression: the gzip level, from 1 to 9.
         gap_bytes: the most unwanted bytes between two records that are read to save a request.
         read_bytes: the size up to which ranges are joined.
@@ -54,6 +56,7 @@ class ArchiveSettings:
 
     min_revisit_bytes: int = 1000
     file_bytes: int = 2**30
+    file_records: int = 100_000
     compression: int = 3
     gap_bytes: int = 2**16
     read_bytes: int = 4 * 2**20
@@ -61,7 +64,7 @@ class ArchiveSettings:
 
 @dataclass(frozen=True)
 class Archive:
-    """A folder that holds ``warc/*.warc.gz`` and ``index/``. Its path is absolute or a URI."""
+    """A folder that holds ``warc/*.warc.gz`` and ``index/``. Its path means what it means to Spark's readers."""
 
     spark: SparkSession
     folder: str
@@ -84,18 +87,21 @@ class Archive:
             {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
         )
         large = rows.where(F.col("payload_bytes") >= self.settings.min_revisit_bytes)
-        copies = large.groupBy("payload_digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+        largest_id = F.max(F.struct("page_id", "url")).alias("original")
+        copies = large.groupBy("payload_digest").agg(largest_id, F.count("*").alias("n"))
         originals = stage(copies.where(F.col("n") > 1).drop("n"))
-        is_revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
+        original_id = F.col("original.page_id")
+        is_revisit = original_id.isNotNull() & ~original_id.eqNullSafe(F.col("page_id"))
         records = lookup(rows, originals, "payload_digest", "left").withColumns(
             {
                 "record_type": F.when(is_revisit, "revisit").otherwise("response"),
-                "refers_to": F.when(is_revisit, F.col("original")),
+                "refers_to": F.when(is_revisit, original_id),
+                "refers_to_url": F.when(is_revisit, F.col("original.url")),
                 "payload": F.when(~is_revisit, F.col("payload")),
             }
         )
         date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-        write = partial(_write_partition, self.folder, date, self.settings)
+        write = partial(_write_partition, self._uri(), date, self.settings)
         records.select(RECORDS.names).mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{self.folder}/index")
         return self.index()
 
@@ -111,7 +117,7 @@ class Archive:
         stretch = F.floor(F.col("offset") / self.settings.read_bytes)
         # The number of tasks is given, since a few bytes of index stand for much reading.
         places = selected.select("file", "offset", "length").repartition(shuffle_partitions(selected), "file", stretch)
-        read = partial(_read_partition, self.folder, self.settings)
+        read = partial(_read_partition, self._uri(), self.settings)
         return places.sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(RECORDS))
 
     def read_pages(self, selected: DataFrame) -> DataFrame:
@@ -123,6 +129,10 @@ class Archive:
         pages = lookup(selected.select("page_id", "url", "payload_digest"), payloads, "payload_digest")
         return pages.select("page_id", "url", F.col("payload").alias("html"))
 
+    def _uri(self) -> str:
+        """The folder for PyArrow, which would take a bare path for one on each executor's own disk."""
+        return re.sub("^s3[an]:", "s3:", full_uri(self.spark, self.folder))
+
 
 def coalesce_ranges(ranges: Iterable[tuple[int, int]], settings: ArchiveSettings) -> Iterator[list[tuple[int, int]]]:
     """Group sorted ``(start, end)`` ranges into runs that are worth reading at once."""
@@ -152,10 +162,10 @@ def _write_partition(
         with filesystem.open_output_stream(unfinished, compression=None, buffer_size=2**20) as file:
             for number, row in chain(first, rows):
                 member = encode(Record(*row), date, f"{folder} {task} {number}", settings.compression)
-                entries.append((*row[:-1], file.tell(), len(member)))
+                entries.append((*row[: len(DESCRIPTION)], file.tell(), len(member)))
                 file.write(member)
                 content.update(member[-8:])
-                if file.tell() >= settings.file_bytes:
+                if file.tell() >= settings.file_bytes or len(entries) >= settings.file_records:
                     break
         name = f"{task:05d}-{content.hexdigest()}.warc.gz"
         filesystem.move(unfinished, f"{path}/{name}")

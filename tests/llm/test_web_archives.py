@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import os
 import re
 import zlib
 
@@ -39,6 +40,7 @@ def test_round_trip_of_odd_pages(either_spark, tmp_path):
         assert (record.payload_bytes, record.payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
         expected = ("revisit", 9, None) if record.page_id in (1, None) else ("response", None, payload)
         assert (record.record_type, record.refers_to, record.payload) == expected
+        assert record.refers_to_url == ("http://a.example/9" if record.refers_to else None)
     pages = [(page_id, url, html or "") for page_id, url, html in PAGES]
     assert sorted(rows_of(archive.read_pages(index)), key=repr) == sorted(pages, key=repr)
 
@@ -67,6 +69,16 @@ def test_a_selection_is_read_without_the_other_records(spark, tmp_path):
         archive.write(pages)
 
 
+def test_files_lie_beside_their_index_and_hold_a_bounded_number_of_records(spark, tmp_path):
+    pages = [(n, f"http://a.example/{n}", prose(0, 300)) for n in range(10)]
+    folder = tmp_path / "crawl #1 é"
+    archive = Archive(spark, os.path.relpath(folder), ArchiveSettings(file_records=4))
+    index = archive.write(frame(spark, pages, SCHEMAS["pages"]).coalesce(1))
+    per_file = dict(index.groupBy("file").count().collect())
+    assert sorted(per_file.values()) == [2, 4, 4] and set(per_file) == set(os.listdir(folder / "warc"))
+    assert rows_of(archive.read_pages(index)) == pages
+
+
 def test_ranges_are_joined_across_small_gaps_up_to_the_read_size():
     ranges = [(0, 10), (10, 20), (25, 30), (36, 40), (40, 90), (90, 300)]
     runs = coalesce_ranges(ranges, ArchiveSettings(gap_bytes=5, read_bytes=100))
