@@ -26,12 +26,12 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def document_key(*also: str) -> Column:
-    """Names a row by its id and a hash of its text and of ``also``.
+def document_key() -> Column:
+    """Names a row by its id and a hash of its text.
 
     Unlike the bare id, it matches in joins when the id is null, and tells apart different rows that share an id.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text", *also).alias("digest"))
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"))
 
 
 def boxed(docs: DataFrame, **columns: Column) -> DataFrame:

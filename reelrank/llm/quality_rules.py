@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm import quantile_sketch
-from reelrank.llm.corpus import WORD, document_key, text_or_empty, without
+from reelrank.llm.corpus import WORD, text_or_empty
 from reelrank.plans.joins import lookup
 from reelrank.plans.staging import stage
 
@@ -71,19 +71,23 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     other, and a null id is passed through. Repeated rows are each counted and judged. A value on a fence passes. Texts
     of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    return _verdicts(docs, rules).select("key.doc_id", *COUNTS, "base_failed", "kept", "outlying")
+    verdicts = _verdicts(docs, F.col("doc_id").cast("long"), rules)
+    return verdicts.select(F.col("carried").alias("doc_id"), *COUNTS, "base_failed", "kept", "outlying")
 
 
 def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    rejected = stage(_verdicts(docs, rules).where(~F.col("kept")).select("key").distinct())
-    return without(docs, rejected, document_key("lang", "source"))
+    """The rows that ``judge_quality`` keeps, with all their columns.
+
+    Each row waits beside its counts until the fences are known. Only those are joined to it, one row per language and
+    source, so no text is shuffled however many documents fail.
+    """
+    return _verdicts(docs, F.struct("*"), rules).where("kept").select("carried.*")
 
 
-def _verdicts(docs: DataFrame, rules: Rules) -> DataFrame:
+def _verdicts(docs: DataFrame, carried: Column, rules: Rules) -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     too_short = F.col("n_words") < max(rules.min_words, 1)
-    counted = stage(_count(docs)).withColumn("base_failed", too_short | too_repetitive)
+    counted = stage(_count(docs, carried)).withColumn("base_failed", too_short | too_repetitive)
     fences = stage(_fences(counted.where(~F.col("base_failed")), rules))
     outside = (
         F.when(~_ratio(signal).between(F.col("fences")[name]["low"], F.col("fences")[name]["high"]), name)
@@ -98,10 +102,10 @@ def _ratio(signal: Signal) -> Column:
     return F.try_divide(signal.count, signal.per)
 
 
-def _count(docs: DataFrame) -> DataFrame:
+def _count(docs: DataFrame, carried: Column) -> DataFrame:
     """The counts of each text, worked out within its row. Each step names its arrays so that they are built once."""
     rows = docs.select(
-        document_key("lang", "source").alias("key"),
+        carried.alias("carried"),
         F.struct("lang", "source").alias("group"),
         F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(WORD)).alias("lines"),
@@ -115,7 +119,7 @@ def _count(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _words_in_repeats(F.col("triples")),
     }
-    return rows.select("key", "group", *(count.cast("long").alias(name) for name, count in counts.items()))
+    return rows.select("carried", "group", *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 def _sorted_triples(words: Column) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.quality_rules import COUNTS, drop_low_quality, judge_quality
 from reelrank.llm.quantile_sketch import RELATIVE_ERROR, merge, quantiles, sketch
+from reelrank.plans.limits import SETTING_PREFIX
 from tests.llm.support import documents, prose, rows_of, with_clashing_columns
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 
 def test_counts_worked_out_by_hand(spark):
@@ -53,5 +54,13 @@ def test_one_text_passes_where_it_is_usual_and_fails_elsewhere(either_spark):
     assert rows_of(kept.select("doc_id", "text", "lang", "source")) == rows + passing
 
 
+def test_no_text_is_shuffled_when_the_rejected_documents_are_too_many_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(SETTING_PREFIX + "broadcast_bytes", 1000)
+    kept = drop_low_quality(documents(session, [prose(n, 10 + n % 2 * 70) for n in range(400)]))
+    assert not any(node in physical_plan(kept) for node in ("Python", "Arrow", "hashpartitioning"))
+    assert rows_of(kept.select("doc_id")) == [(n,) for n in range(1, 400, 2)]
+
+
 def test_empty_table(spark):
     assert judge_quality(documents(spark, [])).collect() == []
