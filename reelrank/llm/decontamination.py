@@ -2,7 +2,7 @@
 
 Every window of a document that is about as long as some item gets a fingerprint of its word pairs. A multi-index over
 the items returns all fingerprints within a Hamming radius, and each such candidate is verified by the exact weighted
-share of the item's shingles that the window holds. Documents are only scanned, never shuffled.
+share of the item's shingles that the window holds. The search only scans documents, never shuffles them.
 """
 
 import math
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import document_key, without
 from reelrank.llm.simhash import HammingIndex, SlidingFingerprints
-from reelrank.llm.text_arrays import gram_hashes, map_texts, padded_runs, split_words, string_hashes
-from reelrank.plans.arrow import list_column, run_starts, values
+from reelrank.llm.text_arrays import filter_texts, gram_hashes, map_texts, padded_runs, split_words, string_hashes
+from reelrank.plans.arrow import list_column, list_lengths, run_starts, values
 from reelrank.plans.joins import bucket
 from reelrank.plans.limits import n_parts
 from reelrank.plans.staging import stage, stage_and_measure
@@ -63,17 +63,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     ids are passed through, repeated documents each get their rows, and a repeated item counts once. Texts of any
     length are read whole, other columns are ignored, and an empty table on either side gives no rows.
     """
-    return _leaks(docs, benchmark, settings).select("key.doc_id", F.inline("leaks"))
+    _, shards = _shards(benchmark, settings)
+    return _leaks(docs, shards).select("key.doc_id", F.inline("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    return without(docs, _leaks(docs, benchmark, settings), document_key())
+    """The rows in which ``find_leaks`` finds nothing, with all their columns.
+
+    A benchmark of one part filters the rows as they are read. With several, all their findings are joined to the rows.
+    """
+    n_shards, shards = _shards(benchmark, settings)
+    if n_shards == 1:
+        return filter_texts(docs, next(shards).are_clean)
+    return without(docs, _leaks(docs, shards), document_key())
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
+def _leaks(docs: DataFrame, shards: Iterator["_Shard"]) -> DataFrame:
     schema = "leaks array<struct<item_id: bigint, similarity: double, first_word: bigint>>"
-    scans = (map_texts(docs, shard, schema, [document_key().alias("key")]) for shard in _shards(benchmark, settings))
+    scans = (map_texts(docs, shard, schema, [document_key().alias("key")]) for shard in shards)
     return reduce(DataFrame.union, (stage(scan.where(F.size("leaks") > 0)) for scan in scans))
 
 
@@ -83,8 +90,8 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return string_hashes(words), n_words
 
 
-def _shards(benchmark: DataFrame, settings: LeakSettings) -> Iterator["_Shard"]:
-    """The benchmark in parts of about ``shard_words``, with shingle weights that are taken over all of it."""
+def _shards(benchmark: DataFrame, settings: LeakSettings) -> tuple[int, Iterator["_Shard"]]:
+    """The number of parts of about ``shard_words``, and each in turn, with shingle weights taken over all of them."""
 
     def parse(texts: pa.Array) -> dict:
         words, n_words = _word_hashes(texts)
@@ -103,10 +110,13 @@ def _shards(benchmark: DataFrame, settings: LeakSettings) -> Iterator["_Shard"]:
     items = items.withColumn("shard", bucket(n_shards, "item_id", "words"))
     uses = items.select("shard", F.explode("shingles").alias("shingle"))
     common = stage(uses.groupBy("shingle").count().where(F.col("count") > 1))
-    for number in range(n_shards):
+
+    def fetch(number: int) -> _Shard:
         own = F.col("shard") == number
         counts = common.join(uses.where(own), "shingle", "left_semi").collect()
-        yield _Shard(items.where(own).select("item_id", "words").toArrow(), dict(counts), n_items, settings)
+        return _Shard(items.where(own).select("item_id", "words").toArrow(), dict(counts), n_items, settings)
+
+    return n_shards, map(fetch, range(n_shards))
 
 
 def _window_shape(n_features: int) -> tuple[int, int]:
@@ -139,6 +149,10 @@ class _Shard:
                 best[text][item] = (self.ids[item], similarity, first_word)
         return {"leaks": pa.array([list(found.values()) for found in best], LEAKS)}
 
+    def are_clean(self, texts: pa.Array) -> np.ndarray:
+        """Whether each text is free of this part's items."""
+        return list_lengths(self(texts)["leaks"]) == 0
+
     def _build_indexes(self) -> None:
         fingerprints, entries = defaultdict(list), defaultdict(list)
         for item, words in enumerate(self.words):

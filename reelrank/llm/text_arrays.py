@@ -52,6 +52,17 @@ def map_texts(
     return rows.mapInArrow(run, StructType([*rows.schema[:-1], *StructType.fromDDL(schema)]))
 
 
+def filter_texts(docs: DataFrame, is_wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` that ``is_wanted`` marks in a chunk of texts. Their other columns never leave the JVM."""
+
+    @F.arrow_udf("boolean")
+    def wanted(texts: pa.Array) -> pa.Array:
+        marks = (is_wanted(chunk["text"]) for chunk in text_chunks(pa.table({"text": texts}).to_batches()))
+        return pa.array(np.concatenate([np.zeros(0, bool), *marks]))
+
+    return docs.where(wanted(readable_text()))
+
+
 def split_words(texts: pa.Array, separator: str | None = None) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, end to end, and the number in each text. By default ASCII white space divides them."""
     pieces = pc.split_pattern(texts, separator) if separator else pc.ascii_split_whitespace(texts)

@@ -7,7 +7,7 @@ from reelrank.llm.corpus import SCHEMAS
 from reelrank.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
 from reelrank.llm.simhash import HammingIndex, SlidingFingerprints
 from tests.llm.support import documents, edited, prose, rows_of, with_clashing_columns
-from tests.support import frame
+from tests.support import frame, physical_plan
 
 
 def benchmark(spark, items):
@@ -70,6 +70,16 @@ def test_odd_rows(either_spark):
     assert rows_of(clean.select("doc_id", "text")) == [(1, None), (2, ""), (None, "nach Hause")]
 
 
+@pytest.mark.parametrize("shard_words", [150, 1000])
+def test_clean_rows_stay_and_a_benchmark_of_one_part_shuffles_none(splitting_spark, shard_words):
+    items = benchmark(splitting_spark, [(n, prose(n, 30)) for n in range(10)])
+    docs = documents(splitting_spark, [f"{prose(n + 100)} {prose(n, 30)}" for n in range(20)])
+    clean = drop_contaminated(docs, items, LeakSettings(shard_words=shard_words))
+    assert ("Exchange" in physical_plan(clean)) == (shard_words < 300)
+    assert rows_of(clean) == rows_of(docs.where("doc_id >= 10"))
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1))])).collect() == []
     assert find_leaks(documents(spark, [prose(1)]), benchmark(spark, [])).collect() == []
+    assert drop_contaminated(documents(spark, [prose(1), None]), benchmark(spark, [])).count() == 2
