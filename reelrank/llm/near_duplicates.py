@@ -5,7 +5,8 @@ group, so pairs are never written out:
 
 1. Documents with equal shingle sets are collapsed into one.
 2. Each is verified against the leaders of its buckets. That joins nearly all of a group at linear cost.
-3. Buckets that still hold several groups are searched in full, except within their largest group.
+3. Buckets that are still crowded lose the members that an exact bound rules out (see ``overlap_bounds``).
+4. Buckets that still hold several groups are searched in full, except within their largest group.
 
 All comparing happens in *tiles*: a left and a right block of bounded size, of which a task returns a spanning forest.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.components import connected_components
 from reelrank.llm.corpus import boxed
+from reelrank.llm.overlap_bounds import possible_ends
 from reelrank.llm.set_sketches import fewest_agreements, intersection_sizes, shingle_sets, similarity_sketches
 from reelrank.llm.text_arrays import map_texts, owners, readable_text, run_sums, scrambled, text_chunks
 from reelrank.plans.arrow import list_lengths, run_starts, values
@@ -34,6 +36,8 @@ BLOCK_SHINGLES = 2**19
 BLOCK_DOCUMENTS = 512
 # A leader met in fewer buckets is rarely a match, and is left to the full search, which looks at sketches first.
 BUCKETS_WITH_LEADER = 2
+# With more blocks than this outside a bucket's largest group, bounding its members costs less than pairing them.
+CROWDED_BLOCKS = 2
 SCREEN_MISS_CHANCE = 1e-7
 LEFT, RIGHT = 1, 2
 SET_DIGEST = ["digest_a", "digest_b"]
@@ -123,8 +127,10 @@ def _link_sets(docs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFram
     members = _shared_buckets(sets, likeness)
     first = connected_components(_verified_links(docs, _leader_tiles(members), likeness))
     in_groups = lookup(members, first.toDF("doc_id", "root"), "doc_id", "left", reused=True)
-    in_groups = in_groups.withColumn("group", F.coalesce("root", "doc_id"))
-    links = _verified_links(docs, _remaining_tiles(in_groups, sets, likeness), likeness)
+    in_groups = in_groups.select("bucket", "band", "doc_id", "load", F.coalesce("root", "doc_id").alias("group"))
+    tiles = _remaining_tiles(_contenders(docs, in_groups, likeness), sets)
+    plausible = tiles.mapInArrow(partial(_screen_tiles, likeness), "tile bigint, doc_id bigint, sides int")
+    links = _verified_links(docs, plausible, likeness)
     ends = lookup_all(links, [(first.toDF(end, f"{end}_root"), end) for end in links.columns], "left")
     second = connected_components(ends.select(*(F.coalesce(f"{end}_root", end).alias(end) for end in links.columns)))
     moved = lookup(first, second.toDF("root", "new_root"), "root", "left")
@@ -164,38 +170,68 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     return followers.select("tile", both).distinct()
 
 
-def _remaining_tiles(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """``(tile, doc_id, sides)`` that cover every plausible pair of a bucket whose documents are in different groups.
+def _contenders(docs: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that may yet link with another group of their bucket, each with the bucket's ``_layouts``."""
+    unbounded, is_crowded = members.withColumn("is_passive", F.lit(False)), F.col("n_active") > CROWDED_BLOCKS
+    layouts, (any_crowded,) = stage_and_measure(_layouts(unbounded), F.bool_or(is_crowded))
+    contenders = lookup(unbounded, layouts.where(~is_crowded), "bucket")
+    if not any_crowded:
+        return contenders
+    crowd = lookup(members, layouts.where(is_crowded).select("bucket"), "bucket", "left_semi", reused=True)
+    texts = lookup(docs, stage(crowd.select("doc_id", "group").distinct()), "doc_id")
+    ends = stage(possible_ends(texts, likeness.shingle_words, likeness.min_percent))
+    thinned = lookup(crowd, ends, "doc_id", reused=True)
+    return contenders.unionByName(lookup(thinned, stage(_layouts(thinned)), "bucket"))
 
-    The *strays* of a bucket are the members outside its largest group. Their blocks are numbered first, and each meets
-    itself and all later blocks.
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """Each bucket with several groups, its ``largest_group``, and how many blocks each kind of member needs.
+
+    ``n_largest`` is for that group, ``n_passive`` for the passive members outside it, and ``n_active`` for the rest.
+    """
+    loads = members.groupBy("bucket", "group").agg(
+        F.sum("load").alias("load"), F.sum(F.col("load") * F.col("is_passive").cast("int")).alias("passive_load")
+    )
+    largest = F.max(F.struct("load", "group", "passive_load"))
+    passive_load = F.sum("passive_load") - largest["passive_load"]
+    layouts = loads.groupBy("bucket").agg(
+        largest["group"].alias("largest_group"),
+        _n_blocks(F.sum("load") - largest["load"] - passive_load).alias("n_active"),
+        _n_blocks(passive_load).alias("n_passive"),
+        _n_blocks(largest["load"]).alias("n_largest"),
+    )
+    return layouts.where(F.col("n_active") + F.col("n_passive") > 0)
+
+
+def _remaining_tiles(contenders: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(tile, band, left, right)``: pairs of blocks of sketches that cover every link still possible in a bucket.
+
+    A bucket's active blocks are numbered first, then the passive ones, then those of its largest group. An active block
+    meets itself and all later blocks, and a passive one only the largest group. Each tile has its own join key.
     """
-    loads = members.groupBy("bucket", "group").agg(F.sum("load").alias("load"))
-    mixed = loads.groupBy("bucket").agg(
-        F.max(F.struct("load", "group"))["group"].alias("largest_group"),
-        _n_blocks(F.max("load")).alias("n_other_blocks"),
-        _n_blocks(F.sum("load") - F.max("load")).alias("n_stray_blocks"),
+    n_active, n_outside = F.col("n_active"), F.col("n_active") + F.col("n_passive")
+    number = (
+        F.when(F.col("group") == F.col("largest_group"), n_outside + bucket(F.col("n_largest"), "doc_id"))
+        .when(F.col("is_passive"), n_active + bucket(F.col("n_passive"), "doc_id"))
+        .otherwise(bucket(n_active, "doc_id"))
     )
-    n_stray, n_other = F.col("n_stray_blocks"), F.col("n_other_blocks")
-    is_stray = F.col("group") != F.col("largest_group")
-    block = F.when(is_stray, bucket(n_stray, "doc_id")).otherwise(n_stray + bucket(n_other, "doc_id"))
     blocks = stage(
-        lookup(members.select("bucket", "band", "doc_id", "group"), stage(mixed.where(n_stray > 0)), "bucket")
-        .join(sets.select("doc_id", "sketch").hint("merge"), "doc_id")
-        .groupBy("bucket", "band", "n_stray_blocks", "n_other_blocks", block.alias("block"))
+        contenders.join(sets.select("doc_id", "sketch").hint("merge"), "doc_id")
+        .groupBy("bucket", "band", "n_active", "n_passive", "n_largest", number.alias("block"))
         .agg(F.collect_list(F.struct("doc_id", "group", "sketch")).alias("members"))
     )
-    left = blocks.where(F.col("block") < n_stray).select(
-        "bucket",
-        "band",
-        F.col("block").alias("left_block"),
-        F.col("members").alias("left"),
-        F.explode(F.sequence("block", n_stray + n_other - 1)).alias("block"),
-    )
-    right = blocks.select("bucket", "band", "block", F.col("members").alias("right"))
-    tiles = left.join(right.hint("merge"), ["bucket", "band", "block"])
-    tiles = tiles.select(F.xxhash64("bucket", "left_block", "block").alias("tile"), "band", "left", "right")
-    return tiles.mapInArrow(partial(_screen_tiles, likeness), "tile bigint, doc_id bigint, sides int")
+
+    def side(name: str, other: str, first: Column, last: Column) -> DataFrame:
+        own = F.col("block").alias(f"{name}_block"), F.col("members").alias(name)
+        partners = F.explode(F.when(first <= last, F.sequence(first, last))).alias(f"{other}_block")
+        return blocks.select("bucket", "band", *own, partners)
+
+    block, n_blocks = F.col("block"), n_outside + F.col("n_largest")
+    first_right = F.when(block < n_active, block).when(block < n_outside, n_outside).otherwise(n_blocks)
+    last_left = F.when(block < n_outside, F.least(block, n_active - 1)).otherwise(n_outside - 1)
+    left, right = side("left", "right", first_right, n_blocks - 1), side("right", "left", F.lit(0), last_left)
+    tiles = left.join(right.hint("merge"), ["bucket", "band", "left_block", "right_block"])
+    return tiles.select(F.xxhash64("bucket", "left_block", "right_block").alias("tile"), "band", "left", "right")
 
 
 def _screen_tiles(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ import pytest
 from reelrank.llm import near_duplicates
 from reelrank.llm.components import connected_components
 from reelrank.llm.near_duplicates import Likeness, drop_near_duplicates, duplicate_groups
+from reelrank.llm.overlap_bounds import possible_ends
 from reelrank.llm.set_sketches import intersection_sizes, similarity_sketches
 from reelrank.llm.text_arrays import string_hashes
 from tests.llm.support import documents, edited, prose, rows_of, with_clashing_columns
@@ -43,6 +44,34 @@ def test_groups_agree_with_brute_force_when_buckets_span_many_blocks(spark, monk
     assert rows_of(duplicate_groups(documents(spark, texts.items()), Likeness(shingle_words=4))) == expected
 
 
+def test_a_crowd_that_shares_a_passage_is_not_paired_up_and_loses_no_link(spark, monkeypatch):
+    tiles, pair_blocks = [], near_duplicates._remaining_tiles
+
+    def noting_tiles(*tables):
+        tiles.append(pair_blocks(*tables))
+        return tiles[-1]
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 4)
+    monkeypatch.setattr(near_duplicates, "_remaining_tiles", noting_tiles)
+    apart = [f"{prose(1, 170)} {prose(n, 25 + n % 40)}" for n in range(100, 400)]
+    joined_by_the_bare_passage = [f"{prose(2, 170)} {prose(n, 25 + n % 25)}" for n in range(400, 500)] + [prose(2, 170)]
+    two_groups = [f"{prose(3, 150)} {prose(4 + n % 2, 45)} {n}" for n in range(200)]
+    texts = dict(enumerate(apart + joined_by_the_bare_passage + two_groups))
+    assert rows_of(duplicate_groups(documents(spark, texts.items()))) == brute_force_groups(texts, 5)
+    [(n_pairs,)] = tiles[0].selectExpr("sum(size(left) * size(right))").collect()
+    assert n_pairs < len(texts) * Likeness.n_bands
+
+
+def test_overlap_bounds_at_their_thresholds(either_spark):
+    def text(own: str, n_shared: int) -> str:
+        return " ".join(f"{own * (n >= n_shared)}{n}" for n in range(45))
+
+    rows = [(1, 1, text("a", 40)), (2, 2, text("b", 40)), (3, 3, text("c", 39)), (4, 4, text("d", 36))]
+    rows += [(5, 5, text("e", 35)), (6, 5, text("e", 35)), (7, 7, None)]
+    texts = frame(either_spark, rows, "doc_id bigint, group bigint, text string")
+    assert rows_of(possible_ends(texts, 1, 80)) == [(1, False), (2, False), (3, True), (4, True)]
+
+
 def test_odd_rows(splitting_spark):
     long = prose(1, 100_000)
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (None, "a b"), (5, "a b"), (5, "a b"), (6, "A B")]
