@@ -1,9 +1,12 @@
 """Result tables that change all at once or not at all, on plain Parquet.
 
-Every change is written to a new folder, ``v<number>-<id>/<table>/``, and counts only once that folder holds a
+Every change is written to a new folder, ``s<shelf>/v<number>-<id>/<table>/``, and counts only once that folder holds a
 ``_COMMITTED`` file. Nothing is overwritten, renamed or removed, so a run that stops halfway leaves readers with
 the previous version, on object stores too. A store has one writer at a time. Its owner may remove versions that
 lie before the last multiple of ``SNAPSHOT_INTERVAL``, unless they hold appended tables.
+
+A shelf holds a fixed number of versions and begins with a snapshot. Only reading an appended table lists the versions
+on earlier shelves, so a stream's batches do not slow down as their number grows.
 """
 
 import uuid
@@ -22,6 +25,7 @@ from reelrank.sources import filesystem
 MARKER = "_COMMITTED"
 # A keyed table is written out in full at every sixteenth version, and as changed rows in between.
 SNAPSHOT_INTERVAL = 16
+SNAPSHOTS_PER_SHELF = 16
 
 
 class Store:
@@ -34,14 +38,16 @@ class Store:
         self.spark = spark
         self.path = path or scratch_path(spark)
 
-    def _folders(self) -> dict[int, str]:
-        """The committed folders by version, oldest first."""
-        markers = filesystem.find(self.spark, f"{self.path}/v[0-9]*/{MARKER}")
-        folders = (marker.removesuffix(f"/{MARKER}") for marker in markers)
+    def _folders(self, all_shelves: bool = False) -> dict[int, str]:
+        """The committed folders by version, oldest first: by default those of the last shelf that has any."""
+        every_shelf = f"{self.path}/s[0-9]*"
+        shelves = [every_shelf] if all_shelves else reversed(filesystem.find(self.spark, every_shelf))
+        listings = (filesystem.find(self.spark, f"{shelf}/v[0-9]*/{MARKER}") for shelf in shelves)
+        folders = (marker.removesuffix(f"/{MARKER}") for marker in next(filter(None, listings), []))
         return {int(folder.rpartition("/v")[2].partition("-")[0]): folder for folder in folders}
 
-    def _required_folders(self) -> dict[int, str]:
-        if folders := self._folders():
+    def _required_folders(self, all_shelves: bool = False) -> dict[int, str]:
+        if folders := self._folders(all_shelves):
             return folders
         raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
 
@@ -56,7 +62,8 @@ class Store:
     def commit(self) -> Iterator["Commit"]:
         """Write the next version. Its tables become visible together, when the block ends without an error."""
         version = self.n_versions()
-        folder = f"{self.path}/v{version:010d}-{uuid.uuid4().hex}"
+        shelf = version // (SNAPSHOTS_PER_SHELF * SNAPSHOT_INTERVAL)
+        folder = f"{self.path}/s{shelf:08d}/v{version:010d}-{uuid.uuid4().hex}"
         yield Commit(self, version, folder)
         filesystem.touch(self.spark, f"{folder}/{MARKER}")
 
@@ -80,7 +87,8 @@ class Store:
 
     def read_appended(self, name: str) -> DataFrame:
         """A table that each version adds rows to."""
-        return self.spark.read.parquet(*(f"{folder}/{name}" for folder in self._required_folders().values()))
+        folders = self._required_folders(all_shelves=True)
+        return self.spark.read.parquet(*(f"{folder}/{name}" for folder in folders.values()))
 
     def _since_snapshot(self, name: str) -> list[DataFrame]:
         """A keyed table's last snapshot, followed by each later version's changes."""

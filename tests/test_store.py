@@ -26,6 +26,7 @@ def test_an_unfinished_version_is_invisible(spark, tmp_path):
 
 def test_keyed_table_holds_the_latest_row_per_key_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "SNAPSHOT_INTERVAL", 3)
+    monkeypatch.setattr(store_module, "SNAPSHOTS_PER_SHELF", 2)
     store, expected = Store(spark, str(tmp_path)), {}
     for version, keys in enumerate([range(6), range(2, 4), range(3, 8), range(1), range(0), range(7, 9), range(2, 3)]):
         with store.commit() as commit:
@@ -36,6 +37,28 @@ def test_keyed_table_holds_the_latest_row_per_key_across_snapshots(spark, tmp_pa
         assert sorted(map(tuple, some.collect())) == [(key, expected[key]) for key in (2, 3, 4)]
 
 
+def test_only_the_last_shelf_with_a_version_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "SNAPSHOT_INTERVAL", 1)
+    monkeypatch.setattr(store_module, "SNAPSHOTS_PER_SHELF", 2)
+    store = Store(spark, str(tmp_path))
+    for number in range(6):
+        store.publish("numbers", spark.range(number, number + 1))
+    with pytest.raises(InterruptedError), store.commit() as commit:
+        commit.write("numbers", spark.range(100))
+        raise InterruptedError
+    assert store.read_appended("numbers").count() == 6 and store.read("numbers").collect() == [(5,)]
+
+    listed, find = [], store_module.filesystem.find
+
+    def find_and_note(*arguments):
+        listed.append(find(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(store_module.filesystem, "find", find_and_note)
+    assert store.n_versions() == 6
+    assert [len(paths) for paths in listed] == [4, 0, 2]
+
+
 @pytest.mark.parametrize(
     ("job", "table"), [(ingest.ingest_ratings_csv, "ratings"), (ingest.ingest_movies_csv, "catalog")]
 )
