@@ -5,14 +5,14 @@ Spark ML's text stages would give other scores: ``IDF`` lacks the final ``+ 1``,
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import terms
-from reelrank.plans.joins import lookup
+from reelrank.plans.joins import clustered, lookup, narrowed
 from reelrank.plans.staging import cached, stage
 from reelrank.plans.tiles import spread
 
@@ -97,3 +97,22 @@ class TextIndex:
     def vectorize(self, other_movies: DataFrame) -> DataFrame:
         """Weights for movies outside the catalog, by this vocabulary, which already lacks the stop words."""
         return stage(weigh_terms(count_terms(other_movies, stop_words=[]), self.vocabulary))
+
+
+@dataclass(frozen=True)
+class SortedTextIndex:
+    """A ``TextIndex`` whose shared weights are stored by movie and by term, for serving many small batches."""
+
+    by_movie: DataFrame
+    by_term: TextIndex
+
+    @classmethod
+    def of(cls, index: TextIndex) -> "SortedTextIndex":
+        """Sort the weights both ways."""
+        weights = index.shared_weights
+        return cls(clustered(weights, "movie_id"), replace(index, weights=clustered(weights, "term")))
+
+    def around(self, seeds: DataFrame) -> TextIndex:
+        """An index with all that the ``movie_id`` in ``seeds`` share with others. For a few, it reads little else."""
+        terms = narrowed(self.by_movie, seeds, "movie_id")
+        return replace(self.by_term, weights=narrowed(self.by_term.weights, terms, "term"))

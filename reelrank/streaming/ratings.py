@@ -12,7 +12,7 @@ from reelrank.operators.latest_ratings import latest_per_pair, rating_changes
 from reelrank.operators.least_squares import add_moments, solve, user_moments
 from reelrank.operators.ratings import RATING, append, usable
 from reelrank.operators.requests import DEFAULT_TOP_K
-from reelrank.plans.joins import clustered, lookup, matching
+from reelrank.plans.joins import clustered, lookup, matching, narrowed
 from reelrank.plans.ranking import top_k
 from reelrank.plans.staging import scratch_path, stage
 from reelrank.sources.store import Commit
@@ -117,19 +117,23 @@ def stream_user_factors(
     """Refresh a user's vector in ``user_factors`` whenever they rate a movie, leaving the movie vectors fixed.
 
     The history is ordered by user once per run, and a user's part is read when they first appear. From then on their
-    stored moments stand in for it, so an update costs the same however much they have rated. Returns one row per
-    element of each vector.
+    stored moments stand in for it, so an update costs the same however much they have rated. A small batch reads only
+    the vectors of its own movies. Returns one row per element of each vector.
     """
     tables = Tables(spark, data_dir)
-    movie_factors = tables["movie_factors"]
+    movie_factors = clustered(tables["movie_factors"], "movie_id")
     size, histories = vector_size(movie_factors), clustered(usable(tables["ratings"]), "user_id")
 
+    def vectors_for(ratings: DataFrame) -> DataFrame:
+        return narrowed(movie_factors, ratings, "movie_id")
+
     def update(events: DataFrame, commit: Commit) -> None:
-        first_timers = lookup(events, movie_factors.select("movie_id"), "movie_id").select("user_id").distinct()
+        first_timers = lookup(events, vectors_for(events).select("movie_id"), "movie_id").select("user_id").distinct()
         if commit.version:
             known = commit.store.read_matching("user_factors", ["user_id"], first_timers)
             first_timers = first_timers.join(known, "user_id", "left_anti")
-        added = user_moments(append(matching(histories, stage(first_timers)), events), movie_factors)
+        rated = stage(append(matching(histories, stage(first_timers)), events))
+        added = user_moments(rated, vectors_for(rated))
         moments = stage(add_moments(with_stored_rows(commit, "moments", ["id"], added, "id"), size))
         commit.upsert("moments", moments, ["id"])
         commit.upsert("user_factors", solve(moments, size, reg_param).withColumnRenamed("id", "user_id"), ["user_id"])

@@ -7,6 +7,7 @@ from reelrank.functions.text import search_text
 from reelrank.jobs.content import plot_index
 from reelrank.operators.recommenders import closest_to_seeds
 from reelrank.operators.requests import DEFAULT_TOP_K, as_requests
+from reelrank.operators.tfidf import SortedTextIndex
 from reelrank.operators.titles import TitleIndex, find_titles, resolve_seeds
 from reelrank.plans.concurrency import concurrently
 from reelrank.plans.staging import stage
@@ -24,13 +25,17 @@ def stream_recommend_similar(
 ) -> DataFrame:
     """Append the ``k`` movies closest in plot to ``answers`` for each search that names a movie.
 
-    The catalog's titles and plots are indexed once per run and serve all its batches.
+    The catalog's titles and plots are indexed once per run and serve all its batches. A small batch reads only the
+    weights of its seeds' terms.
     """
     tables = Tables(spark, data_dir)
-    index, titles = concurrently(spark, lambda: plot_index(tables), lambda: TitleIndex.build(tables["movies"]))
+    plots, titles = concurrently(
+        spark, lambda: SortedTextIndex.of(plot_index(tables)), lambda: TitleIndex.build(tables["movies"])
+    )
 
     def answer(searches: DataFrame, commit: Commit) -> None:
         resolved = stage(resolve_seeds(titles, as_requests(searches, k, id_col="search_id")))
+        index = plots.around(resolved.select(F.col("seed_id").alias("movie_id")).dropna())
         commit.write("answers", closest_to_seeds(index, resolved).withColumnRenamed("request_id", "search_id"))
 
     return run.commit_batches(_searches(tables, run), answer).read_appended("answers")

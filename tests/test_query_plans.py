@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.jobs import content, evaluation, serving
-from reelrank.operators.text_neighbors import closest_in_catalog
+from reelrank.operators.text_neighbors import closest_in_catalog, each_wants
+from reelrank.operators.tfidf import SortedTextIndex, TextIndex
 from reelrank.operators.titles import TitleIndex
 from reelrank.plans.joins import clustered, matching
 from reelrank.sources.store import Store
 from reelrank.sources.tables import Tables
-from tests.support import frame, physical_plan, rows_scanned
+from tests.support import assert_same_rows, frame, physical_plan, rows_scanned
 
 
 def executed_plans(spark) -> dict[int, str]:
@@ -53,3 +54,14 @@ def test_one_key_is_read_from_a_few_pages_of_a_keyed_or_clustered_table(spark):
         commit.upsert("table", rows, ["key"])
     for found in (store.read_matching("table", ["key"], wanted), matching(clustered(rows, "key"), wanted)):
         assert rows_scanned(found) < 50_000 and found.collect() == [(7919, 1)]
+
+
+def test_one_seed_is_answered_from_a_few_pages_of_a_sorted_text_index(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    columns = "id div 3 AS movie_id", "concat('w', id % 100003) AS term", "6L AS df", "1 / (2 + id % 11) AS weight"
+    index = TextIndex(session.range(200_000).toDF("movie_id"), None, session.range(600_000).selectExpr(*columns))
+    seeds = frame(session, [(7919,)], "movie_id bigint")
+    near, wanted = SortedTextIndex.of(index).around(seeds), each_wants(seeds, 10)
+    assert rows_scanned(near.weights) < 50_000
+    assert_same_rows(closest_in_catalog(near, wanted), closest_in_catalog(index, wanted))
