@@ -7,7 +7,8 @@ with a wildcard wherever they differ.
 Drain compares a line with every template of its leaf, in the order of arrival. Here a leaf branches once more, by each
 quarter of the remaining tokens, and a line is compared with the most frequent line of each of its four branches. Lines
 that differ in up to three fields always share a branch. So a leaf can hold any number of templates at a fixed cost per
-line, and the order of the rows does not matter. Only lines in branches that recur are ever shuffled as text.
+line, and the order of the rows does not matter. Lines are grouped as hashes, and only those in branches that recur are
+compared as text. Whole documents are shuffled only when the affected ones are too many for a broadcast.
 """
 
 from collections.abc import Callable
