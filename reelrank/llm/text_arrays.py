@@ -16,6 +16,7 @@ from reelrank.plans.arrow import run_indices, run_starts, values
 CHUNK_BYTES = 2**20
 # What a row counts for besides its text, so that a chunk of tiny texts has a bounded number of rows.
 ROW_BYTES = 256
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES
 
 # The constants of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -38,6 +39,16 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def _prefer_small_batches(docs: DataFrame) -> None:
+    """Bound the session's Arrow batches, unless it has a bound of its own.
+
+    A task holds several copies of a batch outside the JVM's heap, and gains nothing from more than a few chunks.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_texts(
     docs: DataFrame, measure: Callable[[pa.Array], dict], schema: str, carry: Iterable[Column | str] = ("doc_id",)
 ) -> DataFrame:
@@ -48,6 +59,7 @@ def map_texts(
             carried = dict(zip(chunk.schema.names[:-1], chunk.columns))
             yield pa.record_batch(carried | measure(chunk["text"]))
 
+    _prefer_small_batches(docs)
     rows = docs.select(*carry, readable_text())
     return rows.mapInArrow(run, StructType([*rows.schema[:-1], *StructType.fromDDL(schema)]))
 
@@ -60,6 +72,7 @@ def filter_texts(docs: DataFrame, is_wanted: Callable[[pa.Array], np.ndarray]) -
         marks = (is_wanted(chunk["text"]) for chunk in text_chunks(pa.table({"text": texts}).to_batches()))
         return pa.array(np.concatenate([np.zeros(0, bool), *marks]))
 
+    _prefer_small_batches(docs)
     return docs.where(wanted(readable_text()))
 
 
