@@ -5,16 +5,18 @@ and a line descends by its token count and its leading tokens to a leaf. Similar
 with a wildcard wherever they differ.
 
 Drain compares a line with every template of its leaf, in the order of arrival. Here a leaf branches once more, by each
-quarter of the remaining tokens, and a line is compared with the most frequent line of each of its four branches. Lines
-that differ in up to three fields always share a branch. So a leaf can hold any number of templates at a fixed cost per
-line, and the order of the rows does not matter. Lines are grouped as hashes, and only those in branches that recur are
-compared as text. Whole documents are shuffled only when the affected ones are too many for a broadcast.
+quarter of the remaining tokens. The most frequent line of a branch becomes a main line and takes the lines that are
+similar to it, and so on among the rest until none is left. A line joins the most frequent of the main lines that take
+it in its four branches. Lines that differ in up to three fields always share a branch, and the order of the rows does
+not matter. Lines are grouped as hashes, and only those in branches that recur are compared as text, each with the main
+lines of its branches. Whole documents are shuffled only when the affected ones are too many for a broadcast.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import boxed, document_key
@@ -24,6 +26,8 @@ from reelrank.plans.staging import stage
 WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 BRANCHES = 4
+# A branch chooses main lines among this many lines and tokens at a time. That bounds a row, but not the result.
+LINES_PER_PASS, TOKENS_PER_PASS = 1000, 2**18
 
 
 @dataclass(frozen=True)
@@ -138,26 +142,49 @@ def _assign_templates(texts: DataFrame, lines: DataFrame, settings: TreeSettings
         .agg(F.count("*").alias("frequency"), F.min("place").alias("place"))
     )
     tokens = stage(_fetch_tokens(texts, members.select("line_id", "place.*")))
-    mains = stage(members.groupBy("branch").agg(F.max(F.struct("frequency", "line_id")).alias("main")))
-    offers = lookup(members.select("branch", "line_id"), mains, "branch")
-    offers = offers.select("line_id", "main", F.col("main.line_id").alias("template_id"))
-    offers = stage(offers.where(F.col("line_id") != F.col("template_id")).distinct())
-    offered = offers.select("template_id").distinct()
-    main_tokens = stage(tokens.toDF("template_id", "main_tokens").join(offered, "template_id"))
-    agreement = F.zip_with("tokens", "main_tokens", lambda own, main: own == main)
-    differences = F.array_compact(F.transform(agreement, lambda same, position: F.when(~same, position)))
-    accepted = (
-        lookup(offers, main_tokens, "template_id")
-        .join(tokens.hint("merge"), "line_id")
-        .withColumn("differences", differences)
-        .where((F.size("tokens") - F.size("differences")) / F.size("tokens") >= settings.min_similarity)
-        .groupBy("line_id")
-        .agg(F.max_by(F.struct("template_id", "differences"), "main").alias("best"))
-    )
-    template_id = F.coalesce("best.template_id", "line_id").alias("template_id")
+    shared = stage(members.groupBy("branch").count().where(F.col("count") > 1).select("branch"))
+    rivals = lookup(members.drop("place"), shared, "branch", "left_semi").join(tokens.hint("merge"), "line_id")
+    accepted = _match_main_lines(stage(rivals), settings).groupBy("line_id").agg(F.max("main").alias("best"))
+    template_id = F.coalesce("best.line_id", "line_id").alias("template_id")
     return tokens.join(accepted, "line_id", "left").select("line_id", "tokens", template_id, "best.differences")
 
 
+def _match_main_lines(waiting: DataFrame, settings: TreeSettings) -> DataFrame:
+    """``(line_id, main)`` for each ``(branch, frequency, line_id, tokens)``: the main line that takes it in the branch.
+
+    ``main`` is ``(frequency, line_id, differences)``. A main line takes itself, so every pass settles at least the
+    lines that it chose among, and the passes go on until all are settled.
+    """
+
+    def is_similar(own: Column, main: Column) -> Column:
+        n_equal = F.size(F.filter(own, lambda token, at: token == F.get(main, at)))
+        return n_equal / F.size(own) >= min(settings.min_similarity, 1)
+
+    def add_if_new(mains: Column, line: Column) -> Column:
+        is_taken = F.exists(mains, lambda main: is_similar(line["tokens"], main["tokens"]))
+        return F.when(is_taken, mains).otherwise(F.concat(mains, F.array(line)))
+
+    def with_differences(main: Column) -> Column:
+        positions = F.transform("tokens", lambda token, at: F.when(token != F.get(main["tokens"], at), at))
+        return main.withField("differences", F.array_compact(positions)).dropFields("tokens")
+
+    rank = F.row_number().over(Window.partitionBy("branch").orderBy(F.desc("frequency"), F.desc("line_id")))
+    in_order = F.sort_array(F.collect_list(F.struct("frequency", "line_id", "tokens")), asc=False).alias("lines")
+    chosen = F.aggregate("lines", F.slice("lines", 1, 0), add_if_new).alias("mains")
+    takers = F.filter("mains", lambda main: is_similar(F.col("tokens"), main["tokens"]))
+    taker = F.get(F.transform(F.slice(takers, 1, 1), with_differences), 0)
+    is_open, matches = F.col("main").isNull(), []
+    while not matches or not waiting.isEmpty():
+        heads = waiting.withColumn("rank", rank).where(F.col("rank") <= LINES_PER_PASS)
+        heads = heads.where(F.col("rank") - 1 < TOKENS_PER_PASS / F.size("tokens"))
+        mains = stage(heads.groupBy("branch").agg(in_order).select("branch", chosen))
+        compared = lookup(waiting, mains, "branch").withColumn("main", taker).drop("mains")
+        compared = stage(compared.withColumn("tokens", F.when(is_open, F.col("tokens"))))
+        matches.append(compared.where(~is_open).select("line_id", "main"))
+        waiting = compared.where(is_open).drop("main")
+    return reduce(DataFrame.union, matches)
+
+
 def _fetch_tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
     """``(line_id, tokens)``, read from the document ``key`` and line ``number`` that ``places`` gives for each."""
     wanted = stage(places.groupBy("key").agg(F.collect_set(F.struct("line_id", "number")).alias("wanted")))

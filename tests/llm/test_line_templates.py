@@ -1,5 +1,8 @@
 """Lines that fit a recurring template are dropped, and all others stay as they are."""
 
+import pytest
+
+from reelrank.llm import line_templates
 from reelrank.llm.line_templates import TreeSettings, drop_recurring_lines, find_boilerplate
 from tests.llm.support import CLASHING_NAMES, documents, prose, rows_of, with_clashing_columns
 from tests.support import physical_plan
@@ -33,6 +36,22 @@ def test_variable_fields_are_generalised_and_templates_of_one_leaf_stay_apart(sp
     assert not any(node in physical_plan(cleaned) for node in ("Python", "Arrow", "hashpartitioning"))
 
 
+@pytest.mark.parametrize("small_passes", [False, True])
+def test_more_frequent_lines_of_the_same_branches_hide_no_template(spark, monkeypatch, small_passes):
+    if small_passes:
+        monkeypatch.setattr(line_templates, "LINES_PER_PASS", 1)
+    # The bylines are made up for the test.
+    lines = [f"Posted by {name} in the {prose(n, 1)} forum" for n, name in enumerate(NAMES)]
+    lines += ["Posted by staff in the news room"] * 9 + ["Posted by guests in the sports hall"] * 7
+    found = find_boilerplate(documents(spark, [*lines, "Posted by nobody in the small hours"]))
+    assert rows_of(found.templates.drop("template_id")) == [
+        ("Posted by <*> in the <*> forum", 6, 0),
+        ("Posted by guests in the sports hall", 7, 15),
+        ("Posted by staff in the news room", 9, 6),
+    ]
+    assert rows_of(found.dropped.select("key.doc_id")) == [(n,) for n in range(22) if n not in (0, 6, 15)]
+
+
 def test_odd_rows(either_spark):
     body = "\n".join(prose(n, 6) for n in range(5000))
     rows = [(None, "footer"), (1, None), (2, ""), (3, "footer\r\n\n \nown\r"), (4, " footer"), (4, " footer")]
