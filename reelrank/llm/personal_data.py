@@ -2,7 +2,8 @@
 
 Fixed patterns find e-mail addresses, IP addresses, card numbers and international phone numbers. In the rest of the
 text, a semi-Markov conditional random field finds what has no single form or depends on its context: a date is personal
-only as a date of birth, and a long hexadecimal number only as a key.
+only as a date of birth, and a long hexadecimal number only as a key. The field reads every token, and skips only the
+segments that its own weights rule out.
 """
 
 from collections import defaultdict
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 from reelrank.llm.personal_examples import made_up_examples
 from reelrank.llm.personal_patterns import PATTERN_KINDS, Span, pattern_spans
 from reelrank.llm.semi_markov import SemiMarkovModel, fit_semi_markov
-from reelrank.llm.span_features import ANCHOR_WORD, Tokens, regions
+from reelrank.llm.span_features import Tokens
 from reelrank.llm.text_arrays import map_texts, readable_text
 
 MADE_UP_EXAMPLES = 2000
 TOKENS_PER_SLAB = 2048
+TOKENS_PER_BOUND = 2**18
+# A bound adds the same weights as a score, in another order. This is far more than rounding can part them by.
+ROUNDING_SLACK = 0.01
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -38,7 +42,8 @@ class SpanModel:
 def fit_span_model(annotated: DataFrame, max_rows: int = 2_000, seed: int = 42) -> SpanModel:
     """Fit on at most ``max_rows`` rows of ``(text, spans)``, where spans are as ``find_personal_data`` returns them.
 
-    A span is learned if it covers whole tokens of one line, near a digit, an at sign or a word that announces it.
+    A span is learned wherever it stands, if it covers up to ``MAX_SPAN_TOKENS`` whole tokens of one line and no match
+    of a fixed pattern. The sampled texts are learned from whole, so memory grows with their total length.
     """
     rows = annotated.select(readable_text(), "spans")
     sample = rows.orderBy(F.xxhash64(F.lit(seed), "text", "spans")).limit(max_rows)
@@ -90,28 +95,47 @@ def _in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (span[1], [*PATTERN_KINDS, span[0]].index(span[0])))
 
 
-def _passages(text: str, taken: list[Span], has_anchor_word: bool = True) -> Iterator[tuple[int, str]]:
-    """The parts of a text that the model looks at, with their offsets. None reaches into a span that is taken."""
-    for low, high, _ in _gaps(text, taken):
-        rest = text[low:high]
-        for start, end in regions(rest, has_anchor_word):
-            yield low + start, rest[start:end]
+def _passages(text: str, taken: list[Span]) -> Iterator[tuple[int, str]]:
+    """All of a text outside the spans that are taken, in parts with their offsets."""
+    return ((low, text[low:high]) for low, high, _ in _gaps(text, taken) if low < high)
+
+
+def _viable_openers(field: SemiMarkovModel, tokens: Tokens) -> Iterator[np.ndarray]:
+    """In slabs, the tokens at which some segment of some kind reaches the field's floor.
+
+    The best score at a token is that of its opening plus that of its best body. Bodies depend on shapes alone, which
+    repeat so much in prose that scoring each distinct run of them once saves most of the work.
+    """
+
+    def slabs(openers: np.ndarray) -> Iterator[np.ndarray]:
+        return (openers[low : low + TOKENS_PER_SLAB] for low in range(0, len(openers), TOKENS_PER_SLAB))
+
+    def best_bodies(openers: np.ndarray) -> np.ndarray:
+        bodies = tokens.bodies(openers)
+        return np.maximum.reduceat(field.scores(bodies.features), np.flatnonzero(bodies.lengths == 1))
+
+    for low in range(0, len(tokens), TOKENS_PER_BOUND):
+        openers = tokens.openers(low, low + TOKENS_PER_BOUND)
+        if len(openers):
+            _, distinct, alike = np.unique(tokens.body_keys(openers), return_index=True, return_inverse=True)
+            bounds = np.concatenate(list(map(best_bodies, slabs(openers[distinct]))))[alike]
+            bounds += field.scores(tokens.openings(openers))
+            yield from slabs(openers[(bounds > field.floor - ROUNDING_SLACK).any(axis=1)])
 
 
 def _find_spans(model: SpanModel, texts: pa.Array) -> list[list[Span]]:
     spans, places, passages = [], [], []
-    has_digit_or_at = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
-    has_anchor_word = pc.match_substring_regex(texts, ANCHOR_WORD).to_pylist()
-    for number, text in enumerate(texts):
-        text = text.as_py() if has_digit_or_at[number] or has_anchor_word[number] else ""
-        spans.append(_in_order(pattern_spans(text)))
-        for offset, passage in _passages(text, spans[number], has_anchor_word[number]):
+    # Every fixed pattern needs a digit or an at sign.
+    can_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
+    for number, text in enumerate(texts.to_pylist()):
+        spans.append(_in_order(pattern_spans(text)) if can_match[number] else [])
+        for offset, passage in _passages(text, spans[number]):
             places.append((number, offset))
             passages.append(passage)
 
     tokens, candidates = Tokens(passages), defaultdict(list)
-    for low in range(0, len(tokens), TOKENS_PER_SLAB):
-        for candidate in model.field.promising(tokens.segments(low, low + TOKENS_PER_SLAB)):
+    for openers in _viable_openers(model.field, tokens):
+        for candidate in model.field.promising(tokens.segments(openers)):
             candidates[places[tokens.passage[candidate[0]]]].append(candidate)
     for (number, offset), of_passage in candidates.items():
         for first, length, kind in model.field.best_path(of_passage):
@@ -125,7 +149,7 @@ def _fit(examples: list[tuple[str, list[Span]]], seed: int = 42) -> SpanModel:
     for text, spans in examples:
         for offset, passage in _passages(text, _in_order(pattern_spans(text))):
             tokens = Tokens([passage])
-            segments = tokens.segments(0, len(tokens))
+            segments = tokens.segments(tokens.openers(0, len(tokens)))
             starts, ends = tokens.starts[segments.starts], tokens.ends[segments.starts + segments.lengths - 1]
             entities = [
                 (segments.starts[match], segments.lengths[match], kinds.index(kind))

@@ -7,9 +7,11 @@ segment as a whole, which a model that labels token by token cannot do.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 
 from reelrank.llm.text_arrays import owners
 
@@ -38,15 +40,28 @@ class SemiMarkovModel:
     weights: np.ndarray
     adjacency: np.ndarray
 
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.features)
+
+    @property
+    def floor(self) -> float:
+        """The score that an entity must exceed to be on a best path: even the best neighbours redeem no other."""
+        return -2 * self.adjacency.max(initial=0)
+
     def rows(self, features: np.ndarray) -> np.ndarray:
         """Where the weights of each feature are."""
-        places = self.features.searchsorted(features)
-        return np.where(np.append(self.features, np.uint64(0))[places] == features, places, len(self.features))
+        places = self._index.get_indexer(features.ravel()).reshape(features.shape)
+        return np.where(places < 0, len(self.features), places)
+
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """For each row of features, the sum of their weights for each kind."""
+        return sum(self.weights.take(rows, axis=0) for rows in self.rows(features.T))
 
     def promising(self, segments: Segments) -> list[tuple[int, int, int, float]]:
-        """``(*entity, score)`` for those that can be on a best path: even the best neighbours redeem no others."""
-        scores = sum(self.weights.take(rows, axis=0) for rows in self.rows(segments.features.T))
-        segment, kind = np.nonzero(scores > -2 * self.adjacency.max(initial=0))
+        """``(*entity, score)`` for those that can be on a best path."""
+        scores = self.scores(segments.features)
+        segment, kind = np.nonzero(scores > self.floor)
         columns = segments.starts[segment], segments.lengths[segment], kind, scores[segment, kind]
         return list(zip(*(column.tolist() for column in columns)))
 

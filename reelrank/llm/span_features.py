@@ -2,9 +2,11 @@
 
 import re
 import zlib
-from collections.abc import Iterator
+from dataclasses import replace
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 from reelrank.llm.semi_markov import Segments
 from reelrank.llm.text_arrays import GOLDEN_GAMMA, scrambled
@@ -12,7 +14,8 @@ from reelrank.plans.arrow import run_indices
 
 MAX_SPAN_TOKENS = 14
 CUE_REACH = 4
-MARGIN_CHARACTERS = 56
+# A segment's first features describe its body. The others describe its opening, and do not depend on its length.
+N_BODY_FEATURES = 9
 
 # Words that announce personal data, and words that are part of it, in English, German, French and Spanish.
 CUE_WORDS = {
@@ -33,29 +36,7 @@ PART_WORDS = {
 }
 WORD_CLASSES = {word: name for name, words in (CUE_WORDS | PART_WORDS).items() for word in words.split()}
 
-TOKEN = re.compile(r"[^\W_]+|[^ \t]")
-# Every kind of entity has a digit, a written or spelled-out at sign, or a word that announces it.
-ANCHOR_CHARACTER = re.compile(r"[0-9@]+")
-ANCHOR_WORDS = " ".join([*(CUE_WORDS[name] for name in ("title", "name", "key")), "dot"]).split()
-ANCHOR_WORD = rf"(?i)\b(?:{'|'.join(ANCHOR_WORDS)})\b|[\[(]at[\])]"
-REST_OF_WORD = re.compile(r"\S*")
-
-
-def regions(text: str, has_anchor_word: bool = True) -> Iterator[tuple[int, int]]:
-    """The stretches of a text around its anchors, without overlap. No entity can lie elsewhere."""
-    anchors = [found.span() for found in ANCHOR_CHARACTER.finditer(text)]
-    if has_anchor_word:
-        anchors = sorted(anchors + [found.span() for found in re.finditer(ANCHOR_WORD, text)])
-    start = end = 0
-    for first, last in anchors:
-        if first - MARGIN_CHARACTERS > end:
-            if end:
-                yield start, end
-            start = first - MARGIN_CHARACTERS
-        if last + MARGIN_CHARACTERS > end:
-            end = REST_OF_WORD.match(text, min(last + MARGIN_CHARACTERS, len(text))).end()
-    if end:
-        yield start, end
+SPACED_TOKEN = re.compile(r"[ \t]*+(?:[^\W_]+|[^ \t])")
 
 
 def _shape(token: str) -> tuple[str, str]:
@@ -72,15 +53,26 @@ def _shape(token: str) -> tuple[str, str]:
     return word_class or case, word_class or case
 
 
-class _Descriptions(dict):
-    """Per distinct token: hashes of its word and its two shapes, its digits, and if it is a cue, part or break."""
+@lru_cache(maxsize=2**16)
+def _describe(spaced_token: str) -> tuple[int, ...]:
+    """A token's size with and without blanks, hashes of its word and shapes, its digits, and if cue, part or break."""
+    token = spaced_token.lstrip(" \t")
+    rough, fine = _shape(token)
+    word = token.lower() if token.isalpha() else fine
+    hashes = (zlib.crc32(part.encode()) for part in (word, rough, fine))
+    roles = rough in CUE_WORDS, rough in PART_WORDS, token == "\n"
+    return len(spaced_token), len(token), *hashes, sum(map(str.isdigit, token)), *roles
 
-    def __missing__(self, token: str) -> tuple[int, ...]:
-        rough, fine = _shape(token)
-        word = token.lower() if token.isalpha() else fine
-        hashes = (zlib.crc32(part.encode()) for part in (word, rough, fine))
-        self[token] = *hashes, sum(map(str.isdigit, token)), rough in CUE_WORDS, rough in PART_WORDS, token == "\n"
-        return self[token]
+
+def _hashed(templates: list[list[np.ndarray]], first_number: int) -> np.ndarray:
+    """One column of feature hashes per template. The templates are numbered, so that no two share a feature."""
+    features = np.empty((len(templates), len(templates[0][0])), np.uint64)
+    for number, (feature, template) in enumerate(zip(features, templates), first_number):
+        feature[:] = number
+        for column in template:
+            feature *= GOLDEN_GAMMA
+            feature += column
+    return features.T
 
 
 class Tokens:
@@ -92,13 +84,16 @@ class Tokens:
 
     def __init__(self, passages: list[str]):
         gap = "\n" * 2
-        found, descriptions = TOKEN.finditer(gap.join(["", *passages, ""])), _Descriptions()
-        columns = np.fromiter((token.span() + descriptions[token[0]] for token in found), (np.uint64, 9)).T
-        starts, ends = columns[:2].astype(np.int64)
+        found = pa.array(SPACED_TOKEN.findall(gap.join(["", *passages, ""])), pa.large_string()).dictionary_encode()
+        descriptions = np.array(list(map(_describe, found.dictionary.to_pylist())), np.uint64)
+        columns = descriptions.T.take(found.indices.to_numpy(), axis=1)
+        ends = np.cumsum(columns[0], dtype=np.int64)
+        starts = ends - columns[1].astype(np.int64)
         self._word, self._rough, self._fine, n_digits, is_cue, is_part, is_break = columns[2:]
         self._spaced = (starts > np.append(0, ends[:-1])).astype(np.uint64) | np.roll(is_break, 1) | is_break
         self._digits_before = np.append(np.uint64(0), np.cumsum(n_digits))
         self._parts_before = np.append(np.uint64(0), np.cumsum(self._rough * is_part))
+        self._looks = scrambled(scrambled(self._rough << np.uint64(32) | self._fine) + 2 * n_digits + self._spaced)
 
         positions, breaks = np.arange(len(starts)), np.flatnonzero(is_break)
         self._room = np.minimum(breaks[breaks.searchsorted(positions)] - positions, MAX_SPAN_TOKENS)
@@ -112,13 +107,41 @@ class Tokens:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def segments(self, low: int, high: int) -> Segments:
-        """All runs of up to ``MAX_SPAN_TOKENS`` tokens of one line whose first token is from ``low`` up to ``high``."""
-        room = self._room[low:high]
-        first, lengths = np.repeat(np.arange(low, low + len(room)), room), run_indices(np.ones_like(room), room)
+    def openers(self, low: int, high: int) -> np.ndarray:
+        """The tokens from ``low`` up to ``high`` at which a segment can start: all but the line breaks."""
+        return low + np.flatnonzero(self._room[low:high])
+
+    def segments(self, openers: np.ndarray) -> Segments:
+        """All runs of up to ``MAX_SPAN_TOKENS`` tokens of one line that start at one of the ``openers``."""
+        bodies = self.bodies(openers)
+        return replace(bodies, features=np.hstack([bodies.features, self.openings(bodies.starts)]))
+
+    def openings(self, first: np.ndarray) -> np.ndarray:
+        """For each of these tokens, the features that all segments starting there have in common."""
+        word, rough, cue = self._word, self._rough, self._cue[first]
+        templates = [
+            [rough[first - 1], self._spaced[first], rough[first]],
+            [rough[first - 2], rough[first - 1], cue],
+            [word[first - 1], cue],
+            [word[first]],
+        ]
+        return _hashed(templates, N_BODY_FEATURES + 1)
+
+    def body_keys(self, openers: np.ndarray) -> np.ndarray:
+        """A hash of all that ``bodies`` reads for each opener: its cue, and the shapes up to two past its segments."""
+        keys, reach = scrambled(self._cue[openers]), self._room[openers] + 1
+        for offset in range(MAX_SPAN_TOKENS + 2):
+            keys *= GOLDEN_GAMMA
+            keys += self._looks[openers + np.minimum(offset, reach)]
+        return keys
+
+    def bodies(self, openers: np.ndarray) -> Segments:
+        """The ``segments`` without the features of their ``openings``."""
+        room = self._room[openers]
+        first, lengths = np.repeat(openers, room), run_indices(np.ones_like(room), room)
         last, after = first + lengths - 1, first + lengths
-        word, rough, fine, spaced, cue = self._word, self._rough, self._fine, self._spaced, self._cue[first]
-        outline, pattern = self._sequences(rough, low, room), self._sequences(fine, low, room)
+        rough, fine, spaced, cue = self._rough, self._fine, self._spaced, self._cue[first]
+        outline, pattern = self._sequences(rough, openers, room), self._sequences(fine, openers, room)
         n_digits = np.minimum(self._digits_before[after] - self._digits_before[first], 30)
         parts = self._parts_before[after] - self._parts_before[first]
         templates = [
@@ -130,23 +153,13 @@ class Tokens:
             [n_digits, parts],
             [parts, rough[first], rough[last]],
             [rough[first], rough[last], cue],
-            [rough[first - 1], spaced[first], rough[first]],
             [rough[last], spaced[after], rough[after], spaced[after + 1]],
-            [rough[first - 2], rough[first - 1], cue],
-            [word[first - 1], cue],
-            [word[first]],
         ]
-        features = np.empty((len(templates), len(first)), np.uint64)
-        for number, (feature, template) in enumerate(zip(features, templates)):
-            feature[:] = number + 1
-            for column in template:
-                feature *= GOLDEN_GAMMA
-                feature += column
-        return Segments(len(self), first, lengths, features.T)
-
-    def _sequences(self, shapes: np.ndarray, low: int, room: np.ndarray) -> np.ndarray:
+        return Segments(len(self), first, lengths, _hashed(templates, 1))
+
+    def _sequences(self, shapes: np.ndarray, openers: np.ndarray, room: np.ndarray) -> np.ndarray:
         """For each segment, a hash of the shapes of its tokens and of the spaces between them."""
         offsets = np.arange(MAX_SPAN_TOKENS)
-        tokens = np.minimum(np.arange(low, low + len(room))[:, None] + offsets, len(self) - 1)
+        tokens = np.minimum(openers[:, None] + offsets, len(self) - 1)
         parts = (2 * shapes[tokens] + self._spaced[tokens] * (offsets > 0)) * MAX_SPAN_TOKENS + offsets.view(np.uint64)
         return np.cumsum(scrambled(parts), axis=1)[offsets < room[:, None]]

@@ -11,10 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelrank.llm import personal_data
 from reelrank.llm.personal_data import find_personal_data, fit_span_model, mask_personal_data
 from reelrank.llm.personal_examples import made_up_examples
 from reelrank.llm.personal_patterns import pattern_spans
 from reelrank.llm.semi_markov import SemiMarkovModel, expected_counts
+from reelrank.llm.span_features import Tokens
 from tests.llm.support import documents, prose, rows_of, with_clashing_columns
 
 FRAGMENTS = [*"@@..-+ ()aé_0", "a.b", "x@y.z", "1.2", "255", "256", "0001", "4111111111111111", "+49 30", "123456"]
@@ -111,6 +113,29 @@ def test_a_new_kind_is_learned_from_annotations(spark):
     assert rows_of(masked) == [(0, "badge [BADGE] was lost"), (1, "model B-7777 was sold")]
 
 
+def test_spans_far_from_any_digit_or_cue_are_learned_and_masked(spark):
+    def example(n: int) -> tuple[str, list[tuple]]:
+        name, street = prose(n, 2).title(), f"{prose(n + 500, 1).title()} Street"
+        text = f"{prose(n + 1000, 4)} {name} was born in Leeds and lives on {street} {prose(n + 1500, 3)}"
+        places = [("person", text.index(name), len(name)), ("address", text.index(street), len(street))]
+        return text, [(kind, start, start + length) for kind, start, length in places]
+
+    schema = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
+    model = fit_span_model(spark.createDataFrame(list(map(example, range(200))), schema))
+    text = f"{prose(1)} {{}} was born in Leeds and lives on {{}} {prose(2)}"
+    masked = mask_personal_data(documents(spark, [text.format("Maria Lopez", "Baker Street")]), model)
+    assert rows_of(masked) == [(0, text.format("[PERSON]", "[ADDRESS]"))]
+
+
+def test_the_bound_keeps_every_candidate_that_scoring_all_segments_finds():
+    field = personal_data.default_span_model().field
+    tokens = Tokens([f"{prose(n, n % 20)} {text}" for n, (text, _) in enumerate(made_up_examples(600, seed=3))])
+    viable = np.concatenate(list(personal_data._viable_openers(field, tokens)))
+    expected = field.promising(tokens.segments(tokens.openers(0, len(tokens))))
+    assert expected and field.promising(tokens.segments(viable)) == expected
+    assert len(viable) < len(tokens) / 10
+
+
 def test_odd_rows(spark):
     long = "7, " * 5000 + prose(0, 200_000)
     rows = [(1, None), (2, ""), (3, "😀 1.2.3.4@a.bc"), (3, "😀 1.2.3.4@a.bc"), (4, long + " a@b.c"), (None, "none")]
