@@ -2,7 +2,8 @@
 
 Every window of a document that is about as long as some item gets a fingerprint of its word pairs. A multi-index over
 the items returns all fingerprints within a Hamming radius, and each such candidate is verified by the exact weighted
-share of the item's shingles that the window holds. The search only scans documents, never shuffles them.
+share of the item's shingles that the window holds. A document that is shorter than a window is fingerprinted whole.
+The search only scans documents, never shuffles them.
 """
 
 import math
@@ -171,9 +172,16 @@ class _Shard:
         padded_lengths = -(-n_words // LONGEST_STRIDE) * LONGEST_STRIDE
         pairs, starts = gram_hashes(padded_runs(words, n_words, padded_lengths), 2), run_starts(padded_lengths)
         longest = max((size for size, _ in self.indexes), default=0)
+        is_short = (self.settings.shingle_words <= n_words) & (n_words <= longest)
         for slab in range(0, len(pairs) if longest else 0, WINDOWS_PER_SLAB):
             sliding = SlidingFingerprints(pairs[slab : slab + WINDOWS_PER_SLAB + longest - 1], longest)
+            short = np.flatnonzero(is_short & (slab <= starts) & (starts < slab + WINDOWS_PER_SLAB))
+            wholes = sliding.stretches(starts[short] - slab, n_words[short] - 1)
             for (size, stride), (index, entries) in self.indexes.items():
+                has_no_window = n_words[short] <= size
+                texts = short[has_no_window].tolist()
+                for whole, entry in index.search(wholes[has_no_window]):
+                    yield texts[whole], 0, entries[entry][0]
                 for window, entry in index.search(sliding.windows(size, stride)):
                     text = int(starts.searchsorted(slab + window * stride, "right")) - 1
                     first, (item, offset) = slab + window * stride - int(starts[text]), entries[entry]

@@ -28,6 +28,11 @@ class SlidingFingerprints:
         counts = (self._totals[size::stride] - self._totals[:-size:stride]).view(self._counter)
         return np.packbits(counts > size // 2).view(np.uint64)
 
+    def stretches(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The fingerprints of windows that each have their own start and size."""
+        counts = (self._totals[starts + sizes] - self._totals[starts]).view(self._counter)
+        return np.packbits(counts > sizes[:, None] // 2).view(np.uint64)
+
 
 class HammingIndex:
     """Two fingerprints within ``radius`` bits are within ``radius // 4`` bits in one of their four blocks.

@@ -51,6 +51,17 @@ def test_lightly_edited_items_are_found_and_half_items_are_not(spark):
     assert all(row.doc_id == row.item_id and row.similarity == pytest.approx(51 / 56) for row in found)
 
 
+def test_texts_shorter_than_the_window_of_their_item_are_verified(spark):
+    items = {n: prose(n, n).split() for n in (14, 32, 64, 320)}
+    rows = [(n, " ".join(part)) for n, words in items.items() for part in (words[: -n // 16], words[-(-n // 16) :])]
+    halves = [(-n, " ".join(words[: n // 2])) for n, words in items.items()]
+    docs = documents(spark, [*rows[:4], (0, prose(0, 40_000)), *rows[4:], *halves]).coalesce(1)
+    listed = benchmark(spark, [(n, " ".join(words)) for n, words in items.items()])
+    expected = [(n, n, pytest.approx((len(text.split()) - 4) / (n - 4)), 0) for n, text in rows]
+    assert rows_of(find_leaks(docs, listed)) == expected
+    assert rows_of(drop_contaminated(docs, listed)) == rows_of(docs.where("doc_id <= 0"))
+
+
 def test_phrasing_that_all_items_share_weighs_little(spark):
     preamble = prose(0, 100)
     items = [(n, f"{preamble} {prose(n, 12)}") for n in range(1, 60)]
