@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from reelrank.llm.corpus import WORD, read_table
 from reelrank.llm.decontamination import drop_contaminated
 from reelrank.llm.jobs import rotating_weights
-from reelrank.llm.line_templates import drop_recurring_lines
+from reelrank.llm.line_templates import TreeSettings, drop_recurring_lines
 from reelrank.llm.mixing import mix_sources
 from reelrank.llm.near_duplicates import drop_near_duplicates
 from reelrank.llm.quality_rules import drop_low_quality
-from reelrank.plans.staging import scratch_path, scratch_scope, write_table
+from reelrank.plans.staging import scratch_path, scratch_scope, stage, write_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -29,19 +29,27 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_low_quality(docs.select(COLUMNS))
 
 
+def _without_recurring_lines(docs: DataFrame, settings: TreeSettings) -> DataFrame:
+    cleaned, is_changed = drop_recurring_lines(docs.select(COLUMNS), settings), F.col("n_dropped_lines") > 0
+    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
+    return cleaned.where(~is_changed | F.col("text").rlike(WORD)).withColumn("n_chars", n_chars).select(COLUMNS)
+
+
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines, correct ``n_chars``, and drop the documents that are left without a word.
 
-    Texts that were null or empty before stay as they are, and repeated rows are treated alike.
+    Texts that were null or empty before stay as they are, and repeated rows are treated alike. Passages that only a
+    few documents share wait for the next stage: a copy that lost them would no longer be recognised as one.
     """
-    cleaned, is_changed = drop_recurring_lines(docs.select(COLUMNS)), F.col("n_dropped_lines") > 0
-    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.where(~is_changed | F.col("text").rlike(WORD)).withColumn("n_chars", n_chars).select(COLUMNS)
+    return _without_recurring_lines(docs, TreeSettings(passage_tokens=None))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and one of each repeated row. Wordless texts all stay."""
-    return drop_near_duplicates(docs.select(COLUMNS))
+    """Keep the smallest id of each group of near duplicates, and one of each repeated row. Wordless texts all stay.
+
+    A passage that the remaining documents still share then stays only in the first, like any recurring line.
+    """
+    return _without_recurring_lines(stage(drop_near_duplicates(docs.select(COLUMNS))), TreeSettings())
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

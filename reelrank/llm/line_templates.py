@@ -40,12 +40,15 @@ class TreeSettings:
         min_documents: the number of documents from which a template recurs.
         keep_first: leave a template's lines in the document with the smallest id, so that a much-copied article
             survives once.
+        passage_tokens: a line with more tokens than this is a passage, which recurs from two documents. With None,
+            ``min_documents`` holds at every length.
     """
 
     leading_tokens: int = 2
     min_similarity: float = 0.7
     min_documents: int = 5
     keep_first: bool = True
+    passage_tokens: int | None = 50
 
 
 @dataclass(frozen=True)
@@ -90,9 +93,10 @@ def find_boilerplate(docs: DataFrame, settings: TreeSettings = TreeSettings()) -
     lines = stage(_parse(texts, settings))
     variants = stage(_assign_templates(texts, lines, settings))
     claimed = lookup(lines.drop("branches"), variants.select("line_id", "template_id"), "line_id")
-    claimed = stage(claimed.groupBy("template_id", "key").agg(F.collect_set("number").alias("numbers")))
-    support = claimed.groupBy("template_id").agg(F.count("*").alias("n_documents"), F.min("key").alias("first"))
-    recurring = stage(support.where(F.col("n_documents") >= settings.min_documents))
+    needed = F.min("needed").alias("needed")
+    claimed = stage(claimed.groupBy("template_id", "key").agg(F.collect_set("number").alias("numbers"), needed))
+    support = claimed.groupBy("template_id").agg(F.count("*").alias("n_documents"), F.min("key").alias("first"), needed)
+    recurring = stage(support.where(F.col("n_documents") >= F.col("needed")).drop("needed"))
 
     doomed = lookup(claimed, recurring, "template_id")
     if settings.keep_first:
@@ -115,7 +119,10 @@ def _tokens(line: Column) -> Column:
 
 
 def _parse(texts: DataFrame, settings: TreeSettings) -> DataFrame:
-    """``(key, number, line_id, branches)`` for each line with a token. Lines with equal tokens have one ``line_id``."""
+    """``(key, number, line_id, branches, needed)`` for each line with a token.
+
+    Lines with equal tokens have one ``line_id``, and ``needed`` is the number of documents from which they recur.
+    """
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     lines = lines.where(F.col("line").rlike(r"\S")).select("key", "number", _tokens(F.col("line")).alias("tokens"))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, settings.leading_tokens))
@@ -125,7 +132,11 @@ def _parse(texts: DataFrame, settings: TreeSettings) -> DataFrame:
         F.xxhash64(leaf, F.lit(part), F.slice("tokens", cuts[part] + 1, cuts[part + 1] - cuts[part]))
         for part in range(BRANCHES)
     ]
-    return lines.select("key", "number", F.xxhash64("tokens").alias("line_id"), F.array(*branches).alias("branches"))
+    needed = F.lit(settings.min_documents)
+    if settings.passage_tokens is not None:
+        needed = F.when(F.size("tokens") > settings.passage_tokens, min(settings.min_documents, 2)).otherwise(needed)
+    line_id = F.xxhash64("tokens").alias("line_id")
+    return lines.select("key", "number", line_id, F.array(*branches).alias("branches"), needed.alias("needed"))
 
 
 def _assign_templates(texts: DataFrame, lines: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -134,8 +145,8 @@ def _assign_templates(texts: DataFrame, lines: DataFrame, settings: TreeSettings
     A template is named after its main line, and ``differences`` lists the positions at which a line departs from it.
     """
     place = F.struct("key", "number").alias("place")
-    in_branches = lines.select("line_id", place, F.explode("branches").alias("branch"))
-    busy = in_branches.groupBy("branch").count().where(F.col("count") >= settings.min_documents).select("branch")
+    in_branches = lines.select("line_id", "needed", place, F.explode("branches").alias("branch"))
+    busy = in_branches.groupBy("branch", "needed").count().where(F.col("count") >= F.col("needed")).select("branch")
     members = stage(
         lookup(in_branches, stage(busy), "branch", "left_semi")
         .groupBy("branch", "line_id")

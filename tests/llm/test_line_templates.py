@@ -52,6 +52,13 @@ def test_more_frequent_lines_of_the_same_branches_hide_no_template(spark, monkey
     assert rows_of(found.dropped.select("key.doc_id")) == [(n,) for n in range(22) if n not in (0, 6, 15)]
 
 
+def test_lines_of_over_fifty_tokens_recur_from_two_documents(spark):
+    passage, line, twice = prose(100, 51), prose(101, 50), f"{prose(102)}\n{prose(102)}"
+    texts = [f"{prose(n)}\n{shared}" for n, shared in enumerate([passage] * 2 + [line] * 4 + [twice])]
+    cleaned = drop_recurring_lines(documents(spark, texts)).select("doc_id", "text")
+    assert rows_of(cleaned) == list(enumerate([texts[0], prose(1), *texts[2:]]))
+
+
 def test_odd_rows(either_spark):
     body = "\n".join(prose(n, 6) for n in range(5000))
     rows = [(None, "footer"), (1, None), (2, ""), (3, "footer\r\n\n \nown\r"), (4, " footer"), (4, " footer")]
