@@ -112,6 +112,10 @@ def test_sparse_tile_is_exact_however_many_terms_are_pruned(monkeypatch, seed, s
     found = sparse_tiles.search_tile(pa.Table.from_pylist(lists))
     assert_same_rows(found, pa.table(expected, ["query_id", "item_id", "score", "n_shared"]))
 
+    floors = random.uniform(-0.5, 1.2, 60)
+    above = sparse_tiles.search_tile(pa.Table.from_pylist(lists), floors=floors)
+    assert_same_rows(above, pa.table(expected, found.column_names).filter(scores[query, item] >= floors[query]))
+
 
 USERS_AND_MOVIES = "found JOIN user_factors a USING (user_id) JOIN movie_factors b USING (movie_id)"
 USERS_AND_USERS = "found JOIN user_factors a USING (user_id) JOIN user_factors b ON b.user_id = similar_id"
