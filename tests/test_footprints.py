@@ -3,11 +3,15 @@
 from pathlib import Path
 from time import monotonic, sleep
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import best_first
+from reelrank.jobs import model_selection
 from reelrank.operators import sparse_blocks
+from reelrank.operators.als import TrainingSet
+from reelrank.operators.als_settings import AlsSettings
 from reelrank.operators.co_rating import co_rated_neighbors
 from reelrank.operators.sparse_search import all_scores, as_items, as_queries, to_unit_length
 from reelrank.plans.limits import SETTING_PREFIX
@@ -15,6 +19,8 @@ from reelrank.plans.ranking import top_k
 from reelrank.plans.staging import SHUFFLE_CLEANUP, stage
 from tests.support import assert_same_rows
 
+BRIEF = AlsSettings(n_factors=2, n_iterations=1, n_blocks=2)
+
 
 def limited(spark: SparkSession, **limits: int) -> SparkSession:
     session = spark.newSession()
@@ -71,3 +77,39 @@ def test_co_rated_neighbors_are_exact_over_many_shelves_and_waves(spark, monkeyp
     best = top_k(scores, ["query_id"], best_first("score", "item_id"), 4)
     assert_same_rows(found, best.select("query_id", "rank", "item_id", "score", "n_shared").toDF(*found.columns))
     assert [n_waves for _, n_waves, _ in waves] == [4]
+
+
+def fits_at_once(monkeypatch) -> list[int]:
+    """For each fit from now on, how many were running once it had begun."""
+    running, counts, fit = [], [], TrainingSet.fit
+
+    def counted(training: TrainingSet, settings: AlsSettings):
+        running.append(settings)
+        counts.append(len(running))
+        model = fit(training, settings)
+        running.pop()
+        return model
+
+    monkeypatch.setattr(TrainingSet, "fit", counted)
+    return counts
+
+
+def test_a_large_fit_frees_the_shuffles_of_finished_iterations(spark, monkeypatch):
+    left, fit = [], ALS.fit
+
+    def watched(estimator: ALS, ratings: DataFrame):
+        earlier = shuffles_on_disk(spark)
+        model = fit(estimator, ratings)
+        left.append(shuffles_left(spark, earlier, allowed=6))
+        return model
+
+    monkeypatch.setattr(ALS, "fit", watched)
+    TrainingSet.of(some_ratings(limited(spark, group_rows=20))).fit(AlsSettings(n_factors=2, n_blocks=2))
+    assert left[0] <= 6
+
+
+def test_large_folds_are_fitted_in_turn(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    counts = fits_at_once(monkeypatch)
+    model_selection.cross_validate_als(limited(spark, group_rows=2), odd_dir, 2, BRIEF)
+    assert counts == [1, 1]
