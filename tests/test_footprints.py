@@ -113,3 +113,10 @@ def test_large_folds_are_fitted_in_turn(spark, odd_dir, monkeypatch):
     counts = fits_at_once(monkeypatch)
     model_selection.cross_validate_als(limited(spark, group_rows=2), odd_dir, 2, BRIEF)
     assert counts == [1, 1]
+
+
+def test_large_samples_are_fitted_in_turn(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    counts = fits_at_once(monkeypatch)
+    model_selection.sample_size_curve(limited(spark, group_rows=2), odd_dir, [0.5, 1], BRIEF)
+    assert counts == [1, 1]
