@@ -14,6 +14,7 @@ from reelrank.operators.als import TrainingSet
 from reelrank.operators.als_settings import AlsSettings
 from reelrank.operators.co_rating import co_rated_neighbors
 from reelrank.operators.sparse_search import all_scores, as_items, as_queries, to_unit_length
+from reelrank.operators.tuning import Grid, tune
 from reelrank.plans.limits import SETTING_PREFIX
 from reelrank.plans.ranking import top_k
 from reelrank.plans.staging import SHUFFLE_CLEANUP, stage
@@ -120,3 +121,10 @@ def test_large_samples_are_fitted_in_turn(spark, odd_dir, monkeypatch):
     counts = fits_at_once(monkeypatch)
     model_selection.sample_size_curve(limited(spark, group_rows=2), odd_dir, [0.5, 1], BRIEF)
     assert counts == [1, 1]
+
+
+def test_large_trials_are_fitted_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    counts = fits_at_once(monkeypatch)
+    tune(some_ratings(limited(spark, group_rows=2)), Grid([2], [0.1, 0.2], n_iterations=1))
+    assert counts == [1, 1]
