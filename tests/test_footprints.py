@@ -12,6 +12,7 @@ from reelrank.jobs import model_selection
 from reelrank.operators import sparse_blocks
 from reelrank.operators.als import TrainingSet
 from reelrank.operators.als_settings import AlsSettings
+from reelrank.operators.alternating import AlternatingSolver
 from reelrank.operators.co_rating import co_rated_neighbors
 from reelrank.operators.sparse_search import all_scores, as_items, as_queries, to_unit_length
 from reelrank.operators.tuning import Grid, tune
@@ -128,3 +129,19 @@ def test_large_trials_are_fitted_in_turn(spark, monkeypatch):
     counts = fits_at_once(monkeypatch)
     tune(some_ratings(limited(spark, group_rows=2)), Grid([2], [0.1, 0.2], n_iterations=1))
     assert counts == [1, 1]
+
+
+def test_a_trace_keeps_the_user_vectors_of_one_iteration(spark):
+    files = []
+
+    def still_there(model) -> list[bool]:
+        files.append(Path(model.users.inputFiles()[0].removeprefix("file://")))
+        return [file.exists() for file in files]
+
+    with AlternatingSolver(some_ratings(spark), AlsSettings(n_factors=2, n_iterations=2)) as solver:
+        assert solver.trace(solver.start_at_random(), still_there) == [[True], [False, True]]
+
+
+def test_traced_errors_cover_the_movies_that_lie_in_several_tiles(spark, odd_dir):
+    sessions = limited(spark, group_rows=10), spark
+    assert_same_rows(*(model_selection.als_convergence(session, odd_dir, BRIEF) for session in sessions))
