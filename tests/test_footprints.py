@@ -145,3 +145,11 @@ def test_a_trace_keeps_the_user_vectors_of_one_iteration(spark):
 def test_traced_errors_cover_the_movies_that_lie_in_several_tiles(spark, odd_dir):
     sessions = limited(spark, group_rows=10), spark
     assert_same_rows(*(model_selection.als_convergence(session, odd_dir, BRIEF) for session in sessions))
+
+
+def test_the_blocks_of_a_fit_do_not_grow_with_the_ratings(spark, monkeypatch):
+    monkeypatch.setattr("reelrank.operators.als.RATINGS_PER_BLOCK", 300)
+    fits = record_calls(monkeypatch, ALS, "fit")
+    for n_ratings in (200, 1500):
+        TrainingSet.of(some_ratings(spark, n_ratings)).fit(BRIEF)
+    assert [(als.getNumUserBlocks(), als.getNumItemBlocks()) for als, _ in fits] == [(2, 2), (5, 5)]
