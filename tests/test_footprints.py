@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import best_first
-from reelrank.jobs import model_selection
-from reelrank.operators import sparse_blocks
+from reelrank.jobs import behavior, behavior_sql, model_selection
+from reelrank.operators import sparse_blocks, votes
 from reelrank.operators.als import TrainingSet
 from reelrank.operators.als_settings import AlsSettings
 from reelrank.operators.alternating import AlternatingSolver
@@ -19,7 +19,7 @@ from reelrank.operators.tuning import Grid, tune
 from reelrank.plans.limits import SETTING_PREFIX
 from reelrank.plans.ranking import top_k
 from reelrank.plans.staging import SHUFFLE_CLEANUP, stage
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 BRIEF = AlsSettings(n_factors=2, n_iterations=1, n_blocks=2)
 
@@ -153,3 +153,10 @@ def test_the_blocks_of_a_fit_do_not_grow_with_the_ratings(spark, monkeypatch):
     for n_ratings in (200, 1500):
         TrainingSet.of(some_ratings(spark, n_ratings)).fit(BRIEF)
     assert [(als.getNumUserBlocks(), als.getNumItemBlocks()) for als, _ in fits] == [(2, 2), (5, 5)]
+
+
+def test_votes_are_counted_in_waves_and_never_shuffled(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(votes, "count_waves", lambda *_: 3)
+    lists = behavior.recommend_from_co_ratings(spark, odd_dir)
+    assert "Exchange" not in physical_plan(lists)
+    assert_same_rows(lists, run_sql(behavior_sql.BEST_NEIGHBORS_OF_RATED_MOVIES, odd_dir))
