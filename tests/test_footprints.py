@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import best_first
 from reelrank.jobs import behavior, behavior_sql, model_selection
-from reelrank.operators import sparse_blocks, votes
+from reelrank.operators import sparse_blocks, towers, votes
 from reelrank.operators.als import TrainingSet
 from reelrank.operators.als_settings import AlsSettings
 from reelrank.operators.alternating import AlternatingSolver
 from reelrank.operators.co_rating import co_rated_neighbors
+from reelrank.operators.factor_model import elements
 from reelrank.operators.sparse_search import all_scores, as_items, as_queries, to_unit_length
 from reelrank.operators.tuning import Grid, tune
 from reelrank.plans.limits import SETTING_PREFIX
@@ -160,3 +161,17 @@ def test_votes_are_counted_in_waves_and_never_shuffled(spark, odd_dir, monkeypat
     lists = behavior.recommend_from_co_ratings(spark, odd_dir)
     assert "Exchange" not in physical_plan(lists)
     assert_same_rows(lists, run_sql(behavior_sql.BEST_NEIGHBORS_OF_RATED_MOVIES, odd_dir))
+
+
+def test_towers_learn_the_same_from_one_shelf_as_from_waves_of_single_tiles(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    waves = record_calls(monkeypatch, towers, "stage_in_waves")
+
+    def vectors(session: SparkSession) -> DataFrame:
+        viewings = stage(some_ratings(session, 300).select("user_id", "movie_id").distinct())
+        terms = viewings.selectExpr("movie_id", "string(movie_id % 7) AS term", "0.5D AS weight").distinct()
+        settings = towers.TowerSettings(n_factors=2, n_epochs=1, tile_viewings=100)
+        return elements(towers.train_towers(viewings, terms, terms, settings).encode(viewings).stacked())
+
+    assert_same_rows(vectors(spark), vectors(limited(spark, group_rows=50, wave_bytes=3500)), tolerance=1e-6)
+    assert [n_waves for _, n_waves, _ in waves] == [1, 1, 1, 3, 3, 3]
