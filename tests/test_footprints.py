@@ -3,20 +3,24 @@
 from pathlib import Path
 from time import monotonic, sleep
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import best_first
 from reelrank.jobs import behavior, behavior_sql, model_selection
-from reelrank.operators import sparse_blocks, towers, votes
+from reelrank.operators import dense_search, sparse_blocks, towers, votes
 from reelrank.operators.als import TrainingSet
 from reelrank.operators.als_settings import AlsSettings
 from reelrank.operators.alternating import AlternatingSolver
 from reelrank.operators.co_rating import co_rated_neighbors
 from reelrank.operators.factor_model import elements
+from reelrank.operators.item_blocks import ItemBlocks
 from reelrank.operators.sparse_search import all_scores, as_items, as_queries, to_unit_length
 from reelrank.operators.tuning import Grid, tune
+from reelrank.plans.arrow import vector_column
 from reelrank.plans.limits import SETTING_PREFIX
 from reelrank.plans.ranking import top_k
 from reelrank.plans.staging import SHUFFLE_CLEANUP, stage
@@ -175,3 +179,19 @@ def test_towers_learn_the_same_from_one_shelf_as_from_waves_of_single_tiles(spar
 
     assert_same_rows(vectors(spark), vectors(limited(spark, group_rows=50, wave_bytes=3500)), tolerance=1e-6)
     assert [n_waves for _, n_waves, _ in waves] == [1, 1, 1, 3, 3, 3]
+
+
+def test_where_bounds_rule_out_little_a_query_travels_once_per_shelf_and_in_waves(spark, monkeypatch):
+    monkeypatch.setattr(dense_search, "count_waves", lambda *_: 2)
+    calls = record_calls(monkeypatch, ItemBlocks, "score")
+    session, random = limited(spark, tile_vectors=200), np.random.default_rng(0)
+    queries, items = random.normal(size=(250, 16)), random.normal(size=(600, 16))
+    best = np.argsort(-queries @ items.T, axis=1)
+    found = dense_search.best_by_dot_product(
+        session.createDataFrame(pa.table({"query_id": range(250), "vector": vector_column(queries), "k": [5] * 250})),
+        session.createDataFrame(pa.table({"item_id": range(600), "vector": vector_column(items)})),
+        size=16,
+        excluded=session.createDataFrame(pa.table({"query_id": range(250), "item_id": best[:, 0]})),
+    )
+    assert [row.item_id for row in sorted(found.collect())] == best[:, 1:6].ravel().tolist()
+    assert len(calls) == 4 and sum(visits.count() for _, visits, *_ in calls) <= 250 * (dense_search.FIRST_VISITS + 4)
