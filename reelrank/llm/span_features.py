@@ -7,10 +7,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelrank.llm.semi_markov import Segments
 from reelrank.llm.text_arrays import GOLDEN_GAMMA, scrambled
-from reelrank.plans.arrow import run_indices
+from reelrank.plans.arrow import run_indices, values
 
 MAX_SPAN_TOKENS = 14
 CUE_REACH = 4
@@ -37,6 +38,8 @@ PART_WORDS = {
 WORD_CLASSES = {word: name for name, words in (CUE_WORDS | PART_WORDS).items() for word in words.split()}
 
 SPACED_TOKEN = re.compile(r"[ \t]*+(?:[^\W_]+|[^ \t])")
+# Words whose case is plain from their first byte. All other tokens are described one by one.
+PLAIN_WORD = "^[A-Z]?[a-zß-öø-ÿα-ωа-я]+$"
 
 
 def _shape(token: str) -> tuple[str, str]:
@@ -64,6 +67,21 @@ def _describe(spaced_token: str) -> tuple[int, ...]:
     return len(spaced_token), len(token), *hashes, sum(map(str.isdigit, token)), *roles
 
 
+def _describe_all(spaced_tokens: pa.Array) -> np.ndarray:
+    """A row of ``_describe`` for each token. Plain words of no class differ only in their sizes, hash and case."""
+    tokens = pc.utf8_ltrim(spaced_tokens, " \t")
+    words = pc.ascii_lower(tokens)
+    has_class = pc.is_in(words, pa.array(list(WORD_CLASSES), words.type))
+    is_plain = values(pc.and_not(pc.match_substring_regex(tokens, PLAIN_WORD), has_class))
+    by_case = np.array([_describe("word"), _describe("Word")], np.uint64)
+    rows = by_case.take(values(pc.not_equal(tokens, words)).astype(np.intp), axis=0)
+    rows[:, 0], rows[:, 1] = values(pc.utf8_length(spaced_tokens)), values(pc.utf8_length(tokens))
+    rows[:, 2] = np.fromiter(map(zlib.crc32, values(words.cast(pa.large_binary()))), np.uint64, len(words))
+    others = list(map(_describe, values(spaced_tokens.filter(~is_plain))))
+    rows[~is_plain] = np.array(others, np.uint64).reshape(-1, rows.shape[1])
+    return rows
+
+
 def _hashed(templates: list[list[np.ndarray]], first_number: int) -> np.ndarray:
     """One column of feature hashes per template. The templates are numbered, so that no two share a feature."""
     features = np.empty((len(templates), len(templates[0][0])), np.uint64)
@@ -85,8 +103,7 @@ class Tokens:
     def __init__(self, passages: list[str]):
         gap = "\n" * 2
         found = pa.array(SPACED_TOKEN.findall(gap.join(["", *passages, ""])), pa.large_string()).dictionary_encode()
-        descriptions = np.array(list(map(_describe, found.dictionary.to_pylist())), np.uint64)
-        columns = descriptions.T.take(found.indices.to_numpy(), axis=1)
+        columns = _describe_all(found.dictionary).T.take(found.indices.to_numpy(), axis=1)
         ends = np.cumsum(columns[0], dtype=np.int64)
         starts = ends - columns[1].astype(np.int64)
         self._word, self._rough, self._fine, n_digits, is_cue, is_part, is_break = columns[2:]

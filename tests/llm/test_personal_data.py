@@ -7,11 +7,12 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelrank.llm import personal_data
+from reelrank.llm import personal_data, span_features
 from reelrank.llm.personal_data import find_personal_data, fit_span_model, mask_personal_data
 from reelrank.llm.personal_examples import made_up_examples
 from reelrank.llm.personal_patterns import pattern_spans
@@ -136,6 +137,18 @@ def test_the_bound_keeps_every_candidate_that_scoring_all_segments_finds():
     assert len(viable) < len(tokens) / 10
 
 
+def test_plain_words_are_described_together_and_just_as_one_by_one():
+    characters = [chr(code) for code in range(0x500)]
+    text = " ".join(f"{c} \tA{c} {c}a x{c}y" for c in characters) + " Mr mr MR Señor Straße née at May"
+    tokens = span_features.SPACED_TOKEN.findall(text)
+    together = span_features._describe_all(pa.array(tokens, pa.large_string()))
+    assert together.tolist() == [list(span_features._describe(token)) for token in tokens]
+
+    span_features._describe.cache_clear()
+    Tokens([" ".join(f"W{'o' * n}rd w{'ö' * n}rd" for n in range(1, 100))])
+    assert span_features._describe.cache_info().misses < 5
+
+
 def test_odd_rows(spark):
     long = "7, " * 5000 + prose(0, 200_000)
     rows = [(1, None), (2, ""), (3, "😀 1.2.3.4@a.bc"), (3, "😀 1.2.3.4@a.bc"), (4, long + " a@b.c"), (None, "none")]
