@@ -195,3 +195,9 @@ def test_where_bounds_rule_out_little_a_query_travels_once_per_shelf_and_in_wave
     )
     assert [row.item_id for row in sorted(found.collect())] == best[:, 1:6].ravel().tolist()
     assert len(calls) == 4 and sum(visits.count() for _, visits, *_ in calls) <= 250 * (dense_search.FIRST_VISITS + 4)
+
+
+def test_ties_within_a_block_go_to_the_lower_id(spark):
+    ratings = spark.range(8).selectExpr("id AS user_id", "explode(array(0L, 20 - id)) AS movie_id", "4D AS rating")
+    found = co_rated_neighbors(ratings, 2).where("movie_id = 0")
+    assert sorted(found.select("rank", "similar_id").collect()) == [(1, 13), (2, 14)]
