@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.corpus import boxed, document_key
 from reelrank.plans.joins import lookup
-from reelrank.plans.staging import stage
+from reelrank.plans.staging import scratch_path, scratch_scope, stage, write_table
 
 WILDCARD = "<*>"
 TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
@@ -91,7 +91,9 @@ def find_boilerplate(docs: DataFrame, settings: TreeSettings = TreeSettings()) -
     """Learn the templates of ``docs``, which has ``doc_id`` and ``text``, as ``drop_recurring_lines`` describes."""
     texts = docs.select(document_key().alias("key"), "text")
     lines = stage(_parse(texts, settings))
-    variants = stage(_assign_templates(texts, lines, settings))
+    lasting = scratch_path(docs.sparkSession)
+    with scratch_scope(docs.sparkSession):
+        variants = write_table(_assign_templates(texts, lines, settings), lasting)
     claimed = lookup(lines.drop("branches"), variants.select("line_id", "template_id"), "line_id")
     needed = F.min("needed").alias("needed")
     claimed = stage(claimed.groupBy("template_id", "key").agg(F.collect_set("number").alias("numbers"), needed))
@@ -118,6 +120,15 @@ def _tokens(line: Column) -> Column:
     return F.regexp_extract_all(masked, F.lit(r"\S+"), 0)
 
 
+def _wording(tokens: Column | str) -> Column:
+    """Tokens as one string, the form in which they are stored and shuffled: an array adds 16 bytes or so to each."""
+    return F.array_join(tokens, " ").alias("wording")
+
+
+def _split(wording: Column | str = "wording") -> Column:
+    return F.split(wording, " ").alias("tokens")
+
+
 def _parse(texts: DataFrame, settings: TreeSettings) -> DataFrame:
     """``(key, number, line_id, branches, needed)`` for each line with a token.
 
@@ -140,7 +151,7 @@ def _parse(texts: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _assign_templates(texts: DataFrame, lines: DataFrame, settings: TreeSettings) -> DataFrame:
-    """``(line_id, tokens, template_id, differences)`` for the distinct lines in branches that recur.
+    """``(line_id, wording, template_id, differences)`` for the distinct lines in branches that recur.
 
     A template is named after its main line, and ``differences`` lists the positions at which a line departs from it.
     """
@@ -157,11 +168,11 @@ def _assign_templates(texts: DataFrame, lines: DataFrame, settings: TreeSettings
     rivals = lookup(members.drop("place"), shared, "branch", "left_semi").join(tokens.hint("merge"), "line_id")
     accepted = _match_main_lines(stage(rivals), settings).groupBy("line_id").agg(F.max("main").alias("best"))
     template_id = F.coalesce("best.line_id", "line_id").alias("template_id")
-    return tokens.join(accepted, "line_id", "left").select("line_id", "tokens", template_id, "best.differences")
+    return tokens.join(accepted, "line_id", "left").select("line_id", "wording", template_id, "best.differences")
 
 
 def _match_main_lines(waiting: DataFrame, settings: TreeSettings) -> DataFrame:
-    """``(line_id, main)`` for each ``(branch, frequency, line_id, tokens)``: the main line that takes it in the branch.
+    """``(line_id, main)`` for each ``(branch, frequency, line_id, wording)``: the main line that takes it there.
 
     ``main`` is ``(frequency, line_id, differences)``. A main line takes itself, so every pass settles at least the
     lines that it chose among, and the passes go on until all are settled.
@@ -179,25 +190,31 @@ def _match_main_lines(waiting: DataFrame, settings: TreeSettings) -> DataFrame:
         positions = F.transform("tokens", lambda token, at: F.when(token != F.get(main["tokens"], at), at))
         return main.withField("differences", F.array_compact(positions)).dropFields("tokens")
 
+    def packed(main: Column) -> Column:
+        return main.withField("wording", _wording(main["tokens"])).dropFields("tokens")
+
+    def unpacked(main: Column) -> Column:
+        return main.withField("tokens", _split(main["wording"])).dropFields("wording")
+
     rank = F.row_number().over(Window.partitionBy("branch").orderBy(F.desc("frequency"), F.desc("line_id")))
-    in_order = F.sort_array(F.collect_list(F.struct("frequency", "line_id", "tokens")), asc=False).alias("lines")
-    chosen = F.aggregate("lines", F.slice("lines", 1, 0), add_if_new).alias("mains")
-    takers = F.filter("mains", lambda main: is_similar(F.col("tokens"), main["tokens"]))
+    in_order = F.sort_array(F.collect_list(F.struct("frequency", "line_id", _split())), asc=False).alias("lines")
+    chosen = F.transform(F.aggregate("lines", F.slice("lines", 1, 0), add_if_new), packed).alias("mains")
+    takers = F.filter(F.transform("mains", unpacked), lambda main: is_similar(F.col("tokens"), main["tokens"]))
     taker = F.get(F.transform(F.slice(takers, 1, 1), with_differences), 0)
     is_open, matches = F.col("main").isNull(), []
     while not matches or not waiting.isEmpty():
         heads = waiting.withColumn("rank", rank).where(F.col("rank") <= LINES_PER_PASS)
-        heads = heads.where(F.col("rank") - 1 < TOKENS_PER_PASS / F.size("tokens"))
+        heads = heads.where(F.col("rank") - 1 < TOKENS_PER_PASS / F.size(_split()))
         mains = stage(heads.groupBy("branch").agg(in_order).select("branch", chosen))
-        compared = lookup(waiting, mains, "branch").withColumn("main", taker).drop("mains")
-        compared = stage(compared.withColumn("tokens", F.when(is_open, F.col("tokens"))))
+        compared = lookup(waiting, mains, "branch").select("*", _split()).withColumn("main", taker)
+        compared = stage(compared.drop("mains", "tokens").withColumn("wording", F.when(is_open, F.col("wording"))))
         matches.append(compared.where(~is_open).select("line_id", "main"))
         waiting = compared.where(is_open).drop("main")
     return reduce(DataFrame.union, matches)
 
 
 def _fetch_tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """``(line_id, tokens)``, read from the document ``key`` and line ``number`` that ``places`` gives for each."""
+    """``(line_id, wording)``, read from the document ``key`` and line ``number`` that ``places`` gives for each."""
     wanted = stage(places.groupBy("key").agg(F.collect_set(F.struct("line_id", "number")).alias("wanted")))
 
     def pick(lines: Column) -> Column:
@@ -205,13 +222,13 @@ def _fetch_tokens(texts: DataFrame, places: DataFrame) -> DataFrame:
 
     picked = F.inline(_from_lines("text", pick)).alias("line_id", "line")
     found = lookup(texts, wanted, "key").select(picked).distinct()
-    return found.select("line_id", _tokens(F.col("line")).alias("tokens"))
+    return found.select("line_id", _wording(_tokens(F.col("line"))))
 
 
 def _wordings(variants: DataFrame) -> DataFrame:
     """``(template_id, template)``: the main line, with a wildcard wherever another line of the template differs."""
     differences = variants.select("template_id", F.explode_outer("differences").alias("position"))
     fields = differences.groupBy("template_id").agg(F.collect_set("position").alias("fields"))
-    mains = variants.select(F.col("line_id").alias("template_id"), "tokens").join(fields, "template_id")
-    shown = F.transform("tokens", lambda token, at: F.when(F.array_contains("fields", at), WILDCARD).otherwise(token))
+    mains = variants.select(F.col("line_id").alias("template_id"), "wording").join(fields, "template_id")
+    shown = F.transform(_split(), lambda token, at: F.when(F.array_contains("fields", at), WILDCARD).otherwise(token))
     return mains.select("template_id", F.array_join(shown, " ").alias("template"))

@@ -59,6 +59,14 @@ def test_lines_of_over_fifty_tokens_recur_from_two_documents(spark):
     assert rows_of(cleaned) == list(enumerate([texts[0], prose(1), *texts[2:]]))
 
 
+def test_lines_are_staged_as_strings_rather_than_arrays_of_tokens(spark, monkeypatch):
+    schemas, stage = [], line_templates.stage
+    monkeypatch.setattr(line_templates, "stage", lambda rows: schemas.append(rows.schema.simpleString()) or stage(rows))
+    found = find_boilerplate(documents(spark, [f"Posted by {name} in the general forum" for name in NAMES]))
+    assert rows_of(found.templates.select("template")) == [("Posted by <*> in the general forum",)]
+    assert schemas and not any("array<string>" in schema for schema in schemas)
+
+
 def test_odd_rows(either_spark):
     body = "\n".join(prose(n, 6) for n in range(5000))
     rows = [(None, "footer"), (1, None), (2, ""), (3, "footer\r\n\n \nown\r"), (4, " footer"), (4, " footer")]
