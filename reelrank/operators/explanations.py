@@ -3,41 +3,135 @@
 A user's vector is ``inverse(A) * sum(rating * y)``, where ``A`` is their penalized ``sum(y y')``. So the score of a
 candidate ``c`` is a sum with one share per rated movie, ``rating * (y . z)``, where ``z = inverse(A) * c`` is the
 candidate as that user sees it. See section 5 of Hu et al., "Collaborative Filtering for Implicit Feedback Datasets".
+
+Users are dealt into tiles, where a task solves their systems and compares their shares, so neither is ever shuffled.
+Only a history that is too long for one task goes through joins instead.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelrank.functions.ratings import PAIR
-from reelrank.functions.vectors import dot, score_key
+from reelrank.functions.vectors import SCORE_SCALE, dot, score_key
+from reelrank.operators.catalog import listed_movies
 from reelrank.operators.factor_model import FactorModel, vector_size
-from reelrank.operators.least_squares import add_moments, solve, user_moments
+from reelrank.operators.least_squares import add_moments, fold_in, solve, solve_runs, stack_runs, user_moments
 from reelrank.operators.ratings import usable
-from reelrank.plans.joins import lookup, lookup_all
-from reelrank.plans.staging import stage
+from reelrank.plans.arrow import matrix, values, vector_column
+from reelrank.plans.joins import bucket, fits_broadcast, lookup, lookup_all
+from reelrank.plans.limits import limits
+from reelrank.plans.staging import stage, stage_and_count, stage_and_measure
+from reelrank.plans.tiles import count_tiles, pack_tiles, place_tiles, unpack_tile
+
+REASONS = "user_id bigint, rank int, movie_id bigint, score double, because_id bigint, contribution double"
+USER_VECTORS = "user_id bigint, features array<double>"
+GROUPS_PER_TILE = 2
 
 
 def recommend_with_reasons(
     catalog: DataFrame, ratings: DataFrame, movie_factors: DataFrame, k: int, reg_param: float
 ) -> DataFrame:
-    """``(user_id, rank, movie_id, score, because_id, contribution)`` for users fitted to the given movie vectors.
+    """``REASONS`` for users fitted to the given movie vectors.
 
     ``because_id`` is the rated movie with the highest share of the score, the lower id among equals.
     """
-    size, history = vector_size(movie_factors), usable(ratings)
-    moments = stage(add_moments(user_moments(history, movie_factors), size)).withColumnRenamed("id", "user_id")
-    lists = FactorModel(solve(moments, size, reg_param), movie_factors, size).recommend(catalog, ratings, k)
+    size, history, group_rows = vector_size(movie_factors), usable(ratings), limits(ratings).group_rows
+    movie_factors, is_long = movie_factors.select("movie_id", "features"), F.col("count") > group_rows
+    lengths, [n_rows, n_long] = stage_and_measure(
+        history.groupBy("user_id").count(), F.sum(F.col("count") + k), F.count_if(is_long)
+    )
+    long_ids = lengths.where(is_long).select("user_id")
+    ordinary = lookup(history, long_ids, "user_id", "left_anti") if n_long else history
+    n_tiles = count_tiles(ratings, n_rows or 0, GROUPS_PER_TILE * group_rows)
+    tile = bucket(n_tiles, "user_id")
+    rated = lookup(ordinary, movie_factors, "movie_id").withColumn("tile", tile)
+    tiles = place_tiles(stage(pack_tiles(rated, n_tiles, order=PAIR)), n_tiles).groupBy("tile")
+
+    users = tiles.applyInArrow(lambda parcels: _Histories(parcels).fit(reg_param), USER_VECTORS)
+    if n_long:
+        long_histories = stage(lookup(history, long_ids, "user_id", "left_semi"))
+        users = users.unionByName(fold_in(long_histories, movie_factors, size, reg_param).drop("n_ratings"))
+    lists = stage(FactorModel(users, movie_factors, size).recommend(catalog, ratings, k))
+    candidates = listed_movies(movie_factors, lists).withColumnRenamed("features", "candidate")
+
+    entries = _with_candidates(lists.withColumn("tile", tile), candidates, n_tiles)
+    reasons = tiles.cogroup(entries).applyInArrow(lambda parcels, rows: _explain(parcels, rows, reg_param), REASONS)
+    if not n_long:
+        return reasons
+    long_lists = lookup_all(lists, [(long_ids, "user_id"), (candidates, "movie_id")])
+    return reasons.unionByName(_explain_by_joins(long_lists, long_histories, movie_factors, size, reg_param))
+
+
+def _with_candidates(lists: DataFrame, candidates: DataFrame, n_tiles: int) -> GroupedData:
+    """The entries of each tile with their ``candidate``, which is added after the shuffle where possible."""
+    if fits_broadcast(candidates):
+        return place_tiles(lists, n_tiles).join(F.broadcast(candidates), "movie_id").groupBy("tile")
+    return place_tiles(lookup(lists, candidates, "movie_id"), n_tiles).groupBy("tile")
+
+
+def _explain(parcels: pa.Table, entries: pa.Table, reg_param: float) -> pa.Table:
+    return _Histories(parcels).explain(entries, reg_param) if len(parcels) and len(entries) else pa.table({})
 
+
+class _Histories:
+    """The ratings of one tile as a run of distinct movies, in id order, for each of its ``users``."""
+
+    def __init__(self, parcels: pa.Table):
+        rows = unpack_tile(parcels)
+        users, movies = values(rows["user_id"]), values(rows["movie_id"])
+        firsts = np.flatnonzero(np.concatenate([[True], (users[1:] != users[:-1]) | (movies[1:] != movies[:-1])]))
+        self.users, self._starts, self._lengths = np.unique(users[firsts], return_index=True, return_counts=True)
+        repeats = np.diff(firsts, append=len(rows))
+        self._movies, self._n_ratings = movies[firsts].astype(np.int64), np.add.reduceat(repeats, self._starts)
+        self._vectors = matrix(rows["features"])[firsts] * np.sqrt(repeats)[:, None]
+        self._targets = np.add.reduceat(values(rows["rating"]), firsts, dtype=np.float64) / np.sqrt(repeats)
+
+    def fit(self, reg_param: float) -> pa.Table:
+        """``(user_id, features)``."""
+        features = np.empty((len(self.users), self._vectors.shape[1]))
+        for runs, stack in stack_runs(self._vectors, self._targets, self._lengths):
+            features[runs] = solve_runs(stack, reg_param * self._n_ratings[runs])
+        return pa.table({"user_id": self.users.astype(np.int64), "features": vector_column(features)})
+
+    def explain(self, entries: pa.Table, reg_param: float) -> pa.Table:
+        """``REASONS`` for the entries of these users' lists."""
+        entries = entries.filter(np.isin(values(entries["user_id"]), self.users))
+        if len(entries) == 0:
+            return pa.table({})
+        ranks, candidates = values(entries["rank"]), matrix(entries["candidate"])
+        places = np.full((len(self.users), ranks.max()), -1)
+        places[np.searchsorted(self.users, values(entries["user_id"])), ranks - 1] = np.arange(len(entries))
+        because, contributions = np.empty(len(entries), np.int64), np.empty(len(entries))
+        for runs, stack in stack_runs(self._vectors, self._targets, self._lengths):
+            rated, targets, listed = stack[:, :, :-1], stack[:, :, -1:], places[runs]
+            penalties = reg_param * self._n_ratings[runs, None, None] * np.eye(rated.shape[2])
+            shares = rated @ np.linalg.solve(rated.mT @ rated + penalties, candidates[listed].mT) * targets
+            keys = np.rint(shares * SCORE_SCALE)
+            keys[np.arange(stack.shape[1]) >= self._lengths[runs, None]] = -np.inf
+            best, is_filled = keys.argmax(axis=1), listed >= 0
+            because[listed[is_filled]] = self._movies[self._starts[runs, None] + best][is_filled]
+            contributions[listed[is_filled]] = np.take_along_axis(shares, best[:, None], axis=1)[:, 0][is_filled]
+        reasons = entries.select(["user_id", "rank", "movie_id", "score"]).append_column("because_id", [because])
+        return reasons.append_column("contribution", [contributions])
+
+
+def _explain_by_joins(
+    lists: DataFrame, history: DataFrame, movie_factors: DataFrame, size: int, reg_param: float
+) -> DataFrame:
+    """``REASONS`` for lists that carry each ``candidate``, from histories of any length."""
+    entry = ["user_id", "rank", "movie_id", "score"]
+    moments = add_moments(user_moments(history, movie_factors), size).withColumnRenamed("id", "user_id")
     # The user's system once more, with the candidate's vector as its right-hand side.
     rows = (F.array_append(F.slice("moments", i * (size + 1) + 1, size), F.col("candidate")[i]) for i in range(size))
-    candidates = movie_factors.select("movie_id", F.col("features").cast("array<double>").alias("candidate"))
-    systems = lookup(lists, candidates, "movie_id", costly=True).join(moments, "user_id")
+    systems = lists.withColumn("candidate", F.col("candidate").cast("array<double>")).join(moments, "user_id")
     views = solve(systems.withColumn("moments", F.concat(*rows)).drop("candidate"), size, reg_param)
-    views = stage(views.select(*lists.columns, F.col("features").alias("view")))
+    views = stage(views.select(*entry, F.col("features").alias("view")))
 
     rated = history.groupBy(*PAIR).agg(F.sum("rating").alias("total")).withColumnRenamed("movie_id", "because_id")
     tables = [(movie_factors.withColumnRenamed("movie_id", "because_id"), "because_id"), (views, "user_id")]
     shares = lookup_all(rated, tables, costly=True).withColumn("share", F.col("total") * dot("features", "view", size))
     best = F.min(F.struct(-score_key("share"), "because_id", "share")).alias("best")
-    reasons = shares.groupBy(*lists.columns).agg(best)
-    return reasons.select(*lists.columns, "best.because_id", F.col("best.share").alias("contribution"))
+    reasons = shares.groupBy(*entry).agg(best)
+    return reasons.select(*entry, "best.because_id", F.col("best.share").alias("contribution"))
