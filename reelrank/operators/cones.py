@@ -29,19 +29,22 @@ CELLS_PER_TILE = 16
 CELLS_PER_SHELF = 63
 SAMPLED_ITEMS_PER_CELL = 64
 ANGLE_SLACK = 1e-6
+# K-means compares squared distances only to about six digits.
+DISTANCE_SLACK = 1e-5
 ROUTED_CELLS_PER_STEP = 2**21
 QUERY_COLUMNS = ["query_id", "vector", "k", "floor"]
 
 
 @dataclass(frozen=True)
 class Cones:
-    """The shapes of the non-empty cells, as parallel arrays."""
+    """The shapes of the non-empty cells, as parallel arrays. ``centres`` are those of their clusters of directions."""
 
     cells: np.ndarray
     axes: np.ndarray
     openings: np.ndarray
     longest: np.ndarray
     mean_length: np.ndarray
+    centres: np.ndarray
 
     def by_promise(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, the positions of the cells from the highest expected score to the lowest."""
@@ -49,21 +52,40 @@ class Cones:
 
     def score_bounds(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector and cell, a score that no item of the cell exceeds."""
-        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-        angles = np.arccos(np.clip(_unit_rows(vectors) @ self.axes.T, -1, 1))
+        lengths, directions = np.linalg.norm(vectors, axis=1, keepdims=True), _unit_rows(vectors)
+        angles = np.arccos(np.clip(directions @ self.axes.T, -1, 1))
         smallest_angles = np.clip(angles - self.openings - ANGLE_SLACK, 0, np.pi / 2)
-        return lengths * self.longest * np.cos(smallest_angles)
+        beyond_border = np.maximum(1 - self._distances_to_borders(directions) ** 2 / 2, 0)
+        return lengths * self.longest * np.minimum(np.cos(smallest_angles), beyond_border)
+
+    def _distances_to_borders(self, directions: np.ndarray) -> np.ndarray:
+        """An item belongs to its nearest centre, so it lies beyond the plane midway from a query's nearest one."""
+        squares = np.einsum("ij,ij->i", self.centres, self.centres)
+        remoteness = squares - 2 * directions @ self.centres.T
+        nearest = remoteness.argmin(axis=1)
+        excess = np.maximum(remoteness - (remoteness.min(axis=1, keepdims=True) + DISTANCE_SLACK), 0)
+        gaps = np.sqrt(squares + (squares[nearest, None] + DISTANCE_SLACK) - 2 * self.centres[nearest] @ self.centres.T)
+        return excess / (2 * gaps)
 
     def shelves(self, items_per_cell: list[int], most_items: int) -> list[list[int]]:
-        """The cells in groups that fit a task, longest vectors first. A cell that is too large stands alone."""
+        """Groups of neighbouring cells that fit a task, longest vectors first. Too large a cell stands alone."""
         shelves, room = [], -1
-        for cell in self.cells[np.argsort(-self.longest)].tolist():
+        for cell in self.cells[_neighbors_together(self.axes * self.longest[:, None])].tolist():
             if items_per_cell[cell] > room or len(shelves[-1]) == CELLS_PER_SHELF:
                 shelves.append([])
                 room = most_items
             shelves[-1].append(cell)
             room -= items_per_cell[cell]
-        return shelves
+        longest = dict(zip(self.cells.tolist(), self.longest))
+        return [sorted(shelf, key=longest.get, reverse=True) for shelf in shelves]
+
+
+def _neighbors_together(points: np.ndarray) -> np.ndarray:
+    """The positions of the points, halved again and again along their widest coordinate."""
+    order = np.argsort(points[:, points.var(axis=0).argmax()], kind="stable")
+    if len(points) <= 2:
+        return order
+    return np.concatenate([half[_neighbors_together(points[half])] for half in np.array_split(order, 2)])
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -92,7 +114,8 @@ def place_in_cones(items: DataFrame, n_items: int, size: int) -> tuple[DataFrame
         )
     )
 
-    axes = _unit_rows(np.array(clustering.clusterCenters()))
+    centres = np.array(clustering.clusterCenters())
+    axes = _unit_rows(centres)
     directions = items.sparkSession.createDataFrame(
         pa.table({"prediction": np.arange(len(axes), dtype=np.int32), "axis": vector_column(axes)})
     )
@@ -105,7 +128,8 @@ def place_in_cones(items: DataFrame, n_items: int, size: int) -> tuple[DataFrame
         .sort_by("cell")
     )
     cells, direction, least_aligned, longest, mean_length = (values(column) for column in shapes.columns)
-    cones = Cones(cells, axes[direction], np.arccos(np.clip(least_aligned, -1, 1)), longest, mean_length)
+    openings = np.arccos(np.clip(least_aligned, -1, 1))
+    cones = Cones(cells, axes[direction], openings, longest, mean_length, centres[direction])
     return placed.select("item_id", "vector", "cell"), cones
 
 

@@ -1,11 +1,35 @@
 """Searches and fits over many vectors do bounded work per query and still give the exact rows."""
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
 from reelrank.jobs import serving
+from reelrank.operators.cones import place_in_cones
+from reelrank.plans.arrow import matrix, vector_column
 from tests.support import assert_same_rows, physical_plan
 from tests.test_footprints import limited
 
 
+def vector_table(spark: SparkSession, vectors: np.ndarray, *names: str) -> DataFrame:
+    return spark.createDataFrame(pa.table([np.arange(len(vectors)), vector_column(vectors)], list(names)))
+
+
 def test_shares_are_compared_within_tiles_and_agree_with_those_of_long_histories(spark, odd_dir):
     reasons = serving.because_you_rated(spark, odd_dir)
     assert "Aggregate" not in physical_plan(reasons)
     assert_same_rows(reasons, serving.because_you_rated(limited(spark, group_rows=8), odd_dir))
+
+
+def test_borders_leave_a_unit_vector_few_cells_on_few_shelves(spark):
+    session, units = limited(spark, tile_vectors=1000), np.random.default_rng(0).normal(size=(16_000, 8))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    placed, cones = place_in_cones(vector_table(session, units, "item_id", "vector"), len(units), size=8)
+    placed = placed.toArrow()
+    scores, bounds = units[:100] @ matrix(placed["vector"]).T, cones.score_bounds(units[:100])
+    assert (scores <= bounds[:, np.searchsorted(cones.cells, placed["cell"])] + 1e-9).all()
+
+    is_open = bounds >= np.sort(scores, axis=1)[:, [-3]]
+    shelves = cones.shelves(np.bincount(placed["cell"]).tolist(), 1000)
+    assert is_open.mean() < 0.1
+    assert np.mean([is_open[:, np.searchsorted(cones.cells, shelf)].any(axis=1) for shelf in shelves]) < 0.6
