@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.text import genre_set
 from reelrank.functions.vectors import SCORE_SCALE
+from reelrank.operators.catalog import listed_movies
 from reelrank.plans.arrow import list_lengths, run_starts, values
-from reelrank.plans.joins import lookup
+from reelrank.plans.joins import fits_broadcast, lookup
+from reelrank.plans.staging import stage_and_count
+from reelrank.plans.tiles import spread
+
+# How many ordinary rows an entry with its genres weighs in a task's memory.
+ROWS_PER_ENTRY = 4
 
 
 def diversify(pools: DataFrame, movies: DataFrame, k: int) -> DataFrame:
@@ -20,7 +26,12 @@ def diversify(pools: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     Each pick has the highest ``gain``: its score less its largest genre overlap (Jaccard index) with an earlier
     pick. Ties go to the lower id. Returns ``(user_id, rank, movie_id, score, gain)``.
     """
-    entries = lookup(pools, movies.select("movie_id", genre_set("genres").alias("genres")), "movie_id", costly=True)
+    pools, n_entries = stage_and_count(pools.select("user_id", "movie_id", "score"))
+    genres = listed_movies(movies.select("movie_id", genre_set("genres").alias("genres")), pools)
+    if fits_broadcast(genres):
+        entries = spread(pools, ["user_id"], n_entries * ROWS_PER_ENTRY).join(F.broadcast(genres), "movie_id")
+    else:
+        entries = spread(lookup(pools, genres, "movie_id"), ["user_id"], n_entries * ROWS_PER_ENTRY)
     by_id = F.sort_array(F.collect_list(F.struct("movie_id", "score", "genres")))
 
     def pick_from_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.jobs import serving
 from reelrank.operators.cones import place_in_cones
+from reelrank.operators.diversity import diversify
 from reelrank.plans.arrow import matrix, vector_column
 from tests.support import assert_same_rows, physical_plan
 from tests.test_footprints import limited
@@ -33,3 +34,15 @@ def test_borders_leave_a_unit_vector_few_cells_on_few_shelves(spark):
     shelves = cones.shelves(np.bincount(placed["cell"]).tolist(), 1000)
     assert is_open.mean() < 0.1
     assert np.mean([is_open[:, np.searchsorted(cones.cells, shelf)].any(axis=1) for shelf in shelves]) < 0.6
+
+
+def test_pools_are_shuffled_once_and_without_their_genres(spark):
+    def picks(session: SparkSession) -> DataFrame:
+        movies = session.range(2000).selectExpr("id AS movie_id", "concat(id % 2, '|x', id % 3) AS genres")
+        pools = session.range(600).selectExpr("id div 6 AS user_id", "id % 6 AS movie_id", "sin(id) AS score")
+        return diversify(pools, movies, 3)
+
+    found = picks(limited(spark, broadcast_bytes=1000))
+    _, shuffled = physical_plan(found).split("Exchange hashpartitioning")
+    assert "genres" not in shuffled[: shuffled.index("BroadcastExchange")]
+    assert_same_rows(found, picks(limited(spark, broadcast_bytes=0)))
