@@ -1,10 +1,13 @@
 """Searches and fits over many vectors do bounded work per query and still give the exact rows."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.jobs import serving
+from reelrank.operators import sparse_tiles
 from reelrank.operators.cones import place_in_cones
 from reelrank.operators.diversity import diversify
 from reelrank.plans.arrow import matrix, vector_column
@@ -46,3 +49,16 @@ def test_pools_are_shuffled_once_and_without_their_genres(spark):
     _, shuffled = physical_plan(found).split("Exchange hashpartitioning")
     assert "genres" not in shuffled[: shuffled.index("BroadcastExchange")]
     assert_same_rows(found, picks(limited(spark, broadcast_bytes=0)))
+
+
+def test_a_text_with_every_common_term_is_searched_in_bounded_memory():
+    weights = np.random.default_rng(0).random((60, 5000))
+    weights /= np.linalg.norm(weights, axis=0)
+    query = {"query_ids": [0], "query_weights": [60**-0.5], "query_ks": [10], "item_ids": np.arange(5000)}
+    lists = pa.Table.from_pylist([query | {"item_weights": row} for row in weights])
+    tracemalloc.start()
+    found = sparse_tiles.search_tile(lists)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["item_id"].to_pylist() == np.argsort(-weights.sum(axis=0))[:10].tolist()
+    assert peak < 40 * 2**20
