@@ -1,7 +1,7 @@
 """Each query's best items by the dot product of dense vectors, exactly or to a chosen recall."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import sumprod
 
 import numpy as np
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import best_first, unit_length
 from reelrank.operators.cones import QUERY_COLUMNS, Cones, most_promising_cells, other_cells_above_floor, place_in_cones
+from reelrank.operators.ellipsoids import Rim, find_rim
 from reelrank.operators.item_blocks import ItemBlocks
 from reelrank.plans.arrow import flattened, list_lengths, matrix
 from reelrank.plans.concurrency import concurrently
@@ -46,7 +47,8 @@ def best_by_dot_product(
     """``(query_id, rank, item_id, score)``: higher scores first, ties to the lower id. Scores are always true.
 
     Items are indexed by cones, and a query visits only the cells that can matter to it. Exact lists do without the
-    index while one side fits a tile: that side is copied to the blocks of the other, with the same result.
+    index while one side fits a tile: that side is copied to the blocks of the other, with the same result. Nor do
+    queries need it whose whole list provably lies in the one tile of items that are farthest from the centre.
 
     Args:
         queries: ``(query_id, vector, k)``.
@@ -64,8 +66,7 @@ def best_by_dot_product(
         lambda: _Vectors.staged(items.select("item_id", vector)),
     )
     search = _Search(size, min(largest_k, max(1, offered.count)), excluded, recall, limits(items).tile_vectors)
-    scores = search.scores(_Vectors(asking, n_queries), offered)
-    return search.rank(scores).select("query_id", "rank", "item_id", "score")
+    return search.lists(_Vectors(asking, n_queries), offered).select("query_id", "rank", "item_id", "score")
 
 
 def most_alike(vectors: DataFrame, size: int, k: int, recall: float | None = None) -> DataFrame:
@@ -88,7 +89,30 @@ class _Search:
     tile_vectors: int
 
     def rank(self, scores: DataFrame) -> DataFrame:
-        return top_k(scores, ["query_id"], best_first("score", "item_id"), self.largest_k).where("rank <= k")
+        ranked = top_k(scores.drop("rank"), ["query_id"], best_first("score", "item_id"), self.largest_k)
+        return ranked.where("rank <= k")
+
+    def lists(self, queries: _Vectors, items: _Vectors) -> DataFrame:
+        """Each query's best, ranked. The lists from a single block are complete, so they are not shuffled."""
+        if self.recall is None and items.count <= self.tile_vectors:
+            return self._scan(queries, items)
+        is_large_and_exact = self.recall is None and queries.count > self.tile_vectors
+        if is_large_and_exact and (rim := find_rim(queries.rows, queries.count, items.rows, items.count)):
+            return self._search_from_rim(queries, rim)
+        return self.rank(self.scores(queries, items))
+
+    def _search_from_rim(self, queries: _Vectors, rim: Rim) -> DataFrame:
+        """Search the outer items, and the inner ones only for the queries whose lists they could still enter."""
+        blocks = ItemBlocks.cut(rim.outer.withColumn("cell", F.lit(0)), {0: rim.outer.count()}, self.excluded)
+        first = self._visit(blocks, queries.rows.withColumn("cell", F.lit(0)))
+        unsettled = _Vectors.staged(rim.unsettled(_with_floors(queries.rows, first).select(*QUERY_COLUMNS)))
+        if unsettled.count == 0:
+            return first
+        ids = unsettled.rows.select("query_id")
+        excluded = None if self.excluded is None else stage(lookup(self.excluded, ids, "query_id", "left_semi"))
+        further = replace(self, excluded=excluded).scores(unsettled, _Vectors(rim.inner, rim.inner.count()))
+        merged = stage(self.rank(further.unionByName(lookup(first, ids, "query_id", "left_semi"))))
+        return lookup(first, ids, "query_id", "left_anti").unionByName(merged)
 
     def scores(self, queries: _Vectors, items: _Vectors) -> DataFrame:
         """No index can tell equal vectors apart, so large groups of them are thinned out first.
@@ -134,14 +158,13 @@ class _Search:
         waiting = spread(queries.rows, ["query_id"], queries.count * len(cones.cells))
         routed = stage(most_promising_cells(waiting, cones, n_first))
         first = self._visit(blocks, routed.select(*QUERY_COLUMNS, F.explode("cells").alias("cell")))
-        floors = first.where("rank = k").select("query_id", F.col("score").alias("floor"))
-        unfinished = routed.drop("floor").join(floors, "query_id", "left")
+        unfinished = _with_floors(routed, first)
         if self.recall is not None:
-            unfinished = unfinished.where(F.isnull("floor"))
+            unfinished = unfinished.where(F.col("floor") == -np.inf)
         shelves = cones.shelves(blocks.n_items, self.tile_vectors)
-        rerouted = stage(other_cells_above_floor(unfinished.fillna({"floor": -np.inf}), cones, shelves))
+        rerouted = stage(other_cells_above_floor(unfinished, cones, shelves))
         visits = rerouted.select(*QUERY_COLUMNS, F.inline(F.arrays_zip("shelves", "masks")).alias("cell", "mask"))
-        return self._visit(blocks.shelved(shelves), visits, first.drop("rank")).drop("rank")
+        return self._visit(blocks.shelved(shelves), visits, first)
 
     def _visit(self, blocks: ItemBlocks, visits: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """The best of what the visits find and of the ``earlier`` scores, ranked and staged in waves of queries."""
@@ -153,11 +176,19 @@ class _Search:
         def search(wave: int) -> DataFrame:
             is_due = bucket(n_waves, F.lit("wave"), "query_id") == wave
             scores = blocks.for_queries(is_due).score(visits.where(is_due), per_wave, self.largest_k)
-            return self.rank(scores if earlier is None else scores.unionByName(earlier.where(is_due)))
+            if earlier is None:
+                return scores if blocks.n_blocks == [1] else self.rank(scores)
+            return self.rank(scores.unionByName(earlier.where(is_due)))
 
         return stage_in_waves(visits.sparkSession, n_waves, search)
 
 
+def _with_floors(queries: DataFrame, lists: DataFrame) -> DataFrame:
+    """Raise the ``floor`` of each query that has a full list to its last score."""
+    lowest = lists.where("rank = k").select("query_id", "score")
+    return queries.join(lowest, "query_id", "left").withColumn("floor", F.greatest("floor", "score")).drop("score")
+
+
 def _copies(items: DataFrame, more_than: int) -> _Vectors:
     """``(item_id, fingerprint)`` of the items whose vector occurs more than so many times."""
     fingerprint = F.concat_ws(":", F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).alias("fingerprint")

@@ -1,7 +1,7 @@
 """The work of one task of ``item_blocks.ItemBlocks.score``: each query's exact best items within one tile.
 
-Items are taken in bands from the longest to the shortest. No score exceeds the product of the two lengths, so a
-query drops out as soon as no remaining item can reach its floor, the k-th best score so far.
+Items are taken in bands from the outermost to the most central. Their radius bounds their scores (see ``ellipsoids``),
+so a query drops out as soon as no remaining item can reach its floor, the k-th best score so far.
 """
 
 from collections.abc import Iterator
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelrank.functions.vectors import SCORE_SCALE
+from reelrank.operators.ellipsoids import Ellipsoid
 from reelrank.operators.leaders import Leaderboard, floor_below
 from reelrank.plans.arrow import matrix, values
 
@@ -20,24 +21,29 @@ SCORES_PER_STEP = 2**20
 
 
 def search_tile(rows: pa.Table, items: pa.Table) -> pa.Table:
-    """``(query_id, k, item_id, score)``. ``rows`` holds the queries and, with an ``excluded_id``, their exclusions.
+    """``(query_id, k, item_id, score, rank)``. ``rows`` holds the queries and, with an ``excluded_id``, exclusions.
 
     If the items have a ``place``, a query looks only at those whose place is a set bit of its ``mask``.
     """
     if len(rows) == 0 or len(items) == 0:
         return pa.table({})
     tile = _Tile(rows, items)
-    query_lengths, item_lengths = np.linalg.norm(tile.queries, axis=1), np.linalg.norm(tile.items, axis=1)
-    for visitors, members in tile.places(np.argsort(-item_lengths)):
-        for band in np.split(members, range(FIRST_BAND, len(members), LATER_BANDS)):
-            asking = visitors[query_lengths[visitors] * item_lengths[band[0]] >= tile.board.floors[visitors]]
+    for visitors, members in tile.places():
+        vectors, queries = tile.items[members], tile.queries[visitors]
+        ellipsoid = Ellipsoid.around(vectors, queries)
+        radii, (bases, gains) = ellipsoid.radii(vectors), ellipsoid.bases_and_gains(queries)
+        for ring in np.split(np.argsort(-radii), range(FIRST_BAND, len(members), LATER_BANDS)):
+            band, asking = members[ring], visitors[bases + gains * radii[ring[0]] >= tile.board.floors[visitors]]
             if len(asking) == 0:
                 break
             owners, listed, scores = map(np.concatenate, zip(*tile.scan(asking, band[np.argsort(tile.item_ids[band])])))
             tile.board.add(owners, tile.item_ids[listed], scores)
     if not (best := tile.board.best()):
         return pa.table({})
-    return pa.table([tile.query_ids[best[0]], tile.wanted[best[0]], *best[1:]], ["query_id", "k", "item_id", "score"])
+    owners = best[0]
+    ranks = (np.arange(1, len(owners) + 1) - np.searchsorted(owners, owners)).astype(np.int32)
+    columns = [tile.query_ids[owners], tile.wanted[owners], *best[1:], ranks]
+    return pa.table(columns, ["query_id", "k", "item_id", "score", "rank"])
 
 
 class _Tile:
@@ -57,10 +63,11 @@ class _Tile:
         by_query = np.argsort(excluding)
         self.excluding, self.excluded = excluding[by_query], excluded[by_query]
 
-    def places(self, items: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each place, the queries that visit it and those of ``items`` that lie there, in their given order."""
-        places = self.item_places[items]
-        return ((np.flatnonzero(self.masks >> place & 1), items[places == place]) for place in np.unique(places))
+    def places(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each visited place, the queries that visit it and the items that lie there."""
+        for place in np.unique(self.item_places):
+            if len(visitors := np.flatnonzero(self.masks >> place & 1)):
+                yield visitors, np.flatnonzero(self.item_places == place)
 
     def scan(self, asking: np.ndarray, band: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """``(queries, items, scores)`` that include the best of each asking query in a band, which is in id order.

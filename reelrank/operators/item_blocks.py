@@ -13,7 +13,8 @@ from reelrank.plans.joins import bucket, lookup
 from reelrank.plans.limits import limits, n_parts
 from reelrank.plans.tiles import ROWS_PER_TASK, count_tiles, place_tiles, spread
 
-SCORES = "query_id bigint, k int, item_id bigint, score double"
+# ``rank`` counts within one block.
+SCORES = "query_id bigint, k int, item_id bigint, score double, rank int"
 SMALLEST_PARTY = 256
 RESULTS_PER_TILE = 2**21
 

@@ -7,12 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.jobs import serving
-from reelrank.operators import sparse_tiles
+from reelrank.operators import dense_search, sparse_tiles
 from reelrank.operators.cones import place_in_cones
 from reelrank.operators.diversity import diversify
+from reelrank.operators.ellipsoids import Ellipsoid
+from reelrank.operators.factor_model import FactorModel
 from reelrank.plans.arrow import matrix, vector_column
 from tests.support import assert_same_rows, physical_plan
-from tests.test_footprints import limited
+from tests.test_footprints import limited, record_calls
+from tests.test_vector_search import brute_force
 
 
 def vector_table(spark: SparkSession, vectors: np.ndarray, *names: str) -> DataFrame:
@@ -62,3 +65,34 @@ def test_a_text_with_every_common_term_is_searched_in_bounded_memory():
     tracemalloc.stop()
     assert found["item_id"].to_pylist() == np.argsort(-weights.sum(axis=0))[:10].tolist()
     assert peak < 40 * 2**20
+
+
+def test_radii_bound_the_scores_of_flat_equal_and_far_off_items():
+    random = np.random.default_rng(0)
+    cloud, queries = random.normal(size=(300, 4)), np.vstack([random.normal(size=(50, 4)), np.zeros(4)])
+    for items in (cloud, cloud * [1, 0, 1e-9, 1e6], cloud * 0 + 3, cloud + 1e12, cloud[:1]):
+        ellipsoid = Ellipsoid.around(items[:100], queries[-3:])
+        bases, gains = ellipsoid.bases_and_gains(queries)
+        assert (queries @ items.T <= bases[:, None] + np.outer(gains, ellipsoid.radii(items))).all()
+
+
+def assert_settled_on_the_rim(spark: SparkSession, monkeypatch, asking: str, offered: str, search) -> None:
+    """One query is all zero, one excludes most items and one all but three; hardly any others look further in."""
+    further = record_calls(monkeypatch, dense_search._Search, "scores")
+    session, random = limited(spark, tile_vectors=400), np.random.default_rng(0)
+    queries, items = random.normal(size=(450, 3)), random.normal(size=(1500, 3)) * [1, 2, 0.5] + 5
+    queries[0], items[1::2][:100] = 0, items[::2][:100]
+    scores, banned = queries @ items.T, random.random((450, 1500)) < 0.02
+    banned[1], banned[2, 3:] = scores[1] > np.quantile(scores[1], 0.4), True
+    tables = {key: vector_table(session, rows, key, "features") for key, rows in ((asking, queries), (offered, items))}
+    ratings = session.createDataFrame(pa.table(list(np.nonzero(banned)), [asking, offered]))
+
+    found = search(FactorModel(tables["user_id"], tables["movie_id"], 3), tables["movie_id"], ratings, 5)
+    query, rank, item = np.array(brute_force(scores, ~banned, np.arange(1500), np.full(450, 5))).T
+    assert_same_rows(found, pa.table([query, rank.astype(np.int32), item, scores[query, item]], found.columns))
+    [(_, unsettled, _)] = further
+    assert 3 <= unsettled.count < 45
+
+
+def test_most_users_find_their_whole_list_among_the_outermost_movies(spark, monkeypatch):
+    assert_settled_on_the_rim(spark, monkeypatch, "user_id", "movie_id", FactorModel.recommend)
