@@ -121,8 +121,8 @@ def stream_user_factors(
     the vectors of its own movies. Returns one row per element of each vector.
     """
     tables = Tables(spark, data_dir)
-    movie_factors = clustered(tables["movie_factors"], "movie_id")
-    size, histories = vector_size(movie_factors), clustered(usable(tables["ratings"]), "user_id")
+    movie_factors, history = clustered(tables["movie_factors"], "movie_id"), usable(tables["ratings"])
+    size, histories = vector_size(movie_factors), clustered(history, "user_id", history.count())
 
     def vectors_for(ratings: DataFrame) -> DataFrame:
         return narrowed(movie_factors, ratings, "movie_id")

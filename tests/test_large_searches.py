@@ -5,6 +5,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.jobs import serving
 from reelrank.operators import dense_search, sparse_tiles
@@ -12,7 +13,9 @@ from reelrank.operators.cones import place_in_cones
 from reelrank.operators.diversity import diversify
 from reelrank.operators.ellipsoids import Ellipsoid
 from reelrank.operators.factor_model import FactorModel
+from reelrank.operators.least_squares import user_moments
 from reelrank.plans.arrow import matrix, vector_column
+from reelrank.plans.joins import clustered
 from tests.support import assert_same_rows, physical_plan
 from tests.test_footprints import limited, record_calls
 from tests.test_vector_search import brute_force
@@ -96,3 +99,14 @@ def assert_settled_on_the_rim(spark: SparkSession, monkeypatch, asking: str, off
 
 def test_most_users_find_their_whole_list_among_the_outermost_movies(spark, monkeypatch):
     assert_settled_on_the_rim(spark, monkeypatch, "user_id", "movie_id", FactorModel.recommend)
+
+
+def test_tasks_that_sort_ratings_or_take_their_moments_stay_bounded(spark, monkeypatch):
+    session = limited(spark, group_rows=200)
+    ratings = session.range(0, 3000, 1, 1).selectExpr("if(id < 1500, 0, id div 3) user_id", "id movie_id", "4D rating")
+    vectors = vector_table(session, np.ones((3000, 2)), "movie_id", "features")
+    moments = user_moments(ratings, vectors).withColumn("task", F.spark_partition_id())
+    loads = [load for _, load in moments.groupBy("task").sum("n_ratings").collect()]
+    assert sum(loads) == 3000 and max(loads) < 1000
+    monkeypatch.setattr("reelrank.plans.joins.ROWS_PER_TASK", 200)
+    assert len(clustered(ratings, "movie_id", 3000).inputFiles()) == 15
