@@ -12,7 +12,7 @@ from reelrank.functions.text import genre_set
 from reelrank.operators.accuracy import rmse_of
 from reelrank.operators.als import TrainingSet
 from reelrank.operators.als_settings import AlsSettings
-from reelrank.operators.catalog import as_catalog
+from reelrank.operators.catalog import as_catalog, listed_movies
 from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.profiles import predict_by_content
 from reelrank.operators.ratings import mean_rating, seen_pairs, split_name, usable, usable_events
@@ -110,8 +110,9 @@ def recommendation_diversity(spark: SparkSession, data_dir: str, k: int = DEFAUL
     tables = Tables(spark, data_dir)
     catalog = tables["movies"]
     lists = stage(FactorModel.in_service(tables).recommend(catalog, tables["ratings"], k))
+    genres = listed_movies(catalog.select("movie_id", genre_set("genres").alias("genres")), lists)
     per_user = (
-        lookup(lists, catalog.select("movie_id", genre_set("genres").alias("genres")), "movie_id")
+        lookup(lists, genres, "movie_id")
         .groupBy("user_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("genres")))).alias("n_genres"))
     )

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.jobs import serving
+from reelrank.jobs import evaluation, evaluation_sql, serving
 from reelrank.operators import dense_search, sparse_tiles
 from reelrank.operators.cones import place_in_cones
 from reelrank.operators.diversity import diversify
@@ -16,7 +16,7 @@ from reelrank.operators.factor_model import FactorModel
 from reelrank.operators.least_squares import user_moments
 from reelrank.plans.arrow import matrix, vector_column
 from reelrank.plans.joins import clustered
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, run_sql, write_tables
 from tests.test_footprints import limited, record_calls
 from tests.test_vector_search import brute_force
 
@@ -110,3 +110,16 @@ def test_tasks_that_sort_ratings_or_take_their_moments_stay_bounded(spark, monke
     assert sum(loads) == 3000 and max(loads) < 1000
     monkeypatch.setattr("reelrank.plans.joins.ROWS_PER_TASK", 200)
     assert len(clustered(ratings, "movie_id", 3000).inputFiles()) == 15
+
+
+def test_variety_is_measured_without_shuffling_the_lists_to_a_large_catalog(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        movies=[(movie, "", f"a{movie % 3}|b{movie % 2}", None, None) for movie in range(300)],
+        movie_factors=[(movie, [float(movie)] * 8) for movie in range(300)],
+        user_factors=[(user, [1.0] * 8) for user in range(20)],
+        ratings=[(0, 299, 5.0, None)],
+    )
+    figures = evaluation.recommendation_diversity(limited(spark, broadcast_bytes=2000), folder)
+    assert "SortMergeJoin" not in physical_plan(figures)
+    assert_same_rows(figures, run_sql(evaluation_sql.LIST_VARIETY, folder))
