@@ -123,3 +123,7 @@ def test_variety_is_measured_without_shuffling_the_lists_to_a_large_catalog(spar
     figures = evaluation.recommendation_diversity(limited(spark, broadcast_bytes=2000), folder)
     assert "SortMergeJoin" not in physical_plan(figures)
     assert_same_rows(figures, run_sql(evaluation_sql.LIST_VARIETY, folder))
+
+
+def test_most_movies_find_their_whole_audience_among_the_outermost_users(spark, monkeypatch):
+    assert_settled_on_the_rim(spark, monkeypatch, "movie_id", "user_id", FactorModel.audiences)
