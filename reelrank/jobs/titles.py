@@ -7,10 +7,9 @@ from reelrank.operators import newcomers
 from reelrank.operators.catalog import attach_titles
 from reelrank.operators.ratings import append
 from reelrank.operators.requests import DEFAULT_TOP_K, as_requests
-from reelrank.operators.spelling import near_matches
+from reelrank.operators.spelling import best_near_matches
 from reelrank.operators.titles import find_titles, resolve_seeds, title_menus
 from reelrank.plans.joins import lookup, repeat_for_each
-from reelrank.plans.ranking import top_k
 from reelrank.plans.staging import stage
 from reelrank.sources.tables import Tables
 
@@ -46,7 +45,7 @@ def suggest_titles(spark: SparkSession, data_dir: str, k: int = DEFAULT_TOP_K) -
     movies, searches = tables["movies"], as_requests(tables["searches"], id_col="search_id").dropna(subset="text")
     texts = stage(searches.groupBy("text").agg(F.count_distinct("request_id").alias("n_searches")))
     unmatched = texts.join(find_titles(movies, texts).select("text").distinct(), "text", "left_anti")
-    offers = top_k(near_matches(movies, unmatched), ["text"], ["distance", "movie_id"], k).join(texts, "text")
+    offers = best_near_matches(movies, unmatched, k).join(texts, "text")
     columns = F.col("text").alias("search_text"), "rank", "movie_id", "title", "distance", "n_searches"
     return attach_titles(offers, movies).select(*columns)
 

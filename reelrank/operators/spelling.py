@@ -1,39 +1,66 @@
 """Titles that contain a typed text up to a few typing errors.
 
-A text that is cut into one piece more than it may have errors keeps at least one piece intact. So the exact title
-search finds all candidates, and an edit distance is only taken around the places where a piece occurs.
+A text that is cut into one piece more than it may have errors keeps at least one piece intact. So joining the pieces
+to the places where they occur finds all candidates. A common piece makes very many, and nearly all of those fail a
+comparison of the characters on either side that takes a few bit operations. Only the rest get an edit distance.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.titles import find_titles
 from reelrank.plans.joins import join_many_to_many, lookup
-from reelrank.plans.staging import stage, stage_and_count
+from reelrank.plans.limits import limits
+from reelrank.plans.ranking import top_k
+from reelrank.plans.staging import stage, stage_and_measure
 from reelrank.plans.tiles import spread
 
 MAX_ERRORS = 2
 CHARACTERS_PER_ERROR = 4
-TEXTS_PER_PIECE = 100
+LONGEST_PIECE = 12
+PIECES_PER_TITLE = 300
+# A catalog that fills this share of a task's rows is searched in two parts, the first with this share of the movies.
+LARGE_CATALOG_SHARE, FIRST_SHARE = 1 / 4, 1 / 16
+# A flank packs a code for each of a text's characters beside a piece. A title's also holds those that errors can shift.
+FLANK_LENGTH, CODE_BITS = 8, 5
+TOP_BIT = 2 ** (CODE_BITS - 1)
 
 
-def near_matches(catalog: DataFrame, texts: DataFrame) -> DataFrame:
+def best_near_matches(catalog: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best ``near_matches`` of texts that no title contains, with their ``rank`` by distance and then id.
+
+    The lowest ids of a large catalog are searched first. They win all ties, so a text whose list they fill goes on with
+    fewer errors or not at all. Those are the vague texts, which have by far the most candidates.
+    """
+
+    def best(matches: DataFrame) -> DataFrame:
+        return top_k(matches, ["text"], ["distance", "movie_id"], k)
+
+    if catalog.count() <= LARGE_CATALOG_SHARE * limits(catalog).group_rows:
+        return best(near_matches(catalog, texts))
+    texts, [border] = stage(texts), catalog.agg(F.percentile_approx("movie_id", FIRST_SHARE)).first()
+    first = stage(best(near_matches(catalog.where(F.col("movie_id") <= border), texts)))
+    lasts = first.where(F.col("rank") == k).select("text", "distance")
+    most_errors = F.coalesce(F.col("distance") - 1, F.lit(MAX_ERRORS))
+    unsettled = texts.join(lasts, "text", "left").where(most_errors > 0)
+    later = near_matches(catalog.where(F.col("movie_id") > border), unsettled, most_errors)
+    return best(first.drop("rank").unionByName(later))
+
+
+def near_matches(catalog: DataFrame, texts: DataFrame, most_errors: Column | int = MAX_ERRORS) -> DataFrame:
     """``(text, movie_id, distance)`` for distinct lower-cased texts and the titles that nearly contain them.
 
     ``distance`` is the fewest insertions, deletions and substitutions that turn the text into a piece of the
-    lower-cased title. A text may have one error per four characters, and two at most.
+    lower-cased title. A text may have one error per four characters, and two at most. ``most_errors``, which may be
+    a column of ``texts``, can allow fewer.
     """
-    pieces = stage(_cut(texts))
-    found = find_titles(catalog, pieces.select(F.col("piece").alias("text"))).toDF("piece", "movie_id")
-    titled = lookup(found, catalog.select("movie_id", F.lower("title").alias("title")), "movie_id", costly=True)
-    starts = F.sequence(F.position("piece", "title"), F.length("title"))
-    occurrences = F.filter(starts, lambda at: F.substring("title", at, F.length("piece")) == F.col("piece"))
-    placed, n_placed = stage_and_count(titled.withColumn("at", F.explode(occurrences)))
+    pieces, [widths] = stage_and_measure(_cut(texts, most_errors), F.collect_set("width"))
+    placed = stage(_places(catalog, stage(pieces.select("piece").distinct()), widths))
 
     errors, shifts = F.col("errors"), range(-MAX_ERRORS, MAX_ERRORS + 1)
     distances = (_distance(left, right) for left in shifts for right in shifts if abs(left) + abs(right) <= MAX_ERRORS)
     return (
-        join_many_to_many(spread(placed, ["movie_id", "piece"], n_placed * TEXTS_PER_PIECE), pieces, "piece")
+        join_many_to_many(placed, pieces.drop("width"), "piece")
+        .where(_n_misfits("left") + _n_misfits("right") <= errors)
         .withColumn("start", F.col("at") - F.col("offset"))
         # Errors move the ends of the match by one character each, so the unmoved ends cost at most as much again.
         .where(_distance(0, 0) <= 2 * errors)
@@ -44,13 +71,57 @@ def near_matches(catalog: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _cut(texts: DataFrame) -> DataFrame:
-    """``(text, errors, piece, offset)``: each text in as many nearly equal pieces as its errors plus one."""
-    errors = F.least(F.floor(F.length("text") / CHARACTERS_PER_ERROR), F.lit(MAX_ERRORS)).cast("int")
+def _cut(texts: DataFrame, most_errors: Column | int) -> DataFrame:
+    """Each text in as many nearly equal pieces as its ``errors`` plus one, with their ``offset`` and flanks.
+
+    ``piece`` is the hash of a piece's first ``width`` characters, which are intact whenever the whole piece is.
+    """
+    by_length = F.floor(F.length("text") / CHARACTERS_PER_ERROR)
+    errors = F.least(by_length, F.lit(MAX_ERRORS), F.lit(most_errors)).cast("int")
     parts = texts.select("text", errors.alias("errors"), F.explode(F.sequence(F.lit(0), errors)).alias("part"))
     begin, end = ((F.length("text") * (F.col("part") + step) / (F.col("errors") + 1)).cast("int") for step in (0, 1))
-    piece = F.substring("text", begin + 1, end - begin)
-    return parts.select("text", "errors", piece.alias("piece"), begin.alias("offset"))
+    width = F.least(end - begin, F.lit(LONGEST_PIECE))
+    pieces = parts.select("text", "errors", begin.alias("offset"), width.alias("width"))
+    for side, first in ("left", f"offset + 1 - {FLANK_LENGTH}"), ("right", "offset + 1 + width"):
+        present = [f"if({first} + {i} BETWEEN 1 AND length(text), {TOP_BIT}, 0)" for i in range(FLANK_LENGTH)]
+        flank = {f"text_{side}": _flank("text", first, FLANK_LENGTH), f"present_{side}": _packed(present)}
+        pieces = pieces.withColumns(flank)
+    return pieces.withColumn("piece", F.xxhash64(F.substring("text", F.col("offset") + 1, F.col("width"))))
+
+
+def _places(catalog: DataFrame, pieces: DataFrame, widths: list[int]) -> DataFrame:
+    """``(piece, movie_id, title, at)`` and the title's flanks, wherever a piece occurs in a lower-cased title."""
+    titles = catalog.where(F.col("title") != "").select("movie_id", F.lower("title").alias("title"))
+    last = F.length("title") - F.col("width") + 1
+    substrings = (
+        spread(titles, ["movie_id"], catalog.count() * PIECES_PER_TITLE)
+        .withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
+        .where(last >= 1)
+        .withColumn("at", F.explode(F.sequence(F.lit(1), last)))
+        .withColumn("piece", F.xxhash64(F.substring("title", F.col("at"), F.col("width"))))
+    )
+    length = FLANK_LENGTH + 2 * MAX_ERRORS
+    left = _flank("title", f"at - {FLANK_LENGTH + MAX_ERRORS}", length).alias("title_left")
+    right = _flank("title", f"at + width - {MAX_ERRORS}", length).alias("title_right")
+    return lookup(substrings, pieces, "piece", "left_semi").select("piece", "movie_id", "title", "at", left, right)
+
+
+def _packed(codes: list[str]) -> Column:
+    return F.expr(" | ".join(f"shiftleft(bigint({code}), {CODE_BITS * i})" for i, code in enumerate(codes)))
+
+
+def _flank(text: str, first: str, length: int) -> Column:
+    """The codes of so many characters from position ``first`` on. Those of positions outside the text mean nothing."""
+    return _packed([f"ascii(substring({text}, {first} + {i}, 1)) & {2**CODE_BITS - 1}" for i in range(length)])
+
+
+def _n_misfits(side: str) -> Column:
+    """How many characters of the text's flank the title lacks at every possible shift. Each of them takes an error."""
+    low_bits = sum((TOP_BIT - 1) << (CODE_BITS * i) for i in range(FLANK_LENGTH))
+    changes = (f"(text_{side} ^ shiftright(title_{side}, {CODE_BITS * i}))" for i in range(2 * MAX_ERRORS + 1))
+    # The carry of the addition sets the top bit of each code that differs in a lower one.
+    differs = (f"(({change} & {low_bits}) + {low_bits} | {change})" for change in changes)
+    return F.expr(f"bit_count(present_{side} & {' & '.join(differs)})")
 
 
 def _distance(left_shift: int, right_shift: int) -> Column:
