@@ -110,7 +110,8 @@ class SortedTextIndex:
     def of(cls, index: TextIndex) -> "SortedTextIndex":
         """Sort the weights both ways."""
         weights = index.shared_weights
-        return cls(clustered(weights, "movie_id"), replace(index, weights=clustered(weights, "term")))
+        n_rows = weights.count()
+        return cls(clustered(weights, "movie_id", n_rows), replace(index, weights=clustered(weights, "term", n_rows)))
 
     def around(self, seeds: DataFrame) -> TextIndex:
         """An index with all that the ``movie_id`` in ``seeds`` share with others. For a few, it reads little else."""

@@ -36,7 +36,7 @@ class TitleIndex:
     def build(cls, catalog: DataFrame) -> "TitleIndex":
         """Index the titles of a catalog."""
         titles = clustered(_lower_titles(catalog), "movie_id")
-        return cls(titles, clustered(_title_grams(titles), "gram"))
+        return cls(titles, clustered(_title_grams(titles), "gram", titles.count() * GRAMS_PER_TITLE))
 
 
 def find_titles(catalog: DataFrame | TitleIndex, requests: DataFrame) -> DataFrame:
