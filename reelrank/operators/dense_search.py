@@ -96,13 +96,20 @@ class _Search:
         """Each query's best, ranked. The lists from a single block are complete, so they are not shuffled."""
         if self.recall is None and items.count <= self.tile_vectors:
             return self._scan(queries, items)
-        is_large_and_exact = self.recall is None and queries.count > self.tile_vectors
-        if is_large_and_exact and (rim := find_rim(queries.rows, queries.count, items.rows, items.count)):
+        if rim := self._rim(queries, items):
             return self._search_from_rim(queries, rim)
         return self.rank(self.scores(queries, items))
 
+    def _rim(self, queries: _Vectors, items: _Vectors) -> Rim | None:
+        is_large_and_exact = self.recall is None and min(queries.count, items.count) > self.tile_vectors
+        return find_rim(queries.rows, queries.count, items.rows, items.count) if is_large_and_exact else None
+
     def _search_from_rim(self, queries: _Vectors, rim: Rim) -> DataFrame:
-        """Search the outer items, and the inner ones only for the queries whose lists they could still enter."""
+        """Search the outer items, and the inner ones only for the queries whose lists they could still enter.
+
+        The more items there are, the thinner a rim of one tile is and the more queries it leaves unsettled. While those
+        are many, they go on to the rim of the inner items rather than to all of them.
+        """
         blocks = ItemBlocks.cut(rim.outer.withColumn("cell", F.lit(0)), {0: rim.outer.count()}, self.excluded)
         first = self._visit(blocks, queries.rows.withColumn("cell", F.lit(0)))
         unsettled = _Vectors.staged(rim.unsettled(_with_floors(queries.rows, first).select(*QUERY_COLUMNS)))
@@ -110,7 +117,9 @@ class _Search:
             return first
         ids = unsettled.rows.select("query_id")
         excluded = None if self.excluded is None else stage(lookup(self.excluded, ids, "query_id", "left_semi"))
-        further = replace(self, excluded=excluded).scores(unsettled, _Vectors(rim.inner, rim.inner.count()))
+        search, inner = replace(self, excluded=excluded), _Vectors(rim.inner, rim.inner.count())
+        next_rim = search._rim(unsettled, inner)
+        further = search._search_from_rim(unsettled, next_rim) if next_rim else search.scores(unsettled, inner)
         merged = stage(self.rank(further.unionByName(lookup(first, ids, "query_id", "left_semi"))))
         return lookup(first, ids, "query_id", "left_anti").unionByName(merged)
 

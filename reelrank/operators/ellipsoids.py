@@ -84,7 +84,7 @@ class Rim:
 
 
 def find_rim(queries: DataFrame, n_queries: int, items: DataFrame, n_items: int) -> Rim | None:
-    """The rim of more items than fit a tile, or None if it holds the whole list of too few sampled queries."""
+    """The rim of more items than fit a tile, or None if searching it would settle too few sampled queries."""
     sampled_queries = _sample(queries, n_queries, SAMPLED_QUERIES)
     asking = matrix(sampled_queries["vector"])
     ellipsoid = Ellipsoid.around(matrix(_sample(items, n_items, SAMPLED_ITEMS)["vector"]), asking)
@@ -103,6 +103,7 @@ def find_rim(queries: DataFrame, n_queries: int, items: DataFrame, n_items: int)
         return None
     outer = matrix(outer["vector"])
     floors = np.array([np.partition(outer @ query, -k)[-k] for query, k in zip(asking, wanted)])
+    floors = np.maximum(floors, values(sampled_queries["floor"]))
     return rim if 1 - ellipsoid.reaches(radius, asking, floors).mean() >= LEAST_SETTLED_SHARE else None
 
 

@@ -127,3 +127,20 @@ def test_variety_is_measured_without_shuffling_the_lists_to_a_large_catalog(spar
 
 def test_most_movies_find_their_whole_audience_among_the_outermost_users(spark, monkeypatch):
     assert_settled_on_the_rim(spark, monkeypatch, "movie_id", "user_id", FactorModel.audiences)
+
+
+def test_many_unsettled_queries_go_on_to_the_next_rim_instead_of_an_index(spark, monkeypatch):
+    rims = record_calls(monkeypatch, dense_search._Search, "_search_from_rim")
+    indexes = record_calls(monkeypatch, dense_search, "place_in_cones")
+    session, random = limited(spark, tile_vectors=200), np.random.default_rng(0)
+    queries, items = random.normal(size=(1000, 2)), random.normal(size=(3000, 2))
+    scores, banned = queries @ items.T, random.random((1000, 3000)) < 0.02
+    found = dense_search.best_by_dot_product(
+        vector_table(session, queries, "query_id", "vector").withColumn("k", F.expr("if(query_id < 350, 35, 1)")),
+        vector_table(session, items, "item_id", "vector"),
+        size=2,
+        excluded=session.createDataFrame(pa.table(list(np.nonzero(banned)), ["query_id", "item_id"])),
+    )
+    query, rank, item = np.array(brute_force(scores, ~banned, np.arange(3000), np.repeat([35, 1], [350, 650]))).T
+    assert_same_rows(found, pa.table([query, rank.astype(np.int32), item, scores[query, item]], found.columns))
+    assert len(rims) >= 2 and not indexes
